@@ -46,5 +46,7 @@ def read_forwarded(spark: SparkSession, folder: Folder) -> DataFrame:
 def _feed_writer(logs: DataFrame, feed: Feed) -> DataStreamWriter:
     if isinstance(feed, Topic):
         return log_topic_writer(logs, feed)
-    rows = logs.select("payload") if feed.format == "text" else logs
-    return rows.writeStream.format(feed.format).options(**JSON_FILE_OPTIONS, path=feed.path)
+    if feed.format == "text":
+        # In a JSON object a line break can only be white space.
+        logs = logs.select(F.translate("payload", "\r\n", "  "))
+    return logs.writeStream.format(feed.format).options(**JSON_FILE_OPTIONS, path=feed.path)

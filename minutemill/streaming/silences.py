@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,15 +66,20 @@ class SilenceWatchdog:
     def _news(self, ticks: DataFrame, known: DataFrame) -> DataFrame:
         """The silences that ended in this batch, and those that were not yet open before it."""
 
-        def lasts_until(time):
-            return F.coalesce(micros_between("last_seen", time) > micros(self._patience), F.lit(False))
+        def lasts_until(time: Column) -> Column:
+            return F.zeroifnull(micros_between("last_seen", time)) > micros(self._patience)
 
+        # Logs without a shipper advance the clock, but are nobody's sign of life.
         now, before = (rows.agg(F.max("last_seen")).scalar() for rows in (ticks, known))
         in_order = Window.partitionBy("shipper").orderBy("tick")
         has_opened = F.col("resumed_at").isNull() & lasts_until(now) & ~lasts_until(before)
-        return ticks.select(
-            "shipper",
-            "last_seen",
-            F.lead("first_seen").over(in_order).alias("resumed_at"),
-            F.sum("messages").over(in_order).alias("message_total"),
-        ).where(lasts_until(F.col("resumed_at")) | has_opened)
+        return (
+            ticks.dropna(subset="shipper")
+            .select(
+                "shipper",
+                "last_seen",
+                F.lead("first_seen").over(in_order).alias("resumed_at"),
+                F.sum("messages").over(in_order).alias("message_total"),
+            )
+            .where(lasts_until(F.col("resumed_at")) | has_opened)
+        )
