@@ -9,6 +9,7 @@ from pyspark.sql.types import VariantType
 
 from minutemill.functions import fields
 from minutemill.functions.clock import DAY, MINUTE, SECOND, floor_time, micros, tick_number, utc_date
+from minutemill.functions.literals import constant
 from minutemill.functions.numbers import sum_or_zero, sum_where
 from minutemill.operators.aggregate import declared_series
 from minutemill.operators.events import only_events, parse_declared, parse_logs
@@ -136,7 +137,7 @@ def spec_coverage(logs: DataFrame, spec: Spec) -> DataFrame:
         for metric in spec.metrics
     ]
     kind = "array<struct<metric_name string, usable boolean, unknown_lookups int>>"
-    report = logs.sparkSession.range(1).select(F.inline(fields.constant(declared, kind)))
+    report = logs.sparkSession.range(1).select(F.inline(constant(declared, kind)))
     counts = _metric_counts(logs, Spec(spec.usable_metrics, time_rule=spec.time_rule))
     return report.join(counts, "metric_name", "left").withColumns(
         {name: F.when(F.col("usable"), F.zeroifnull(name)) for name in counts.columns[1:]}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutemill.analytics.requests import each_request
-from minutemill.functions.fields import constant
+from minutemill.functions.literals import constant
 from minutemill.functions.responses import is_hit, is_server_error
 from minutemill.operators.ordered import Fold, magnitude_block, scan
 from minutemill.storage.files import SharedFolder

@@ -32,13 +32,14 @@ class IncidentRule:
 class SpikeRule:
     """When a ``step`` of all traffic is a spike, and how it is explained.
 
-    Evidence is the log-likelihood ratio of the observed error rate against the normal one. A step
-    needs ``min_evidence`` and ``min_lift`` times the normal rate. A cause needs the same, and each
-    of its dimensions costs it ``dimension_cost`` of its evidence, so the plainer cause wins a tie.
+    Evidence is the log-likelihood ratio of the observed error rate against the normal one. Spikes
+    and causes both need ``min_evidence``, and their own multiple of the normal rate. Each dimension
+    that a cause fixes costs it ``dimension_cost`` of its evidence, so the plainer one wins a tie.
     """
 
     step: timedelta = 5 * MINUTE
-    min_lift: float = 2.0
+    spike_lift: float = 1.25
+    cause_lift: float = 2.0
     min_evidence: float = 8.0
     dimension_cost: float = 0.05
     causes: int = 3
@@ -92,8 +93,9 @@ def explain_spikes(requests: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFr
     total, failed = cells.agg(*_counts()).first()
     normal_rate = ((failed or 0) + 1) / ((total or 0) + 2)
 
-    steps = cells.groupBy("step_start").agg(*_counts()).where(_stands_out(normal_rate, rule))
-    spiking = with_episode_start(steps.select("step_start"), [], "step_start", rule.step, rule.step)
+    is_spike = _stands_out(normal_rate, rule.spike_lift, rule.min_evidence)
+    steps = cells.groupBy("step_start").agg(*_counts()).where(is_spike).select("step_start")
+    spiking = with_episode_start(steps, [], "step_start", rule.step, rule.step)
     unexplained = materialize(join_on(cells, spiking, ["step_start"], "inner"))
     excess = F.col("errors") - F.col("requests") * normal_rate
     spikes = (
@@ -130,21 +132,24 @@ def _evidence(normal_rate: float) -> Column:
     return surprise(F.col("errors"), normal_rate) + surprise(successes, 1 - normal_rate)
 
 
-def _stands_out(normal_rate: float, rule: SpikeRule) -> Column:
-    is_raised = F.col("errors") >= F.col("requests") * (normal_rate * rule.min_lift)
-    return is_raised & (_evidence(normal_rate) >= rule.min_evidence)
+def _stands_out(normal_rate: float, min_lift: float, min_evidence: float) -> Column:
+    is_raised = F.col("errors") >= F.col("requests") * (normal_rate * min_lift)
+    return is_raised & (_evidence(normal_rate) >= min_evidence)
 
 
 def _best_causes(cells: DataFrame, normal_rate: float, rule: SpikeRule) -> DataFrame:
     """The best combination of dimensions for each spike that has one."""
-    subsets = (each for size in range(len(DIMENSIONS) + 1) for each in combinations(DIMENSIONS, size))
-    fixed = len(DIMENSIONS) - F.bit_count(F.grouping_id())
+    count = len(DIMENSIONS)
+    subsets = (subset for size in range(count + 1) for subset in combinations(DIMENSIONS, size))
     known = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    score = _evidence(normal_rate) * (1 - rule.dimension_cost * known)
+    # Blaming all traffic says nothing, so it is charged as much as the most detailed cause.
+    cost = rule.dimension_cost * F.when(known == 0, count).otherwise(known)
+    score = _evidence(normal_rate) * (1 - cost)
     return (
         cells.groupingSets([["started_at", *each] for each in subsets], "started_at", *DIMENSIONS)
-        .agg(*_counts(), fixed.alias("fixed"))
-        .where((known == F.col("fixed")) & _stands_out(normal_rate, rule))
+        .agg(*_counts(), (count - F.bit_count(F.grouping_id())).alias("fixed"))
+        .where(known == F.col("fixed"))
+        .where(_stands_out(normal_rate, rule.cause_lift, rule.min_evidence))
         .groupBy("started_at")
         .agg(F.max(F.struct(score.alias("score"), *DIMENSIONS, "requests", "errors")).alias("best"))
         .select("started_at", "best.*")

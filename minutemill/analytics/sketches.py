@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from minutemill.functions.clock import utc_date
-from minutemill.operators.events import event_time
+from minutemill.operators.events import only_events, stated_micros, with_event_time
 from minutemill.operators.payloads import discover_fields
 from minutemill.spec import TimeRule
 
@@ -63,15 +63,10 @@ def latency_estimates(requests: DataFrame) -> DataFrame:
 def field_cardinality(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame:
     """For every key that events carry, how often it has a value and about how many it takes."""
     entries = F.col("entries")
-    time = event_time(
-        F.map_contains_key(entries, rule.epoch_field),
-        entries[rule.epoch_field],
-        entries[rule.text_field],
-        rule.epoch_unit,
-    )
+    epoch, text = rule.epoch_field, rule.text_field
+    stated = stated_micros(F.map_contains_key(entries, epoch), entries[epoch], entries[text], rule)
     return (
-        discover_fields(logs, StringType())
-        .where(time.isNotNull())
+        only_events(with_event_time(discover_fields(logs, StringType()), stated))
         .select(F.explode(entries).alias("field_name", "text"))
         .where(F.col("text").isNotNull())
         .groupBy("field_name")

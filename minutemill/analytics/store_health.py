@@ -11,7 +11,7 @@ from minutemill.functions.numbers import sum_or_zero
 from minutemill.operators.changelog import latest
 from minutemill.operators.joins import join_on
 from minutemill.operators.lookups import LOOKUP_KEY, lookup_table
-from minutemill.operators.ordered import Fold, scan, with_balanced_blocks
+from minutemill.operators.ordered import Adjacent, Fold, scan_hot_keys
 from minutemill.operators.points import total_of
 
 
@@ -38,19 +38,18 @@ def regressions(count_revisions: DataFrame) -> DataFrame:
     """The revisions that lowered a count, and whether a later one ``recovered`` its height."""
     value = F.col("value_long")
     counts = count_revisions.where(value.isNotNull()).select("seq", *cdn.POINT, value)
-    neighbours = scan(
-        with_balanced_blocks(counts, "seq"),
+    neighbours = scan_hot_keys(
+        counts,
         cdn.POINT,
         "seq",
-        F.col("block"),
-        earlier={"previous": Fold(F.max, F.struct("seq", value))},
+        earlier={"previous_seq": Adjacent(F.col("seq")), "previous_value": Adjacent(value)},
         later={"later_peak": Fold(F.max, value)},
     )
-    previous_value = F.col("previous.value_long")
+    previous_value = F.col("previous_value")
     return neighbours.where(value < previous_value).select(
         *counts.columns,
-        F.col("previous.seq").alias("previous_seq"),
-        previous_value.alias("previous_value"),
+        "previous_seq",
+        previous_value,
         F.coalesce(F.col("later_peak") >= previous_value, F.lit(False)).alias("recovered"),
     )
 

@@ -1,73 +1,67 @@
 """Access to the top-level JSON fields that ``operators.payloads`` has parsed out of a log.
 
-A field is parsed either as text or as a variant. A variant keeps its JSON type and tells a null
-from a missing key; the functions that need one say so.
+A field is parsed as text, or as a variant where its JSON type matters. Reading a variant costs
+several times as much, so only routing uses them.
 """
 
-import json
 import re
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from minutemill.functions.numbers import truncated_number
+IS_OBJECT = "is_object"
 
-FIELDS = "fields"
 
-
-def slot(key: str) -> str:
-    """The struct member that holds ``key``.
+def column_name(key: str, kind: str = "field") -> str:
+    """The column that holds the field ``key``, or some ``kind`` of fact about it.
 
     JSON keys are case-sensitive and Spark's names are not, so everything but lower-case letters
     and digits is spelled out by its code point.
     """
-    return "f_" + re.sub(r"[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", key)
-
-
-def _value(key: str) -> Column:
-    return F.col(f"{FIELDS}.{slot(key)}")
+    return f"{kind}_" + re.sub(r"[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", key)
 
 
 def is_object() -> Column:
     """Whether the payload is exactly one JSON object."""
-    return F.col(FIELDS).isNotNull()
+    return F.col(IS_OBJECT)
 
 
 def text(key: str) -> Column:
     """A string's content or another value's compact JSON; null if missing or null."""
-    return _value(key).cast("string")
+    return F.col(column_name(key))
 
 
 def measure(key: str) -> Column:
     """A number, quoted or not, cut toward zero; null if missing or invalid."""
-    return truncated_number(text(key))
+    return F.col(column_name(key, "measure"))
 
 
 def exists(key: str) -> Column:
-    """Whether the object has the variant field ``key``, even as null."""
-    return _value(key).isNotNull()
+    """Whether the object has the tracked field ``key``, even as null."""
+    return F.col(column_name(key, "has"))
 
 
 def holds_element(key: str, element: str) -> Column:
     """Whether the variant field ``key`` is an array with that element."""
-    found = F.array_contains(_value(key).try_cast("array<string>"), element)
+    found = F.array_contains(F.col(column_name(key)).try_cast("array<string>"), element)
     return F.coalesce(found, F.lit(False))
 
 
 def contains(key: str, wanted: str) -> Column:
     """Whether the variant field ``key`` has ``wanted`` as a substring or as an array element."""
-    is_string = F.schema_of_variant(_value(key)) == "STRING"
-    return F.when(is_string, text(key).contains(wanted)).otherwise(holds_element(key, wanted))
+    value = F.col(column_name(key))
+    in_string = F.when(F.schema_of_variant(value) == "STRING", value.cast("string").contains(wanted))
+    return in_string.otherwise(holds_element(key, wanted))
 
 
 def string_array(key: str) -> Column:
     """The variant field ``key`` if it is an array of nothing but strings, else an empty array."""
-    elements = _value(key).try_cast("array<string>")
-    only_strings = (F.schema_of_variant(_value(key)) == "ARRAY<STRING>") & (
+    value = F.col(column_name(key))
+    elements = value.try_cast("array<string>")
+    only_strings = (F.schema_of_variant(value) == "ARRAY<STRING>") & (
         F.size(F.array_compact(elements)) == F.size(elements)
     )
-    return F.when(only_strings, elements).otherwise(constant([], "array<string>"))
+    return F.when(only_strings, elements).otherwise(F.array())
 
 
 def json_type(spark_type: Column) -> Column:
@@ -80,8 +74,3 @@ def json_type(spark_type: Column) -> Column:
         .when(spark_type.startswith("OBJECT"), "object")
         .otherwise("number")
     )
-
-
-def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dictionaries as one typed literal, which may be empty."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

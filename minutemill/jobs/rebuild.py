@@ -13,11 +13,11 @@ from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.events import only_events, parse_declared
 from minutemill.operators.lookups import learn_lookups
 from minutemill.operators.points import with_date
-from minutemill.operators.rejects import find_rejects
+from minutemill.operators.rejects import find_rejects, shed_good_payloads
 from minutemill.sources.feed import read_folder
 from minutemill.spec import Folder, Spec
 from minutemill.storage.versioned import VersionedTable
-from minutemill.storage.workspace import cached, write_table
+from minutemill.storage.workspace import write_table
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +62,13 @@ def rebuild(
 
     An archive of a few days also holds stragglers of other days, whose stored points they would
     replace; name the ``dates`` that it covers in full to prevent that. The new ``run_folder``
-    receives the rejects, the learned lookups and the points before enrichment.
+    receives the parsed logs, the rejects, the learned lookups and the points before enrichment.
     """
     report_problems(spec)
-    with cached(parse_declared(read_folder(spark, archive), spec)) as parsed:
-        learned = store_points_and_lookups(parsed, spec, run_folder)
-        write_table(find_rejects(parsed, spec), f"{run_folder}/rejects", ["stage"])
+    parsed = parse_declared(read_folder(spark, archive), spec)
+    parsed = write_table(shed_good_payloads(parsed, spec), f"{run_folder}/parsed")
+    write_table(find_rejects(parsed, spec), f"{run_folder}/rejects", ["stage"])
+    learned = store_points_and_lookups(parsed, spec, run_folder)
     points = with_date(learned.points)
     if dates is not None:
         points = points.where(F.col("date").isin(list(dates)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from minutemill.functions import fields
 from minutemill.functions.clock import MINUTE, floor_time, interval
+from minutemill.functions.literals import constant
 from minutemill.spec import Metric
 
 VALUES = ("value_long", "value_double")
@@ -97,7 +98,7 @@ def aggregate_points(
     when metrics are added or removed between runs.
     """
     samples = _fan_out(events, metrics, _tag_texts, "array<string>")
-    tag_names = fields.constant(
+    tag_names = constant(
         {metric.name: _tag_names(metric) for metric in metrics}, "map<string, array<string>>"
     )
     tags = F.map_from_arrays(tag_names[F.col("measurement")], "series")

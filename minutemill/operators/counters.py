@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutemill.functions.clock import DAY, HOUR, MINUTE, floor_time, shift, tick_number
 from minutemill.functions.series import tag_map
-from minutemill.operators.ordered import Fold, scan
+from minutemill.operators.ordered import Adjacent, Fold, scan
 
 MESSAGE_COUNT = "messageCount"
 UNKNOWN_SOURCE = "unknown"
@@ -55,7 +55,7 @@ def counter_points(counters: DataFrame) -> DataFrame:
     )
 
 
-def _scan_readings(readings: DataFrame, **earlier: Fold) -> DataFrame:
+def _scan_readings(readings: DataFrame, **earlier: Fold | Adjacent) -> DataFrame:
     return scan(readings, ["hostname"], "sampled_at", tick_number("sampled_at", HOUR), earlier)
 
 
@@ -64,8 +64,7 @@ def _with_previous_total(samples: DataFrame) -> DataFrame:
     readings = samples.groupBy("hostname", "sampled_at").agg(
         F.max("message_total").alias("message_total")
     )
-    paired = _scan_readings(readings, previous=Fold(F.max, F.struct("sampled_at", "message_total")))
-    return paired.select(*readings.columns, F.col("previous.message_total").alias("previous_total"))
+    return _scan_readings(readings, previous_total=Adjacent(F.col("message_total")))
 
 
 def find_stalls(samples: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions.clock import HOUR, MINUTE, floor_time, tick_number
-from minutemill.functions.fields import constant
+from minutemill.functions.literals import constant
 from minutemill.operators.changelog import latest
 from minutemill.operators.joins import join_on
 from minutemill.operators.lookups import LOOKUP_KEY, PAIR, lookup_table

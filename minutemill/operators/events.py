@@ -15,35 +15,36 @@ from minutemill.spec import Acceptance, Spec, TimeRule
 _LAST_MICROSECOND = micros(datetime.max.replace(tzinfo=UTC) - EPOCH)
 
 
-def event_time(has_epoch: Column, epoch: Column, text: Column, unit: str) -> Column:
-    """The time from the ``epoch`` field if the log has one, else from ``text``.
-
-    It is null unless it lies in the years 1970 to 9999.
-    """
-    if unit == "s":
+def stated_micros(has_epoch: Column, epoch: Column, text: Column, rule: TimeRule) -> Column:
+    """Epoch microseconds from the ``epoch`` field if the log has one, else from the ``text``."""
+    if rule.epoch_unit == "s":
         since_epoch = F.round(real_number(epoch) * 1e6).try_cast("long")
     else:
-        since_epoch = F.try_multiply(truncated_number(epoch), F.lit(1000 if unit == "ms" else 1))
-    stated = F.when(has_epoch, since_epoch).otherwise(F.unix_micros(parse_iso(text)))
-    return F.when(stated.between(0, _LAST_MICROSECOND), F.timestamp_micros(stated))
+        per_unit = 1000 if rule.epoch_unit == "ms" else 1
+        since_epoch = F.try_multiply(truncated_number(epoch), F.lit(per_unit))
+    return F.when(has_epoch, since_epoch).otherwise(F.unix_micros(parse_iso(text)))
+
+
+def with_event_time(logs: DataFrame, stated: Column) -> DataFrame:
+    """Add ``event_time`` from :func:`stated_micros`; null outside the years 1970 to 9999."""
+    is_valid = F.col("event_time").between(0, _LAST_MICROSECOND)
+    return evaluate_once(logs, "event_time", stated).withColumn(
+        "event_time", F.when(is_valid, F.timestamp_micros("event_time"))
+    )
 
 
 def parse_logs(
     logs: DataFrame,
     texts: Iterable[str] = (),
-    measures: Iterable[str] = (),
+    measures: Sequence[str] = (),
     rule: TimeRule = TimeRule(),
 ) -> DataFrame:
-    """Every log with its ``fields``, its ``event_time`` and the ``time_field`` that decided it."""
-    parsed = project_fields(logs, texts, [*measures, rule.epoch_field, rule.text_field])
-    has_epoch = fields.exists(rule.epoch_field)
-    time = event_time(
-        has_epoch, fields.text(rule.epoch_field), fields.text(rule.text_field), rule.epoch_unit
-    )
-    time_field = F.when(has_epoch, rule.epoch_field).when(
-        fields.exists(rule.text_field), rule.text_field
-    )
-    return evaluate_once(parsed, "event_time", time).withColumn("time_field", time_field)
+    """Every log with its fields, its ``event_time`` and the ``time_field`` that decided it."""
+    epoch, text = rule.epoch_field, rule.text_field
+    parsed = project_fields(logs, texts, measures, tracked=[epoch, text])
+    time_field = F.when(fields.exists(epoch), epoch).when(fields.exists(text), text)
+    stated = stated_micros(fields.exists(epoch), fields.text(epoch), fields.text(text), rule)
+    return with_event_time(parsed, stated).withColumn("time_field", time_field)
 
 
 def parse_declared(logs: DataFrame, spec: Spec) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutemill.functions import fields
 from minutemill.operators.changelog import latest
-from minutemill.operators.ordered import Fold, scan, with_balanced_blocks
+from minutemill.operators.ordered import Adjacent, Fold, scan_hot_keys
 from minutemill.spec import Lookup
 from minutemill.storage.workspace import materialize
 
@@ -64,31 +64,28 @@ def value_history(changelog: DataFrame) -> DataFrame:
     A spell is valid from its first row until the row that changed or removed the value, and
     ``confirmations`` is its number of rows.
     """
-    block = F.col("block")
-    rows = scan(
-        with_balanced_blocks(changelog, "seq"),
+    value = F.col("lookup_value")
+    rows = scan_hot_keys(
+        changelog,
         LOOKUP_KEY,
         "seq",
-        block,
-        earlier={"previous": Fold(F.max, F.struct("seq", "lookup_value"))},
+        earlier={"previous_seq": Adjacent(F.col("seq")), "previous_value": Adjacent(value)},
         later={"rows_after": Fold(F.sum, F.lit(1))},
     )
-    repeats = F.col("previous").isNotNull() & F.col("lookup_value").eqNullSafe(
-        F.col("previous.lookup_value")
-    )
+    repeats = F.col("previous_seq").isNotNull() & value.eqNullSafe(F.col("previous_value"))
     rows_left = (F.zeroifnull("rows_after") + 1).alias("rows_left")
-    changes = materialize(rows.where(~repeats).select(*PAIR, "seq", "written_at", block, rows_left))
+    changes = materialize(rows.where(~repeats).select(*PAIR, "seq", "written_at", rows_left))
 
-    following = {"next": Fold(F.min, F.struct("seq", "written_at", "rows_left"))}
+    next_change = {"valid_to": Adjacent(F.col("written_at")), "rest": Adjacent(F.col("rows_left"))}
     return (
-        scan(changes, LOOKUP_KEY, "seq", block, later=following)
-        .where(F.col("lookup_value").isNotNull())
+        scan_hot_keys(changes, LOOKUP_KEY, "seq", later=next_change)
+        .where(value.isNotNull())
         .select(
             *LOOKUP_KEY,
             F.col("seq").alias("first_seq"),
-            "lookup_value",
+            value,
             F.col("written_at").alias("valid_from"),
-            F.col("next.written_at").alias("valid_to"),
-            (F.col("rows_left") - F.zeroifnull("next.rows_left")).alias("confirmations"),
+            "valid_to",
+            (F.col("rows_left") - F.zeroifnull("rest")).alias("confirmations"),
         )
     )

@@ -7,6 +7,7 @@ of the order, which tasks work on independently.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from math import inf
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
@@ -16,74 +17,134 @@ from pyspark.sql import functions as F
 from minutemill.functions.clock import DAY, floor_div, micros, micros_between, tick_number
 
 _BLOCKS_PER_TASK = 4
-_BLOCKS_PER_E_FOLD = 256
+_KEY_BUCKETS_PER_BLOCK = 8
+_BLOCKS_PER_E_FOLD = 16
 _TICKS_PER_BLOCK = 1440
 
 
 class Fold(NamedTuple):
-    """An aggregate that can also combine its own results: ``F.sum``, ``F.min`` or ``F.max``.
-
-    A neighbouring row is the ``F.max`` (earlier) or ``F.min`` (later) of a struct that begins
-    with the order column.
-    """
+    """An aggregate of ``value`` that can also combine its own results: sum, min or max."""
 
     combine: Callable[[str], Column]
     value: Column
 
+    def of_block(self, name: str, order: str, forward: bool) -> Column:
+        return self.combine(name)
+
+    def of_preceding(self, name: str, window: WindowSpec) -> Column:
+        return self.combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+class Adjacent(NamedTuple):
+    """The ``value`` of the nearest row."""
+
+    value: Column
+
+    def of_block(self, name: str, order: str, forward: bool) -> Column:
+        return F.max_by(name, order) if forward else F.min_by(name, order)
+
+    def of_preceding(self, name: str, window: WindowSpec) -> Column:
+        return F.lag(name).over(window)
+
+
+Neighbours = Mapping[str, Fold | Adjacent]
+
 
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
     block: Column,
-    earlier: Mapping[str, Fold] | None = None,
-    later: Mapping[str, Fold] | None = None,
+    earlier: Neighbours | None = None,
+    later: Neighbours | None = None,
 ) -> DataFrame:
-    """Add columns that fold all ``earlier`` or ``later`` rows of the same key; null if none.
+    """Add columns computed from the ``earlier`` or ``later`` rows of the same key; null if none.
 
     ``order`` must not be null, and ``block`` must never fall as it rises. Each block is summarised
-    before the shuffle. The summaries are folded into one seed row per block, which stands in for
-    everything outside the block; having no order, it sorts first in both directions.
+    before the shuffle. The summaries are combined into one seed row per block, which stands in for
+    everything outside the block. Having no order, the seed sorts first in both directions.
+    """
+    return _scan(rows.withColumn("_block", block), keys, order, F.lit(True), earlier, later)
+
+
+def scan_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    earlier: Neighbours | None = None,
+    later: Neighbours | None = None,
+    min_block_rows: int = 10_000,
+) -> DataFrame:
+    """:func:`scan` for a numeric ``order`` without natural blocks; only hot keys are cut."""
+    blocks = with_hot_key_blocks(rows, keys, order, min_block_rows)
+    return _scan(blocks, keys, order, F.col("_block").isNotNull(), earlier, later)
+
+
+def with_hot_key_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, min_block_rows: int
+) -> DataFrame:
+    """Add ``_block``, which cuts hot keys at quantiles of ``order`` and is null for other keys.
+
+    Rows are counted in a fixed number of hash buckets, and the keys of an overfull bucket are hot.
+    That decides only how the work is shared, never a result.
     """
-    earlier, later = earlier or {}, later or {}
-    folds = {**earlier, **later}
+    blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS_PER_BLOCK * blocks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    block_rows = max(sum(sizes.values()) // blocks, min_block_rows)
+    overfull = [number for number, size in sizes.items() if size > block_rows]
+    if not overfull:
+        return rows.withColumn("_block", F.lit(None).cast("double"))
+
+    is_hot = bucket.isin(overfull)
+    shares = [at / blocks for at in range(1, blocks)]
+    cuts = sorted(set(rows.where(is_hot).approxQuantile(order, shares, 0.25 / blocks)))
+    cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_block")
+    return cutter.transform(rows).withColumn("_block", F.when(is_hot, F.col("_block")))
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    is_cut: Column,
+    earlier: Neighbours | None,
+    later: Neighbours | None,
+) -> DataFrame:
+    columns = {**(earlier or {}), **(later or {})}
+    looks_back = {name: name in (earlier or {}) for name in columns}
 
-    def folded(partition: Sequence[str], by: str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+    def preceding(partition: Sequence[str], by: str) -> dict[str, Column]:
+        # Sorting compares a short prefix first. Names tend to share theirs, and hashes do not.
+        window = Window.partitionBy(F.xxhash64(F.lit(0), *partition), *partition)
         forward = window.orderBy(F.asc_nulls_first(by))
         backward = window.orderBy(F.desc_nulls_first(by))
         return {
-            name: fold.combine(name).over(forward if name in earlier else backward)
-            for name, fold in folds.items()
+            name: column.of_preceding(name, forward if looks_back[name] else backward)
+            for name, column in columns.items()
         }
 
-    inputs = rows.withColumns({"_block": block} | {name: each.value for name, each in folds.items()})
+    inputs = rows.withColumns({name: column.value for name, column in columns.items()})
+    summaries = (
+        column.of_block(name, order, looks_back[name]).alias(name)
+        for name, column in columns.items()
+    )
     seeds = (
-        inputs.groupBy(*keys, "_block")
-        .agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
-        .withColumns(folded(keys, "_block"))
+        inputs.where(is_cut)
+        .groupBy(*keys, "_block")
+        .agg(*summaries)
+        .withColumns(preceding(keys, "_block"))
     )
     return (
         inputs.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(folded([*keys, "_block"], order))
+        .withColumns(preceding([*keys, "_block"], order))
         .where(F.col(order).isNotNull())
         .drop("_block")
     )
 
 
-def with_balanced_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``block``, cut at quantiles of a numeric ``order`` whose density is unknown.
-
-    This reads the column once. The estimate decides only how work is shared, never a result.
-    """
-    count = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(order, [at / count for at in range(1, count)], 0.25 / count)
-    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
-
-
 def magnitude_block(value: str) -> Column:
-    """A block for measurements: values share one only if they are within half a percent."""
+    """A block for measurements: values share one only if they are within about 6 percent."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
 
 

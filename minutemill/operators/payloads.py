@@ -1,22 +1,25 @@
-"""Strict parsing of JSON payloads, once per log and only for the fields that a job names."""
+"""Strict parsing of JSON payloads, once per log and only for the fields that a job names.
 
-from collections.abc import Iterable
+``from_json`` alone cannot answer two questions, so members are added to the object before it is
+parsed. It overlooks whatever follows the first value: a last member, the end mark, is reached only
+if the payload is exactly one object. And it reads a null like a missing key: a first member with a
+stand-in value survives only if the payload does not repeat its key.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from minutemill.functions.fields import FIELDS, is_object, slot
-
-_LOG, _END, _CORRUPT = "__log__", "__end__", "__corrupt__"
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
+
+from minutemill.functions import fields
+from minutemill.functions.numbers import truncated_number
+
+_ABSENT, _END, _MARKED, _CORRUPT = "__absent__", "__end__", "__marked__", "__corrupt__"
+_SPACE = r"[ \t\r\n]*+"
+_MEMBERS = rf'(?s)\A{_SPACE}\{{{_SPACE}(".*)\}}{_SPACE}\z'
+_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,7 +33,7 @@ def evaluate_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
     Spark copies a plain column's expression into every filter that it pushes down. It never
     pushes a filter through the generator that makes the column.
     """
-    return rows.select("*", F.explode(F.array(column)).alias(name))
+    return rows.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
 
 
 def payload_digest() -> Column:
@@ -39,54 +42,89 @@ def payload_digest() -> Column:
 
 
 def project_fields(
-    logs: DataFrame, texts: Iterable[str] = (), variants: Iterable[str] = ()
+    logs: DataFrame,
+    texts: Iterable[str] = (),
+    measures: Sequence[str] = (),
+    variants: Sequence[str] = (),
+    tracked: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the column ``fields``, which ``functions.fields`` reads; it is null for a non-object.
+    """Add the columns that ``functions.fields`` reads. A log that is no object has no fields.
 
-    Keys are case-sensitive and top-level, and the last of a repeated key counts.
+    Keys are case-sensitive and top-level, and the last of a repeated key counts. ``tracked``
+    fields are texts whose presence is recorded too.
     """
-    types = dict.fromkeys([*texts, _END], StringType()) | dict.fromkeys(variants, VariantType())
-    by_key = StructType([StructField(key, kind) for key, kind in types.items()])
-    by_slot = StructType([StructField(slot(key), kind) for key, kind in types.items()])
-    return _parse_objects(logs, by_key, by_slot)
+    types = dict.fromkeys([*texts, *measures, *tracked], StringType())
+    types |= dict.fromkeys(variants, VariantType())
+    members = types | dict.fromkeys([_END, _CORRUPT], StringType())
+    schema = StructType([StructField(key, kind) for key, kind in members.items()])
+    if variants:
+        _allow_repeated_keys(logs)
+
+    names = [*map(fields.column_name, types), _END, _CORRUPT]
+    parsed = F.from_json(_MARKED, schema, _STRICT_JSON)
+    is_object = F.col(_END).isNotNull() & F.col(_CORRUPT).isNull()
+    columns = {fields.IS_OBJECT: is_object}
+    for key in types:
+        found = is_object
+        if key in tracked:
+            found = found & ~fields.text(key).eqNullSafe(_ABSENT)
+            columns[fields.column_name(key, "has")] = found
+        columns[fields.column_name(key)] = F.when(found, fields.text(key))
+    numbers = {
+        fields.column_name(key, "measure"): truncated_number(fields.text(key)) for key in measures
+    }
+    return (
+        _with_marks(logs, tracked)
+        .select(*logs.columns, F.inline(F.array(parsed)).alias(*names))
+        .withColumns(columns)
+        .withColumns(numbers)
+        .drop(_END, _CORRUPT)
+    )
 
 
 def discover_fields(logs: DataFrame, value_type: DataType) -> DataFrame:
     """The logs that are objects, with all their fields in the map ``entries``."""
-    entries = MapType(StringType(), value_type)
-    objects = _parse_objects(logs, entries, entries).where(is_object())
-    return evaluate_once(objects, "entries", _last_of_each_key(F.col(FIELDS))).drop(FIELDS)
-
+    if isinstance(value_type, VariantType):
+        _allow_repeated_keys(logs)
+    # Only a struct can report a corrupt record, so the map is parsed as its member.
+    schema = StructType().add("entries", MapType(StringType(), value_type)).add(_CORRUPT, "string")
+    wrapped = F.concat(F.lit('{"entries":'), _MARKED, F.lit("}"))
+    objects = (
+        _with_marks(logs)
+        .select(*logs.columns, F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+        .where(F.col(_CORRUPT).isNull() & F.map_contains_key("entries", _END))
+        .drop(_CORRUPT)
+    )
+    return evaluate_once(objects, "entries", _own_entries(F.col("entries")))
 
-def _parse_objects(logs: DataFrame, read_as: DataType, keep_as: DataType) -> DataFrame:
-    """Parse each payload inside an envelope that ends with a marker.
 
-    On its own ``from_json`` stops after the first value and overlooks whatever follows. The
-    marker is the envelope's second element only if the payload was exactly one value.
-    """
-    # Otherwise a key repeated deep inside a variant field would reject the whole log.
-    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload = F.col("payload")
-    wrapped = F.concat(F.lit(f'{{"{_LOG}":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
-    schema = StructType([StructField(_LOG, ArrayType(read_as)), StructField(_CORRUPT, StringType())])
-    # Failing is the parser's slowest path, and most bad logs never close a brace.
-    parsed = F.from_json(F.when(payload.contains("}"), wrapped), schema, _STRICT_JSON)
-
-    values = F.col("envelope")[_LOG]
-    is_single_value = (
-        F.col("envelope")[_CORRUPT].isNull()
-        & (F.size(values) == 2)
-        & F.get(values, 1)[_END].isNotNull()
+def _with_marks(logs: DataFrame, tracked: Sequence[str] = ()) -> DataFrame:
+    """Add the payload with its extra members; null if it does not even look like an object."""
+    members = F.col(_MARKED)
+    opening = F.lit("{" + "".join(f'{json.dumps(key)}:"{_ABSENT}",' for key in tracked))
+    closing = F.lit(f'"{_END}":""}}')
+    marked = F.when(members != "", F.concat(opening, members, F.lit(","), closing)).when(
+        F.col("payload").rlike(_EMPTY_OBJECT), F.concat(opening, closing)
     )
-    found = F.when(is_single_value, F.get(values, 0).cast(keep_as))
-    return evaluate_once(evaluate_once(logs, "envelope", parsed), FIELDS, found).drop("envelope")
+    found = logs.withColumn(_MARKED, F.regexp_extract("payload", _MEMBERS, 1))
+    return found.withColumn(_MARKED, marked)
 
 
-def _last_of_each_key(entries: Column) -> Column:
-    keys = F.map_keys(entries)
-    newest_first = F.reverse(F.map_entries(entries))
-    kept = F.filter(
-        newest_first, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == at + 1
+def _own_entries(entries: Column) -> Column:
+    """The parsed map without its end mark, and with only the last entry of a repeated key."""
+    keys, values = (
+        F.slice(part(entries), 1, F.size(entries) - 1) for part in (F.map_keys, F.map_values)
+    )
+    last_of_each = F.filter(
+        F.reverse(F.arrays_zip(keys.alias("key"), values.alias("value"))),
+        lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == at + 1,
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(kept)).otherwise(entries)
+    return F.when(has_repeats, F.map_from_entries(last_of_each)).otherwise(
+        F.map_from_arrays(keys, values)
+    )
+
+
+def _allow_repeated_keys(logs: DataFrame) -> None:
+    """Without this setting a key repeated deep inside a variant would reject the whole log."""
+    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -43,21 +43,29 @@ def unusable_log(acceptance: Acceptance | None = None) -> Column:
     return failed.when(untimely.isNotNull(), _check("time", "arrival", untimely))
 
 
+def _event_checks(spec: Spec) -> list[Column]:
+    metrics = [_check("metric", each.name, metric_reason(each)) for each in spec.usable_metrics]
+    return metrics + [_check("lookup", each.name, _lookup_reason(each)) for each in spec.lookups]
+
+
 def find_rejects(parsed: DataFrame, spec: Spec, acceptance: Acceptance | None = None) -> DataFrame:
     """One row per parsed log and failed check.
 
     A log that is unreadable, has no valid time or, given an ``acceptance``, is untimely fails
     once. Any other is checked against each metric and each lookup on its own.
     """
-    checks = [_check("metric", each.name, metric_reason(each)) for each in spec.usable_metrics]
-    checks += [_check("lookup", each.name, _lookup_reason(each)) for each in spec.lookups]
     unusable = F.col("unusable")
+    checks = F.when(unusable.isNotNull(), F.array(unusable)).otherwise(F.array(*_event_checks(spec)))
     return (
         parsed.withColumn("unusable", unusable_log(acceptance))
-        .select(
-            "seq",
-            F.inline(F.when(unusable.isNotNull(), F.array(unusable)).otherwise(F.array(*checks))),
-            "payload",
-        )
+        .select("seq", F.inline(checks), "payload")
         .where(F.col("reason").isNotNull())
     )
+
+
+def shed_good_payloads(
+    parsed: DataFrame, spec: Spec, acceptance: Acceptance | None = None
+) -> DataFrame:
+    """Parsed logs that are cheap to keep: only those that will be rejected retain their payload."""
+    reasons = (check["reason"] for check in (unusable_log(acceptance), *_event_checks(spec)))
+    return parsed.withColumn("payload", F.when(F.coalesce(*reasons).isNotNull(), F.col("payload")))

@@ -3,27 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from minutemill import cdn
 from minutemill.functions import fields
-from minutemill.functions.clock import utc_date
+from minutemill.jobs.decode import decode_logs
 from minutemill.operators.events import parse_declared, parse_logs, typed_columns
 from minutemill.operators.payloads import project_fields
-from minutemill.operators.rejects import find_rejects, unusable_log
+from minutemill.operators.rejects import find_rejects
 from minutemill.operators.routing import included_logs, route_logs
 from minutemill.sources.feed import read_folder, stream_feed
 from minutemill.sources.replay import replay
 from minutemill.sources.tables import log_feed, read_logs, read_table
 from minutemill.spec import Folder, Prefilter, Spec
-from minutemill.storage.workspace import cached, new_folder, write_table
+from minutemill.storage.workspace import new_folder, write_table
 from minutemill.streaming import runner
 from minutemill.streaming.prefilter import read_forwarded, route_counts, start_prefilter
 
 log = logging.getLogger(__name__)
 
-_MEASURES = ("b", "ttms")
-
 
 def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw feed as a stream and land it unchanged in a folder, exactly once."""
@@ -77,21 +74,8 @@ def prefilter_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the logs into a typed table divided by event date, and quarantine the rest."""
-    folder = new_folder(spark, "events")
-    is_event = F.col("event_time").isNotNull()
-    decoded = parse_logs(read_logs(spark, data_dir), cdn.ENRICHED_TAGS, _MEASURES).select(
-        "seq",
-        "event_time",
-        "time_field",
-        *typed_columns(cdn.ENRICHED_TAGS, _MEASURES),
-        unusable_log().alias("failed"),
-        F.when(~is_event, F.col("payload")).alias("payload"),
-    )
-    with cached(decoded):
-        write_table(decoded.where(~is_event).select("seq", "failed.*", "payload"), f"{folder}/rejects")
-        events = decoded.where(is_event).drop("failed", "payload")
-        by_date = events.withColumn("event_date", utc_date("event_time"))
-        return write_table(by_date, f"{folder}/events", ["event_date"]).drop("event_date")
+    logs, folder = read_logs(spark, data_dir), new_folder(spark, "decoded")
+    return decode_logs(logs, folder, cdn.ENRICHED_TAGS, measures=["b", "ttms"]).events
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

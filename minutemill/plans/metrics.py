@@ -25,7 +25,7 @@ from minutemill.sinks.files import write_log_archive
 from minutemill.sources.replay import split_at
 from minutemill.sources.tables import read_logs, read_lookups, read_metrics, read_table
 from minutemill.spec import Folder, Spec
-from minutemill.storage.workspace import cached, new_folder, write_table
+from minutemill.storage.workspace import materialize, new_folder, write_table
 
 LOAD_CUTS = (datetime(2024, 2, 28, 23, 45, tzinfo=UTC), datetime(2024, 3, 1, 23, 45, tzinfo=UTC))
 
@@ -75,8 +75,8 @@ def enrich_declared_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the declared metrics, learn the declared lookups and apply each metric's chain."""
     spec = Spec(read_metrics(spark, data_dir), read_lookups(spark, data_dir))
     report_problems(spec)
-    with cached(_events(spark, data_dir, spec).drop("payload", "shipper")) as events:
-        points, mappings = store_points_and_lookups(events, spec, new_folder(spark, "declared"))
+    events = materialize(_events(spark, data_dir, spec).drop("payload", "shipper"), "events")
+    points, mappings = store_points_and_lookups(events, spec, new_folder(spark, "declared"))
     series = series_text(F.col("measurement"), F.col("tags"))
     return enrich_declared(points.withColumn("series", series), mappings, spec).select(
         "measurement", "series", "window_start", series.alias("enriched_series"), *VALUES

@@ -10,19 +10,23 @@ _FOLDER = Path(__file__).parent / "sql"
 _HEADER = "-- with:"
 
 
-def statement(name: str) -> str:
-    """The query ``name`` as one statement over views that are named after the archived tables."""
+def all_statements() -> dict[str, str]:
+    """The statement of every query that has one, over views named after the archived tables."""
+    return {path.stem: _statement(path) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def common_statement(name: str) -> str:
+    """A common table expression by itself, for judging a query whose result is partly open."""
+    return _statement(_FOLDER / "common" / f"{name}.sql")
+
+
+def _statement(path: Path) -> str:
     common: dict[str, str] = {}
-    body = _read(_FOLDER / f"{name}.sql", common)
+    body = _read(path, common)
     tables = [f"{table} AS (\n{text})" for table, text in {**common, "result": body}.items()]
     return "WITH " + ",\n".join(tables) + "\nSELECT * FROM result"
 
 
-def all_statements() -> dict[str, str]:
-    """The statement of every query that has one."""
-    return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
-
-
 def _read(path: Path, common: dict[str, str]) -> str:
     """The text of a file, after adding what it needs to ``common`` in order of dependency."""
     text = path.read_text(encoding="utf-8")

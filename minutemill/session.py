@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they only make the jobs faster and their output easier to read.
+# Results do not depend on these. Timestamps as integers let Parquet skip windows out of range.
 RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -14,7 +15,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; the cluster's own come from ``spark-submit``."""
+    """A session with the recommended settings, which ``settings`` add to or override."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 

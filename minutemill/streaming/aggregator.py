@@ -13,9 +13,9 @@ from minutemill.operators.changelog import latest
 from minutemill.operators.counters import add_messages, counter_points
 from minutemill.operators.events import accepted_events, is_accepted, only_events, parse_declared
 from minutemill.operators.lookups import PAIR, lookup_pairs
-from minutemill.operators.rejects import find_rejects
-from minutemill.operators.render import render
 from minutemill.operators.points import with_date
+from minutemill.operators.rejects import find_rejects, shed_good_payloads
+from minutemill.operators.render import render
 from minutemill.sinks.remote import Delivery, series_database_sink
 from minutemill.sinks.topics import publish_records
 from minutemill.sources.feed import stream_feed
@@ -67,8 +67,8 @@ class Aggregator:
 
     def start_records(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the query that publishes lookup pairs, rejects and message counts."""
-        checkpoint = f"{self._state}/records"
-        return runner.for_each_batch(self._parsed_feed(), self._record, checkpoint, every)
+        parsed = shed_good_payloads(self._parsed_feed(), self._spec, self._spec.acceptance)
+        return runner.for_each_batch(parsed, self._record, f"{self._state}/records", every)
 
     def _parsed_feed(self) -> DataFrame:
         return parse_declared(stream_feed(self._spark, self._spec.feed, self._state), self._spec)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutemill.functions import fields
 from minutemill.operators.changelog import latest
 from minutemill.operators.events import only_events, parse_logs
-from minutemill.operators.ordered import Fold, scan, with_balanced_blocks
+from minutemill.operators.ordered import Adjacent, Fold, scan_hot_keys
 from minutemill.spec import Lookup, TimeRule
 from minutemill.storage.versioned import Stamp, VersionedTable
 from minutemill.storage.workspace import cached
@@ -61,20 +61,11 @@ class ValueChanges:
 
 
 def _changes(rows: DataFrame) -> DataFrame:
-    earlier = {
-        "previous": Fold(F.max, F.struct("seq", "lookup_value")),
-        "newest": Fold(F.max, F.col("event_time")),
-    }
-    previous = F.col("previous.lookup_value")
+    value, time = F.col("lookup_value"), F.col("event_time")
+    earlier = {"previous_value": Adjacent(value), "newest": Fold(F.max, time)}
+    out_of_date = F.coalesce(F.col("newest") > time, F.lit(False)).alias("out_of_date")
     return (
-        scan(with_balanced_blocks(rows, "seq"), ["lookup_key"], "seq", F.col("block"), earlier)
-        .where(F.col("is_new") & ~F.col("lookup_value").eqNullSafe(previous))
-        .select(
-            "seq",
-            "lookup_key",
-            "lookup_value",
-            "event_time",
-            previous.alias("previous_value"),
-            F.coalesce(F.col("newest") > F.col("event_time"), F.lit(False)).alias("out_of_date"),
-        )
+        scan_hot_keys(rows, ["lookup_key"], "seq", earlier)
+        .where(F.col("is_new") & ~value.eqNullSafe(F.col("previous_value")))
+        .select("seq", "lookup_key", value, time, "previous_value", out_of_date)
     )
