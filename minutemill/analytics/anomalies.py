@@ -16,7 +16,7 @@ _DEVIATION_SCALE = 1.4826
 
 
 def fit_baselines(means: DataFrame, min_points: int = 5) -> DataFrame:
-    """``baseline`` and ``spread`` of the finite ``value_double`` of each host with enough points."""
+    """``baseline`` and ``spread`` of the finite values of each host that has enough of them."""
     centres = materialize(
         medians(means, ["phn"], "value_double")
         .where(F.col("size") >= min_points)
@@ -31,7 +31,7 @@ def fit_baselines(means: DataFrame, min_points: int = 5) -> DataFrame:
 
 
 def score_points(means: DataFrame, baselines: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Add each point's ``score`` in spreads from its baseline, and whether that is ``anomalous``."""
+    """Add each point's ``score``, in spreads from its baseline, and whether it is ``anomalous``."""
     score = F.try_divide(F.col("value_double") - F.col("baseline"), "spread")
     return join_on(means, baselines, ["phn"]).withColumns(
         {"score": score, "anomalous": F.coalesce(F.abs(score) > threshold, F.lit(False))}

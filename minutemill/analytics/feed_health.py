@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from minutemill.functions import fields
-from minutemill.functions.clock import DAY, MINUTE, SECOND, floor_time, micros, tick_number, utc_date
+from minutemill.functions.clock import (
+    DAY,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    tick_number,
+    utc_date,
+)
 from minutemill.functions.literals import constant
 from minutemill.functions.numbers import sum_or_zero, sum_where
 from minutemill.operators.aggregate import declared_series
@@ -40,7 +48,8 @@ def route_rates(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
 
     def rate(window: WindowSpec, tick: Column) -> dict[str, Column]:
         # The weight of an earlier tick splits into a factor for each of the two ticks.
-        weighted = F.sum(F.col("messages") * F.exp(tick * decay)).over(window.rangeBetween(-reach, 0))
+        remembered = window.rangeBetween(-reach, 0)
+        weighted = F.sum(F.col("messages") * F.exp(tick * decay)).over(remembered)
         per_second = (1 - exp(-decay)) / _METER_TICK.total_seconds()
         return {"rate_1m": weighted * F.exp(-tick * decay) * per_second}
 
@@ -83,8 +92,9 @@ def field_profile(logs: DataFrame) -> DataFrame:
     )
     # An object is counted with its first entry, or with the null row that an empty one leaves.
     starts_object = F.zeroifnull("position") == 0
+    kind = F.schema_of_variant("value").alias("kind")
     counts = materialize(
-        entries.groupBy("arrival_date", "field_name", F.schema_of_variant("value").alias("kind")).agg(
+        entries.groupBy("arrival_date", "field_name", kind).agg(
             F.count("*").alias("occurrences"), F.count_if(starts_object).alias("objects")
         )
     )
@@ -127,7 +137,7 @@ def resend_audit(logs: DataFrame, bytes_field: str = "b") -> DataFrame:
 
 
 def spec_coverage(logs: DataFrame, spec: Spec) -> DataFrame:
-    """For each declared metric, whether it is usable, what it would lose and how large it would be."""
+    """Whether each declared metric is usable, what it would lose and how large it would be."""
     declared = [
         {
             "metric_name": metric.name,

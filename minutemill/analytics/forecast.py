@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from minutemill.analytics.requests import each_request
 from minutemill.functions.clock import DAY, HOUR, floor_div, micros, micros_between
-from minutemill.functions.numbers import sum_where
+from minutemill.functions.numbers import root_mean_square, sum_where
 from minutemill.operators.joins import join_on
 from minutemill.storage.workspace import materialize
 
@@ -63,12 +63,12 @@ def forecast_day(requests: DataFrame, day: datetime, training_days: int) -> Data
 
 def forecast_errors(forecasts: DataFrame) -> ForecastErrors:
     """How far the model and the baseline were from what happened."""
-    errors = (F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)) for name in ("forecast", "baseline"))
+    errors = (root_mean_square(F.col(name) - F.col("actual")) for name in ("forecast", "baseline"))
     return ForecastErrors(*forecasts.agg(*errors).first())
 
 
 def _hourly_profiles(requests: DataFrame, day: datetime, training_days: int) -> DataFrame:
-    """All 24 hours of each trained network: its training counts' sum and squares, and the actual."""
+    """All 24 hours of each trained network: sum and squares of its training counts, and actual."""
     time = F.col("event_time")
     in_range = (time >= day - training_days * DAY) & (time < day + DAY)
     hours_ahead = floor_div(micros_between(F.lit(day), time), micros(HOUR))

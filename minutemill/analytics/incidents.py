@@ -163,4 +163,5 @@ def _without(cells: DataFrame, causes: DataFrame) -> DataFrame:
         for name in DIMENSIONS
     )
     found = causes.select("started_at", F.struct(*DIMENSIONS).alias("cause"))
-    return join_on(cells, found, ["started_at"], "inner").where(~reduce(and_, covered)).drop("cause")
+    with_cause = join_on(cells, found, ["started_at"], "inner")
+    return with_cause.where(~reduce(and_, covered)).drop("cause")

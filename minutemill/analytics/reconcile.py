@@ -23,10 +23,10 @@ def index_problems(revisions: DataFrame, documents: DataFrame) -> DataFrame:
     Revisions and documents are grouped together, which collapses the changelog and matches the
     two sides in one shuffle.
     """
-    indexed = documents.select(
+    indexed = documents.withColumns(own_values(cdn.STANDARD.metrics)).select(
         *cdn.POINT,
         F.lit(True).alias("is_document"),
-        *(value.alias(f"indexed_{name}") for name, value in own_values(cdn.STANDARD.metrics).items()),
+        *(F.col(name).alias(f"indexed_{name}") for name in VALUES),
     )
     points = (
         revisions.unionByName(indexed, allowMissingColumns=True)

@@ -80,7 +80,7 @@ def latency_percentiles(requests: DataFrame) -> DataFrame:
 
 
 def day_over_day(requests: DataFrame) -> DataFrame:
-    """Each origin's hourly requests beside those a day before, up to the last hour that has begun."""
+    """Each origin's hourly requests beside those a day before, for hours that have begun."""
     hours = (
         each_request(requests.dropna(subset="shn"), "shn", "event_time")
         .groupBy("shn", floor_time("event_time", HOUR).alias("hour"))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutemill.functions.numbers import root_mean_square
 from minutemill.functions.responses import is_hit
 from minutemill.operators.joins import join_on
 from minutemill.storage.workspace import materialize
@@ -62,6 +63,7 @@ class ServeTimeModel:
         )
         mean = F.zeroifnull(_exact_sum(F.col("log_sum")) / F.sum("requests"))
         cells.agg(mean.alias("effect")).write.parquet(f"{self._folder}/mean")
+        cells.groupBy("crc").agg(mean.alias("baseline")).write.parquet(f"{self._folder}/baseline")
 
         cells = self._with_mean(cells)
         unexplained = _exact_sum(F.col("log_sum") - F.col("requests") * F.col("prediction"))
@@ -78,6 +80,14 @@ class ServeTimeModel:
         expected = F.greatest(F.expm1("prediction"), F.lit(0.0))
         return rows.select(*requests.columns, expected.alias("expected_ttms"))
 
+    def errors(self, scored: DataFrame) -> ServeTimeErrors:
+        """The error on ``scored``, beside that of predicting each cache result's training mean."""
+        stored = self._spark.read.schema("crc string, baseline double")
+        rows = join_on(self._with_mean(scored), stored.parquet(f"{self._folder}/baseline"), ["crc"])
+        guesses = F.log1p("expected_ttms"), F.coalesce("baseline", "prediction")
+        errors = (root_mean_square(guess - F.log1p("ttms")) for guess in guesses)
+        return ServeTimeErrors(*rows.agg(*errors).first())
+
     def _with_mean(self, rows: DataFrame) -> DataFrame:
         stored = self._spark.read.schema("effect double").parquet(f"{self._folder}/mean")
         return rows.withColumn("prediction", F.lit(stored.first().effect))
@@ -90,13 +100,3 @@ class ServeTimeModel:
             .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
             .drop("effect")
         )
-
-
-def serve_time_errors(training: DataFrame, scored: DataFrame) -> ServeTimeErrors:
-    """The model's error on ``scored`` beside that of predicting each cache result's training mean."""
-    actual = F.log1p("ttms")
-    means = training.groupBy("crc").agg(F.avg(actual).alias("mean"), F.count("*").alias("requests"))
-    overall = means.agg(F.sum(F.col("mean") * F.col("requests")) / F.sum("requests")).scalar()
-    predictions = F.log1p("expected_ttms"), F.coalesce("mean", overall)
-    errors = (F.sqrt(F.avg((prediction - actual) ** 2)) for prediction in predictions)
-    return ServeTimeErrors(*join_on(scored, means, ["crc"]).agg(*errors).first())

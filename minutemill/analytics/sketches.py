@@ -1,13 +1,12 @@
 """Answers from summaries of limited size, for fields with too many values to be tags."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from minutemill.functions.clock import utc_date
 from minutemill.operators.events import only_events, stated_micros, with_event_time
+from minutemill.operators.hot_keys import find_hot_keys
 from minutemill.operators.payloads import discover_fields
 from minutemill.spec import TimeRule
 
@@ -15,7 +14,6 @@ from minutemill.spec import TimeRule
 _REGISTER_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
-_BUCKETS_PER_HOT_PATH = 32
 
 
 def _distinct_summary(text: str) -> Column:
@@ -80,19 +78,15 @@ def field_cardinality(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame
 def hot_paths(requests: DataFrame, one_in: int = 500) -> DataFrame:
     """The paths that get at least ``one_in`` so many requests, without shuffling the rest.
 
-    A first pass counts requests in a fixed number of hash buckets. A hot path can only be in a
-    bucket that is as full itself, and at most ``one_in`` buckets are. The second pass counts
-    just the paths in those, so no hot path is missed and its count is exact.
+    A first pass rules out nearly all other paths. The second counts just the remaining ones, so no
+    hot path is missed and its count is exact.
     """
-    bucket = F.pmod(F.xxhash64("url_path"), F.lit(_BUCKETS_PER_HOT_PATH * one_in))
     paths = requests.dropna(subset="url").select(F.substring_index("url", "?", 1).alias("url_path"))
-    sizes = dict(paths.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
-    threshold = ceil(total / one_in)
+    may_be_hot, total = find_hot_keys(paths, ["url_path"], one_in)
     return (
-        paths.where(bucket.isin([number for number, size in sizes.items() if size >= threshold]))
+        paths.where(F.lit(False) if may_be_hot is None else may_be_hot)
         .groupBy("url_path")
         .agg(F.count("*").alias("estimated_requests"))
-        .where(F.col("estimated_requests") >= threshold)
+        .where(F.col("estimated_requests") * one_in >= total)
         .withColumn("total_requests", F.lit(total).cast("long"))
     )

@@ -32,7 +32,8 @@ def fill_gaps(points: DataFrame, longest_gap: int = 60) -> DataFrame:
         }
 
     minute = tick_number("minute_start", MINUTE)
-    observed = look_back(_bytes_per_minute(points, series), series, minute, longest_gap + 1, gap_before)
+    minutes = _bytes_per_minute(points, series)
+    observed = look_back(minutes, series, minute, longest_gap + 1, gap_before)
     back, filled, total = F.col("back"), F.col("back") > 0, F.col("total_bytes")
     return observed.withColumn("back", F.explode(F.sequence(F.lit(0), "missing"))).select(
         *series,
@@ -44,7 +45,7 @@ def fill_gaps(points: DataFrame, longest_gap: int = 60) -> DataFrame:
 
 
 def moving_bandwidth(points: DataFrame, minutes: int = 10) -> DataFrame:
-    """Each host's bits per second over the trailing clock ``minutes``, and its change in the last."""
+    """Each host's bits per second over the trailing ``minutes``, and its change in the last one."""
 
     def trailing(window: WindowSpec, _: Column) -> dict[str, Column]:
         recent = window.rangeBetween(1 - minutes, 0)

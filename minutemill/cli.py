@@ -15,7 +15,7 @@ from minutemill.jobs.rebuild import metric_table, rebuild
 from minutemill.jobs.stack import drain_stack, start_stack
 from minutemill.plans.catalog import all_queries
 from minutemill.session import build_session
-from minutemill.sinks.remote import Delivery, DryRun
+from minutemill.sinks.remote import Delivery, dry_run, read_journal
 from minutemill.sources.stores import JobStore, TopicStore
 from minutemill.spec import Folder, Spec, SpecError
 from minutemill.spec_file import load_spec
@@ -57,7 +57,7 @@ def _prefilter(arguments: Arguments) -> None:
 def _aggregate(arguments: Arguments) -> None:
     """Turn the feed into changelogs of metrics and lookups."""
     spark, spec = _deployment(arguments)
-    aggregator = Aggregator(spark, spec, _delivery(spark, arguments))
+    aggregator = Aggregator(spark, spec, _delivery(arguments))
     if arguments.once:
         aggregator.catch_up()
     else:
@@ -82,17 +82,16 @@ def _stack(arguments: Arguments) -> None:
     """Run the pre-filter, the aggregator and the exporter together."""
     spark, spec = _deployment(arguments)
     if arguments.once:
-        drain_stack(spark, spec, _delivery(spark, arguments))
+        drain_stack(spark, spec, _delivery(arguments))
     else:
-        await_all(*start_stack(spark, spec, _delivery(spark, arguments)))
+        await_all(*start_stack(spark, spec, _delivery(arguments)))
 
 
 def _rebuild(arguments: Arguments) -> None:
     """Recompute enriched metrics from archived log files."""
     spark, spec = _deployment(arguments)
-    archive, table = Folder(arguments.archive, arguments.format), metric_table(spark, arguments.table)
-    run_folder = new_folder(spark, "rebuild")
-    rebuild(spark, spec, archive, table, run_folder, arguments.date)
+    archive, run_folder = Folder(arguments.archive, arguments.format), new_folder(spark, "rebuild")
+    rebuild(spark, spec, archive, metric_table(spark, arguments.table), run_folder, arguments.date)
     print(f"rejects and learned lookups are in {run_folder}")
 
 
@@ -101,8 +100,13 @@ def _compact(arguments: Arguments) -> None:
     spark, spec = _deployment(arguments)
     store = JobStore(spark, spec.home)
     compact_store(store, arguments.now)
-    for table in (store.metric_changelog, store.lookup_changelog, store.message_counts):
-        print(*table.unused_folders(), sep="\n")
+    for folder in store.unused_folders():
+        print(folder)
+
+
+def _journal(arguments: Arguments) -> None:
+    """Show the first entries that a dry run recorded."""
+    read_journal(_session(arguments), arguments.folder).select("text").show(truncate=False)
 
 
 def _query(arguments: Arguments) -> None:
@@ -122,17 +126,18 @@ def _session(arguments: Arguments) -> SparkSession:
 def _deployment(arguments: Arguments) -> tuple[SparkSession, Spec]:
     spec = load_spec(arguments.spec)
     spark = _session(arguments)
-    return spark, replace(spec, home=spec.home or f"{shared_root(spark)}/minutemill/jobs/{spec.name}")
+    home = spec.home or f"{shared_root(spark)}/minutemill/jobs/{spec.name}"
+    return spark, replace(spec, home=home)
 
 
-def _delivery(spark: SparkSession, arguments: Arguments) -> Delivery:
-    return DryRun(spark, arguments.dry_run).delivery if arguments.dry_run else Delivery()
+def _delivery(arguments: Arguments) -> Delivery:
+    return dry_run(arguments.dry_run) if arguments.dry_run else Delivery()
 
 
 def _exporter(arguments: Arguments) -> Exporter:
     spark, spec = _deployment(arguments)
     store = TopicStore(spark, spec) if arguments.from_topics else JobStore(spark, spec.home)
-    return Exporter(spark, spec, store, configured_sinks(spark, spec, _delivery(spark, arguments)))
+    return Exporter(spark, spec, store, configured_sinks(spark, spec, _delivery(arguments)))
 
 
 def _instant(text: str) -> datetime:
@@ -145,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         "spec": {"help": "the YAML specification"},
         "archive": {"help": "the folder of archived logs"},
         "table": {"help": "the folder of the metric table"},
+        "folder": {"help": "the folder that was given to --dry-run"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "data_dir": {"help": "the folder of archived tables"},
         "--once": {"action": "store_true", "help": "do what there is to do now, then stop"},
@@ -174,5 +180,6 @@ def _parser() -> argparse.ArgumentParser:
     add("stack", _stack, "spec", "--once", "--dry-run")
     add("rebuild", _rebuild, "spec", "archive", "table", "--format", "--date")
     add("compact", _compact, "spec", "--now")
+    add("journal", _journal, "folder")
     add("query", _query, "name", "data_dir", "--output")
     return parser

@@ -50,8 +50,9 @@ def holds_element(key: str, element: str) -> Column:
 def contains(key: str, wanted: str) -> Column:
     """Whether the variant field ``key`` has ``wanted`` as a substring or as an array element."""
     value = F.col(column_name(key))
-    in_string = F.when(F.schema_of_variant(value) == "STRING", value.cast("string").contains(wanted))
-    return in_string.otherwise(holds_element(key, wanted))
+    is_string = F.schema_of_variant(value) == "STRING"
+    has_substring = value.cast("string").contains(wanted)
+    return F.when(is_string, has_substring).otherwise(holds_element(key, wanted))
 
 
 def string_array(key: str) -> Column:

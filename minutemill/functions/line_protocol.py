@@ -44,7 +44,7 @@ def single_line(line: Column) -> Column:
 
 
 def split_line(line: Column) -> Column:
-    """A struct of ``line_head``, ``number`` and ``time_ns``; null unless the line is well-formed."""
+    """A struct of ``line_head``, ``number`` and ``time_ns``; null if the line is malformed."""
     tail = F.substring_index(line, " value=", -1)
     time_ns = F.substring_index(line, " ", -1).try_cast("long")
     parts = F.struct(

@@ -1,4 +1,4 @@
-"""Numbers spelled as text, and small aggregates that never give null."""
+"""Numbers spelled as text, and a few small aggregates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +42,8 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` with null counted as 0."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def root_mean_square(error: Column) -> Column:
+    """Aggregate: the typical size of ``error``."""
+    return F.sqrt(F.avg(error**2))

@@ -13,8 +13,6 @@ from minutemill.functions.clock import iso_text
 
 # The fields that a search document has besides its tags.
 DOCUMENT_FIELDS = ("measurement", "value", "@timestamp")
-# How each entry of a bulk request ends.
-BULK_ENDING = ',"doc_as_upsert":true}'
 
 
 def tag_map(columns: Sequence[str]) -> Column:
@@ -65,4 +63,4 @@ def bulk_upsert(doc_id: Column, doc: Column, index: str, doc_type: str | None =
         doc_id.alias("_id"),
     )
     action = F.to_json(F.struct(target.alias("update")), {"ignoreNullFields": "true"})
-    return F.concat(action, F.lit('\n{"doc":'), doc, F.lit(BULK_ENDING))
+    return F.concat(action, F.lit('\n{"doc":'), doc, F.lit(',"doc_as_upsert":true}'))

@@ -40,12 +40,13 @@ def compact_archive(
 def compact_store(
     store: JobStore, now: datetime, removal_retention: timedelta = REMOVAL_RETENTION
 ) -> RowCounts:
-    """Compact both changelogs of an aggregator, which may keep running meanwhile."""
+    """Compact what an aggregator has appended since the last time; it may keep running."""
     before = store.metric_changelog.read().count()
-    store.metric_changelog.rewrite(
+    store.metric_changelog.consolidate(
         lambda rows: compact(rows, POINT_KEY, is_removal(), now - removal_retention)
     )
-    store.lookup_changelog.rewrite(lambda rows: latest(rows, LOOKUP_KEY))
+    store.lookup_changelog.consolidate(lambda rows: latest(rows, LOOKUP_KEY))
+    store.rejects.consolidate()
     return _reported(store.metric_changelog, before)
 
 

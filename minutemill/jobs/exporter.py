@@ -28,9 +28,11 @@ log = logging.getLogger(__name__)
 
 ChunkCounts = dict[tuple[str, int], int]
 
+SINK_COLUMNS = ("measurement", "window_start", *VALUES, "line", "doc_id", "doc")
+
 
 class Sink(Protocol):
-    """Takes rendered points. Writing a point again replaces it, so any export can be repeated."""
+    """Takes rows of ``SINK_COLUMNS``. A point replaces itself, so any export can be repeated."""
 
     def write(self, rendered: DataFrame) -> int:
         """Write the points and return their number."""
@@ -82,7 +84,7 @@ class Exporter:
     def export(self, start: datetime | None = None, end: datetime | None = None) -> dict[str, int]:
         """Give every sink the same snapshot of a range of windows; return the points per sink."""
         with cached(self._enriched(start, end)) as points:
-            rendered = render(points)
+            rendered = render(points).select(*SINK_COLUMNS)
             written = {name: sink.write(rendered) for name, sink in self.sinks.items()}
         log.info("exported windows from %s to %s: %s", start, end, written)
         return written
@@ -109,7 +111,7 @@ class Exporter:
     def backfill(self, now: datetime, chunks_at_once: int | None = None) -> ChunkCounts:
         """Export the horizon before ``now``; return the points per metric and chunk.
 
-        One scan stages a snapshot divided by chunk. Its chunks go to the sinks newest first,
+        One scan writes the lines and documents of every chunk. They go to the sinks newest first,
         ``chunks_at_once`` at a time to spare a busy database, or else all together. Finished
         deliveries are noted, so a second call with the same ``now`` does only what is left.
         """
@@ -117,16 +119,17 @@ class Exporter:
         folder = f"{self._spec.state_folder('backfill')}/{end:%Y%m%dT%H%M}"
         snapshot = VersionedTable(self._spark, f"{folder}/snapshot", ["chunk_id"])
         points = self._enriched(floor_instant(end - timing.backfill_horizon, MINUTE), end)
-        snapshot.append(points.withColumn("chunk_id", chunk_id(now, timing)), Stamp("snapshot"))
+        chunks = render(points).select(*SINK_COLUMNS, chunk_id(now, timing).alias("chunk_id"))
+        snapshot.append(chunks, Stamp("snapshot"))
 
         staged, finished = snapshot.read(), SharedFolder(self._spark, f"{folder}/finished")
-        rendered, step = render(staged), chunks_at_once or chunk_count(timing)
+        step = chunks_at_once or chunk_count(timing)
         for first in range(0, chunk_count(timing), step):
             last = first + step - 1
             for name, sink in self.sinks.items():
                 note = f"{name}-chunks-{first}-to-{last}"
                 if not finished.has(note):
-                    written = sink.write(rendered.where(F.col("chunk_id").between(first, last)))
+                    written = sink.write(staged.where(F.col("chunk_id").between(first, last)))
                     finished.publish_text(note, str(written))
                     log.info("backfill wrote %d points: %s", written, note)
         sizes = sorted(staged.groupBy("measurement", "chunk_id").count().collect())

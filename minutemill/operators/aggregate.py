@@ -124,7 +124,7 @@ def feeding_rows(rows: DataFrame, metric: Metric, window: timedelta = MINUTE) ->
 
 
 def window_totals(rows: DataFrame, metric: Metric, window: timedelta = MINUTE) -> DataFrame:
-    """``total`` and number of ``events`` per tag set and window; unlike means, they can be added."""
+    """``total`` and ``events`` per tag set and window, which unlike means can be added up."""
     return (
         feeding_rows(rows, metric, window)
         .groupBy(*metric.tags, "window_start")

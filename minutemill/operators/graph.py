@@ -54,7 +54,7 @@ def follow_parents(edges: DataFrame) -> DataFrame:
 
 
 def loop_members(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that lies on a loop, the least node of its ``loop`` and the ``distance`` to it."""
+    """Each ``node`` on a loop, the least node of that ``loop`` and the ``distance`` to it."""
     looping = follow_parents(edges).where("loops")
     walks = looping.select(
         "node",

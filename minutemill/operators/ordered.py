@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from minutemill.functions.clock import DAY, floor_div, micros, micros_between, tick_number
+from minutemill.operators.hot_keys import find_hot_keys
 
 _BLOCKS_PER_TASK = 4
-_KEY_BUCKETS_PER_BLOCK = 8
 _BLOCKS_PER_E_FOLD = 16
 _TICKS_PER_BLOCK = 1440
 
@@ -85,18 +85,12 @@ def with_hot_key_blocks(
 ) -> DataFrame:
     """Add ``_block``, which cuts hot keys at quantiles of ``order`` and is null for other keys.
 
-    Rows are counted in a fixed number of hash buckets, and the keys of an overfull bucket are hot.
-    That decides only how the work is shared, never a result.
+    This decides only how the work is shared, never a result.
     """
     blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS_PER_BLOCK * blocks))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    block_rows = max(sum(sizes.values()) // blocks, min_block_rows)
-    overfull = [number for number, size in sizes.items() if size > block_rows]
-    if not overfull:
+    is_hot = find_hot_keys(rows, keys, blocks, min_block_rows).may_be_hot
+    if is_hot is None:
         return rows.withColumn("_block", F.lit(None).cast("double"))
-
-    is_hot = bucket.isin(overfull)
     shares = [at / blocks for at in range(1, blocks)]
     cuts = sorted(set(rows.where(is_hot).approxQuantile(order, shares, 0.25 / blocks)))
     cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_block")

@@ -12,7 +12,7 @@ from minutemill.spec import Metric
 
 
 def is_metric(*metrics: Metric) -> Column:
-    """Whether a point belongs to one of ``metrics``. Names match whole, never by their beginning."""
+    """Whether a point belongs to one of ``metrics``. Names match whole."""
     return F.col("measurement").isin([metric.name for metric in metrics])
 
 

@@ -14,9 +14,9 @@ from minutemill.operators.ordered import Fold, magnitude_block, scan
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and finite ``value``, which holds ``first_rank`` to ``last_rank`` of ``size``.
+    """One row per key and finite ``value``, with the ``size`` of the key's group.
 
-    Ranks count from 1 in ascending order.
+    The value holds the ranks ``first_rank`` to ``last_rank``, counted from 1 in ascending order.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     copies = Fold(F.sum, F.col("copies"))

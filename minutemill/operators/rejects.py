@@ -54,8 +54,8 @@ def find_rejects(parsed: DataFrame, spec: Spec, acceptance: Acceptance | None =
     A log that is unreadable, has no valid time or, given an ``acceptance``, is untimely fails
     once. Any other is checked against each metric and each lookup on its own.
     """
-    unusable = F.col("unusable")
-    checks = F.when(unusable.isNotNull(), F.array(unusable)).otherwise(F.array(*_event_checks(spec)))
+    unusable, event_checks = F.col("unusable"), F.array(*_event_checks(spec))
+    checks = F.when(unusable.isNotNull(), F.array(unusable)).otherwise(event_checks)
     return (
         parsed.withColumn("unusable", unusable_log(acceptance))
         .select("seq", F.inline(checks), "payload")

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from minutemill import cdn
 from minutemill.functions.clock import iso_text
-from minutemill.functions.series import BULK_ENDING
 from minutemill.jobs.exporter import Exporter, chunk_id
 from minutemill.operators.aggregate import VALUES
 from minutemill.operators.enrich import enrich
 from minutemill.operators.points import pack_tags
 from minutemill.operators.render import LINE_KEY, render
 from minutemill.sinks.files import write_bulk_files, write_line_files
-from minutemill.sinks.remote import DryRun, search_index_sink, series_database_sink
+from minutemill.sinks.remote import dry_run, read_journal, search_index_sink, series_database_sink
 from minutemill.sinks.tables import read_both_tables
 from minutemill.sources.stores import ArchiveStore
 from minutemill.spec import SearchIndex
@@ -36,7 +35,9 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.select("seq", *LINE_KEY, *VALUES, "line")
 
 
-def export_search_documents(spark: SparkSession, data_dir: str, index: str = "traffic") -> DataFrame:
+def export_search_documents(
+    spark: SparkSession, data_dir: str, index: str = "traffic"
+) -> DataFrame:
     """Write every stored point, enriched, as a document in bulk files for ``index``."""
     rendered = _rendered_snapshot(spark, data_dir)
     write_bulk_files(rendered, new_folder(spark, "bulk"), index, SearchIndex.batch_size)
@@ -74,23 +75,23 @@ def export_backfill(spark: SparkSession, data_dir: str, now: datetime = EXPORT_T
 def send_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run a full export to both remote sinks, and list the entries of the recorded requests."""
     spec = cdn.bundled_spec("remote_sinks", new_folder(spark, "dry-run"))
-    lines, documents = DryRun(spark, f"{spec.home}/lines"), DryRun(spark, f"{spec.home}/documents")
+    lines, documents = dry_run(f"{spec.home}/lines"), dry_run(f"{spec.home}/documents")
     sinks = {
-        "lines": series_database_sink(spec.series_database, lines.delivery),
-        "documents": search_index_sink(spec.search_index, documents.delivery),
+        "lines": series_database_sink(spec.series_database, lines),
+        "documents": search_index_sink(spec.search_index, documents),
     }
     Exporter(spark, spec, ArchiveStore(spark, data_dir), sinks).export()
 
     text, request = F.col("text"), ["request_name", F.col("request_size").cast("int")]
     number = F.substring_index(F.substring_index(text, " value=", -1), " ", 1)
-    sent_lines = lines.entries().select(
+    sent_lines = read_journal(spark, lines.journal).select(
         F.lit("lines").alias("sink"),
         text.alias("entry"),
         number.cast("long").alias("value_long"),
         *request,
     )
     action, update = (F.substring_index(text, "\n", side) for side in (1, -1))
-    sent_documents = documents.entries(BULK_ENDING).select(
+    sent_documents = read_journal(spark, documents.journal).select(
         F.lit("documents").alias("sink"),
         F.get_json_object(action, "$.update._id").alias("entry"),
         F.get_json_object(update, "$.doc.value").cast("long").alias("value_long"),

@@ -34,8 +34,8 @@ def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the tag fields, as text, out of every log that is a JSON object."""
-    objects = project_fields(read_logs(spark, data_dir), cdn.ENRICHED_TAGS).where(fields.is_object())
-    return objects.select("seq", *typed_columns(cdn.ENRICHED_TAGS))
+    parsed = project_fields(read_logs(spark, data_dir), cdn.ENRICHED_TAGS)
+    return parsed.where(fields.is_object()).select("seq", *typed_columns(cdn.ENRICHED_TAGS))
 
 
 def extract_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def filter_include(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every log as included or excluded, and append the label to its routing tags."""
-    return route_logs(read_logs(spark, data_dir), cdn.REGIONAL_FILTER).select("seq", "route", "tags")
+    routed = route_logs(read_logs(spark, data_dir), cdn.REGIONAL_FILTER)
+    return routed.select("seq", "route", "tags")
 
 
 def write_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,6 @@ def decode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every log that parsing, timing, a metric or a lookup passed over, in a table by stage."""
+    """List the logs that parsing, timing, a metric or a lookup passed over, in a table by stage."""
     rejects = find_rejects(parse_declared(read_logs(spark, data_dir), cdn.STANDARD), cdn.STANDARD)
     return write_table(rejects, new_folder(spark, "rejects"), ["stage"])

@@ -11,7 +11,7 @@ from minutemill.analytics.anomalies import fit_baselines, score_points
 from minutemill.analytics.forecast import forecast_day, forecast_errors
 from minutemill.analytics.host_clusters import HostClusters, fit_clusters, host_profiles
 from minutemill.analytics.requests import each_request
-from minutemill.analytics.serve_time import INPUTS, ServeTimeModel, serve_time_errors
+from minutemill.analytics.serve_time import INPUTS, ServeTimeModel
 from minutemill.functions.numbers import is_finite
 from minutemill.sources.stores import ArchiveStore
 from minutemill.sources.tables import read_table
@@ -63,9 +63,11 @@ def predict_serve_time(
     """Fit serving times on requests that arrived before ``score_from`` and predict the others."""
     timed = read_table(spark, data_dir, "edge_requests").where(F.col("ttms") >= 0)
     trains = F.col("arrived_at") < score_from
-    training, later = (each_request(timed.where(part), *INPUTS, "ttms") for part in (trains, ~trains))
     folder = new_folder(spark, "serve-time")
-    ServeTimeModel(spark, f"{folder}/model").fit(training)
-    scored = write_table(ServeTimeModel(spark, f"{folder}/model").score(later), f"{folder}/scored")
-    log.info("serving-time model: %s", serve_time_errors(training, scored))
+    ServeTimeModel(spark, f"{folder}/model").fit(each_request(timed.where(trains), *INPUTS, "ttms"))
+
+    model = ServeTimeModel(spark, f"{folder}/model")
+    later = each_request(timed.where(~trains), *INPUTS, "ttms")
+    scored = write_table(model.score(later), f"{folder}/scored")
+    log.info("serving-time model: %s", model.errors(scored))
     return scored.select("request_id", "ttms", "expected_ttms")

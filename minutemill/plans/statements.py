@@ -16,7 +16,7 @@ def all_statements() -> dict[str, str]:
 
 
 def common_statement(name: str) -> str:
-    """A common table expression by itself, for judging a query whose result is partly open."""
+    """A common table expression by itself, for checking a query whose result is partly open."""
     return _statement(_FOLDER / "common" / f"{name}.sql")
 
 

@@ -51,13 +51,14 @@ def scan_time_range(
     """Store the live points by metric and date, and read back only one count or sum and range."""
     points = with_date(ArchiveStore(spark, data_dir).live().select(*cdn.POINT, *VALUES))
     table = write_clustered(points, new_folder(spark, "points"), ["measurement", "date"])
-    return in_time_range(table.where(is_metric(metric)), start, end).select(*cdn.POINT, "value_long")
+    wanted = in_time_range(table.where(is_metric(metric)), start, end)
+    return wanted.select(*cdn.POINT, "value_long")
 
 
 def join_metric_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide stored bytes by stored requests, per host, origin and minute."""
-    keys = [*cdn.BYTES_SUM.tags, "window_start"]
-    ratios = metric_ratio(ArchiveStore(spark, data_dir).live(), cdn.BYTES_SUM, cdn.STATUS_COUNT, keys)
+    points, keys = ArchiveStore(spark, data_dir).live(), [*cdn.BYTES_SUM.tags, "window_start"]
+    ratios = metric_ratio(points, cdn.BYTES_SUM, cdn.STATUS_COUNT, keys)
     return ratios.toDF(*keys, "total_bytes", "requests", "bytes_per_request")
 
 

@@ -62,7 +62,8 @@ def restart_with_added_metric(
     """Aggregate status counts, stop at ``restart_at`` and go on with byte sums added."""
     spec = cdn.bundled_spec("all_traffic", new_folder(spark, "added-metric"))
     declared = [(cdn.STATUS_COUNT,), (cdn.STATUS_COUNT, cdn.BYTES_SUM)]
-    parts = replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path, [restart_at])
+    logs = read_table(spark, data_dir, "raw_logs")
+    parts = replay(logs, "arrived_at", spec.feed.path, cuts=[restart_at])
     for _, metrics in zip(parts, declared, strict=True):
         await_all(Aggregator(spark, replace(spec, metrics=metrics)).start_windows())
     tags = cdn.STATUS_COUNT.tags
@@ -168,4 +169,5 @@ def _replay_requests(
     spark: SparkSession, data_dir: str, home: str, *columns: str
 ) -> Iterator[DataFrame]:
     requests = read_table(spark, data_dir, "edge_requests")
-    return replay(requests.select("arrived_at", "event_time", *columns), "arrived_at", f"{home}/feed")
+    needed = requests.select("arrived_at", "event_time", *columns)
+    return replay(needed, "arrived_at", f"{home}/feed")

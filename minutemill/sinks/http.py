@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
 
-from pyarrow.fs import FileSystem
-
 
 @dataclass(frozen=True)
 class Request:
@@ -24,10 +22,11 @@ class Request:
 
 @dataclass(frozen=True)
 class Response:
-    """The server's answer."""
+    """The answer to a request, and the request's text if the transport recorded it."""
 
     status: int
     body: bytes = b""
+    recording: str = ""
 
 
 Transport = Callable[[Request], Response]
@@ -52,22 +51,14 @@ class HttpTransport:
             return Response(refusal.code, refusal.read())
 
 
-@dataclass(frozen=True)
-class RecordingTransport:
-    """A dry run: accepts every request and saves its body in a folder that all executors share."""
+def record_only(request: Request) -> Response:
+    """A transport for dry runs: it accepts every request and records what a server would read."""
+    body = gzip.decompress(request.body) if _is_compressed(request.headers) else request.body
+    return Response(200, recording=body.decode())
 
-    folder: str
 
-    def __call__(self, request: Request) -> Response:
-        system, path = FileSystem.from_uri(self.folder)
-        system.create_dir(path)
-        suffix = ".gz" if request.headers.get("Content-Encoding") == "gzip" else ""
-        # Readers skip hidden files, so they never see one that a lost task left unfinished.
-        draft = f"{path}/.{request.name}"
-        with system.open_output_stream(draft, compression=None) as file:
-            file.write(request.body)
-        system.move(draft, f"{path}/{request.name}.txt{suffix}")
-        return Response(200, b"{}")
+def _is_compressed(headers: Mapping[str, str]) -> bool:
+    return headers.get("Content-Encoding") == "gzip"
 
 
 @dataclass(frozen=True)
@@ -85,23 +76,28 @@ class Endpoint:
     url: str
     headers: Mapping[str, str]
     batch_size: int
-    reports_item_errors: bool = False
+    is_bulk_api: bool = False
 
     def request(self, name: str, entries: Sequence[str]) -> Request:
         """The request that carries ``entries``, each followed by a line feed."""
         body = "".join(f"{entry}\n" for entry in entries).encode()
-        if self.headers.get("Content-Encoding") == "gzip":
+        if _is_compressed(self.headers):
             body = gzip.compress(body, compresslevel=6)
         return Request(name, self.url, self.headers, body)
 
+    def entries(self, text: str) -> list[str]:
+        """The entries of a request's text. Each entry of a bulk API has two lines."""
+        lines, step = text.split("\n")[:-1], 2 if self.is_bulk_api else 1
+        return ["\n".join(lines[at : at + step]) for at in range(0, len(lines), step)]
+
     def accepts(self, response: Response) -> bool:
         """Whether all entries were taken. A bulk API answers 200 even when some of them failed."""
         if response.status // 100 != 2:
             return False
-        return not (self.reports_item_errors and json.loads(response.body or "{}").get("errors"))
+        return not (self.is_bulk_api and json.loads(response.body or "{}").get("errors"))
 
 
-def post(request: Request, endpoint: Endpoint, transport: Transport, retries: Retries) -> None:
+def post(request: Request, endpoint: Endpoint, transport: Transport, retries: Retries) -> Response:
     """Send ``request`` until it is accepted, or raise. Both sinks ignore what they get twice."""
     failure = "no attempt was allowed"
     for attempt in range(retries.attempts):
@@ -113,6 +109,6 @@ def post(request: Request, endpoint: Endpoint, transport: Transport, retries: Re
             failure = repr(error)
             continue
         if endpoint.accepts(response):
-            return
+            return response
         failure = f"status {response.status}: {response.body[:500]!r}"
     raise DeliveryError(f"{endpoint.url} refused request {request.name}: {failure}")

@@ -23,16 +23,32 @@ from minutemill.storage.workspace import write_table
 # Tasks get the module's code along with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(http)
 
-_RECEIPT_SCHEMA = "request_name string, request_size bigint"
+_RECEIPT_SCHEMA = "request_name string, request_size int, recorded array<string>"
+_JOURNAL_SCHEMA = "request_name string, request_size int, position int, text string"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """How requests travel. If ``receipts`` names a folder, each accepted one is noted there."""
+    """How requests travel.
+
+    If ``journal`` names a folder, every accepted request is noted there, with whatever the
+    transport recorded of it. Spark commits the notes, so a task that runs twice leaves one set.
+    """
 
     transport: Transport = HttpTransport()
     retries: Retries = Retries()
-    receipts: str | None = None
+    journal: str | None = None
+
+
+def dry_run(journal: str) -> Delivery:
+    """A delivery that sends nothing and records every request in the folder ``journal``."""
+    return Delivery(http.record_only, journal=journal)
+
+
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """The ``text`` of every recorded entry, with its ``request_name`` and ``request_size``."""
+    SharedFolder(spark, journal).create()
+    return spark.read.schema(_JOURNAL_SCHEMA).parquet(journal, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -45,29 +61,40 @@ class RemoteSink:
 
     def write(self, rendered: DataFrame) -> int:
         """Send the points and return how many the database accepted."""
+        receipts = self._send(rendered.select(self.entry.alias("entry")))
+        if self.delivery.journal:
+            entries = F.posexplode_outer("recorded").alias("position", "text")
+            notes = receipts.select("request_name", "request_size", entries)
+            journal = write_table(notes, f"{self.delivery.journal}/{uuid4().hex}")
+            receipts = journal.where(F.zeroifnull("position") == 0)
+        return receipts.agg(sum_or_zero("request_size")).first()[0]
+
+    def _send(self, entries: DataFrame) -> DataFrame:
+        """A receipt per request. The requests go out whenever the receipts are computed."""
         endpoint, transport, retries = self.endpoint, self.delivery.transport, self.delivery.retries
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = (entry for batch in batches for entry in batch.column(0).to_pylist())
-            while entries := list(islice(pending, endpoint.batch_size)):
-                request = endpoint.request(uuid4().hex, entries)
-                post(request, endpoint, transport, retries)
+            while texts := list(islice(pending, endpoint.batch_size)):
+                request = endpoint.request(uuid4().hex, texts)
+                recorded = endpoint.entries(post(request, endpoint, transport, retries).recording)
                 yield pa.record_batch(
-                    {"request_name": [request.name], "request_size": [len(entries)]}
+                    {
+                        "request_name": [request.name],
+                        "request_size": pa.array([len(texts)], pa.int32()),
+                        "recorded": pa.array([recorded], pa.list_(pa.string())),
+                    }
                 )
 
-        receipts = rendered.select(self.entry.alias("entry")).mapInArrow(send, _RECEIPT_SCHEMA)
-        if self.delivery.receipts:
-            receipts = write_table(receipts, f"{self.delivery.receipts}/{uuid4().hex}")
-        return receipts.agg(sum_or_zero("request_size")).first()[0]
+        return entries.mapInArrow(send, _RECEIPT_SCHEMA)
 
 
 def series_database_sink(database: SeriesDatabase, delivery: Delivery = Delivery()) -> RemoteSink:
     """Writes gzip-compressed line protocol."""
-    query = {"db": database.database, "rp": database.retention_policy, "precision": "ns"}
+    settings = {"db": database.database, "rp": database.retention_policy, "precision": "ns"}
+    query = urlencode({name: value for name, value in settings.items() if value})
     endpoint = Endpoint(
-        url=f"{database.url.rstrip('/')}/write?"
-        + urlencode({name: value for name, value in query.items() if value}),
+        url=f"{database.url.rstrip('/')}/write?{query}",
         headers={
             "Content-Type": "text/plain; charset=utf-8",
             "Content-Encoding": "gzip",
@@ -84,33 +111,7 @@ def search_index_sink(index: SearchIndex, delivery: Delivery = Delivery()) -> Re
         url=f"{index.url.rstrip('/')}/_bulk",
         headers={"Content-Type": "application/x-ndjson", **index.headers},
         batch_size=index.batch_size,
-        reports_item_errors=True,
+        is_bulk_api=True,
     )
     action = bulk_upsert(F.col("doc_id"), F.col("doc"), index.index, index.doc_type)
     return RemoteSink(action, endpoint, delivery)
-
-
-class DryRun:
-    """A :class:`Delivery` that records requests in a folder instead of sending them."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._bodies, self._receipts = f"{folder}/bodies", f"{folder}/receipts"
-        for path in (self._bodies, self._receipts):
-            SharedFolder(spark, path).create()
-        self.delivery = Delivery(http.RecordingTransport(self._bodies), receipts=self._receipts)
-
-    def entries(self, ending: str = "") -> DataFrame:
-        """The ``text`` of every entry, with its ``request_name`` and ``request_size``.
-
-        An entry runs up to the next line that has the given ``ending``. Requests of a task that
-        failed and ran again have no receipt, and are left out.
-        """
-        receipts = self._spark.read.schema(_RECEIPT_SCHEMA).parquet(
-            self._receipts, recursiveFileLookup=True
-        )
-        entries = self._spark.read.text(self._bodies, lineSep=f"{ending}\n").select(
-            F.substring_index("_metadata.file_name", ".", 1).alias("request_name"),
-            F.concat("value", F.lit(ending)).alias("text"),
-        )
-        return entries.join(receipts, "request_name")

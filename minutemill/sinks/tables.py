@@ -45,5 +45,5 @@ def document_table(spark: SparkSession, path: str) -> TableSink:
 def read_both_tables(spark: SparkSession, spec: Spec) -> DataFrame:
     """The specification's two table sinks side by side; a point that one lacks has nulls there."""
     spec.require("line_table", "document_table")
-    lines, documents = line_table(spark, spec.line_table), document_table(spark, spec.document_table)
-    return lines.read().join(documents.read(), "doc_id", "full")
+    lines = line_table(spark, spec.line_table).read()
+    return lines.join(document_table(spark, spec.document_table).read(), "doc_id", "full")

@@ -27,7 +27,7 @@ class MetricStore(Protocol):
     """What an export needs to know."""
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The live points, with ``tags`` as a map, whose window starts from ``start`` to ``end``."""
+        """The live points, with a ``tags`` map, whose window starts from ``start`` to ``end``."""
 
     def mappings(self) -> DataFrame:
         """The current value of every key of every lookup."""
@@ -43,11 +43,18 @@ class JobStore:
         self.lookup_changelog = VersionedTable(
             spark, f"{home}/changelogs/lookups", ["lookup_name"], SCHEMAS["lookup_changelog"]
         )
-        self.rejects = VersionedTable(spark, f"{home}/rejects", ["stage"], REJECT_SCHEMA)
+        self.rejects = VersionedTable(
+            spark, f"{home}/rejects", ["stage", "date"], f"{REJECT_SCHEMA}, date date"
+        )
         self.message_counts = VersionedTable(
             spark, f"{home}/message_counts", schema=SCHEMAS["counter_samples"]
         )
 
+    def unused_folders(self) -> list[str]:
+        """The folders that none of the tables uses any longer."""
+        tables = (self.metric_changelog, self.lookup_changelog, self.rejects, self.message_counts)
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         revisions = in_time_range(self.metric_changelog.read(), start, end)
         return live_points(revisions.drop("date"), POINT_KEY)

@@ -76,7 +76,7 @@ class TimeRule:
 class Acceptance:
     """How far before and after its own arrival a streamed event may be timed.
 
-    Judging each event by its own arrival makes the result independent of batch boundaries, and
+    Comparing each event with its own arrival makes the result independent of batch boundaries, and
     keeps one wrong clock from pushing the watermark past good data. ``max_disorder`` is how far
     the feed itself may run out of arrival order, as when one partition of a topic lags.
     """
@@ -223,7 +223,8 @@ class Spec:
                 reasons.append(metric.problem)
             else:
                 tags = [*metric.tags, *(lookup.value for lookup in self.lookup_chain(metric))]
-                reasons += [f"tag name {tag!r} is reserved" for tag in tags if tag in DOCUMENT_FIELDS]
+                reserved = (tag for tag in tags if tag in DOCUMENT_FIELDS)
+                reasons += [f"tag name {tag!r} is reserved" for tag in reserved]
             found += [f"{metric.name}: {reason}" for reason in reasons]
         return found
 
@@ -234,7 +235,7 @@ class Spec:
         return self
 
     def require(self, *settings: str) -> None:
-        """Raise a :class:`SpecError` unless the optional ``settings`` that a job needs are given."""
+        """Raise a :class:`SpecError` unless the optional ``settings`` are all given."""
         if missing := [name for name in settings if getattr(self, name) is None]:
             raise SpecError(f"this job needs a specification with {' and '.join(missing)}")
 

@@ -16,6 +16,11 @@ class SharedFolder:
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local or network disk rather than in a storage service."""
+        return self._system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder, unless its path, which may be a glob, already matches something."""
         if self._system.globStatus(self._at("")) is None:

@@ -7,6 +7,7 @@ the table as it was. Nothing is deleted: :meth:`VersionedTable.unused_folders` s
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -114,11 +115,16 @@ class VersionedTable:
         old = [name for name in stored if _partition_values(name)[column] in written]
         self._commit(new, old, rows.schema, None)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the present rows by ``change`` of them, keeping rows appended meanwhile."""
-        old = self._current().folders
-        rows = change(self._read(old, self._stored_schema()))
-        self._commit(self._write(rows), old, rows.schema, None)
+    def consolidate(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``change``, the partitions that appends have left in several pieces.
+
+        Partitions in one piece are not read, and rows that are appended meanwhile stay.
+        """
+        stored = self._current().folders
+        pieces = Counter(map(_partition, stored))
+        if old := [name for name in stored if pieces[_partition(name)] > 1]:
+            rows = change(self._read(old, self._stored_schema()))
+            self._commit(self._write(rows), old, rows.schema, None)
 
     def merge(
         self,

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_WRITERS_PER_GROUP = 16
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,8 +36,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Gather rows by ``columns`` so that a write makes few files; large groups are still split."""
-    return rows.hint("rebalance", *columns)
+    """Gather rows by ``columns`` so that a partitioned write makes few files.
+
+    A salt shares each group among a few writers, and Spark splits what is still too large. Doubles
+    stay out of the salt, because a retried task may sum them to other last digits.
+    """
+    exact = [name for name, kind in rows.dtypes if kind in ("string", "bigint", "timestamp")]
+    salt = F.pmod(F.xxhash64(*columns, *exact), F.lit(_WRITERS_PER_GROUP))
+    return rows.withColumn("_salt", salt).hint("rebalance", *columns, "_salt").drop("_salt")
 
 
 def write_clustered(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:

@@ -3,10 +3,12 @@
 import logging
 from datetime import timedelta
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from minutemill.functions.clock import utc_date
 from minutemill.operators import records
 from minutemill.operators.aggregate import aggregate_points
 from minutemill.operators.changelog import latest
@@ -81,7 +83,8 @@ class Aggregator:
             if self._spec.lookups:
                 self._publish_pairs(parsed, stamp)
             rejects = find_rejects(parsed, self._spec, self._spec.acceptance)
-            self.store.rejects.append(rejects, stamp)
+            today = utc_date(F.current_timestamp())
+            self.store.rejects.append(rejects.withColumn("date", today), stamp)
             self._count_messages(parsed, stamp)
 
     def _publish_pairs(self, parsed: DataFrame, stamp: Stamp) -> None:
@@ -99,4 +102,8 @@ class Aggregator:
             log.info("messages so far: %s", counts.read().agg(F.sum("message_total")).first()[0])
         if self._spec.series_database:
             sink = series_database_sink(self._spec.series_database, self._delivery)
-            sink.write(render(counter_points(counts.read())))
+            try:
+                sink.write(render(counter_points(counts.read())))
+            except PythonException as error:
+                # Counts are cumulative, so the next batch makes up for this one.
+                log.warning("message counts were not delivered: %s", error)

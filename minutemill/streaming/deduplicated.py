@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutemill.functions.clock import MINUTE, interval
 from minutemill.operators.aggregate import feeding_rows, metric_value
-from minutemill.operators.changelog import latest
+from minutemill.operators.changelog import current_values
 from minutemill.operators.events import is_accepted, parse_logs, typed_columns
 from minutemill.operators.payloads import payload_digest
 from minutemill.spec import Acceptance, Metric, TimeRule
@@ -48,7 +48,7 @@ class DeduplicatedMetric:
             .where(is_accepted(self._acceptance))
             .select(payload_digest(), "event_time", *typed_columns(metric.tags, measures))
         )
-        samples = feeding_rows(events, metric).select("digest", "event_time", *metric.tags, "amount")
+        samples = feeding_rows(events, metric).drop("window_start", *measures)
         windows = (
             _thin_out_copies(samples)
             .withWatermark("event_time", interval(self._acceptance.watermark_delay))
@@ -61,8 +61,7 @@ class DeduplicatedMetric:
 
     def read(self) -> DataFrame:
         """The last revision of every point."""
-        points = latest(self.changelog.read(), [*self._metric.tags, "window_start"])
-        return points.drop("seq", "written_at")
+        return current_values(self.changelog.read(), [*self._metric.tags, "window_start"])
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:

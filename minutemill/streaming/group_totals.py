@@ -59,23 +59,24 @@ class GroupTotals:
         return self.totals.read().drop("date")
 
     def _apply(self, changes: DataFrame, stamp: Stamp) -> None:
-        revisions = with_date(changes.where(F.col("measurement").isNotNull()).select(*_REVISION))
-        self.points.merge(
-            latest(revisions, _DATED_POINT),
-            lambda stored, new: latest(stored.unionByName(new), _DATED_POINT),
-            stamp,
-        )
-        points, old_lookups = self.points.read(), self.lookups.read()
-        pairs = changes.where(F.col("lookup_name").isNotNull()).select(*PAIR, "seq")
-        with cached(latest(pairs.unionByName(old_lookups), LOOKUP_KEY)) as lookups:
-            moved_points = points.join(_moved_hosts(old_lookups, lookups), "phn", "left_semi")
-            touched = revisions.select("date").union(moved_points.select("date")).distinct()
-            days = [row.date for row in touched.collect()]
-            day_names = set(map(str, days))
-            totals = _totals(points.where(F.col("date").isin(days)), lookups)
-            self.totals.replace_where(totals, lambda part: part["date"] in day_names, stamp)
-            # The lookups advance last, so a replayed batch still sees which hosts it moves.
-            self.lookups.replace(lookups, stamp)
+        with cached(latest(changes, [*cdn.POINT, *PAIR])) as newest:
+            revisions = with_date(newest.dropna(subset="measurement").select(*_REVISION))
+            pairs = newest.dropna(subset="lookup_name").select(*PAIR, "seq")
+            self.points.merge(
+                revisions, lambda stored, new: latest(stored.unionByName(new), _DATED_POINT), stamp
+            )
+            with cached(latest(pairs.unionByName(self.lookups.read()), LOOKUP_KEY)) as lookups:
+                self._refresh_totals(revisions, lookups, stamp)
+                # The lookups advance last, so a replayed batch still sees which hosts it moves.
+                self.lookups.replace(lookups, stamp)
+
+    def _refresh_totals(self, revisions: DataFrame, lookups: DataFrame, stamp: Stamp) -> None:
+        points = self.points.read()
+        moved_points = points.join(_moved_hosts(self.lookups.read(), lookups), "phn", "left_semi")
+        touched = revisions.select("date").union(moved_points.select("date")).distinct()
+        days = {str(row.date): row.date for row in touched.collect()}
+        totals = _totals(points.where(F.col("date").isin(list(days.values()))), lookups)
+        self.totals.replace_where(totals, lambda partition: partition["date"] in days, stamp)
 
 
 def _placements(lookups: DataFrame) -> DataFrame:

@@ -11,21 +11,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from minutemill.functions.clock import interval
-from minutemill.session import default_settings
+from minutemill.session import default_settings, temporary_settings
+from minutemill.storage.files import SharedFolder
 from minutemill.storage.versioned import Stamp, VersionedTable
 from minutemill.storage.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # A day of open windows for every series outgrows the heap, so state is kept on disk.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk the default manager starts several processes for every file that it renames.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 # A batch without input could only release state, which the next one with input does anyway.
 _UPDATE_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -35,8 +42,11 @@ def start(
 ) -> StreamingQuery:
     """Start ``writer``, resuming from ``checkpoint`` if it has run before."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    tasks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | tasks):
+    cores = spark.sparkContext.defaultParallelism
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    if SharedFolder(spark, checkpoint).is_mounted:
+        settings |= _MOUNTED_DISK_SETTINGS
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -52,7 +62,9 @@ def for_each_batch(
 
     def stamped(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Stamp(query_id or checkpoint, batch_id))
+        # A stateful stream turns adaptive execution off, but by now its own part is planned.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, Stamp(query_id or checkpoint, batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(stamped)
     return start(spark, writer, checkpoint, every)
@@ -89,20 +101,35 @@ def publish_revisions(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
+    """Log each batch until all ``queries`` have ended. If one fails, stop the others and raise."""
+    last_logged = dict.fromkeys(queries, -1)
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while last_logged:
+            for query in list(last_logged):
+                ended = query.awaitTermination(1)
+                last_logged[query] = _log_batches(query, last_logged[query])
+                if ended:
+                    del last_logged[query]
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        if dropped := dropped_by_watermark(query):
-            log.warning("%d rows came behind the watermark; raise max_disorder", dropped)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows of recent batches that reached state already released. It should always be 0."""
-    operators = (each for progress in query.recentProgress for each in progress.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+def dropped_by_watermark(progress: StreamingQueryProgress) -> int:
+    """Rows of a batch that reached state already released. It should always be 0."""
+    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+
+
+def _log_batches(query: StreamingQuery, last_logged: int) -> int:
+    """Log the batches with input after ``last_logged``, and return the number of the last."""
+    newest = query.lastProgress
+    if newest is None or newest.batchId == last_logged:
+        return last_logged
+    for progress in query.recentProgress:
+        if progress.batchId > last_logged and progress.numInputRows:
+            last_logged = progress.batchId
+            counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+            log.info("%s #%d: %d rows %s", query.id, last_logged, progress.numInputRows, counts)
+            if dropped := dropped_by_watermark(progress):
+                log.warning("%d rows came behind the watermark; raise max_disorder", dropped)
+    return last_logged

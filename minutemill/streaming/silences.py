@@ -50,7 +50,8 @@ class SilenceWatchdog:
             "shipper", F.col("arrived_at").alias("last_seen"), F.lit(1).alias("message_total")
         ).unionByName(known)
         # No silence fits inside a tick of the patience's length, so only its two ends matter.
-        ticks = signs.groupBy("shipper", tick_number("last_seen", self._patience).alias("tick")).agg(
+        tick = tick_number("last_seen", self._patience).alias("tick")
+        ticks = signs.groupBy("shipper", tick).agg(
             F.min("last_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("message_total").alias("messages"),

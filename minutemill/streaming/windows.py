@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutemill.functions.clock import MINUTE, floor_time, interval, shift
 from minutemill.functions.numbers import sum_or_zero
 from minutemill.functions.responses import is_server_error
-from minutemill.operators.changelog import latest
+from minutemill.operators.changelog import current_values
 from minutemill.operators.events import accepted_events, untimely_reason
 from minutemill.spec import Acceptance
 from minutemill.storage.versioned import VersionedTable
@@ -65,7 +65,7 @@ class RevisedMinutes:
 
     def read(self) -> DataFrame:
         """The last revision of every minute."""
-        return latest(self.changelog.read(), [*self._KEYS, "window_start"]).drop("seq", "written_at")
+        return current_values(self.changelog.read(), [*self._KEYS, "window_start"])
 
 
 @dataclass(frozen=True)
@@ -143,4 +143,4 @@ class SlidingErrorRate:
 
     def read(self) -> DataFrame:
         """The last revision of every window."""
-        return latest(self.changelog.read(), ["cdn", "window_start"]).drop("seq", "written_at")
+        return current_values(self.changelog.read(), ["cdn", "window_start"])

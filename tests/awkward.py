@@ -61,7 +61,7 @@ def _tags(draw: random.Random, null_share: float = 0.08) -> dict:
     return {name: _maybe(draw, pool, null_share) for name, pool in zip(_TAGS, pools)}
 
 
-def _arrivals(draw: random.Random, start: datetime, count: int, gaps: list[float]) -> list[datetime]:
+def _arrivals(draw: random.Random, start: datetime, count: int, gaps: list) -> list[datetime]:
     times = [start]
     while len(times) < count:
         times.append(times[-1] + timedelta(seconds=draw.choice(gaps)))
@@ -82,20 +82,20 @@ def _payload(draw: random.Random, time: datetime) -> str | None:
     kinds = ["custom_ats_2", "custom_ats_2_tls", ["custom_ats_2"], ["custom_ats_2_tls"], 2, None]
     labels = [["a"], ["include"], ["include", 1], ["a", None], "include", '["include"]', [], None]
     values = _tags(draw) | {"type": draw.choice(kinds), "tags": draw.choice(labels)}
-    values |= draw.choice([{}, {}, {"pssc": 200}, {"crc": False}, {"shn": ["o1", 2]}, {"PHN": "h9"}])
+    values |= draw.choice([{}, {}, {"pssc": 200}, {"crc": False}, {"shn": ["o", 2]}, {"PHN": "h9"}])
     values |= draw.choice([{}, {"via": {"phn": "relay"}}, {"upstream": draw.choice(_HOSTS)}])
     members = draw.choice([[], [], [("phn", '"overridden"')]]) + draw.choice(clocks)
     members += [(key, json.dumps(value)) for key, value in values.items() if draw.random() > 0.03]
     members += [(key, draw.choice(_MEASURE_TEXTS)) for key in ("b", "ttms")]
     text = "{" + ", ".join(f'"{key}": {value}' for key, value in members) + "}"
-    broken = [None, "", "null", "{}", text[:-9], f"[{text}]", text + text, text + " x", f" {text}\n"]
-    return draw.choice(broken) if draw.random() < 0.1 else text
+    odd = [None, "", "null", "{}", text[:-9], f"[{text}]", text + text, text + " x", f" {text}\n"]
+    return draw.choice(odd) if draw.random() < 0.1 else text
 
 
 def _raw_logs(draw: random.Random) -> list[dict]:
     gaps = [0, 0, 0, 0.001, 1, 1, 5, 5, 10, 30, 30, 895, 900, 1800]
-    rows = []
-    for position, arrival in enumerate(_arrivals(draw, datetime(2024, 3, 5, tzinfo=UTC), 700, gaps)):
+    rows, start = [], datetime(2024, 3, 5, tzinfo=UTC)
+    for position, arrival in enumerate(_arrivals(draw, start, 700, gaps)):
         resend = rows and draw.random() < 0.1
         text = _payload(draw, arrival - draw.choice(_DELAYS))
         rows.append(
@@ -111,8 +111,8 @@ def _raw_logs(draw: random.Random) -> list[dict]:
 
 def _edge_requests(draw: random.Random) -> list[dict]:
     gaps = [*[0] * 60, *[1] * 20, 60, 60, 240, 300, 360, 38_000]
-    rows = []
-    for number, arrival in enumerate(_arrivals(draw, datetime(2024, 2, 26, tzinfo=UTC), 1800, gaps)):
+    rows, start = [], datetime(2024, 2, 26, tzinfo=UTC)
+    for number, arrival in enumerate(_arrivals(draw, start, 1800, gaps)):
         delay = draw.choice(_DELAYS) if draw.random() < 0.3 else timedelta(0)
         row = {"request_id": number, "arrived_at": arrival, "event_time": arrival - delay}
         row |= _tags(draw) | {"b": _maybe(draw, _AMOUNTS), "ttms": _maybe(draw, _AMOUNTS)}
@@ -137,7 +137,8 @@ def _metric_changelog(draw: random.Random) -> list[dict]:
         for _ in range(draw.choice([1, 1, 2, 5])):
             means = [0.5, 3.0, 3.0, -2.25, 1e7, draw.random(), float("nan"), float("inf")]
             values = {"value_long": _maybe(draw, _AMOUNTS), "value_double": _maybe(draw, means)}
-            rows.append(point | values | {"written_at": point["window_start"] + draw.choice(_DELAYS)})
+            written_at = point["window_start"] + draw.choice(_DELAYS)
+            rows.append(point | values | {"written_at": written_at})
     return _numbered(draw, rows)
 
 
@@ -159,7 +160,8 @@ def _lookup_changelog(draw: random.Random) -> list[dict]:
         for name, (keys, values) in pools.items()
         for _ in range(120)
     ]
-    pairs += [("phn_to_cachegroup", f"n{draw.randrange(40)}", f"g{draw.randrange(40)}") for _ in range(55)]
+    for _ in range(55):
+        pairs.append(("phn_to_cachegroup", f"n{draw.randrange(40)}", f"g{draw.randrange(40)}"))
     return _numbered(
         draw,
         [
@@ -173,7 +175,7 @@ def _lookup_changelog(draw: random.Random) -> list[dict]:
 def _search_documents(draw: random.Random, revisions: list[dict]) -> list[dict]:
     by_id = {}
     for revision in draw.choices(revisions, k=900):
-        document = {key: value for key, value in revision.items() if key not in ("seq", "written_at")}
+        document = {key: revision[key] for key in revision if key not in ("seq", "written_at")}
         document |= {"cachegroup": _maybe(draw, _GROUPS, 0.3), "cdn": _maybe(draw, _NETWORKS, 0.4)}
         tags = "".join(f",{name}={document[name]}" for name in _TAGS if document[name] is not None)
         identity = f"{document['measurement']}{tags}{document['window_start'].timestamp():.0f}000"
@@ -188,15 +190,15 @@ def _series_lines(draw: random.Random, documents: list[dict]) -> list[dict]:
     lines = []
     for document in draw.choices(documents, k=700):
         escaped = {name: re.sub("([,= ])", r"\\\1", document[name] or "") for name in _TAGS}
-        head = document["measurement"] + "".join(f",{n}={text}" for n, text in escaped.items() if text)
+        tags = "".join(f",{name}={text}" for name, text in escaped.items() if text)
+        head = document["measurement"] + tags
         value = document["value_long"] or 0
         number = draw.choice([value, value, value, f"{value}.0", f"{value}.5", f"{value}e0", "1i"])
         nanos = f"{document['window_start'].timestamp():.0f}000000000"
         line = f"{head} value={number} {nanos}"
-        odd = [
-            *("", f"# {line}", line[:-20], line + "0", line + " ", line.replace("\\ ", " ")),
-            *(f"{head}{end} value=1 {nanos}" for end in (",rack=r\\,phn\\=7", ",rack=", "\\", "\\\\ x")),
-        ]
+        odd = ["", f"# {line}", line[:-20], line + "0", line + " ", line.replace("\\ ", " ")]
+        for ending in (",rack=r\\,phn\\=7", ",rack=", "\\", "\\\\ x"):
+            odd.append(f"{head}{ending} value=1 {nanos}")
         lines.append({"line_text": draw.choice(odd) if draw.random() < 0.25 else line})
     return _numbered(draw, lines)
 
@@ -216,7 +218,7 @@ def _metric_specs() -> list[dict]:
     declared = [
         ("sum_b", "sum", "b", ["phn", "shn"], chain),
         ("sum_bytes", "sum", "b", ["PHN", "phn"], chain[::-1]),
-        ("by_origin", "count", "b", ["shn"], ["origin_to_host", *chain, "unknown", None, "unknown"]),
+        ("by_origin", "count", "b", ["shn"], ["origin_to_host", *chain, "gone", None, "gone"]),
         ("fallback", "mean", "ttms", ["phn"], ["phn_to_upstream", "upstream_to_cdn", "phn_to_cdn"]),
         ("own_group", "count", None, ["phn", "cachegroup"], chain),
         ("a,b=c", "count", None, [], None),

@@ -89,18 +89,6 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings that the test session leaves unset, for the length of the block."""
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def crash_after(table: VersionedTable) -> Iterator[None]:
     """During the block, a job dies right after it has committed a change to ``table``."""

@@ -14,7 +14,8 @@ from minutemill.jobs.compaction import compact_store
 from minutemill.jobs.stack import drain_stack, start_stack
 from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.render import render
-from minutemill.sinks.remote import DryRun
+from minutemill.sinks.http import Response, Retries
+from minutemill.sinks.remote import Delivery, dry_run, read_journal
 from minutemill.sinks.tables import read_both_tables
 from minutemill.sources.stores import JobStore
 from minutemill.sources.tables import LOG_SCHEMA
@@ -57,10 +58,10 @@ def stack(home):
 
 def test_golden_logs_in_batches_give_the_golden_points(spark, spec, home):
     spec = replace(spec, series_database=SeriesDatabase("http://series.example", "ops"))
-    feeder, dry_run = Feeder(spark, spec.feed), DryRun(spark, f"{home}/dry-run")
+    feeder, delivery = Feeder(spark, spec.feed), dry_run(f"{home}/journal")
     for minute, batch in enumerate([golden.PAYLOADS[:3], golden.PAYLOADS[3:]], start=1):
         feeder.send(at(minute), *batch)
-        Aggregator(spark, spec, dry_run.delivery).catch_up()
+        Aggregator(spark, spec, delivery).catch_up()
     store = JobStore(spark, home)
 
     def exported():
@@ -71,8 +72,9 @@ def test_golden_logs_in_batches_give_the_golden_points(spark, spec, home):
     sums = store.metric_changelog.read().where("measurement = 'sum_b' and value_long > 100")
     assert rows_of(sums, "seq", "value_long") == [(1, 150), (2, 151)]
     unusable = store.rejects.read().where("stage in ('parse', 'time')")
-    assert rows_of(unusable, "seq", "reason") == [(5, "bad_time"), (6, "missing_time"), (7, "not_object")]
-    assert rows_of(dry_run.entries(), "text") == [
+    reasons = dict(rows_of(unusable, "seq", "reason"))
+    assert reasons == {5: "bad_time", 6: "missing_time", 7: "not_object"}
+    assert rows_of(read_journal(spark, delivery.journal), "text") == [
         ("messageCount,hostname=s value=3 1704067260000000000",),
         ("messageCount,hostname=s value=5 1704067320000000000",),
     ]
@@ -94,13 +96,32 @@ def test_late_events_revise_for_a_day_and_then_the_window_is_released(spark, spe
     for arrived_at, payloads in batches:
         feeder.send(arrived_at, *payloads)
         await_all(query := aggregator.start_windows())
-        assert dropped_by_watermark(query) == 0
+        assert dropped_by_watermark(query.lastProgress) == 0
 
     points = rows_of(aggregator.store.points(), "window_start", "value_long")
     assert points == [(at(), 11), (at(5, hours=24), 7), (at(hours=30), 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_feed_too_far_out_of_order_is_warned_of(spark, spec, caplog):
+    feeder, aggregator = Feeder(spark, spec.feed), Aggregator(spark, spec)
+    for arrived_at in (at(hours=48), at(hours=48), at()):
+        feeder.send(arrived_at, request(arrived_at))
+        await_all(aggregator.start_windows())
+
+    assert "raise max_disorder" in caplog.text
+
+
+def test_aggregation_goes_on_while_message_counts_cannot_be_delivered(spark, spec, caplog):
+    spec = replace(spec, series_database=SeriesDatabase("http://series.example", "ops"))
+    Feeder(spark, spec.feed).send(at(), request(at()))
+    refused = Delivery(lambda _: Response(503), Retries(attempts=1))
+
+    await_all(Aggregator(spark, spec, refused).start_records())
+
+    assert "message counts were not delivered" in caplog.text
+
+
 def test_a_batch_replayed_after_a_crash_is_published_once(spark, spec):
     feeder, aggregator = Feeder(spark, spec.feed), Aggregator(spark, spec)
     store = aggregator.store
@@ -144,7 +165,8 @@ def test_changelogs_are_mirrored_to_topics_of_their_names(spark, spec, monkeypat
 
     Aggregator(spark, replace(spec, changelog_servers="broker")).catch_up()
 
-    assert sorted(sent) == [("broker", name) for name in ("count_pssc", "phn_to_cachegroup", "sum_b")]
+    topics = ["count_pssc", "phn_to_cachegroup", "sum_b"]
+    assert sorted(sent) == [("broker", topic) for topic in topics]
 
 
 def test_the_prefilter_can_start_at_the_end_and_then_resumes(spark, stack):
@@ -168,7 +190,8 @@ def test_the_prefilter_can_start_at_the_end_and_then_resumes(spark, stack):
 
 
 def test_draining_the_stack_again_changes_nothing(spark, stack):
-    Feeder(spark, stack.prefilter.feed).send(at(), request(at(), b=5, **WANTED), request(at(), b=90))
+    wanted, unwanted = request(at(), b=5, **WANTED), request(at(), b=90)
+    Feeder(spark, stack.prefilter.feed).send(at(), wanted, unwanted)
 
     def drained():
         assert drain_stack(spark, stack) == {"line_table": 2, "document_table": 2}

@@ -7,7 +7,7 @@ import pytest
 
 from minutemill.cli import main
 from minutemill.jobs.rebuild import metric_table
-from minutemill.sinks.remote import DryRun
+from minutemill.sinks.remote import read_journal
 from tests.support import payload, rows_of
 
 SPEC = """
@@ -50,9 +50,9 @@ def test_aggregate_compact_export_and_backfill(spark, run, minute, tmp_path):
     assert run("export @/spec.yml --once --dry-run @/trailing") == 0
     assert run(f"backfill @/spec.yml --now {minute.isoformat()} --dry-run @/backfill") == 0
 
+    line = f"bytes,phn=h value=7 {minute.timestamp():.0f}000000000"
     for folder in ("trailing", "backfill"):
-        sent = DryRun(spark, str(tmp_path / folder)).entries()
-        assert rows_of(sent, "text") == [(f"bytes,phn=h value=7 {minute.timestamp():.0f}000000000",)]
+        assert rows_of(read_journal(spark, str(tmp_path / folder)), "text") == [(line,)]
 
 
 def test_rebuild(spark, run, minute, tmp_path):

@@ -1,4 +1,4 @@
-"""Models are judged on data that they were not fitted to, and on planted patterns."""
+"""Models are checked on data that they were not fitted to, and on planted patterns."""
 
 import random
 from datetime import timedelta
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from minutemill.analytics.forecast import forecast_day
 from minutemill.analytics.host_clusters import FEATURES, HostClusters, fit_clusters
-from minutemill.analytics.incidents import explain_spikes
-from minutemill.analytics.serve_time import ServeTimeModel, serve_time_errors
+from minutemill.analytics.incidents import DIMENSIONS, explain_spikes
+from minutemill.analytics.serve_time import ServeTimeModel
 from minutemill.plans import models, traffic
 from minutemill.sources.tables import SCHEMAS, read_table
 from tests.support import at, frame, rows_of
@@ -24,6 +24,10 @@ def archived_requests(data_dir: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/edge_requests.parquet").drop_duplicates("request_id")
 
 
+def scatter_within(groups: list[np.ndarray]) -> float:
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
+
+
 def test_the_forecast_is_no_worse_than_the_mean_of_earlier_days(spark, sample_dir):
     requests = archived_requests(sample_dir)
     counts = requests.groupby(["cdn", requests.event_time.dt.floor("h")]).size()
@@ -44,7 +48,8 @@ def test_the_forecast_ignores_the_day_that_it_predicts(spark, awkward_dir):
     history = requests.where(F.col("event_time") < day).repartition(5)
 
     with_day, without_day = (
-        rows_of(forecast_day(rows, day, 6), "cdn", "hour_start", "forecast") for rows in (requests, history)
+        rows_of(forecast_day(rows, day, 6), "cdn", "hour_start", "forecast")
+        for rows in (requests, history)
     )
 
     assert with_day and with_day == without_day
@@ -83,8 +88,7 @@ def test_host_clusters_are_settled_and_tighter_than_bands_of_latency(spark, requ
     points = ((expected - expected.mean()) / expected.std(ddof=0)).to_numpy()
     clusters = [points[hosts.cluster_id == number] for number in sorted(set(hosts.cluster_id))]
     bands = np.array_split(points[np.argsort(points[:, 2], kind="stable")], 4)
-    cost, cost_of_bands = (sum(len(g) * g.var(axis=0).sum() for g in groups) for groups in (clusters, bands))
-    assert cost <= cost_of_bands + 1e-9
+    assert scatter_within(clusters) <= scatter_within(bands) + 1e-9
     means = np.array([cluster.mean(axis=0) for cluster in clusters])
     at_home = [
         np.linalg.norm(means - point, axis=1).argmin() == number
@@ -96,7 +100,12 @@ def test_host_clusters_are_settled_and_tighter_than_bands_of_latency(spark, requ
 
 def test_stored_clusters_tell_planted_kinds_of_hosts_apart(spark, home):
     draw = random.Random(2)
-    kinds = {"healthy": (0.9, 0.01, 3), "cold": (0.3, 0.01, 3), "failing": (0.9, 0.3, 3), "slow": (0.9, 0.01, 6)}
+    kinds = {
+        "healthy": (0.9, 0.01, 3),
+        "cold": (0.3, 0.01, 3),
+        "failing": (0.9, 0.3, 3),
+        "slow": (0.9, 0.01, 6),
+    }
     hosts = [
         (f"{kind}-{number}", *(value * draw.uniform(0.95, 1.05) for value in kinds[kind]))
         for number, kind in enumerate([*kinds] * 5 + ["healthy"] * 60)
@@ -106,7 +115,7 @@ def test_stored_clusters_tell_planted_kinds_of_hosts_apart(spark, home):
     newcomers = frame(spark, PROFILES, [(f"{kind}-new", *values) for kind, values in kinds.items()])
     assigned = HostClusters.load(spark, home).assign(newcomers.union(frame(spark, PROFILES, hosts)))
 
-    pairs = {(name.split("-")[0], cluster) for name, cluster in rows_of(assigned, "phn", "cluster_id")}
+    pairs = set(rows_of(assigned, F.substring_index("phn", "-", 1), "cluster_id"))
     assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
 
 
@@ -134,7 +143,7 @@ def test_serving_times_are_predicted_far_better_than_by_cache_result(spark, samp
 
 def test_predictions_repeat_and_exist_for_any_input(spark, awkward_dir, home):
     training = read_table(spark, awkward_dir, "edge_requests").where("ttms >= 0")
-    strange = [{"request_id": -1, "ttms": 0}, {"request_id": -2, "ttms": 9, "phn": "new", "b": 2**63 - 1}]
+    strange = [{"request_id": -1}, {"request_id": -2, "phn": "new", "b": 2**63 - 1}]
     requests = training.union(frame(spark, REQUESTS, strange))
     predictions = []
     for partitions in (1, 7):
@@ -144,7 +153,7 @@ def test_predictions_repeat_and_exist_for_any_input(spark, awkward_dir, home):
 
     assert predictions[0] == predictions[1]
     assert all(0 <= expected < float("inf") for _, expected in predictions[0])
-    errors = serve_time_errors(training, model.score(training))
+    errors = model.errors(model.score(training))
     assert errors.model < errors.baseline
 
 
@@ -157,11 +166,12 @@ def test_planted_outages_are_named_as_the_causes_of_their_spikes(spark):
         second_outage = 180 <= minute < 185 and group == "g0"
         fails = draw.random() < (0.9 if first_outage or second_outage else 0.01)
         place = {"cdn": f"c{host // 6}", "cachegroup": group, "phn": f"h{host}", "shn": origin}
-        rows.append(place | {"request_id": number, "event_time": at(minute), "pssc": "503" if fails else "200"})
+        status = "503" if fails else "200"
+        rows.append(place | {"request_id": number, "event_time": at(minute), "pssc": status})
 
     causes = explain_spikes(frame(spark, REQUESTS, rows))
 
-    assert rows_of(causes, "started_at", "ended_at", "place", "cdn", "cachegroup", "phn", "shn") == [
+    assert rows_of(causes, "started_at", "ended_at", "place", *DIMENSIONS) == [
         (at(60), at(70), 1, None, None, None, "o1"),
         (at(60), at(70), 2, None, None, "h7", None),
         (at(180), at(185), 1, None, "g0", None, None),
@@ -177,9 +187,11 @@ def test_quiet_traffic_has_no_spikes(spark):
 
 def test_the_large_incidents_of_the_sample_are_blamed_on_their_origins(spark, sample_dir):
     incidents = traffic.error_incidents(spark, sample_dir).where("errors >= 20")
-    causes = rows_of(traffic.explain_error_spikes(spark, sample_dir), "shn", "started_at", "ended_at")
+    span = ("shn", "started_at", "ended_at")
+    large = rows_of(incidents, *span)
+
+    causes = rows_of(traffic.explain_error_spikes(spark, sample_dir), *span)
 
-    large = rows_of(incidents, "shn", "started_at", "ended_at")
     assert large
     for origin, start, end in large:
         assert any(shn == origin and began < end and start < ended for shn, began, ended in causes)

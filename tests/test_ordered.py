@@ -28,7 +28,8 @@ def skewed_rows(count: int = 1500) -> list[tuple]:
     draw = random.Random(3)
     keys = ["hot"] * 60 + [None] * 30 + [f"k{number}" for number in range(60)]
     positions = draw.sample(range(-5000, 5000), count)
-    return [(draw.choice(keys), at, draw.choice([None, *range(-3, 9)])) for at in positions]
+    values = [None, *range(-3, 9)]
+    return [(draw.choice(keys), position, draw.choice(values)) for position in positions]
 
 
 def by_key(rows: list[tuple]) -> list[list[tuple]]:
@@ -43,8 +44,8 @@ def scanned_by_hand(rows: list[tuple]) -> list[tuple]:
         for index, row in enumerate(group, start=1):
             before = [value for value in values[:index] if value is not None]
             after = [value for value in values[index + 1 :] if value is not None]
-            total = sum(before) if before else None
-            expected.append((*row, values[index - 1], total, values[index + 1], max(after, default=None)))
+            total, peak = sum(before) if before else None, max(after, default=None)
+            expected.append((*row, values[index - 1], total, values[index + 1], peak))
     return expected
 
 
@@ -91,9 +92,9 @@ def test_an_episode_may_last_for_days(spark):
     minutes = [*range(0, 4000, 5), 4001, 4006]
     ticks = frame(spark, "time timestamp", [(at(minute),) for minute in minutes])
 
-    episodes = with_episode_start(ticks, [], "time", MINUTE, 5 * MINUTE).groupBy("started_at").count()
+    episodes = with_episode_start(ticks, [], "time", MINUTE, 5 * MINUTE)
 
-    assert rows_of(episodes) == [(at(0), 800), (at(4001), 2)]
+    assert rows_of(episodes.groupBy("started_at").count()) == [(at(0), 800), (at(4001), 2)]
 
 
 def test_percentiles_and_medians_are_exact(spark):

@@ -1,4 +1,4 @@
-"""Parsing payloads, event time, routing and rejects. All logs are made up, many broken on purpose."""
+"""Parsing, event time, routing and rejects. All logs are made up, many broken on purpose."""
 
 import json
 import random
@@ -34,8 +34,10 @@ def is_strict_object(text: str) -> bool:
 
 def mutations(count: int) -> list[str]:
     draw = random.Random(7)
-    originals = ['{"a":"x y","v":[1,{"k":"z"}],"x":{"q":"w\\n"},"n":-1.5e3,"u":null}', '{"a":1}', "{ }"]
-    texts = ["", "null", "[{}]", "{}{}", '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', "\f{}", " {}\r\n"]
+    nested = '{"a":"x y","v":[1,{"k":"z"}],"x":{"q":"w\\n"},"n":-1.5e3,"u":null}'
+    originals = [nested, '{"a":1}', "{ }"]
+    texts = ["", "null", "[{}]", "{}{}", '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}']
+    texts += ["\f{}", " {}\r\n"]
     while len(texts) < count:
         characters = list(draw.choice(originals))
         for _ in range(draw.choice([1, 1, 2])):
@@ -85,7 +87,8 @@ def test_measures_are_cut_toward_zero(spark):
     cases = {
         **{"12": 12, '"12"': 12, "12.9": 12, '"12.9"': 12, "-12.9": -12, "-0.5": 0, '"1e3"': 1000},
         **{str(2**63 - 1): 2**63 - 1, f'"{-(2**63)}.9"': -(2**63), "1e-999999999": 0},
-        **dict.fromkeys([str(2**63), "1e19", "1e999", '"abc"', '""', '" 1"', '"01"', "true", "[1]"]),
+        **dict.fromkeys([str(2**63), "1e19", "1e999"]),
+        **dict.fromkeys(['"abc"', '""', '" 1"', '"01"', "true", "[1]"]),
     }
     logs = logs_of(spark, [f'{{"b": {number}}}' for number in cases])
     assert values_for(project_fields(logs, measures=["b"]), fields.measure("b")) == list(

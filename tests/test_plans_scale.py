@@ -11,13 +11,14 @@ from minutemill.operators.events import only_events, parse_declared, parse_logs
 from minutemill.operators.lookups import current_mappings
 from minutemill.plans import metrics, store, traffic
 from minutemill.plans.catalog import all_queries
+from minutemill.session import temporary_settings
 from minutemill.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 
 @pytest.fixture(autouse=True)
 def whole_plan_text(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         yield
 
 
@@ -26,7 +27,7 @@ def test_all_metrics_take_one_scan_and_one_shuffle(spark, awkward_dir):
 
     plan = final_plan(aggregate_points(events, cdn.STANDARD.metrics))
 
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +91,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_host(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         plan = final_plan(enrich(points, current_mappings(changelog), [cdn.HOST_GROUP]))
 
     assert "skew=true" in plan and "Broadcast" not in plan

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from minutemill.plans import exports
 from minutemill.plans.statements import common_statement
 from minutemill.sinks.http import DeliveryError, HttpTransport, Request, Response, Retries, post
-from minutemill.sinks.remote import Delivery, DryRun, search_index_sink, series_database_sink
+from minutemill.sinks.remote import (
+    Delivery,
+    dry_run,
+    read_journal,
+    search_index_sink,
+    series_database_sink,
+)
 from minutemill.spec import SearchIndex, SeriesDatabase
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -92,11 +98,9 @@ def test_a_refusal_fails_the_job(spark):
 
 @pytest.mark.parametrize(("count", "sizes"), [(10, [2, 4, 4]), (4, [4]), (0, [])])
 def test_the_last_incomplete_batch_is_sent_and_no_empty_one(spark, home, count, sizes):
-    dry_run = DryRun(spark, home)
+    assert series_database_sink(DATABASE, dry_run(home)).write(lines(spark, count)) == count
 
-    assert series_database_sink(DATABASE, dry_run.delivery).write(lines(spark, count)) == count
-
-    requests = Counter(name for (name,) in rows_of(dry_run.entries(), "request_name"))
+    requests = Counter(name for (name,) in rows_of(read_journal(spark, home), "request_name"))
     assert sorted(requests.values()) == sizes
 
 

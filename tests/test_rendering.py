@@ -24,7 +24,8 @@ NANOS = 1704067200000000000
 
 
 def point(spark, tags, value_long=1, value_double=None):
-    return frame(spark, POINT_SCHEMA, [(0, "m", list(tags.items()), at(), value_long, value_double)])
+    row = (0, "m", list(tags.items()), at(), value_long, value_double)
+    return frame(spark, POINT_SCHEMA, [row])
 
 
 def test_a_line_escapes_tags_and_a_document_keeps_them(spark):
@@ -64,17 +65,17 @@ def test_line_files_are_gzip_text_by_measurement_with_one_line_per_point(spark,
 
 
 def test_bulk_files_put_each_document_after_its_action(spark, tmp_path):
-    points = frame(spark, POINT_SCHEMA, [(0, "m", [], at(minute), minute, None) for minute in range(5)])
+    rows = [(0, "m", [], at(minute), minute, None) for minute in range(5)]
+    points = frame(spark, POINT_SCHEMA, rows)
     write_bulk_files(render(points.coalesce(1)), str(tmp_path / "out"), "traffic", batch_size=2)
 
     files = [file.read_text().splitlines() for file in sorted((tmp_path / "out").glob("part-*"))]
     assert [len(lines) for lines in files] == [4, 4, 2]
     entries = [json.loads(line) for lines in files for line in lines]
-    expected = [
-        ({"update": {"_index": "traffic", "_id": doc_id}}, {"doc": json.loads(doc), "doc_as_upsert": True})
-        for _, doc_id, doc in rows_of(render(points), "window_start", "doc_id", "doc")
-    ]
-    assert list(zip(entries[::2], entries[1::2])) == expected
+    expected = rows_of(render(points), "window_start", "doc_id", "doc")
+    for (_, doc_id, doc), action, update in zip(expected, entries[::2], entries[1::2], strict=True):
+        assert action == {"update": {"_index": "traffic", "_id": doc_id}}
+        assert update == {"doc": json.loads(doc), "doc_as_upsert": True}
 
 
 @pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
@@ -94,14 +95,16 @@ def test_exported_lines_state_every_point(spark, request, archive):
 @pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
 def test_exported_documents_state_every_point(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
-    points = {row["doc_id"]: row for row in run_sql(data_dir, common_statement("rendered")).to_pylist()}
+    expected = run_sql(data_dir, common_statement("rendered"))
+    points = {row["doc_id"]: row for row in expected.to_pylist()}
 
     found = rows_of(exports.export_search_documents(spark, data_dir))
 
     assert [row[0] for row in found] == sorted(points)
     for doc_id, series, time, whole, real, doc in found:
         wanted, fields = points[doc_id], json.loads(doc)
-        assert (series, time) == (wanted["series"], f"{wanted['window_start']:%Y-%m-%dT%H:%M}:00.000Z")
+        assert series == wanted["series"]
+        assert time == f"{wanted['window_start']:%Y-%m-%dT%H:%M}:00.000Z"
         assert repr((whole, real)) == repr((wanted["value_long"], wanted["value_double"]))
         assert repr(fields.pop("value")) == repr(real if whole is None else whole)
         names = (name for name in ("measurement", *cdn.ENRICHED_TAGS) if wanted[name] is not None)
@@ -124,7 +127,8 @@ def test_changelog_rows_survive_as_kafka_records(spark):
         return sent.select("topic", *(F.col(name).cast("binary") for name in ("key", "value")))
 
     revision = point(spark, {"z": "a,b", "a": ""}, 2**63 - 1).withColumn("written_at", F.lit(at(1)))
-    pairs = frame(spark, SCHEMAS["lookup_changelog"], [(1, at(), "l", "k", ""), (2, at(), "l", "", None)])
+    pair_rows = [(1, at(), "l", "k", ""), (2, at(), "l", "", None)]
+    pairs = frame(spark, SCHEMAS["lookup_changelog"], pair_rows)
 
     revision_back = records.revisions_from(through_broker(records.revision_records(revision)))
     pairs_back = records.pairs_from(through_broker(records.pair_records(pairs)))
@@ -143,5 +147,6 @@ def test_kafka_records_are_ordered_by_time_then_partition_and_offset(spark):
     ]
     logs = rows_of(logs_from_records(frame(spark, schema, sent)))
 
-    assert [row[2:] for row in logs] == [("h1", "first"), (None, "second"), (None, "third"), (None, "fourth")]
+    assert [row[3] for row in logs] == ["first", "second", "third", "fourth"]
+    assert [row[2] for row in logs] == ["h1", None, None, None]
     assert len({row[0] for row in logs}) == 4

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from minutemill import cdn
-from minutemill.spec import Folder, Lookup, Metric, Spec, SpecError, Topic
+from minutemill.spec import Folder, Lookup, Metric, SeriesDatabase, Spec, SpecError, Topic
 from minutemill.spec_file import parse_spec
 
 KAFKA_DEPLOYMENT = """
@@ -32,7 +32,7 @@ def test_a_kafka_deployment_is_read_and_unknown_keys_are_ignored():
     assert spec.timing.export_period == timedelta(seconds=30)
     assert spec.timing.export_lookback == timedelta(minutes=2)
     assert spec.timing.backfill_horizon == timedelta(hours=24)
-    assert (spec.series_database.retention_policy, spec.series_database.batch_size) == ("weekly", 2000)
+    assert spec.series_database == SeriesDatabase("http://series:8086", "traffic", "weekly", 2000)
     assert (spec.search_index.url, spec.search_index.batch_size) == ("https://search:9200", 500)
     assert spec.search_index.headers == {"Authorization": "ApiKey made-up"}
     assert "made-up" not in repr(spec)

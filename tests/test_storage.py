@@ -81,7 +81,7 @@ def test_a_reader_keeps_its_version(table, rows):
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
 
 
-def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(table, rows):
+def test_consolidation_spares_whole_partitions_and_concurrent_appends(table, rows):
     def doubled_during(other_change):
         def change(stored: DataFrame) -> DataFrame:
             other_change(rows(("a", 7)))
@@ -89,12 +89,13 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(t
 
         return change
 
-    table.append(rows(("a", 1)))
-    table.rewrite(doubled_during(table.append))
-    assert rows_of(table.read()) == [("a", 2), ("a", 7)]
+    table.append(rows(("a", 1), ("b", 1)))
+    table.append(rows(("a", 2)))
+    table.consolidate(doubled_during(table.append))
+    assert rows_of(table.read()) == [("a", 2), ("a", 4), ("a", 7), ("b", 1)]
 
     with pytest.raises(ConcurrentChange):
-        table.rewrite(doubled_during(table.replace))
+        table.consolidate(doubled_during(table.replace))
     assert rows_of(table.read()) == [("a", 7)]
 
 

@@ -36,10 +36,8 @@ def logs(spark, home):
 @pytest.fixture
 def revisions(spark, home):
     def send(*values):
-        rows = [
-            {"measurement": "sum_b", "shn": "o"} | dict(zip(("seq", "phn", "window_start", "value_long"), row))
-            for row in values
-        ]
+        columns = ("measurement", "shn", "seq", "phn", "window_start", "value_long")
+        rows = [dict(zip(columns, ("sum_b", "o", *row))) for row in values]
         return deliver(spark, f"{home}/revisions", SCHEMAS["metric_changelog"], rows)
 
     return send
@@ -50,9 +48,10 @@ def test_a_late_request_publishes_a_revision_and_untimely_ones_are_set_aside(spa
     await_all(*job.start(requests((at(), at()), (at(), at(hours=9000)))))
     await_all(*job.start(requests((at(hours=1), at()), (at(hours=48), at()))))
 
-    assert rows_of(job.changelog.read(), "seq", "requests", "late_requests") == [(1, 1, 0), (2, 2, 1)]
+    published, set_aside = job.changelog.read(), spark.read.parquet(job.set_aside_folder)
+    assert rows_of(published, "seq", "requests", "late_requests") == [(1, 1, 0), (2, 2, 1)]
     assert rows_of(job.read()) == [("h", "o", at(), 2, 1, 20, at(hours=1))]
-    assert rows_of(spark.read.parquet(job.set_aside_folder), "reason") == [("too_early",), ("too_late",)]
+    assert rows_of(set_aside, "reason") == [("too_early",), ("too_late",)]
 
 
 def test_a_minute_is_written_once_it_is_ten_minutes_past(spark, home, requests):
@@ -106,7 +105,10 @@ def test_only_changes_of_a_value_are_emitted_even_after_a_crash(spark, home, log
     job = ValueChanges(spark, home, cdn.HOST_GROUP)
 
     def run(*events):
-        rows = [(seq, at(), "s", payload(at(minute), phn="h", cachegroup=group)) for seq, minute, group in events]
+        rows = [
+            (seq, at(), "s", payload(at(minute), phn="h", cachegroup=group))
+            for seq, minute, group in events
+        ]
         await_all(job.start(logs(*rows)))
 
     run((1, 0, "g1"), (2, 9, "g1"), (3, 1, "g1"))
@@ -128,8 +130,10 @@ def test_an_old_revision_neither_overwrites_nor_revives_a_document(spark, home,
         await_all(job.start(pack_tags(revisions(*values), cdn.TAGS)))
         return rows_of(job.read(), "seq", "value_long")
 
-    assert index_after((5, "a", at(), 50), (6, "b", at(), None), (7, "c", at(), 70)) == [(5, 50), (7, 70)]
-    assert index_after((1, "a", at(), 10), (2, "b", at(), 20), (8, "c", at(), None)) == [(5, 50)]
+    first = index_after((5, "a", at(), 50), (6, "b", at(), None), (7, "c", at(), 70))
+    second = index_after((1, "a", at(), 10), (2, "b", at(), 20), (8, "c", at(), None))
+
+    assert (first, second) == ([(5, 50), (7, 70)], [(5, 50)])
 
 
 def test_a_move_relabels_history_without_any_new_metric(spark, home, revisions):
