@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from math import ceil
 from typing import Protocol
 
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutemill.functions.clock import MINUTE, floor_div, floor_instant, micros, micros_between
+from minutemill.functions.clock import floor_div, floor_instant, micros, micros_between
 from minutemill.operators.aggregate import VALUES
 from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.points import is_metric
-from minutemill.operators.render import render
+from minutemill.operators.render import point_id, render
 from minutemill.sinks.remote import Delivery, search_index_sink, series_database_sink
 from minutemill.sinks.tables import document_table, line_table
 from minutemill.sources.stores import MetricStore
@@ -61,7 +61,7 @@ def chunk_count(timing: Timing) -> int:
 
 def chunk_id(now: datetime, timing: Timing) -> Column:
     """A point's backfill chunk, 0 being the newest. The oldest window joins the last chunk."""
-    age = micros_between("window_start", F.lit(floor_instant(now, MINUTE)))
+    age = micros_between("window_start", F.lit(floor_instant(now, timing.window)))
     whole_chunks = floor_div(age, micros(timing.backfill_chunk))
     return F.least(whole_chunks, F.lit(chunk_count(timing) - 1)).cast("int")
 
@@ -91,8 +91,7 @@ class Exporter:
 
     def export_trailing(self, now: datetime) -> dict[str, int]:
         """Export the windows of the lookback before ``now``, the open one included."""
-        start = now - self._spec.timing.export_lookback
-        return self.export(floor_instant(start, MINUTE), floor_instant(now, MINUTE))
+        return self.export(*self._windows_before(now, self._spec.timing.export_lookback))
 
     def start(self, clock: Callable[[], datetime] = lambda: datetime.now(UTC)) -> StreamingQuery:
         """Repeat the trailing export every period until stopped.
@@ -115,10 +114,11 @@ class Exporter:
         ``chunks_at_once`` at a time to spare a busy database, or else all together. Finished
         deliveries are noted, so a second call with the same ``now`` does only what is left.
         """
-        timing, end = self._spec.timing, floor_instant(now, MINUTE)
+        timing = self._spec.timing
+        start, end = self._windows_before(now, timing.backfill_horizon)
         folder = f"{self._spec.state_folder('backfill')}/{end:%Y%m%dT%H%M}"
         snapshot = VersionedTable(self._spark, f"{folder}/snapshot", ["chunk_id"])
-        points = self._enriched(floor_instant(end - timing.backfill_horizon, MINUTE), end)
+        points = self._enriched(start, end)
         chunks = render(points).select(*SINK_COLUMNS, chunk_id(now, timing).alias("chunk_id"))
         snapshot.append(chunks, Stamp("snapshot"))
 
@@ -137,7 +137,13 @@ class Exporter:
         log.info("backfill points per metric and chunk: %s", counts)
         return counts
 
+    def _windows_before(self, now: datetime, span: timedelta) -> tuple[datetime, datetime]:
+        window = self._spec.timing.window
+        return floor_instant(now - span, window), floor_instant(now, window)
+
     def _enriched(self, start: datetime | None, end: datetime | None) -> DataFrame:
         points = self._store.points(start, end).where(is_metric(*self._spec.metrics))
-        own_columns = points.select("measurement", "tags", "window_start", *VALUES)
-        return enrich_declared(own_columns, self._store.mappings(), self._spec)
+        points = points.select("measurement", "tags", "window_start", *VALUES)
+        if self._spec.stable_ids:
+            points = points.withColumn("doc_id", point_id())
+        return enrich_declared(points, self._store.mappings(), self._spec)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill import cdn
-from minutemill.functions.series import document_id, series_text, tag_map
+from minutemill.functions.series import tag_map
+from minutemill.operators.render import point_id
 from minutemill.storage.workspace import write_table
 
 
@@ -22,7 +23,7 @@ class Migration(NamedTuple):
 
 
 def _stable_id() -> Column:
-    return document_id(series_text(F.col("measurement"), tag_map(cdn.TAGS)), F.col("window_start"))
+    return point_id(tag_map(cdn.TAGS))
 
 
 def surviving_documents(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ pass holds more than a few rows per node. Each pass is written to the shared fol
 short, and a lost executor costs at most the pass in progress.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from minutemill.functions.clock import floor_div
@@ -16,6 +16,13 @@ from minutemill.storage.workspace import materialize
 _MEMBERS_PER_BLOCK = 65_536
 
 
+def _finish_pass(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+    """Store the outcome of a pass, and count its ``unfinished`` rows on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(unfinished).alias("rows")), "graph")
+    return stored, seen.get["rows"]
+
+
 def _with_onward(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Add the struct ``onward``: the walk that starts at the node that each one has ``reached``."""
     onward = all_walks.select(F.col("node").alias("reached"), F.struct("*").alias("onward"))
@@ -42,8 +49,8 @@ def follow_parents(edges: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        walks = materialize(longer.unionByName(walks.where(ended)), "walks")
-        open_before, open_now = open_now, walks.where(~ended).count()
+        open_before = open_now
+        walks, open_now = _finish_pass(longer.unionByName(walks.where(ended)), ~ended)
     return walks.select(
         "node",
         "parent",
@@ -72,7 +79,7 @@ def loop_members(edges: DataFrame) -> DataFrame:
             F.least("loop", "onward.loop").alias("loop"),
             further.otherwise(F.col("distance")).alias("distance"),
         )
-        walks, steps = materialize(longer, "walks"), 2 * steps
+        walks, steps = materialize(longer, "graph"), 2 * steps
     on_loop = walks.select(F.col("reached").alias("node")).distinct()
     return walks.join(on_loop, "node").drop("reached")
 
@@ -88,8 +95,10 @@ def _subtree_totals(forest: DataFrame) -> DataFrame:
     )
     # Each node knows its descendants less than `steps` below it, and hands them to the ancestor
     # exactly `steps` above it.
-    steps = 1
-    while not (climbing := totals.where(F.col("reached").isNotNull())).isEmpty():
+    has_ancestor = F.col("reached").isNotNull()
+    steps, unfinished = 1, None
+    while unfinished != 0:
+        climbing = totals.where(has_ancestor)
         handed_up = climbing.select(
             F.col("reached").alias("node"),
             "size",
@@ -109,7 +118,8 @@ def _subtree_totals(forest: DataFrame) -> DataFrame:
                 F.max("height").alias("height"),
             )
         )
-        totals, steps = materialize(merged, "subtrees"), 2 * steps
+        totals, unfinished = _finish_pass(merged, has_ancestor)
+        steps *= 2
     return totals.drop("reached")
 
 

@@ -7,16 +7,24 @@ stand-in value survives only if the payload does not repeat its key.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from minutemill.functions import fields
 from minutemill.functions.numbers import truncated_number
 
-_ABSENT, _END, _MARKED, _CORRUPT = "__absent__", "__end__", "__marked__", "__corrupt__"
+_ABSENT, _END, _CORRUPT = "__absent__", "__end__", "__corrupt__"
 _SPACE = r"[ \t\r\n]*+"
 _MEMBERS = rf'(?s)\A{_SPACE}\{{{_SPACE}(".*)\}}{_SPACE}\z'
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
@@ -55,13 +63,9 @@ def project_fields(
     """
     types = dict.fromkeys([*texts, *measures, *tracked], StringType())
     types |= dict.fromkeys(variants, VariantType())
-    members = types | dict.fromkeys([_END, _CORRUPT], StringType())
-    schema = StructType([StructField(key, kind) for key, kind in members.items()])
-    if variants:
-        _allow_repeated_keys(logs)
+    names = [*map(fields.column_name, types), _END]
+    parsed = _parse(logs, _with_marks(tracked), types | {_END: BooleanType()}, names)
 
-    names = [*map(fields.column_name, types), _END, _CORRUPT]
-    parsed = F.from_json(_MARKED, schema, _STRICT_JSON)
     is_object = F.col(_END).isNotNull() & F.col(_CORRUPT).isNull()
     columns = {fields.IS_OBJECT: is_object}
     for key in types:
@@ -73,41 +77,47 @@ def project_fields(
     numbers = {
         fields.column_name(key, "measure"): truncated_number(fields.text(key)) for key in measures
     }
-    return (
-        _with_marks(logs, tracked)
-        .select(*logs.columns, F.inline(F.array(parsed)).alias(*names))
-        .withColumns(columns)
-        .withColumns(numbers)
-        .drop(_END, _CORRUPT)
-    )
+    return parsed.withColumns(columns).withColumns(numbers).drop(_END, _CORRUPT)
 
 
 def discover_fields(logs: DataFrame, value_type: DataType) -> DataFrame:
     """The logs that are objects, with all their fields in the map ``entries``."""
-    if isinstance(value_type, VariantType):
-        _allow_repeated_keys(logs)
-    # Only a struct can report a corrupt record, so the map is parsed as its member.
-    schema = StructType().add("entries", MapType(StringType(), value_type)).add(_CORRUPT, "string")
-    wrapped = F.concat(F.lit('{"entries":'), _MARKED, F.lit("}"))
-    objects = (
-        _with_marks(logs)
-        .select(*logs.columns, F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-        .where(F.col(_CORRUPT).isNull() & F.map_contains_key("entries", _END))
-        .drop(_CORRUPT)
-    )
-    return evaluate_once(objects, "entries", _own_entries(F.col("entries")))
+    # Only a struct can report a corrupt record, so the map is parsed as the member of one.
+    wrapped = F.concat(F.lit('{"entries":'), _with_marks(), F.lit("}"))
+    parsed = _parse(logs, wrapped, {"entries": MapType(StringType(), value_type)}, ["entries"])
+    objects = parsed.where(F.col(_CORRUPT).isNull() & F.map_contains_key("entries", _END))
+    return evaluate_once(objects.drop(_CORRUPT), "entries", _own_entries(F.col("entries")))
 
 
-def _with_marks(logs: DataFrame, tracked: Sequence[str] = ()) -> DataFrame:
-    """Add the payload with its extra members; null if it does not even look like an object."""
-    members = F.col(_MARKED)
-    opening = F.lit("{" + "".join(f'{json.dumps(key)}:"{_ABSENT}",' for key in tracked))
-    closing = F.lit(f'"{_END}":""}}')
-    marked = F.when(members != "", F.concat(opening, members, F.lit(","), closing)).when(
-        F.col("payload").rlike(_EMPTY_OBJECT), F.concat(opening, closing)
+def _parse(
+    logs: DataFrame, text: Column, types: Mapping[str, DataType], names: Sequence[str]
+) -> DataFrame:
+    """Add the members ``types`` of the JSON object ``text`` as the columns ``names``."""
+    if any("variant" in kind.simpleString() for kind in types.values()):
+        # Otherwise a key repeated deep inside a variant would reject the whole log.
+        logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    schema = StructType([StructField(*member) for member in types.items()]).add(_CORRUPT, "string")
+    parsed = logs.withColumn("_parsed", F.from_json(text, schema, _STRICT_JSON))
+    # The generator keeps filters from repeating the parse, as in evaluate_once.
+    return parsed.select(*logs.columns, F.inline(F.array("_parsed")).alias(*names, _CORRUPT))
+
+
+def _with_marks(tracked: Sequence[str] = ()) -> Column:
+    """The payload with its extra members; null if it does not even look like an object."""
+    payload = F.col("payload")
+    opening = "{" + "".join(f'{json.dumps(key)}:"{_ABSENT}",' for key in tracked)
+    closing = f'"{_END}":true}}'
+
+    def around(members: Column) -> Column:
+        return F.concat(F.lit(opening), members, F.lit("," + closing))
+
+    # Cutting the braces off as bytes is much cheaper than the patterns, and suits nearly all logs.
+    inner_bytes = F.substr(payload.cast("binary"), F.lit(2), F.octet_length(payload) - 2)
+    return (
+        F.when(payload.startswith('{"') & payload.endswith("}"), around(inner_bytes.cast("string")))
+        .when(payload.rlike(_MEMBERS), around(F.regexp_extract(payload, _MEMBERS, 1)))
+        .when(payload.rlike(_EMPTY_OBJECT), opening + closing)
     )
-    found = logs.withColumn(_MARKED, F.regexp_extract("payload", _MEMBERS, 1))
-    return found.withColumn(_MARKED, marked)
 
 
 def _own_entries(entries: Column) -> Column:
@@ -123,8 +133,3 @@ def _own_entries(entries: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_of_each)).otherwise(
         F.map_from_arrays(keys, values)
     )
-
-
-def _allow_repeated_keys(logs: DataFrame) -> None:
-    """Without this setting a key repeated deep inside a variant would reject the whole log."""
-    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions import line_protocol, series
@@ -12,11 +12,17 @@ from minutemill.operators.payloads import evaluate_once
 LINE_KEY = ("line_head", "time_ns")
 
 
+def point_id(tags: Column | None = None) -> Column:
+    """The document id of a point with ``tags``, by default those of its own column."""
+    text = series.series_text(F.col("measurement"), F.col("tags") if tags is None else tags)
+    return series.document_id(text, F.col("window_start"))
+
+
 def render(points: DataFrame) -> DataFrame:
     """Add each point's time-series line and search document.
 
-    The columns are ``line_head``, ``time_ns``, ``line``, ``series``, ``doc_id`` and ``doc``.
-    Spark computes only those that are read.
+    The columns are ``line_head``, ``time_ns``, ``line``, ``series``, ``doc`` and, unless the points
+    bring their own, ``doc_id``. Spark computes only those that are read.
     """
     measurement, tags, time = F.col("measurement"), F.col("tags"), F.col("window_start")
     number = series.number_text(F.col("value_long"), F.col("value_double"))
@@ -25,14 +31,10 @@ def render(points: DataFrame) -> DataFrame:
             "line_head": line_protocol.line_head(measurement, tags),
             "time_ns": line_protocol.epoch_nanos(time).try_cast("long"),
             "series": series.series_text(measurement, tags),
-        }
-    ).withColumns(
-        {
-            "line": line_protocol.line_text(F.col("line_head"), number, time),
-            "doc_id": series.document_id(F.col("series"), time),
             "doc": series.document_json(measurement, tags, number, time),
+            "doc_id": F.col("doc_id") if "doc_id" in points.columns else point_id(),
         }
-    )
+    ).withColumn("line", line_protocol.line_text(F.col("line_head"), number, time))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

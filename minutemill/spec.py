@@ -169,7 +169,8 @@ class Spec:
     """A whole deployment. Batch operators need only the metrics and lookups.
 
     ``home`` is the shared folder for changelogs and rejects. ``name`` is the identity under which
-    the streaming jobs save their position and state there.
+    the streaming jobs save their position and state there. With ``stable_ids`` a document's id
+    leaves out looked-up tags, so a host's move updates its documents instead of doubling them.
     """
 
     metrics: tuple[Metric, ...] = ()
@@ -186,6 +187,7 @@ class Spec:
     search_index: SearchIndex | None = None
     line_table: str | None = None
     document_table: str | None = None
+    stable_ids: bool = False
 
     @property
     def usable_metrics(self) -> tuple[Metric, ...]:

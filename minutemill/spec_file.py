@@ -85,6 +85,12 @@ class _Section:
             raise SpecError(f"{self._at(key)} must be a whole number of at least {least}")
         return int(text)
 
+    def flag(self, key: str) -> bool:
+        value = self._values.get(key, False)
+        if not isinstance(value, bool):
+            raise SpecError(f"{self._at(key)} must be true or false")
+        return value
+
     def span(self, key: str, least: int = 1) -> timedelta:
         return timedelta(milliseconds=self.number(key, least=least))
 
@@ -138,6 +144,7 @@ def parse_spec(text: str, variables: Mapping[str, str] | None = None) -> Spec:
         search_index=_search_index(root.section("elastic")),
         line_table=tables.optional("lines"),
         document_table=tables.optional("documents"),
+        stable_ids=job.flag("stable_ids"),
     ).validated()
 
 

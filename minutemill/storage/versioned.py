@@ -181,11 +181,12 @@ class VersionedTable:
         return self._data.matching("/".join(levels))
 
     def _read(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-        reader = self._spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
+            # The limit tells the optimizer that there is nothing to run.
+            return self._spark.createDataFrame([], schema).limit(0)
         paths = [f"{self._data.path}/{name}" for name in folders]
-        return reader.option("basePath", self._data.path).parquet(*paths).select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"

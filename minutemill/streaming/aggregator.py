@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ class Aggregator:
     def start_windows(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the query that publishes metric revisions."""
         spec = self._spec
-        events = accepted_events(self._parsed_feed(), spec.acceptance)
+        events = accepted_events(self._parsed_feed, spec.acceptance)
         return runner.publish_revisions(
             with_date(aggregate_points(events, spec.metrics, spec.timing.window)),
             self.store.metric_changelog,
@@ -69,9 +70,10 @@ class Aggregator:
 
     def start_records(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the query that publishes lookup pairs, rejects and message counts."""
-        parsed = shed_good_payloads(self._parsed_feed(), self._spec, self._spec.acceptance)
+        parsed = shed_good_payloads(self._parsed_feed, self._spec, self._spec.acceptance)
         return runner.for_each_batch(parsed, self._record, f"{self._state}/records", every)
 
+    @cached_property
     def _parsed_feed(self) -> DataFrame:
         return parse_declared(stream_feed(self._spark, self._spec.feed, self._state), self._spec)
 

@@ -1,21 +1,20 @@
-"""Keeps a search index equal to the live points of a metric changelog."""
+"""Keeps a search index equal to the live points of a changelog of standard metrics."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutemill.functions.series import document_id, series_text
-from minutemill.operators.changelog import is_removal, latest
+from minutemill import cdn
+from minutemill.functions.series import tag_map
+from minutemill.operators.aggregate import VALUES
+from minutemill.operators.changelog import is_removal, latest, own_values
 from minutemill.operators.points import with_date
+from minutemill.operators.render import point_id
 from minutemill.storage.versioned import Stamp, VersionedTable
 from minutemill.streaming import runner
 
-_INDEX_SCHEMA = """
-    stable_id string, seq bigint, measurement string, tags map<string, string>,
-    window_start timestamp, value_long bigint, value_double double, date date"""
-_DOCUMENT = ("stable_id", "measurement", "tags", "window_start", "date")
+_DOCUMENT = ("stable_id", *cdn.POINT, "date")
 
 
 class IndexSync:
@@ -26,25 +25,23 @@ class IndexSync:
     """
 
     def __init__(self, spark: SparkSession, home: str):
-        self.table = VersionedTable(spark, f"{home}/index", ["date"], _INDEX_SCHEMA)
+        self.table = VersionedTable(spark, f"{home}/index", ["date"])
         self._checkpoint = f"{home}/state"
 
-    def start(self, revisions: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Apply a stream of revisions with a ``tags`` map. A batch rewrites only its own days."""
-        return runner.for_each_batch(revisions, self.apply, self._checkpoint, every)
-
-    def apply(self, revisions: DataFrame, stamp: Stamp | None = None) -> None:
-        """Upsert and delete the documents that one batch addresses, all at once."""
-        point = ["measurement", "tags", "window_start"]
-        newest = latest(revisions.select(*point, "value_long", "value_double", "seq"), point)
-        series = series_text(F.col("measurement"), F.col("tags"))
-        documents = with_date(newest).withColumn(
-            "stable_id", document_id(series, F.col("window_start"))
-        )
-        self.table.merge(
-            documents, lambda stored, new: latest(stored.unionByName(new), _DOCUMENT), stamp
-        )
+    def start(self, changelog: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Apply a stream of revisions. A batch rewrites only the days that it addresses."""
+        revisions = changelog.withColumns(own_values(cdn.STANDARD.metrics))
+        needed = revisions.select(*cdn.POINT, *VALUES, "seq")
+        return runner.for_each_batch(needed, self._apply, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The documents as of the last whole batch."""
         return self.table.read().where(~is_removal()).drop("date")
+
+    def _apply(self, revisions: DataFrame, stamp: Stamp) -> None:
+        newest = with_date(latest(revisions, cdn.POINT))
+        self.table.merge(
+            newest.withColumn("stable_id", point_id(tag_map(cdn.TAGS))),
+            lambda stored, new: latest(stored.unionByName(new), _DOCUMENT),
+            stamp,
+        )

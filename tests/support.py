@@ -2,15 +2,17 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from time import monotonic, sleep
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutemill.sources.tables import LOG_SCHEMA, SCHEMAS
@@ -89,6 +91,25 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def running(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop ``queries`` after the block, during which none of them may have ended."""
+    try:
+        yield
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    """Wait for something that a running job is expected to do."""
+    deadline = monotonic() + seconds
+    while not condition():
+        assert monotonic() < deadline
+        sleep(0.2)
+
+
 @contextmanager
 def crash_after(table: VersionedTable) -> Iterator[None]:
     """During the block, a job dies right after it has committed a change to ``table``."""

@@ -1,7 +1,6 @@
 """The pre-filter, the aggregator and the stack, fed batch by batch with made-up logs."""
 
 import gzip
-import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -25,7 +24,7 @@ from minutemill.streaming.aggregator import Aggregator
 from minutemill.streaming.prefilter import read_forwarded, route_counts, start_prefilter
 from minutemill.streaming.runner import await_all, dropped_by_watermark
 from tests import golden
-from tests.support import at, crash_after, deliver, payload, rows_of
+from tests.support import at, crash_after, deliver, payload, rows_of, running, wait_until
 
 WANTED = {"type": "custom_ats_2", "cachegroup": "us-ga-atlanta-1"}
 
@@ -208,15 +207,10 @@ def test_draining_the_stack_again_changes_nothing(spark, stack):
 def test_a_running_stack_picks_up_logs_that_arrive_later(spark, stack):
     second = timedelta(seconds=1)
     stack = replace(stack, timing=Timing(publish_period=second, count_period=second))
-    queries, store = start_stack(spark, stack), JobStore(spark, stack.home)
-    try:
+    store = JobStore(spark, stack.home)
+
+    with running(*start_stack(spark, stack)):
         Feeder(spark, stack.prefilter.feed).send(at(), request(at(), b=5, **WANTED))
-        deadline = time.monotonic() + 120
-        while store.points().isEmpty() and time.monotonic() < deadline:
-            time.sleep(0.5)
-        assert all(query.isActive for query in queries)
-    finally:
-        for query in queries:
-            query.stop()
+        wait_until(lambda: not store.points().isEmpty())
 
     assert rows_of(store.points(), "measurement", "value_long") == [("count_pssc", 1), ("sum_b", 5)]

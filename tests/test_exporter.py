@@ -1,6 +1,7 @@
 """The trailing export, the backfill and the table sinks."""
 
-import threading
+import itertools
+import json
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from minutemill.plans import exports
 from minutemill.plans.statements import common_statement
 from minutemill.sinks.tables import read_both_tables
 from minutemill.spec import Timing
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, running, wait_until
 
 POINT_SCHEMA = """
     measurement string, tags map<string, string>, window_start timestamp, value_long bigint,
@@ -80,20 +81,25 @@ def test_an_export_serves_one_sink_or_none_and_may_be_empty(spark, spec):
     assert Exporter(spark, only_lines, store).export() == {"line_table": 1}
 
 
-def test_the_periodic_export_runs_without_new_input(spark, spec):
-    sink, done, minutes = NotingSink(), threading.Event(), iter(range(1000))
+@pytest.mark.parametrize(("stable_ids", "groups"), [(False, ["g1", "g2"]), (True, ["g2"])])
+def test_a_move_doubles_a_document_unless_ids_are_stable(spark, spec, stable_ids, groups):
+    spec = replace(spec, stable_ids=stable_ids)
+    for group in ("g1", "g2"):
+        Exporter(spark, spec, MinuteStore(spark, [0], group=group)).export()
 
-    def clock():
-        if len(sink.writes) >= 2:
-            done.set()
-        return at(next(minutes))
+    documents = [json.loads(doc) for (doc,) in rows_of(read_both_tables(spark, spec), "doc")]
+    assert [document["cachegroup"] for document in documents] == groups
 
+
+def test_the_periodic_export_runs_without_new_input_and_after_a_restart(spark, spec):
+    sink, minutes = NotingSink(), itertools.count()
     quick = replace(spec, timing=Timing(export_period=timedelta(milliseconds=100)))
-    query = Exporter(spark, quick, MinuteStore(spark, [0, 1]), {"sink": sink}).start(clock)
-    try:
-        assert done.wait(120)
-    finally:
-        query.stop()
+    exporter = Exporter(spark, quick, MinuteStore(spark, [0, 1]), {"sink": sink})
+
+    for _ in range(2):
+        wanted = len(sink.writes) + 2
+        with running(exporter.start(clock=lambda: at(next(minutes)))):
+            wait_until(lambda: len(sink.writes) >= wanted)
 
     assert sink.writes[:2] == [[(at(0), 1)], [(at(0), 1), (at(1), 1)]]
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from minutemill import cdn
-from minutemill.operators.points import pack_tags
 from minutemill.sources.tables import LOG_SCHEMA, SCHEMAS
 from minutemill.streaming.deduplicated import DeduplicatedMetric
 from minutemill.streaming.group_totals import GroupTotals
@@ -127,7 +126,7 @@ def test_an_old_revision_neither_overwrites_nor_revives_a_document(spark, home,
     job = IndexSync(spark, home)
 
     def index_after(*values):
-        await_all(job.start(pack_tags(revisions(*values), cdn.TAGS)))
+        await_all(job.start(revisions(*values)))
         return rows_of(job.read(), "seq", "value_long")
 
     first = index_after((5, "a", at(), 50), (6, "b", at(), None), (7, "c", at(), 70))
