@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from minutemill.analytics.requests import each_request
 from minutemill.functions.literals import constant
 from minutemill.functions.responses import is_hit, is_server_error
-from minutemill.operators.ordered import Fold, magnitude_block, scan
+from minutemill.operators.ordered import Fold, scan
 from minutemill.storage.files import SharedFolder
 from minutemill.storage.workspace import cached
 
@@ -140,7 +140,7 @@ def _with_latency_band(points: DataFrame, hosts: int) -> DataFrame:
         points.withColumn("position", F.struct("mean_log_ttms", "phn")),
         [],
         "position",
-        magnitude_block("mean_log_ttms"),
+        F.floor("mean_log_ttms", 3),
         earlier={"faster": Fold(F.sum, F.lit(1))},
     )
     size, extra = divmod(hosts, len(_ARCHETYPES))

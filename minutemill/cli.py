@@ -75,7 +75,9 @@ def _export(arguments: Arguments) -> None:
 
 def _backfill(arguments: Arguments) -> None:
     """Send all windows of the backfill horizon to the sinks once."""
-    _exporter(arguments).backfill(arguments.now, arguments.chunks_at_once)
+    # A dry run must not make the real one believe that its chunks have been delivered.
+    folder = new_folder(_session(arguments), "dry-backfill") if arguments.dry_run else None
+    _exporter(arguments).backfill(arguments.now, arguments.chunks_at_once, folder)
 
 
 def _stack(arguments: Arguments) -> None:

@@ -86,7 +86,7 @@ class Exporter:
         with cached(self._enriched(start, end)) as points:
             rendered = render(points).select(*SINK_COLUMNS)
             written = {name: sink.write(rendered) for name, sink in self.sinks.items()}
-        log.info("exported windows from %s to %s: %s", start, end, written)
+        log.info("exported %s to %s: %s", start or "the first window", end or "the last", written)
         return written
 
     def export_trailing(self, now: datetime) -> dict[str, int]:
@@ -107,16 +107,19 @@ class Exporter:
             self._spec.timing.export_period,
         )
 
-    def backfill(self, now: datetime, chunks_at_once: int | None = None) -> ChunkCounts:
+    def backfill(
+        self, now: datetime, chunks_at_once: int | None = None, folder: str | None = None
+    ) -> ChunkCounts:
         """Export the horizon before ``now``; return the points per metric and chunk.
 
         One scan writes the lines and documents of every chunk. They go to the sinks newest first,
         ``chunks_at_once`` at a time to spare a busy database, or else all together. Finished
-        deliveries are noted, so a second call with the same ``now`` does only what is left.
+        deliveries are noted in ``folder``, by default one named after ``now``, so that a second
+        call does only what is left.
         """
         timing = self._spec.timing
         start, end = self._windows_before(now, timing.backfill_horizon)
-        folder = f"{self._spec.state_folder('backfill')}/{end:%Y%m%dT%H%M}"
+        folder = folder or f"{self._spec.state_folder('backfill')}/{end:%Y%m%dT%H%M}"
         snapshot = VersionedTable(self._spark, f"{folder}/snapshot", ["chunk_id"])
         points = self._enriched(start, end)
         chunks = render(points).select(*SINK_COLUMNS, chunk_id(now, timing).alias("chunk_id"))

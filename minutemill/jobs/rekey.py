@@ -28,13 +28,13 @@ def _stable_id() -> Column:
 
 def surviving_documents(documents: DataFrame) -> DataFrame:
     """The newest document of each point under its ``stable_id``, with the newest note of any."""
-    preference = ("indexed_at", "doc_id")
-    carried = [name for name in documents.columns if name not in (*cdn.POINT, *preference, "note")]
-    noted = F.when(F.col("note").isNotNull(), F.struct(*preference))
+    recency = ("indexed_at", "doc_id")
+    carried = [name for name in documents.columns if name not in (*cdn.POINT, *recency, "note")]
+    noted = F.when(F.col("note").isNotNull(), F.struct(*recency))
     return (
         documents.groupBy(*cdn.POINT)
         .agg(
-            F.max(F.struct(*preference, *carried)).alias("survivor"),
+            F.max(F.struct(*recency, *carried)).alias("survivor"),
             F.max_by("note", noted).alias("note"),
             F.count("*").alias("copies"),
         )

@@ -18,7 +18,6 @@ from minutemill.functions.clock import DAY, floor_div, micros, micros_between, t
 from minutemill.operators.hot_keys import find_hot_keys
 
 _BLOCKS_PER_TASK = 4
-_BLOCKS_PER_E_FOLD = 16
 _TICKS_PER_BLOCK = 1440
 
 
@@ -92,8 +91,8 @@ def with_hot_key_blocks(
     if is_hot is None:
         return rows.withColumn("_block", F.lit(None).cast("double"))
     shares = [at / blocks for at in range(1, blocks)]
-    cuts = sorted(set(rows.where(is_hot).approxQuantile(order, shares, 0.25 / blocks)))
-    cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_block")
+    cuts = rows.where(is_hot).approxQuantile(order, shares, 0.25 / blocks)
+    cutter = Bucketizer(splits=sorted({-inf, 0.0, *cuts, inf}), inputCol=order, outputCol="_block")
     return cutter.transform(rows).withColumn("_block", F.when(is_hot, F.col("_block")))
 
 
@@ -137,11 +136,6 @@ def _scan(
     )
 
 
-def magnitude_block(value: str) -> Column:
-    """A block for measurements: values share one only if they are within about 6 percent."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
-
-
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],

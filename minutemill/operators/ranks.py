@@ -1,7 +1,7 @@
 """Exact order statistics of groups too large for one task.
 
 Spark's ``percentile`` and ``median`` keep all of a group's values in one buffer. These count each
-value before the shuffle and then rank the counts in blocks.
+value before the shuffle and then rank the counts, those of a large group in blocks.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions.clock import floor_div
-from minutemill.operators.ordered import Fold, magnitude_block, scan
+from minutemill.operators.ordered import Fold, scan_hot_keys
+from minutemill.storage.workspace import materialize
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,9 +19,9 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     The value holds the ranks ``first_rank`` to ``last_rank``, counted from 1 in ascending order.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")), "counts")
     copies = Fold(F.sum, F.col("copies"))
-    ranked = scan(counts, keys, value, magnitude_block(value), {"below": copies}, {"above": copies})
+    ranked = scan_hot_keys(counts, keys, value, {"below": copies}, {"above": copies})
     last_rank = F.zeroifnull("below") + F.col("copies")
     return ranked.select(
         *keys,

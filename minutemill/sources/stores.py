@@ -79,6 +79,7 @@ class TopicStore:
         return current_mappings(pairs)
 
     def _read(self, topics: Sequence[str]) -> DataFrame:
+        self.spec.require("changelog_servers")
         if not topics:
             return self.spark.createDataFrame([], records.RECORD_SCHEMA)
         servers = {"kafka.bootstrap.servers": self.spec.changelog_servers}

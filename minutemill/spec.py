@@ -1,5 +1,6 @@
 """What a deployment declares: its feed, metrics, lookups, timing and sinks."""
 
+import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -221,15 +222,18 @@ class Spec:
         found = [f"{name}: declared {count} times" for name, count in names.items() if count > 1]
         for metric in self.metrics:
             reasons = [f"unknown lookup {name!r}" for name in self.unknown_lookups(metric)]
-            if metric.problem:
-                reasons.append(metric.problem)
-            else:
-                tags = [*metric.tags, *(lookup.value for lookup in self.lookup_chain(metric))]
-                reserved = (tag for tag in tags if tag in DOCUMENT_FIELDS)
-                reasons += [f"tag name {tag!r} is reserved" for tag in reserved]
+            reasons += [metric.problem] if metric.problem else self._naming_problems(metric)
             found += [f"{metric.name}: {reason}" for reason in reasons]
         return found
 
+    def _naming_problems(self, metric: Metric) -> list[str]:
+        tags = [*metric.tags, *(lookup.value for lookup in self.lookup_chain(metric))]
+        found = [f"tag name {tag!r} is reserved" for tag in tags if tag in DOCUMENT_FIELDS]
+        if self.series_database or self.line_table:
+            unfit = (name for name in (metric.name, *tags) if not re.fullmatch(r"[^\s,=\\]+", name))
+            found += [f"{name!r} cannot be a name in a time-series line" for name in unfit]
+        return found
+
     def validated(self) -> "Spec":
         """This specification, or a :class:`SpecError` that lists all its problems."""
         if problems := self.problems():

@@ -15,7 +15,7 @@ from minutemill.operators.aggregate import aggregate_points
 from minutemill.operators.changelog import latest
 from minutemill.operators.counters import add_messages, counter_points
 from minutemill.operators.events import accepted_events, is_accepted, only_events, parse_declared
-from minutemill.operators.lookups import PAIR, lookup_pairs
+from minutemill.operators.lookups import LOOKUP_KEY, PAIR, lookup_pairs
 from minutemill.operators.points import with_date
 from minutemill.operators.rejects import find_rejects, shed_good_payloads
 from minutemill.operators.render import render
@@ -94,7 +94,9 @@ class Aggregator:
         events = parsed.where(is_accepted(self._spec.acceptance))
         pairs = latest(lookup_pairs(events, self._spec.lookups), PAIR)
         if self._spec.changelog_servers:
-            publish_records(records.pair_records(pairs), self._spec.changelog_servers)
+            # A compacted topic keeps whichever record of a key is written last.
+            newest = latest(pairs, LOOKUP_KEY)
+            publish_records(records.pair_records(newest), self._spec.changelog_servers)
         self.store.lookup_changelog.append(pairs, stamp)
 
     def _count_messages(self, parsed: DataFrame, stamp: Stamp) -> None:

@@ -47,7 +47,7 @@ def start(
     if SharedFolder(spark, checkpoint).is_mounted:
         settings |= _MOUNTED_DISK_SETTINGS
     with default_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
 def for_each_batch(
@@ -129,7 +129,7 @@ def _log_batches(query: StreamingQuery, last_logged: int) -> int:
         if progress.batchId > last_logged and progress.numInputRows:
             last_logged = progress.batchId
             counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-            log.info("%s #%d: %d rows %s", query.id, last_logged, progress.numInputRows, counts)
+            log.info("%s #%d: %d rows %s", query.name, last_logged, progress.numInputRows, counts)
             if dropped := dropped_by_watermark(progress):
                 log.warning("%d rows came behind the watermark; raise max_disorder", dropped)
     return last_logged

@@ -48,10 +48,11 @@ def test_aggregate_compact_export_and_backfill(spark, run, minute, tmp_path):
     assert run("aggregate @/spec.yml --once --dry-run @/counts") == 0
     assert run("compact @/spec.yml") == 0
     assert run("export @/spec.yml --once --dry-run @/trailing") == 0
-    assert run(f"backfill @/spec.yml --now {minute.isoformat()} --dry-run @/backfill") == 0
+    for folder in ("backfill", "backfill-again"):
+        assert run(f"backfill @/spec.yml --now {minute.isoformat()} --dry-run @/{folder}") == 0
 
     line = f"bytes,phn=h value=7 {minute.timestamp():.0f}000000000"
-    for folder in ("trailing", "backfill"):
+    for folder in ("trailing", "backfill", "backfill-again"):
         assert rows_of(read_journal(spark, str(tmp_path / folder)), "text") == [(line,)]
 
 

@@ -1,5 +1,9 @@
 """Every query that can be stated exactly returns what its SQL statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from minutemill.plans.catalog import all_queries
@@ -9,14 +13,33 @@ from tests.support import assert_same_rows, rows_of, run_sql
 STATEMENTS = all_statements()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected queries several at a time, since one small query leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return all_queries()[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["archive"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, archive): pool.submit(run, name, request.getfixturevalue(archive))
+        for name, archive in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    expected = run_sql(data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(results, request, name, archive):
+    expected = run_sql(request.getfixturevalue(archive), STATEMENTS[name])
 
-    result = all_queries()[name](spark, data_dir)
+    result = results[name, archive].result()
 
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(rows_of(result), rows_of(expected))

@@ -3,17 +3,27 @@
 import gzip
 import io
 import json
+import os
 import urllib.request
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from minutemill.plans import exports
 from minutemill.plans.statements import common_statement
-from minutemill.sinks.http import DeliveryError, HttpTransport, Request, Response, Retries, post
+from minutemill.sinks.http import (
+    DeliveryError,
+    HttpTransport,
+    Request,
+    Response,
+    Retries,
+    post,
+    record_only,
+)
 from minutemill.sinks.remote import (
     Delivery,
     dry_run,
@@ -104,6 +114,19 @@ def test_the_last_incomplete_batch_is_sent_and_no_empty_one(spark, home, count,
     assert sorted(requests.values()) == sizes
 
 
+def test_a_task_that_is_lost_midway_leaves_each_entry_once_in_the_journal(spark, home):
+    def dies_on_its_first_attempt(request: Request) -> Response:
+        response = record_only(request)
+        if "9" in response.recording and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return response
+
+    sink = series_database_sink(DATABASE, Delivery(dies_on_its_first_attempt, journal=home))
+
+    assert sink.write(lines(spark, 10)) == 10
+    assert rows_of(read_journal(spark, home), "text") == [(str(number),) for number in range(10)]
+
+
 def test_the_http_transport_turns_an_error_status_into_a_response(monkeypatch):
     def refuse(sent: urllib.request.Request, timeout: float):
         assert (sent.get_method(), sent.data, sent.get_header("A")) == ("POST", b"body", "b")

@@ -54,6 +54,7 @@ def test_sinks_are_optional():
         ("agg: [{name: m, action: count}, {name: m, action: count}]", "m: declared 2 times"),
         ("agg: [{name: m, action: count, tags: [value]}]", "tag name 'value' is reserved"),
         ("agg: [{name: m, action: count, tags: phn}]", r"agg\[0\].tags must be a list"),
+        ("{agg: [{name: a b, action: count}], tables: {lines: /out}}", "'a b' cannot be a name"),
         ("agg: [{action: count}]", r"agg\[0\].name is missing"),
         ("interval: {chunk: 0}", "interval.chunk must be a whole number of at least 1"),
         ("feed: {folder: /logs, format: xml}", "format must be one of"),
