@@ -98,12 +98,12 @@ def _rebuild(arguments: Arguments) -> None:
 
 
 def _compact(arguments: Arguments) -> None:
-    """Compact the aggregator's changelogs and list the folders that they no longer use."""
+    """Compact the aggregator's changelogs and list the paths that they no longer use."""
     spark, spec = _deployment(arguments)
     store = JobStore(spark, spec.home)
     compact_store(store, arguments.now)
-    for folder in store.unused_folders():
-        print(folder)
+    for path in store.unused_paths():
+        print(path)
 
 
 def _journal(arguments: Arguments) -> None:

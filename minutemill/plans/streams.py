@@ -1,7 +1,6 @@
 """The streaming jobs, run over archived tables.
 
-A table is replayed in two parts and the job is stopped and resumed in between, so each result has
-passed through a checkpoint.
+A table that is replayed arrives in two parts, and the job is stopped and resumed in between.
 """
 
 from collections.abc import Iterator

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from minutemill.sources.tables import spread
 
 # Logs compress so well that a row group of the usual size would keep one task parsing for minutes.
-_SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "50000"}
 
 
 def replay(
@@ -24,7 +24,7 @@ def replay(
     """
     bounds = [_median(rows, order)] if cuts is None else [F.lit(cut) for cut in cuts]
     for part in split_at(rows, order, bounds):
-        spread(part, order).write.options(**_SPLITTABLE).mode("append").parquet(folder)
+        spread(part, order).write.options(**_FILE_OPTIONS).mode("append").parquet(folder)
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
 
 

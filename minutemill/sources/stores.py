@@ -50,10 +50,10 @@ class JobStore:
             spark, f"{home}/message_counts", schema=SCHEMAS["counter_samples"]
         )
 
-    def unused_folders(self) -> list[str]:
-        """The folders that none of the tables uses any longer."""
+    def unused_paths(self) -> list[str]:
+        """What the tables no longer need; see :meth:`VersionedTable.unused_paths`."""
         tables = (self.metric_changelog, self.lookup_changelog, self.rejects, self.message_counts)
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [path for table in tables for path in table.unused_paths()]
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         revisions = in_time_range(self.metric_changelog.read(), start, end)

@@ -36,6 +36,11 @@ class SharedFolder:
         found = self._system.globStatus(self._at(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, without bringing all of them into Python."""
+        found = self._system.globStatus(self._at(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(name))
@@ -45,7 +50,10 @@ class SharedFolder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Create a small file that readers see whole or not at all; False if it already exists."""
+        """Create a small file that readers see whole or not at all; False if it already exists.
+
+        Of two simultaneous calls exactly one succeeds if renaming never overwrites, as on HDFS.
+        """
         draft = self._at(f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

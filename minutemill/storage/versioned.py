@@ -2,11 +2,10 @@
 
 A change writes its rows to a new folder under ``data`` and then publishes a numbered manifest that
 lists the folders now in use. Readers follow the newest manifest, so a job that stops midway leaves
-the table as it was. Nothing is deleted: :meth:`VersionedTable.unused_folders` says what may go.
+the table as it was. Nothing is deleted: :meth:`VersionedTable.unused_paths` says what may go.
 """
 
 import json
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -150,23 +149,27 @@ class VersionedTable:
             new += self._write(merged)
         self._commit(new, old, schema, stamp)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest version does not use: safe to remove while no job is running."""
-        used = set(self._current().folders)
-        return [f"{self._data.path}/{name}" for name in self._leaves("write=*") if name not in used]
+    def unused_paths(self) -> list[str]:
+        """The folders and manifests that the newest version does not need.
 
-    def _current(self) -> _Manifest:
-        """The newest manifest, found by probing numbers because listing them all grows slow."""
-
-        def is_missing(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
+        A running job may still be reading or writing some, so remove only what has been on this
+        list for longer than any batch takes.
+        """
+        current = self._current()
+        folders = set(self._leaves("write=*")) - set(current.folders)
+        newest = _manifest_name(current.version)
+        manifests = (name for name in self._manifests.matching("*.json") if name < newest)
+        return [
+            *(f"{self._data.path}/{name}" for name in sorted(folders)),
+            *(f"{self._manifests.path}/{name}" for name in manifests),
+        ]
 
-        known, step = self._known.version, 1
-        while not is_missing(known + step):
-            step *= 2
-        newest = known + bisect_left(range(known + 1, known + step), True, key=is_missing)
-        if newest > known:
-            self._known = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(newest))))
+    def _current(self) -> _Manifest:
+        """The newest manifest. They are listed only if another instance has made a change."""
+        known, following = (_manifest_name(self._known.version + ahead) for ahead in (0, 1))
+        if self._manifests.has(following) or not self._manifests.has(known):
+            if newest := self._manifests.last_matching("*.json"):
+                self._known = _Manifest(**json.loads(self._manifests.read_text(newest)))
         return self._known
 
     def _stored_schema(self) -> StructType | str:

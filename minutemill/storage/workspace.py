@@ -9,7 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutemill.session import default_settings
+
 _WRITERS_PER_GROUP = 16
+# Lets Spark merge small partitions and split large ones in a cached plan too.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,7 +67,9 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost parts are computed again."""
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

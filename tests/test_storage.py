@@ -59,7 +59,20 @@ def test_a_merge_combines_only_the_partitions_that_it_touches(table, rows):
     table.merge(rows(("b", 10), ("c", 3)), add_up)
 
     assert rows_of(table.read()) == [("a", 1), ("b", 12), ("c", 3)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=b", "part=b"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["part=b", "part=b", "000000000001.json"]
+
+
+def test_old_manifests_can_go_while_an_instance_is_behind(spark, table, rows, home):
+    table.append(rows(("a", 0)))
+    writer = VersionedTable(spark, home, ["part"])
+    for value in (1, 2):
+        writer.replace(rows(("a", value)))
+
+    for manifest in (path for path in writer.unused_paths() if path.endswith(".json")):
+        Path(manifest).unlink()
+
+    assert rows_of(table.read()) == rows_of(VersionedTable(spark, home).read()) == [("a", 2)]
 
 
 def test_a_change_that_fails_midway_leaves_the_table_whole(table, rows):
