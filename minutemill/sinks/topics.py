@@ -13,7 +13,7 @@ _PRODUCER_OPTIONS = {"kafka.compression.type": "gzip"}
 def publish_records(records: DataFrame, servers: str) -> None:
     """Send a batch of ``topic``, ``key`` and ``value`` rows, at least once."""
     options = {"kafka.bootstrap.servers": servers, **_PRODUCER_OPTIONS}
-    records.write.format("kafka").options(**options).save()
+    records.write.format("kafka").options(**options).mode("append").save()
 
 
 def log_topic_writer(logs: DataFrame, topic: Topic) -> DataStreamWriter:

@@ -55,7 +55,7 @@ def _partition_values(folder: str) -> dict[str, str]:
 class VersionedTable:
     """A table at ``path``. Give a ``schema`` to read it as empty before its first change.
 
-    Every change takes an optional :class:`Stamp` and does nothing if that stamp was applied.
+    A change that is given a :class:`Stamp` does nothing if that stamp has been applied.
     """
 
     def __init__(
