@@ -35,6 +35,7 @@ class SpikeRule:
     Evidence is the log-likelihood ratio of the observed error rate against the normal one. Spikes
     and causes both need ``min_evidence``, and their own multiple of the normal rate. Each dimension
     that a cause fixes costs it ``dimension_cost`` of its evidence, so the plainer one wins a tie.
+    A spike gets up to ``causes`` causes, each explaining at least ``min_share`` of it.
     """
 
     step: timedelta = 5 * MINUTE
@@ -43,6 +44,7 @@ class SpikeRule:
     min_evidence: float = 8.0
     dimension_cost: float = 0.05
     causes: int = 3
+    min_share: float = 0.05
 
 
 def _counts() -> list[Column]:
@@ -90,12 +92,7 @@ def explain_spikes(requests: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFr
     beyond the normal rate.
     """
     cells = _cells(requests, DIMENSIONS, rule.step)
-    total, failed = cells.agg(*_counts()).first()
-    normal_rate = ((failed or 0) + 1) / ((total or 0) + 2)
-
-    is_spike = _stands_out(normal_rate, rule.spike_lift, rule.min_evidence)
-    steps = cells.groupBy("step_start").agg(*_counts()).where(is_spike).select("step_start")
-    spiking = with_episode_start(steps, [], "step_start", rule.step, rule.step)
+    spiking, normal_rate = _spiking_steps(cells, rule)
     unexplained = materialize(join_on(cells, spiking, ["step_start"], "inner"))
     excess = F.col("errors") - F.col("requests") * normal_rate
     spikes = (
@@ -103,15 +100,17 @@ def explain_spikes(requests: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFr
         .agg(shift(F.max("step_start"), rule.step).alias("ended_at"), *_counts())
         .select("started_at", "ended_at", excess.alias("spike_excess"))
     )
+    share = F.least(excess / F.col("spike_excess"), F.lit(1.0))
 
     causes = []
     for place in range(1, rule.causes + 1):
-        best = materialize(_best_causes(unexplained, normal_rate, rule))
+        best = join_on(_best_causes(unexplained, normal_rate, rule), spikes, ["started_at"])
+        best = materialize(best.where(share >= rule.min_share))
         causes.append(best.withColumn("place", F.lit(place)))
         if best.isEmpty():
             break
         unexplained = _without(unexplained, best)
-    return join_on(reduce(DataFrame.unionByName, causes), spikes, ["started_at"]).select(
+    return reduce(DataFrame.unionByName, causes).select(
         "started_at",
         "ended_at",
         "place",
@@ -120,10 +119,27 @@ def explain_spikes(requests: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFr
         "errors",
         (F.col("errors") / F.col("requests")).alias("error_rate"),
         F.lit(normal_rate).alias("normal_rate"),
-        F.least(excess / F.col("spike_excess"), F.lit(1.0)).alias("explained_share"),
+        share.alias("explained_share"),
     )
 
 
+def _spiking_steps(cells: DataFrame, rule: SpikeRule) -> tuple[DataFrame, float]:
+    """Each ``step_start`` of a spike with the spike's ``started_at``, and the normal error rate."""
+    steps = materialize(cells.groupBy("step_start").agg(*_counts()))
+    # The overall rate includes the spikes, so it serves only to find the calm steps.
+    calm = steps.where(~_stands_out(_error_rate(steps), rule.spike_lift, rule.min_evidence))
+    normal_rate = _error_rate(calm)
+    is_spike = _stands_out(normal_rate, rule.spike_lift, rule.min_evidence)
+    raised = steps.where(is_spike).select("step_start")
+    return with_episode_start(raised, [], "step_start", rule.step, rule.step), normal_rate
+
+
+def _error_rate(steps: DataFrame) -> float:
+    """The share of errors, kept strictly between 0 and 1 so that its logarithms exist."""
+    requests, errors = steps.agg(*_counts()).first()
+    return ((errors or 0) + 1) / ((requests or 0) + 2)
+
+
 def _evidence(normal_rate: float) -> Column:
     def surprise(observed: Column, rate: float) -> Column:
         return F.zeroifnull(observed * F.ln(observed / (F.col("requests") * rate)))

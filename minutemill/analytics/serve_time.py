@@ -28,6 +28,7 @@ _TERMS = {
 _FEATURES = sorted({feature for features in _TERMS.values() for feature in features})
 # An effect is shrunk as if this many further requests had shown none.
 _PRIOR_REQUESTS = 5
+_FIXED_POINT_SCALE = 10_000
 
 
 class ServeTimeErrors(NamedTuple):
@@ -42,9 +43,9 @@ def _with_features(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"is_hit": is_hit(), "size_class": size_class})
 
 
-def _exact_sum(value: Column) -> Column:
-    """A sum that, unlike one of doubles, is the same in any order."""
-    return F.sum(value.cast("decimal(28, 6)")).cast("double")
+def _stable_sum(value: Column) -> Column:
+    """A fixed-point sum, which unlike one of doubles is the same in any order."""
+    return F.sum(F.rint(value * _FIXED_POINT_SCALE).cast("long")) / _FIXED_POINT_SCALE
 
 
 class ServeTimeModel:
@@ -59,14 +60,14 @@ class ServeTimeModel:
         cells = materialize(
             _with_features(training)
             .groupBy(*_FEATURES)
-            .agg(F.count("*").alias("requests"), _exact_sum(F.log1p("ttms")).alias("log_sum"))
+            .agg(F.count("*").alias("requests"), _stable_sum(F.log1p("ttms")).alias("log_sum"))
         )
-        mean = F.zeroifnull(_exact_sum(F.col("log_sum")) / F.sum("requests"))
+        mean = F.zeroifnull(_stable_sum(F.col("log_sum")) / F.sum("requests"))
         cells.agg(mean.alias("effect")).write.parquet(f"{self._folder}/mean")
         cells.groupBy("crc").agg(mean.alias("baseline")).write.parquet(f"{self._folder}/baseline")
 
         cells = self._with_mean(cells)
-        unexplained = _exact_sum(F.col("log_sum") - F.col("requests") * F.col("prediction"))
+        unexplained = _stable_sum(F.col("log_sum") - F.col("requests") * F.col("prediction"))
         effect = (unexplained / (F.sum("requests") + _PRIOR_REQUESTS)).alias("effect")
         for term, features in _TERMS.items():
             cells.groupBy(*features).agg(effect).write.parquet(f"{self._folder}/{term}")

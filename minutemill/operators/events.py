@@ -1,6 +1,6 @@
 """From logs to events: a log is an event if it is a JSON object with a valid time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ def with_event_time(logs: DataFrame, stated: Column) -> DataFrame:
 
 def parse_logs(
     logs: DataFrame,
-    texts: Iterable[str] = (),
+    texts: Sequence[str] = (),
     measures: Sequence[str] = (),
     rule: TimeRule = TimeRule(),
 ) -> DataFrame:
@@ -44,7 +44,8 @@ def parse_logs(
     parsed = project_fields(logs, texts, measures, tracked=[epoch, text])
     time_field = F.when(fields.exists(epoch), epoch).when(fields.exists(text), text)
     stated = stated_micros(fields.exists(epoch), fields.text(epoch), fields.text(text), rule)
-    return with_event_time(parsed, stated).withColumn("time_field", time_field)
+    decoded = (fields.column_name(key) for key in (epoch, text, *measures) if key not in texts)
+    return with_event_time(parsed, stated).withColumn("time_field", time_field).drop(*decoded)
 
 
 def parse_declared(logs: DataFrame, spec: Spec) -> DataFrame:

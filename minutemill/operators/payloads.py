@@ -7,7 +7,7 @@ stand-in value survives only if the payload does not repeat its key.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def payload_digest() -> Column:
 
 def project_fields(
     logs: DataFrame,
-    texts: Iterable[str] = (),
+    texts: Sequence[str] = (),
     measures: Sequence[str] = (),
     variants: Sequence[str] = (),
     tracked: Sequence[str] = (),

@@ -1,6 +1,5 @@
 """Working folders under ``spark.checkpoint.dir``, which outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutemill.session import default_settings
+from minutemill.session import default_settings, is_local
 
 _WRITERS_PER_GROUP = 16
 # Lets Spark merge small partitions and split large ones in a cached plan too.
@@ -22,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="minutemill-"))
     return context.getCheckpointDir()
