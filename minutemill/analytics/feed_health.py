@@ -26,7 +26,7 @@ from minutemill.operators.ordered import look_back
 from minutemill.operators.payloads import discover_fields, payload_digest
 from minutemill.operators.rejects import metric_reason
 from minutemill.operators.routing import INCLUDE, route_logs
-from minutemill.spec import Metric, Spec
+from minutemill.spec import Metric, Spec, TimeRule
 from minutemill.storage.workspace import materialize
 
 _METER_TICK = 5 * SECOND
@@ -62,7 +62,7 @@ def route_rates(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     return look_back(ticks, ["meter"], tick_number("tick_start", _METER_TICK), reach, rate)
 
 
-def lateness_profile(logs: DataFrame) -> DataFrame:
+def lateness_profile(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame:
     """Per shipper and day, how many events fall into each band of delay, and the extremes."""
     delay = F.col("delay_ms")
     bands, floor = [F.count_if(delay < 0).alias("ahead")], 0
@@ -71,7 +71,7 @@ def lateness_profile(logs: DataFrame) -> DataFrame:
         bands.append(F.count_if(delay.between(floor, ceiling)).alias(name))
         floor = ceiling + 1
     return (
-        only_events(parse_logs(logs))
+        only_events(parse_logs(logs, rule=rule))
         .withColumn("delay_ms", F.unix_millis("arrived_at") - F.unix_millis("event_time"))
         .groupBy("shipper", utc_date("arrived_at").alias("arrival_date"))
         .agg(
@@ -111,7 +111,7 @@ def field_profile(logs: DataFrame) -> DataFrame:
     )
 
 
-def resend_audit(logs: DataFrame, bytes_field: str = "b") -> DataFrame:
+def resend_audit(logs: DataFrame, bytes_field: str = "b", rule: TimeRule = TimeRule()) -> DataFrame:
     """Per shipper and day, the events that repeat an earlier payload and the bytes they add.
 
     Copies are counted per shipper and day before the first one is sought, so a payload that is
@@ -119,7 +119,7 @@ def resend_audit(logs: DataFrame, bytes_field: str = "b") -> DataFrame:
     """
     sender = ["shipper", "arrival_date"]
     copies = (
-        only_events(parse_logs(logs, measures=[bytes_field]))
+        only_events(parse_logs(logs, measures=[bytes_field], rule=rule))
         .withColumns({"arrival_date": utc_date("arrived_at"), "bytes": fields.measure(bytes_field)})
         .groupBy(payload_digest(), "bytes", *sender)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))

@@ -48,9 +48,9 @@ def configured_sinks(
     if spec.search_index:
         sinks["search_index"] = search_index_sink(spec.search_index, delivery)
     if spec.line_table:
-        sinks["line_table"] = line_table(spark, spec.line_table)
+        sinks["line_table"] = line_table(spark, spec)
     if spec.document_table:
-        sinks["document_table"] = document_table(spark, spec.document_table)
+        sinks["document_table"] = document_table(spark, spec)
     return sinks
 
 

@@ -82,7 +82,7 @@ def send_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     Exporter(spark, spec, ArchiveStore(spark, data_dir), sinks).export()
 
-    text, request = F.col("text"), ["request_name", F.col("request_size").cast("int")]
+    text, request = F.col("text"), ["request_name", "request_size"]
     number = F.substring_index(F.substring_index(text, " value=", -1), " ", 1)
     sent_lines = read_journal(spark, lines.journal).select(
         F.lit("lines").alias("sink"),

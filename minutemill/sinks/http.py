@@ -43,9 +43,9 @@ class HttpTransport:
     timeout_seconds: float = 60
 
     def __call__(self, request: Request) -> Response:
-        post = urllib.request.Request(request.url, request.body, dict(request.headers))
+        outgoing = urllib.request.Request(request.url, request.body, dict(request.headers))
         try:
-            with urllib.request.urlopen(post, timeout=self.timeout_seconds) as answer:
+            with urllib.request.urlopen(outgoing, timeout=self.timeout_seconds) as answer:
                 return Response(answer.status, answer.read())
         except HTTPError as refusal:
             return Response(refusal.code, refusal.read())

@@ -1,49 +1,55 @@
 """Sinks that keep rendered points in tables, for deployments without a database."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutemill.operators.points import with_date
+from minutemill.functions.clock import SECOND, tick_number
+from minutemill.operators.aggregate import VALUES
 from minutemill.operators.upsert import upsert
 from minutemill.spec import Spec
 from minutemill.storage.versioned import VersionedTable
 
 
 class TableSink:
-    """Holds ``columns`` of each point under its id. An export rewrites only the days it touches."""
+    """Holds ``columns`` of each point under its id.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
-        self._table = VersionedTable(spark, path, ["date"])
-        self._columns = ("doc_id", *columns, "date")
+    The table is divided into periods of a ``span`` that cannot change once it exists. An export
+    rewrites only the periods that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], span: timedelta):
+        self._period = f"period_of_{span // SECOND}s"
+        self._table = VersionedTable(spark, path, [self._period])
+        self._columns = ("doc_id", *columns, tick_number("window_start", span).alias(self._period))
 
     def write(self, rendered: DataFrame) -> int:
         """Update or insert the points and return their number."""
         self._table.merge(
-            with_date(rendered).select(*self._columns),
+            rendered.select(*self._columns),
             lambda stored, updates: upsert(stored, updates, ["doc_id"]).drop("outcome"),
         )
         return rendered.count()
 
     def read(self) -> DataFrame:
         """Everything that the sink holds."""
-        return self._table.read().drop("date")
+        return self._table.read().drop(self._period)
 
 
-def line_table(spark: SparkSession, path: str) -> TableSink:
-    """A table of time-series lines."""
-    return TableSink(spark, path, ["line"])
+def line_table(spark: SparkSession, spec: Spec) -> TableSink:
+    """The specification's table of time-series lines."""
+    spec.require("line_table")
+    return TableSink(spark, spec.line_table, ["line"], spec.timing.table_partition)
 
 
-def document_table(spark: SparkSession, path: str) -> TableSink:
-    """A table of search documents, with their main fields repeated as columns."""
-    return TableSink(
-        spark, path, ["measurement", "window_start", "value_long", "value_double", "doc"]
-    )
+def document_table(spark: SparkSession, spec: Spec) -> TableSink:
+    """The specification's table of search documents, with their main fields also as columns."""
+    spec.require("document_table")
+    columns = ["measurement", "window_start", *VALUES, "doc"]
+    return TableSink(spark, spec.document_table, columns, spec.timing.table_partition)
 
 
 def read_both_tables(spark: SparkSession, spec: Spec) -> DataFrame:
     """The specification's two table sinks side by side; a point that one lacks has nulls there."""
-    spec.require("line_table", "document_table")
-    lines = line_table(spark, spec.line_table).read()
-    return lines.join(document_table(spark, spec.document_table).read(), "doc_id", "full")
+    return line_table(spark, spec).read().join(document_table(spark, spec).read(), "doc_id", "full")

@@ -94,7 +94,7 @@ class Acceptance:
 
 @dataclass(frozen=True)
 class Timing:
-    """The window size and the rhythm of the periodic jobs."""
+    """The window size, the rhythm of the periodic jobs and the spans that they work in."""
 
     window: timedelta = MINUTE
     publish_period: timedelta = 30 * SECOND
@@ -103,6 +103,7 @@ class Timing:
     export_lookback: timedelta = 10 * MINUTE
     backfill_chunk: timedelta = HOUR
     backfill_horizon: timedelta = DAY
+    table_partition: timedelta = HOUR
 
 
 @dataclass(frozen=True)

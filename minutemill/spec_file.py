@@ -34,6 +34,7 @@ _TIMING_KEYS = {
     "query_interval0_from": "export_lookback",
     "chunk": "backfill_chunk",
     "snapshot_time": "backfill_horizon",
+    "table_partition": "table_partition",
 }
 _ACCEPTANCE_KEYS = ("max_lateness", "max_lead", "max_disorder")
 _TIME_RULE_KEYS = ("epoch_field", "epoch_unit", "text_field")

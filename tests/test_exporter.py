@@ -13,7 +13,7 @@ from minutemill.jobs.exporter import Exporter
 from minutemill.operators.points import in_time_range
 from minutemill.plans import exports
 from minutemill.plans.statements import common_statement
-from minutemill.sinks.tables import read_both_tables
+from minutemill.sinks.tables import line_table, read_both_tables
 from minutemill.spec import Timing
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, running, wait_until
 
@@ -72,6 +72,18 @@ def test_the_trailing_export_has_eleven_windows_and_can_be_repeated(spark, spec)
     assert all(" value=2 " in line for _, _, line, _ in revised)
 
 
+def test_an_export_rewrites_only_the_hours_that_it_touches(spark, spec):
+    spec = replace(spec, timing=Timing(), document_table=None)
+    exporter = Exporter(spark, spec, MinuteStore(spark, [0, 60, 120]))
+    exporter.export()
+    before = set(line_table(spark, spec).read().inputFiles())
+
+    exporter.export_trailing(at(125))
+
+    after = line_table(spark, spec).read()
+    assert after.count() == 3 and len(before & set(after.inputFiles())) == 2
+
+
 def test_an_export_serves_one_sink_or_none_and_may_be_empty(spark, spec):
     store = MinuteStore(spark, [0])
     only_lines = replace(spec, document_table=None)

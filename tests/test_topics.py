@@ -55,4 +55,4 @@ def test_logs_travel_through_topics_to_a_sink(spark, home):
     Exporter(spark, spec, TopicStore(spark, spec)).export_trailing(minute)
 
     line = f"bytes,host=h,rack=r2 value=7 {minute.timestamp():.0f}000000000"
-    assert rows_of(line_table(spark, spec.line_table).read(), "line") == [(line,)]
+    assert rows_of(line_table(spark, spec).read(), "line") == [(line,)]
