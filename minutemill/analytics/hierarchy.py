@@ -101,15 +101,23 @@ def weighted_latency(points: DataFrame, mappings: DataFrame) -> DataFrame:
         .where(F.col("means") > 0)
     )
     weight = F.when(F.col("weight") > 0, F.col("weight"))
-    requests = sum_or_zero(weight * F.col("means"))
-    return (
-        _with_hour(enrich(minutes, mappings, [cdn.HOST_GROUP]))
-        .groupBy("cachegroup", "hour_start")
+    hosts = (
+        _with_hour(minutes)
+        .groupBy("phn", "hour_start")
         .agg(
             F.sum("means").alias("points"),
             sum_where(weight.isNull(), "means").alias("unweighted_points"),
-            requests.alias("requests"),
-            F.try_divide(F.sum(weight * F.col("mean_sum")), requests).alias("mean_ttms"),
+            sum_or_zero(weight * F.col("means")).alias("requests"),
+            F.sum(weight * F.col("mean_sum")).alias("total_ttms"),
+            F.max("worst").alias("worst"),
+        )
+    )
+    return (
+        enrich(hosts, mappings, [cdn.HOST_GROUP])
+        .groupBy("cachegroup", "hour_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("points", "unweighted_points", "requests")),
+            F.try_divide(F.sum("total_ttms"), F.sum("requests")).alias("mean_ttms"),
             F.max("worst").alias("worst_ttms"),
         )
     )

@@ -29,29 +29,48 @@ def _with_onward(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     return join_on(walks, onward, ["reached"])
 
 
-def follow_parents(edges: DataFrame) -> DataFrame:
-    """Where each ``node`` of ``edges`` ends up by following its one ``parent`` again and again.
+def _walk(edges: DataFrame, around_loops: bool) -> DataFrame:
+    """Each node's walk through its parents, until it has ``ended`` or is known to loop.
 
-    Adds ``root`` and ``hops``, both null if the walk ``loops``.
+    A walk has ``reached`` a node after so many ``hops``, and passed its ``least`` node at some
+    ``distance``. With ``around_loops``, a looping walk goes on until it has seen its whole loop,
+    which is certain after as many steps as there are looping walks.
     """
-    ended = F.col("ended")
+    ended, hops = F.col("ended"), F.col("hops")
     walks = edges.withColumns(
-        {"reached": F.col("parent"), "hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+        {
+            "reached": F.col("parent"),
+            "hops": F.lit(1).cast("long"),
+            "ended": F.lit(False),
+            "least": F.col("node"),
+            "distance": F.lit(0).cast("long"),
+        }
     )
+    finds_lesser = F.col("onward.least") < F.col("least")
+    extension = {
+        "reached": F.coalesce("onward.reached", "reached"),
+        "hops": hops + F.zeroifnull("onward.hops"),
+        "ended": F.coalesce("onward.ended", F.lit(True)),
+        "least": F.least("least", "onward.least"),
+        "distance": F.coalesce(F.when(finds_lesser, hops + F.col("onward.distance")), "distance"),
+    }
     # A walk that will end has a shorter one ahead of it that ends in the very next pass, so a
     # pass in which none ends leaves only loops.
-    open_before, open_now = -1, None
-    while open_now not in (0, open_before):
-        longer = _with_onward(walks.where(~ended), walks).select(
-            "node",
-            "parent",
-            F.coalesce("onward.reached", "reached").alias("reached"),
-            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-        )
-        open_before = open_now
+    steps, open_before, open_now = 1, -1, None
+    while open_now not in (0, open_before) or (around_loops and steps < open_now):
+        longer = _with_onward(walks.where(~ended), walks).withColumns(extension).drop("onward")
+        steps, open_before = 2 * steps, open_now
         walks, open_now = _finish_pass(longer.unionByName(walks.where(ended)), ~ended)
-    return walks.select(
+    return walks
+
+
+def follow_parents(edges: DataFrame) -> DataFrame:
+    """Where each ``node`` of ``edges`` ends up by following its one ``parent`` again and again.
+
+    Adds ``root`` and ``hops``, both null if the walk ``loops``.
+    """
+    ended = F.col("ended")
+    return _walk(edges, around_loops=False).select(
         "node",
         "parent",
         F.when(ended, F.col("reached")).alias("root"),
@@ -62,26 +81,9 @@ def follow_parents(edges: DataFrame) -> DataFrame:
 
 def loop_members(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a loop, the least node of that ``loop`` and the ``distance`` to it."""
-    looping = follow_parents(edges).where("loops")
-    walks = looping.select(
-        "node",
-        F.col("parent").alias("reached"),
-        F.col("node").alias("loop"),
-        F.lit(0).cast("long").alias("distance"),
-    )
-    # A walk with as many steps as there are nodes stands on its loop and has seen all of it.
-    steps, nodes = 1, looping.count()
-    while steps < nodes:
-        further = F.when(F.col("onward.loop") < F.col("loop"), F.col("onward.distance") + steps)
-        longer = _with_onward(walks, walks).select(
-            "node",
-            F.col("onward.reached").alias("reached"),
-            F.least("loop", "onward.loop").alias("loop"),
-            further.otherwise(F.col("distance")).alias("distance"),
-        )
-        walks, steps = materialize(longer, "graph"), 2 * steps
-    on_loop = walks.select(F.col("reached").alias("node")).distinct()
-    return walks.join(on_loop, "node").drop("reached")
+    looping = _walk(edges, around_loops=True).where(~F.col("ended"))
+    on_loop = looping.select(F.col("reached").alias("node")).distinct()
+    return looping.join(on_loop, "node").select("node", F.col("least").alias("loop"), "distance")
 
 
 def _subtree_totals(forest: DataFrame) -> DataFrame:
