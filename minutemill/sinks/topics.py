@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from minutemill.sources.feed import topic_options
-from minutemill.spec import Topic
+from minutemill.spec import Brokers, Topic
 
 _PRODUCER_OPTIONS = {"kafka.compression.type": "gzip"}
 
 
-def publish_records(records: DataFrame, servers: str) -> None:
+def publish_records(records: DataFrame, brokers: Brokers) -> None:
     """Send a batch of ``topic``, ``key`` and ``value`` rows, at least once."""
-    options = {"kafka.bootstrap.servers": servers, **_PRODUCER_OPTIONS}
+    options = _PRODUCER_OPTIONS | brokers.connection
     records.write.format("kafka").options(**options).mode("append").save()
 
 
 def log_topic_writer(logs: DataFrame, topic: Topic) -> DataStreamWriter:
     """A writer of streamed payloads. Records have no key, so a busy shipper fills no partition."""
-    options = {**_PRODUCER_OPTIONS, **topic_options(topic), "topic": topic.name}
+    options = _PRODUCER_OPTIONS | topic.brokers.connection
     records = logs.select(F.col("payload").alias("value"))
-    return records.writeStream.format("kafka").options(**options)
+    return records.writeStream.format("kafka").options(**options, topic=topic.name)

@@ -24,8 +24,8 @@ _FIRST_START = "first_start"
 def stream_feed(spark: SparkSession, feed: Feed, state: str) -> DataFrame:
     """The feed as a stream. ``state`` is a folder of the job that remembers where it started."""
     if isinstance(feed, Topic):
-        reader = spark.readStream.format("kafka").option("startingOffsets", feed.start)
-        return logs_from_records(reader.options(**topic_options(feed), subscribe=feed.name).load())
+        reader = spark.readStream.format("kafka").options(**feed.brokers.connection)
+        return logs_from_records(reader.load(subscribe=feed.name, startingOffsets=feed.start))
     SharedFolder(spark, feed.path).create()
     rows = _load_files(spark.readStream, feed)
     if feed.start == "latest":
@@ -39,11 +39,6 @@ def read_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     return _logs_from_files(_load_files(spark.read, folder), folder)
 
 
-def topic_options(topic: Topic) -> dict[str, str]:
-    """The options that connect a reader or a writer to the topic's brokers."""
-    return {"kafka.bootstrap.servers": topic.servers, **topic.options}
-
-
 def logs_from_records(records: DataFrame) -> DataFrame:
     """Kafka records as logs; a record's key names the shipper.
 

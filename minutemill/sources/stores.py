@@ -79,11 +79,11 @@ class TopicStore:
         return current_mappings(pairs)
 
     def _read(self, topics: Sequence[str]) -> DataFrame:
-        self.spec.require("changelog_servers")
+        self.spec.require("changelog_brokers")
         if not topics:
             return self.spark.createDataFrame([], records.RECORD_SCHEMA)
-        servers = {"kafka.bootstrap.servers": self.spec.changelog_servers}
-        return self.spark.read.format("kafka").options(**servers, subscribe=",".join(topics)).load()
+        reader = self.spark.read.format("kafka").options(**self.spec.changelog_brokers.connection)
+        return reader.load(subscribe=",".join(topics))
 
 
 @dataclass(frozen=True)

@@ -106,14 +106,26 @@ class Timing:
     table_partition: timedelta = HOUR
 
 
+@dataclass(frozen=True)
+class Brokers:
+    """A Kafka cluster, and further ``options`` for Spark's connector, such as credentials."""
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def connection(self) -> dict[str, str]:
+        """All options of a reader or writer that connects to the cluster."""
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+
 @dataclass(frozen=True)
 class Topic:
     """A Kafka topic of JSON logs. ``start`` matters only until the job has a checkpoint."""
 
-    servers: str
+    brokers: Brokers
     name: str
     start: str = "latest"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         _require_choice("start", self.start, ("earliest", "latest"))
@@ -184,7 +196,7 @@ class Spec:
     home: str | None = None
     feed: Feed | None = None
     prefilter: Prefilter | None = None
-    changelog_servers: str | None = None
+    changelog_brokers: Brokers | None = None
     series_database: SeriesDatabase | None = None
     search_index: SearchIndex | None = None
     line_table: str | None = None

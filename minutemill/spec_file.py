@@ -11,6 +11,7 @@ import yaml
 
 from minutemill.spec import (
     Acceptance,
+    Brokers,
     Feed,
     Folder,
     Lookup,
@@ -78,7 +79,10 @@ class _Section:
 
     def mapping(self, key: str) -> dict[str, str]:
         section = self.section(key)
-        return {str(name): section.text(name) for name in section._values}
+        return {
+            str(name): str(value).lower() if isinstance(value, bool) else section.text(name)
+            for name, value in section._values.items()
+        }
 
     def number(self, key: str, default: int | None = None, least: int = 1) -> int:
         text = self.text(key) if default is None else self.optional(key, str(default))
@@ -105,8 +109,8 @@ class _Section:
         return values
 
     def _filled(self, key: str, value: Any) -> str:
-        if not isinstance(value, str | int | float):
-            raise SpecError(f"{self._at(key)} must be text or a number")
+        if isinstance(value, bool) or not isinstance(value, str | int | float):
+            raise SpecError(f"{self._at(key)} must be text or a number, not {value!r}; quote it")
         try:
             return re.sub(r"\$\{(\w+)\}", lambda found: self._variables[found[1]], str(value))
         except KeyError as unset:
@@ -140,7 +144,7 @@ def parse_spec(text: str, variables: Mapping[str, str] | None = None) -> Spec:
         home=job.optional("home"),
         feed=_feed(root.section("feed") or kafka.section("input")),
         prefilter=_prefilter(root.section("prefilter")),
-        changelog_servers=kafka.section("changelogs").optional("bootstrap_servers"),
+        changelog_brokers=_brokers(kafka.section("changelogs")) if "changelogs" in kafka else None,
         series_database=_series_database(root.section("influxdb")),
         search_index=_search_index(root.section("elastic")),
         line_table=tables.optional("lines"),
@@ -174,13 +178,16 @@ def _feed(section: _Section) -> Feed | None:
             options=section.mapping("options"),
         )
     return Topic(
-        servers=section.text("bootstrap_servers"),
+        brokers=_brokers(section),
         name=section.text("input_topic"),
         start=section.optional("start", Topic.start),
-        options=section.mapping("options"),
     )
 
 
+def _brokers(section: _Section) -> Brokers:
+    return Brokers(section.text("bootstrap_servers"), section.mapping("options"))
+
+
 def _prefilter(section: _Section) -> Prefilter | None:
     if not section:
         return None

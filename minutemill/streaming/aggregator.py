@@ -65,7 +65,7 @@ class Aggregator:
             self.store.metric_changelog,
             f"{self._state}/windows",
             every,
-            self._mirror_revisions if spec.changelog_servers else None,
+            self._mirror_revisions if spec.changelog_brokers else None,
         )
 
     def start_records(self, every: timedelta | None = None) -> StreamingQuery:
@@ -78,7 +78,7 @@ class Aggregator:
         return parse_declared(stream_feed(self._spark, self._spec.feed, self._state), self._spec)
 
     def _mirror_revisions(self, revisions: DataFrame) -> None:
-        publish_records(records.revision_records(revisions), self._spec.changelog_servers)
+        publish_records(records.revision_records(revisions), self._spec.changelog_brokers)
 
     def _record(self, parsed: DataFrame, stamp: Stamp) -> None:
         with cached(parsed):
@@ -93,10 +93,10 @@ class Aggregator:
         """Nearly every event repeats a known pair, so a batch publishes each pair once."""
         events = parsed.where(is_accepted(self._spec.acceptance))
         pairs = latest(lookup_pairs(events, self._spec.lookups), PAIR)
-        if self._spec.changelog_servers:
+        if self._spec.changelog_brokers:
             # A compacted topic keeps whichever record of a key is written last.
             newest = latest(pairs, LOOKUP_KEY)
-            publish_records(records.pair_records(newest), self._spec.changelog_servers)
+            publish_records(records.pair_records(newest), self._spec.changelog_brokers)
         self.store.lookup_changelog.append(pairs, stamp)
 
     def _count_messages(self, parsed: DataFrame, stamp: Stamp) -> None:

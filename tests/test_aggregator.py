@@ -18,7 +18,7 @@ from minutemill.sinks.remote import Delivery, dry_run, read_journal
 from minutemill.sinks.tables import read_both_tables
 from minutemill.sources.stores import JobStore
 from minutemill.sources.tables import LOG_SCHEMA
-from minutemill.spec import Folder, Metric, SeriesDatabase, Timing
+from minutemill.spec import Brokers, Folder, Metric, SeriesDatabase, Timing
 from minutemill.streaming import aggregator as aggregator_module
 from minutemill.streaming.aggregator import Aggregator
 from minutemill.streaming.prefilter import read_forwarded, route_counts, start_prefilter
@@ -158,11 +158,11 @@ def test_changelogs_are_mirrored_to_topics_of_their_names(spark, spec, monkeypat
     monkeypatch.setattr(
         aggregator_module,
         "publish_records",
-        lambda records, servers: sent.extend((servers, *row) for row in rows_of(records, "topic")),
+        lambda records, to: sent.extend((to.servers, *row) for row in rows_of(records, "topic")),
     )
     Feeder(spark, spec.feed).send(at(), request(at(), cachegroup="g"))
 
-    Aggregator(spark, replace(spec, changelog_servers="broker")).catch_up()
+    Aggregator(spark, replace(spec, changelog_brokers=Brokers("broker"))).catch_up()
 
     topics = ["count_pssc", "phn_to_cachegroup", "sum_b"]
     assert sorted(sent) == [("broker", topic) for topic in topics]

@@ -5,13 +5,14 @@ from datetime import timedelta
 import pytest
 
 from minutemill import cdn
-from minutemill.spec import Folder, Lookup, Metric, SeriesDatabase, Spec, SpecError, Topic
+from minutemill.spec import Brokers, Folder, Lookup, Metric, SeriesDatabase, Spec, SpecError, Topic
 from minutemill.spec_file import parse_spec
 
 KAFKA_DEPLOYMENT = """
 kafka:
   input: {bootstrap_servers: "broker:9092", input_topic: logs, app_id: edge, group_id: unused}
   output: {output_topic: unused}
+  changelogs: {bootstrap_servers: "other:9092", options: {failOnDataLoss: false}}
 influxdb: {connection: "http://series:8086", db_name: traffic, rp_name: weekly}
 elastic:
   {hostname: search, scheme: https, port: 9200, index: traffic, batchSize: 500,
@@ -26,7 +27,8 @@ def test_a_kafka_deployment_is_read_and_unknown_keys_are_ignored():
     spec = parse_spec(KAFKA_DEPLOYMENT, {"TOKEN": "made-up"})
 
     assert spec.name == "edge"
-    assert spec.feed == Topic("broker:9092", "logs", start="latest")
+    assert spec.feed == Topic(Brokers("broker:9092"), "logs", start="latest")
+    assert spec.changelog_brokers == Brokers("other:9092", {"failOnDataLoss": "false"})
     assert spec.metrics == (Metric("bytes", "sum", "b", ("phn",), ("host_rack",)),)
     assert spec.lookups == (Lookup("host_rack", "phn", "rack"),)
     assert spec.timing.export_period == timedelta(seconds=30)
@@ -55,6 +57,7 @@ def test_sinks_are_optional():
         ("agg: [{name: m, action: count, tags: [value]}]", "tag name 'value' is reserved"),
         ("agg: [{name: m, action: count, tags: phn}]", r"agg\[0\].tags must be a list"),
         ("{agg: [{name: a b, action: count}], tables: {lines: /out}}", "'a b' cannot be a name"),
+        ("agg: [{name: m, action: count, tags: [no]}]", "not False; quote it"),
         ("agg: [{action: count}]", r"agg\[0\].name is missing"),
         ("interval: {chunk: 0}", "interval.chunk must be a whole number of at least 1"),
         ("feed: {folder: /logs, format: xml}", "format must be one of"),
