@@ -101,7 +101,7 @@ def spanning_links(
             F.collect_list(F.when(~at_home, point)).alias("visitors"),
         )
         .where((F.size("homes") > 0) & (F.size("visitors") > 0))
-        .where(F.col("homes") != F.col("visitors"))
+        .where((F.size("visitors") > 1) | (F.col("homes") != F.col("visitors")))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +126,7 @@ def _replicas(points: DataFrame, max_distance: int, code: CoveringCode) -> DataF
     offsets = points.sparkSession.createDataFrame(pa.Table.from_pylist(ways))
     offsets = offsets.withColumn("syndrome", code.syndrome(F.col("offset")))
     words = (
-        F.shiftrightunsigned("fingerprint", segment * code.length) % 2**code.length
+        F.shiftrightunsigned("fingerprint", segment * code.length).bitwiseAND(2**code.length - 1)
         for segment in range(len(reaches))
     )
     codeword = F.col("word").bitwiseXOR(F.col("offset"))
