@@ -66,9 +66,10 @@ class BytePairCoder:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null if it is null or holds a null or unknown id."""
         flat = ids.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self._none)), flat, None)
-        tokens = as_lists(ids.value_lengths().fill_null(0).to_numpy(), self._tokens.take(known))
-        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self._none))
+        tokens = self._tokens.take(pc.if_else(in_range, flat, None))
+        per_text = as_lists(ids.value_lengths().fill_null(0).to_numpy(), tokens)
+        return pc.if_else(ids.is_valid(), pc.binary_join(per_text, b""), None)
 
     def _split(self, texts: pa.Array) -> tuple[list[int], pa.DictionaryArray]:
         """How many pre-tokens each text has, and all of them in a row."""
@@ -108,19 +109,19 @@ class BytePairCoder:
                 continue
             at = _without_overlaps(waiting, after)
             left, right = before[at], after[after[at]]
-            left_token = token[left]
+            left_token, right_token = token[left], token[right]
             touching = np.flatnonzero(right[:-1] == at[1:])
             left[touching + 1], left_token[touching + 1] = at[touching], rank
-            new_ranks = np.array([self._rank_of(left_token, rank), self._rank_of(rank, token[right])])
-            if new_ranks.min() < rank:
+            made = np.array([self._rank_of(left_token, rank), self._rank_of(rank, right_token)])
+            if made.min() < rank:
                 # A merge that makes a pair of lesser rank holds back those to its right.
-                done = (new_ranks.min(axis=0) < rank).argmax() + 1
-                at, left, right, new_ranks = (x[..., :done] for x in (at, left, right, new_ranks))
+                done = (made.min(axis=0) < rank).argmax() + 1
+                at, left, right, made = (x[..., :done] for x in (at, left, right, made))
                 queue.push(np.full(len(waiting), rank), waiting)
             token[after[at]], pair_rank[after[at]] = _MERGED_AWAY, self._none
             token[at], after[at], before[right] = rank, right, at
-            pair_rank[at], pair_rank[left] = new_ranks[1], new_ranks[0]
-            queue.push(new_ranks.ravel(), np.concatenate([left, at]))
+            pair_rank[at], pair_rank[left] = made[1], made[0]
+            queue.push(made.ravel(), np.concatenate([left, at]))
         return token[token != _MERGED_AWAY]
 
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:

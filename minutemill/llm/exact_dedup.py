@@ -46,9 +46,9 @@ def exact_duplicate_groups(
     id of a group is its ``keep_id``. Repeated rows are each returned and counted, and exactly one
     row of a group is ``kept``. ``digest`` is the hexadecimal text that ``content_hash`` gives.
     """
-    compared = F.coalesce(squeezed_text() if content is None else content, F.lit(""))
+    compared = F.coalesce(squeezed_text() if content is None else content, F.lit("")).cast("binary")
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.lit(1).alias("copies"), compared.cast("binary").alias("content")
+        F.col("doc_id").cast("long"), F.lit(1).alias("copies"), compared.alias("content")
     )
     hashed = texts.select(content_hash(F.col("content")).alias("digest"), "*")
     claims = _map_rows(

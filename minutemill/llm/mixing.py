@@ -28,8 +28,8 @@ class MixRule:
     """How large the mix is and how it is drawn.
 
     It has ``budget`` times the words of the corpus, and no document more than ``max_copies`` times.
-    Within a source, inclusion odds grow as size to the power ``length_preference``, so that stubs
-    are the first to be left out; 0 gives all its documents the same chance.
+    Within a source, inclusion odds grow as size + 1 to the power ``length_preference``, so that
+    stubs are the first to be left out; 0 gives all its documents the same chance.
     """
 
     budget: float = 1.0

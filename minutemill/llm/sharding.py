@@ -30,8 +30,8 @@ _BLOCKS_PER_TASK = 8
 def links_between_equals(rows: DataFrame, key: str) -> DataFrame:
     """A link from each ``doc_id`` to its ``neighbour``, the least id with the same ``key``."""
     keyed = rows.select("doc_id", F.col(key).alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("size"))
-    linked = join_on(keyed, groups.where(F.col("size") > 1), ["key"], "inner")
+    groups = keyed.groupBy("key").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("n"))
+    linked = join_on(keyed, groups.where(F.col("n") > 1), ["key"], "inner")
     return linked.where(F.col("doc_id") != F.col("neighbour")).select("doc_id", "neighbour")
 
 

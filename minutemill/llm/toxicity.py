@@ -31,9 +31,9 @@ class Training:
     """How a model is fitted.
 
     It learns from at most ``max_documents`` labelled rows. At most ``max_subwords`` n-grams get a
-    vector: those with the greatest G statistic, if that is at least ``min_evidence`` and toxic texts
-    have them ``min_lift`` times as often. The two bounds limit what is collected for fitting; the
-    texts stay on the executors.
+    vector: those with the greatest G statistic, if that is at least ``min_evidence`` and toxic
+    texts have them ``min_lift`` times as often. The two bounds limit what is collected for fitting;
+    the texts stay on the executors.
     """
 
     max_documents: int = 30_000
