@@ -13,14 +13,22 @@ def real_number(text: Column) -> Column:
 
 
 def truncated_number(text: Column) -> Column:
-    """The JSON number that ``text`` spells, cut toward zero; null if none or beyond 64 bits.
-
-    Plain digits are read exactly. Only a number with an exponent passes through a double.
-    """
+    """The JSON number that ``text`` spells, cut toward zero; null if none or beyond 64 bits."""
     whole_part = F.substring_index(text, ".", 1).try_cast("long")
-    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), whole_part).otherwise(
-        real_number(text).try_cast("long")
-    )
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), whole_part).otherwise(scaled_number(text, 0))
+
+
+def scaled_number(text: Column, power: int) -> Column:
+    """:func:`truncated_number` of the number times a ``power`` of ten, by moving its point."""
+    parts = F.split(text, "[eE]")
+    mantissa, exponent = parts[0], F.zeroifnull(F.get(parts, 1).try_cast("double")) + power
+    digits = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    decimals = F.zeroifnull(F.length(F.get(F.split(mantissa, r"\."), 1)))
+    # Twenty digits are beyond 64 bits already.
+    places = F.least(F.greatest(F.length(digits) - decimals + exponent, F.lit(0)), F.lit(20))
+    sign = F.when(text.startswith("-"), "-0").otherwise("0")
+    whole_part = F.concat(sign, F.rpad(digits, places.cast("int"), "0"))
+    return F.when(text.rlike(rf"\A{JSON_NUMBER}\z"), whole_part.try_cast("long"))
 
 
 def exact_integer(text: Column) -> Column:

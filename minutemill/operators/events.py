@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from minutemill.functions import fields
 from minutemill.functions.clock import EPOCH, interval, micros, micros_between, parse_iso
-from minutemill.functions.numbers import real_number, truncated_number
+from minutemill.functions.numbers import scaled_number, truncated_number
 from minutemill.operators.payloads import evaluate_once, project_fields
-from minutemill.spec import Acceptance, Spec, TimeRule
+from minutemill.spec import UNIT_MICROS, Acceptance, Spec, TimeRule
 
 _LAST_MICROSECOND = micros(datetime.max.replace(tzinfo=UTC) - EPOCH)
 
@@ -18,10 +18,9 @@ _LAST_MICROSECOND = micros(datetime.max.replace(tzinfo=UTC) - EPOCH)
 def stated_micros(has_epoch: Column, epoch: Column, text: Column, rule: TimeRule) -> Column:
     """Epoch microseconds from the ``epoch`` field if the log has one, else from the ``text``."""
     if rule.epoch_unit == "s":
-        since_epoch = F.round(real_number(epoch) * 1e6).try_cast("long")
+        since_epoch = scaled_number(epoch, 6)
     else:
-        per_unit = 1000 if rule.epoch_unit == "ms" else 1
-        since_epoch = F.try_multiply(truncated_number(epoch), F.lit(per_unit))
+        since_epoch = F.try_multiply(truncated_number(epoch), F.lit(UNIT_MICROS[rule.epoch_unit]))
     return F.when(has_epoch, since_epoch).otherwise(F.unix_micros(parse_iso(text)))
 
 
@@ -48,13 +47,26 @@ def parse_logs(
     return with_event_time(parsed, stated).withColumn("time_field", time_field).drop(*decoded)
 
 
-def parse_declared(logs: DataFrame, spec: Spec) -> DataFrame:
-    """:func:`parse_logs` for the fields that the specification's metrics and lookups read."""
+def _declared_fields(spec: Spec) -> tuple[list[str], list[str]]:
     metrics = spec.usable_metrics
     texts = [tag for metric in metrics for tag in metric.tags]
     texts += [key for lookup in spec.lookups for key in (lookup.key, lookup.value)]
-    measures = [metric.measure for metric in metrics if metric.measure is not None]
-    return parse_logs(logs, texts, measures, spec.time_rule)
+    return texts, [metric.measure for metric in metrics if metric.measure is not None]
+
+
+def parse_declared(logs: DataFrame, spec: Spec) -> DataFrame:
+    """:func:`parse_logs` for the fields that the specification's metrics and lookups read."""
+    return parse_logs(logs, *_declared_fields(spec), spec.time_rule)
+
+
+def restated_payload(spec: Spec) -> Column:
+    """A payload of just the declared fields and the time, which parses to the same event."""
+    rule, (texts, measures) = spec.time_rule, _declared_fields(spec)
+    exponent = f"e-{len(str(UNIT_MICROS[rule.epoch_unit])) - 1}"
+    members = {rule.epoch_field: F.concat(F.unix_micros("event_time"), F.lit(exponent))}
+    members |= {key: fields.measure(key).cast("string") for key in measures}
+    members |= {key: fields.text(key) for key in texts}
+    return F.to_json(F.map_from_arrays(F.lit(list(members)), F.array(*members.values())))
 
 
 def only_events(parsed: DataFrame) -> DataFrame:

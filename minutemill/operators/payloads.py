@@ -3,10 +3,12 @@
 ``from_json`` alone cannot answer two questions, so members are added to the object before it is
 parsed. It overlooks whatever follows the first value: a last member, the end mark, is reached only
 if the payload is exactly one object. And it reads a null like a missing key: a first member with a
-stand-in value survives only if the payload does not repeat its key.
+stand-in value survives only if the payload does not repeat its key. The marks are random, so a
+sender cannot forge them.
 """
 
 import json
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +26,12 @@ from pyspark.sql.types import (
 from minutemill.functions import fields
 from minutemill.functions.numbers import truncated_number
 
-_ABSENT, _END, _CORRUPT = "__absent__", "__end__", "__corrupt__"
+_ABSENT, _END, _CORRUPT = (mark + secrets.token_hex(8) for mark in ("absent_", "end_", "corrupt_"))
 _SPACE = r"[ \t\r\n]*+"
 _MEMBERS = rf'(?s)\A{_SPACE}\{{{_SPACE}(".*)\}}{_SPACE}\z'
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+# All that comes before the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -59,12 +63,13 @@ def project_fields(
     """Add the columns that ``functions.fields`` reads. A log that is no object has no fields.
 
     Keys are case-sensitive and top-level, and the last of a repeated key counts. ``tracked``
-    fields are texts whose presence is recorded too.
+    fields are texts whose presence is recorded too, and whose numbers are as exact as measures.
     """
     types = dict.fromkeys([*texts, *measures, *tracked], StringType())
     types |= dict.fromkeys(variants, VariantType())
     names = [*map(fields.column_name, types), _END]
-    parsed = _parse(logs, _with_marks(tracked), types | {_END: BooleanType()}, names)
+    exact = list(dict.fromkeys([*measures, *tracked]))
+    parsed = _parse(logs, _with_marks(tracked), types | {_END: BooleanType()}, names, exact)
 
     is_object = F.col(_END).isNotNull() & F.col(_CORRUPT).isNull()
     columns = {fields.IS_OBJECT: is_object}
@@ -90,16 +95,33 @@ def discover_fields(logs: DataFrame, value_type: DataType) -> DataFrame:
 
 
 def _parse(
-    logs: DataFrame, text: Column, types: Mapping[str, DataType], names: Sequence[str]
+    logs: DataFrame,
+    text: Column,
+    types: Mapping[str, DataType],
+    names: Sequence[str],
+    exact: Sequence[str] = (),
 ) -> DataFrame:
     """Add the members ``types`` of the JSON object ``text`` as the columns ``names``."""
-    if any("variant" in kind.simpleString() for kind in types.values()):
-        # Otherwise a key repeated deep inside a variant would reject the whole log.
-        logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = StructType([StructField(*member) for member in types.items()]).add(_CORRUPT, "string")
-    parsed = logs.withColumn("_parsed", F.from_json(text, schema, _STRICT_JSON))
+    renamed = StructType(list(map(StructField, names, types.values()))).add(_CORRUPT, "string")
+    parsed = logs.withColumn("_parsed", F.from_json(text, schema, _STRICT_JSON).cast(renamed))
+    members = F.col("_parsed")
+    for key in exact:
+        name = fields.column_name(key)
+        members = members.withField(name, _as_written(key, F.col("_parsed")[name]))
     # The generator keeps filters from repeating the parse, as in evaluate_once.
-    return parsed.select(*logs.columns, F.inline(F.array("_parsed")).alias(*names, _CORRUPT))
+    return parsed.withColumn("_parsed", members).select(*logs.columns, F.inline(F.array("_parsed")))
+
+
+def _as_written(key: str, text: Column) -> Column:
+    """The parsed ``text`` of a field, but its very digits wherever they decide its whole part.
+
+    The parser reads an unquoted fraction into a double, which can change the whole part only by
+    rounding to a whole number. Those few logs are parsed again with their numbers in quotes.
+    """
+    quoted = F.regexp_replace("payload", _UP_TO_NUMBER, '$1"$2"')
+    again = F.from_json(quoted, StructType().add(key, "string"))[key]
+    return F.when(text.endswith(".0") | text.contains("E"), again).otherwise(text)
 
 
 def _with_marks(tracked: Sequence[str] = ()) -> Column:

@@ -1,16 +1,20 @@
 """Spark settings that suit the jobs."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. Timestamps as integers let Parquet skip windows out of range.
+# Timestamps as integers let Parquet skip windows out of range. Only the setting for variants
+# changes a result: without it, routing and the field profile refuse repeated nested keys.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -46,3 +50,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     """Like :func:`temporary_settings`, but whatever the session has set itself takes precedence."""
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     return temporary_settings(spark, unset)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent Spark ``actions``, run at once. All end before one can raise."""
+
+    def in_session(action: Callable[[], object]) -> object:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
+    return [outcome.result() for outcome in outcomes]

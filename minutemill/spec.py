@@ -10,6 +10,7 @@ from minutemill.functions.clock import DAY, HOUR, MINUTE, SECOND
 from minutemill.functions.series import DOCUMENT_FIELDS
 
 ACTIONS = ("count", "sum", "mean")
+UNIT_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
 
 class SpecError(ValueError):
@@ -70,7 +71,7 @@ class TimeRule:
     text_field: str = "@timestamp"
 
     def __post_init__(self) -> None:
-        _require_choice("epoch_unit", self.epoch_unit, ("s", "ms", "us"))
+        _require_choice("epoch_unit", self.epoch_unit, tuple(UNIT_MICROS))
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ class Acceptance:
 
     Comparing each event with its own arrival makes the result independent of batch boundaries, and
     keeps one wrong clock from pushing the watermark past good data. ``max_disorder`` is how far
-    the feed itself may run out of arrival order, as when one partition of a topic lags.
+    the feed itself may run out of arrival order, as when one partition of a topic lags, with every
+    accepted event still counted. An event that lags behind its window's release is set aside.
     """
 
     max_lateness: timedelta = DAY

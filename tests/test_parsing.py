@@ -96,6 +96,42 @@ def test_measures_are_cut_toward_zero(spark):
     )
 
 
+def test_measures_and_times_never_pass_through_a_double(spark):
+    exact = {
+        "9223372036854775808.0": None,
+        "9223372036854775807.9": 2**63 - 1,
+        "-9.223372036854775808e18": -(2**63),
+        "-9223372036854775809e0": None,
+        "0.99999999999999999": 0,
+        f"-1.{'9' * 60}": -1,
+        "9007199254740993.0": 9007199254740993,
+        "0.0009007199254740993E+19": 9007199254740993,
+        "0e99999999999999999999": 0,
+    }
+    # Numbers inside strings and nested values must come out unchanged.
+    rest = '"url": "\\" 1.0 \\\\", "via": {"b": 2}, "cqtq": 1704067259999.9999'
+    spellings = [spelled for number in exact for spelled in (number, f'"{number}"')]
+    logs = logs_of(spark, [f'{{"b": 5.0, {rest}, "\\u0062": {each}}}' for each in spellings])
+
+    parsed = parse_logs(logs, ["url", "via"], ["b"])
+
+    assert values_for(parsed, fields.measure("b")) == [n for n in exact.values() for _ in range(2)]
+    others = rows_of(parsed, "event_time", fields.text("url"), fields.text("via"))
+    assert set(others) == {(at(0, 59.999), '" 1.0 \\', '{"b":2}')}
+
+
+def test_a_payload_cannot_forge_the_marks_of_the_parser(spark):
+    cases = {
+        '{"cqtq": 1704067200000, "__end__": true} junk }': (False, None),
+        '{"cqtq": 1704067200000, "__end__": "x", "__corrupt__": "x"}': (True, at()),
+        '{"cqtq": "__absent__", "@timestamp": "2024-01-01T00:00:00.000Z"}': (True, None),
+    }
+
+    found = rows_of(parse_logs(logs_of(spark, cases)), "seq", fields.is_object(), "event_time")
+
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_the_epoch_field_decides_whenever_it_is_present(spark):
     iso = '"@timestamp": "2024-01-01T00:00:59.999Z"'
     cases = {
@@ -145,6 +181,16 @@ def test_routing(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_routing_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    before = session.conf.getAll
+
+    route_logs(logs_of(session, ["{}"]), cdn.REGIONAL_FILTER).collect()
+
+    assert session.conf.getAll == before
+
+
 def test_rejects_name_each_failed_check_and_keep_the_payload(spark):
     whole = {"pssc": 200, "crc": "", "phn": "h", "shn": "o", "b": 1, "ttms": 1}
     whole |= {"cachegroup": "g", "cdn": "c"}
