@@ -4,9 +4,9 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from itertools import combinations
-from operator import and_
+from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutemill.analytics.requests import each_request
@@ -17,6 +17,8 @@ from minutemill.operators.ordered import with_episode_start
 from minutemill.storage.workspace import materialize
 
 DIMENSIONS = ("cdn", "cachegroup", "phn", "shn")
+# A step with more evidence of a spike than this has no say in what is normal.
+_CALM_EVIDENCE = 8.0
 
 
 @dataclass(frozen=True)
@@ -30,21 +32,19 @@ class IncidentRule:
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """When a ``step`` of all traffic is a spike, and how it is explained.
+    """When the requests of a ``step`` that share some dimensions are a spike.
 
-    Evidence is the log-likelihood ratio of the observed error rate against the normal one. Spikes
-    and causes both need ``min_evidence``, and their own multiple of the normal rate. Each dimension
-    that a cause fixes costs it ``dimension_cost`` of its evidence, so the plainer one wins a tie.
-    A spike gets up to ``causes`` causes, each explaining at least ``min_share`` of it.
+    They need ``min_lift`` times the errors that are normal for them, and a log-likelihood ratio
+    that is ``min_evidence`` above what chance gives among so many candidates. Each dimension that a
+    cause fixes costs it ``dimension_cost`` of its evidence, so the plainer one wins a tie. A normal
+    rate starts from that of all traffic, with the weight of ``prior_requests``.
     """
 
     step: timedelta = 5 * MINUTE
-    spike_lift: float = 1.25
-    cause_lift: float = 2.0
-    min_evidence: float = 8.0
+    min_lift: float = 2.0
+    min_evidence: float = 3.0
     dimension_cost: float = 0.05
-    causes: int = 3
-    min_share: float = 0.05
+    prior_requests: int = 100
 
 
 def _counts() -> list[Column]:
@@ -84,100 +84,126 @@ def origin_incidents(requests: DataFrame, rule: IncidentRule = IncidentRule()) -
 
 
 def explain_spikes(requests: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """For each spike in the overall error rate, the causes that best explain it, by ``place``.
+    """The causes of all spikes in server errors, each with the time for which it lasted.
 
-    A cause fixes some of network, cache group, host and origin; null stands for any. The first is
-    the one with the most evidence. Its requests are then set aside and the search repeats, so the
-    causes of a spike never overlap. ``explained_share`` is a cause's part of the spike's errors
-    beyond the normal rate.
+    A cause fixes some of network, cache group, host and origin; null stands for any. Every such
+    combination is held against its own normal rate, so the outage of one origin shows however large
+    the fleet is. Requests that several causes would explain go to the one with the most evidence,
+    so causes never overlap. ``explained_share`` is a cause's part of all explained errors of its
+    time, and ``place`` ranks the causes that began together.
     """
-    cells = _cells(requests, DIMENSIONS, rule.step)
-    spiking, normal_rate = _spiking_steps(cells, rule)
-    unexplained = materialize(join_on(cells, spiking, ["step_start"], "inner"))
-    excess = F.col("errors") - F.col("requests") * normal_rate
-    spikes = (
-        unexplained.groupBy("started_at")
-        .agg(shift(F.max("step_start"), rule.step).alias("ended_at"), *_counts())
-        .select("started_at", "ended_at", excess.alias("spike_excess"))
-    )
-    share = F.least(excess / F.col("spike_excess"), F.lit(1.0))
-
-    causes = []
-    for place in range(1, rule.causes + 1):
-        best = join_on(_best_causes(unexplained, normal_rate, rule), spikes, ["started_at"])
-        best = materialize(best.where(share >= rule.min_share))
-        causes.append(best.withColumn("place", F.lit(place)))
-        if best.isEmpty():
-            break
-        unexplained = _without(unexplained, best)
-    return reduce(DataFrame.unionByName, causes).select(
-        "started_at",
-        "ended_at",
-        "place",
-        *DIMENSIONS,
-        "requests",
-        "errors",
-        (F.col("errors") / F.col("requests")).alias("error_rate"),
-        F.lit(normal_rate).alias("normal_rate"),
-        share.alias("explained_share"),
+    cells = _with_expected_errors(_cells(requests, DIMENSIONS, rule.step), rule)
+    blamed = _blamed(cells, rule)
+    excess = F.col("errors") - F.col("expected")
+    explained = blamed.groupBy("step_start").agg(F.sum(excess).alias("explained"))
+    steps = with_episode_start(blamed, ["cause"], "step_start", rule.step, rule.step)
+    place = F.row_number().over(Window.partitionBy("started_at").orderBy(excess.desc(), "cause"))
+    return (
+        join_on(steps, explained, ["step_start"])
+        .groupBy("cause", "started_at")
+        .agg(F.max("step_start").alias("last"), F.sum("explained").alias("explained"), *_sums())
+        .select(
+            "started_at",
+            shift("last", rule.step).alias("ended_at"),
+            place.alias("place"),
+            "cause.*",
+            "requests",
+            "errors",
+            (F.col("errors") / F.col("requests")).alias("error_rate"),
+            (F.col("expected") / F.col("requests")).alias("normal_rate"),
+            (excess / F.col("explained")).alias("explained_share"),
+        )
     )
 
 
-def _spiking_steps(cells: DataFrame, rule: SpikeRule) -> tuple[DataFrame, float]:
-    """Each ``step_start`` of a spike with the spike's ``started_at``, and the normal error rate."""
-    steps = materialize(cells.groupBy("step_start").agg(*_counts()))
-    # The overall rate includes the spikes, so it serves only to find the calm steps.
-    calm = steps.where(~_stands_out(_error_rate(steps), rule.spike_lift, rule.min_evidence))
-    normal_rate = _error_rate(calm)
-    is_spike = _stands_out(normal_rate, rule.spike_lift, rule.min_evidence)
-    raised = steps.where(is_spike).select("step_start")
-    return with_episode_start(raised, [], "step_start", rule.step, rule.step), normal_rate
+def _sums() -> list[Column]:
+    return [*_counts(), F.sum("expected").alias("expected")]
 
 
-def _error_rate(steps: DataFrame) -> float:
-    """The share of errors, kept strictly between 0 and 1 so that its logarithms exist."""
-    requests, errors = steps.agg(*_counts()).first()
-    return ((errors or 0) + 1) / ((requests or 0) + 2)
+def _blamed(cells: DataFrame, rule: SpikeRule) -> DataFrame:
+    """The causes of each step, with the requests that they account for.
 
+    Each pass accepts all candidates that no stronger one overlaps, and takes their requests from
+    the others, which must then stand out on what is left.
+    """
+    by_chance = log(1 + cells.count() * 2 ** len(DIMENSIONS))
+    stands_out = _stands_out(rule, by_chance + rule.min_evidence)
+    fixed = sum(F.col("cause")[name].isNotNull().cast("int") for name in DIMENSIONS)
+    # Blaming all traffic says nothing, so it is charged as much as the most detailed cause.
+    cost = rule.dimension_cost * F.when(fixed == 0, len(DIMENSIONS)).otherwise(fixed)
+    claim = F.struct(F.round(_evidence() * (1 - cost), 6), "cause", "requests").alias("claim")
+    step_cause, step_cell = ["step_start", "cause"], ["step_start", "cell"]
+
+    covered = cells.withColumn("cell", F.struct(*DIMENSIONS)).drop(*DIMENSIONS)
+    covered, passes = covered.withColumn("cause", F.explode(_causes())), []
+    while not passes or not passes[-1].isEmpty():
+        candidates = covered.groupBy(*step_cause).agg(*_sums()).where(stands_out)
+        claims = materialize(candidates.select(*step_cause, claim))
+        claimed = materialize(join_on(covered, claims, step_cause, "inner"))
+        accepted = materialize(
+            claimed.groupBy(*step_cell, "requests", "errors", "expected")
+            .agg(F.max("claim").alias("claim"))
+            .groupBy("step_start", "claim")
+            .agg(*_sums())
+            .where(F.col("requests") == F.col("claim.requests"))
+            .select("step_start", "claim.cause", "requests", "errors", "expected")
+        )
+        taken = claimed.join(accepted, step_cause, "left_semi")
+        covered = claimed.join(taken, step_cell, "left_anti").drop("claim")
+        passes.append(accepted)
+    return reduce(DataFrame.unionByName, passes)
 
-def _evidence(normal_rate: float) -> Column:
-    def surprise(observed: Column, rate: float) -> Column:
-        return F.zeroifnull(observed * F.ln(observed / (F.col("requests") * rate)))
 
-    successes = F.col("requests") - F.col("errors")
-    return surprise(F.col("errors"), normal_rate) + surprise(successes, 1 - normal_rate)
+def _causes() -> Column:
+    """Every combination of a cell's known dimensions, as structs with nulls for the others."""
 
+    def cause(fixed: tuple[str, ...]) -> Column:
+        unset = F.lit(None).cast("string")
+        values = (F.col("cell")[name] if name in fixed else unset for name in DIMENSIONS)
+        return F.struct(*(value.alias(name) for value, name in zip(values, DIMENSIONS)))
 
-def _stands_out(normal_rate: float, min_lift: float, min_evidence: float) -> Column:
-    is_raised = F.col("errors") >= F.col("requests") * (normal_rate * min_lift)
-    return is_raised & (_evidence(normal_rate) >= min_evidence)
+    sizes = range(len(DIMENSIONS) + 1)
+    subsets = (subset for size in sizes for subset in combinations(DIMENSIONS, size))
+    return F.array_distinct(F.array(*map(cause, subsets)))
 
 
-def _best_causes(cells: DataFrame, normal_rate: float, rule: SpikeRule) -> DataFrame:
-    """The best combination of dimensions for each spike that has one."""
-    count = len(DIMENSIONS)
-    subsets = (subset for size in range(count + 1) for subset in combinations(DIMENSIONS, size))
-    known = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    # Blaming all traffic says nothing, so it is charged as much as the most detailed cause.
-    cost = rule.dimension_cost * F.when(known == 0, count).otherwise(known)
-    score = _evidence(normal_rate) * (1 - cost)
-    return (
-        cells.groupingSets([["started_at", *each] for each in subsets], "started_at", *DIMENSIONS)
-        .agg(*_counts(), (count - F.bit_count(F.grouping_id())).alias("fixed"))
-        .where(known == F.col("fixed"))
-        .where(_stands_out(normal_rate, rule.cause_lift, rule.min_evidence))
-        .groupBy("started_at")
-        .agg(F.max(F.struct(score.alias("score"), *DIMENSIONS, "requests", "errors")).alias("best"))
-        .select("started_at", "best.*")
-    )
+def _with_expected_errors(cells: DataFrame, rule: SpikeRule) -> DataFrame:
+    """Add the errors ``expected`` at the highest normal rate among the cell's dimensions."""
+    scopes = cells.select("*", F.posexplode(F.array(*DIMENSIONS)).alias("dimension", "name"))
+    steps = materialize(scopes.groupBy("dimension", "name", "step_start").agg(*_counts()))
 
+    def normal_rates(calm: DataFrame) -> DataFrame:
+        requests, errors = calm.agg(*_counts()).first()
+        # Strictly between 0 and 1, so that the logarithms of all rates exist.
+        prior_errors = rule.prior_requests * ((errors or 0) + 1) / ((requests or 0) + 2)
+        rate = (F.sum("errors") + prior_errors) / (F.sum("requests") + rule.prior_requests)
+        return calm.groupBy("dimension", "name").agg(rate.alias("rate"))
 
-def _without(cells: DataFrame, causes: DataFrame) -> DataFrame:
-    """The cells that their spike's cause leaves over. A spike without a cause is finished."""
-    covered = (
-        F.col(f"cause.{name}").isNull() | F.col(f"cause.{name}").eqNullSafe(F.col(name))
-        for name in DIMENSIONS
-    )
-    found = causes.select("started_at", F.struct(*DIMENSIONS).alias("cause"))
-    with_cause = join_on(cells, found, ["started_at"], "inner")
-    return with_cause.where(~reduce(and_, covered)).drop("cause")
+    # Rates over all steps include the spikes, so they serve only to find the calm steps.
+    rough = join_on(steps, normal_rates(steps), ["dimension", "name"])
+    rough = rough.withColumn("expected", F.col("requests") * F.col("rate"))
+    rates = materialize(normal_rates(rough.where(~_stands_out(rule, _CALM_EVIDENCE))))
+
+    rated = cells.withColumn("highest", F.lit(None).cast("double"))
+    for dimension, name in enumerate(DIMENSIONS):
+        own = rates.where(F.col("dimension") == dimension).select(F.col("name").alias(name), "rate")
+        rated = join_on(rated, own, [name]).withColumn("highest", F.greatest("highest", "rate"))
+        rated = rated.drop("rate")
+    never_calm = rates.agg(F.avg("rate")).scalar()
+    expected = F.col("requests") * F.coalesce("highest", never_calm)
+    return materialize(rated.select(*cells.columns, expected.alias("expected")))
+
+
+def _evidence() -> Column:
+    """The log-likelihood ratio of the observed error rate against the expected one."""
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.zeroifnull(observed * F.ln(observed / expected))
+
+    requests, errors, expected = F.col("requests"), F.col("errors"), F.col("expected")
+    return surprise(errors, expected) + surprise(requests - errors, requests - expected)
+
+
+def _stands_out(rule: SpikeRule, min_evidence: float) -> Column:
+    is_raised = F.col("errors") >= F.col("expected") * rule.min_lift
+    return is_raised & (_evidence() >= min_evidence)

@@ -180,6 +180,28 @@ def test_planted_outages_are_named_as_the_causes_of_their_spikes(spark):
     assert all(share > 0.9 for _, share in rows_of(shares))
 
 
+@pytest.mark.parametrize("has_outage", [True, False])
+def test_one_origin_in_four_hundred_is_held_against_its_own_normal_rate(spark, has_outage):
+    def drawn(salt: int, values: int):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(values))
+
+    minute, host, origin = drawn(1, 60), drawn(2, 60), drawn(3, 400)
+    is_down = F.lit(has_outage) & (origin == 7) & minute.between(20, 29)
+    # One origin fails a third of its requests all the time, which is no spike.
+    fails = is_down | (drawn(4, 100) < F.when(origin == 8, 33).otherwise(2))
+    places = {"cdn": host % 2, "cachegroup": host % 10, "phn": host, "shn": origin}
+    requests = spark.range(1_200_000).select(
+        F.col("id").alias("request_id"),
+        F.timestamp_seconds(minute * 60 + at().timestamp()).alias("event_time"),
+        F.when(fails, "503").otherwise("200").alias("pssc"),
+        *(number.cast("string").alias(name) for name, number in places.items()),
+    )
+
+    causes = rows_of(explain_spikes(requests), "started_at", "ended_at", *DIMENSIONS)
+
+    assert causes == [(at(20), at(30), None, None, None, "7")] * has_outage
+
+
 def test_quiet_traffic_has_no_spikes(spark):
     rows = [{"request_id": number, "event_time": at(number), "pssc": "200"} for number in range(50)]
     assert explain_spikes(frame(spark, REQUESTS, rows)).isEmpty()
