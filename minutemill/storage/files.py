@@ -49,6 +49,11 @@ class SharedFolder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder within this folder, such as a finished draft."""
+        if not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def publish_text(self, name: str, text: str) -> bool:
         """Create a small file that readers see whole or not at all; False if it already exists.
 

@@ -6,9 +6,12 @@ the table as it was. Nothing is deleted: :meth:`VersionedTable.unused_paths` say
 """
 
 import json
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from threading import RLock
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,6 +22,14 @@ from pyspark.sql.types import StructType
 from minutemill.storage.files import SharedFolder
 from minutemill.storage.workspace import clustered
 
+# So many pieces of one level are merged into one of the next.
+_FAN_IN = 8
+# A partition that so many changes have left alone is put into one piece.
+_IDLE_CHANGES = 64
+
+Rewrite = Callable[[DataFrame], DataFrame]
+PartitionTest = Callable[[Mapping[str, str]], bool]
+
 
 class Stamp(NamedTuple):
     """Names one change, so that a repeat is recognised. A writer's numbers only rise."""
@@ -52,10 +63,17 @@ def _partition_values(folder: str) -> dict[str, str]:
     return {name: unquote(value) for name, _, value in levels}
 
 
+def _origin(folder: str) -> tuple[int, int]:
+    """The table's version when a folder was written, and the level to which it was merged."""
+    found = re.match(r"write=v(\d+)-(\d+)-", folder)
+    return (int(found[1]), int(found[2])) if found else (0, 0)
+
+
 class VersionedTable:
     """A table at ``path``. Give a ``schema`` to read it as empty before its first change.
 
-    A change that is given a :class:`Stamp` does nothing if that stamp has been applied.
+    A change that is given a :class:`Stamp` does nothing if that stamp has been applied. Merged
+    pieces are ordered by ``sort_by``, so that a filter on it skips most of their row groups.
     """
 
     def __init__(
@@ -64,14 +82,17 @@ class VersionedTable:
         path: str,
         partition_by: Sequence[str] = (),
         schema: StructType | str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.path = path
         self._spark = spark
         self._partition_by = tuple(partition_by)
+        self._sort_by = tuple(sort_by)
         self._empty_schema = schema
         self._data = SharedFolder(spark, f"{path}/data")
         self._manifests = SharedFolder(spark, f"{path}/manifests")
         self._known = _Manifest()
+        self._lock = RLock()
 
     @property
     def version(self) -> int:
@@ -82,9 +103,17 @@ class VersionedTable:
         """Whether the change with this stamp is already part of the table."""
         return stamp is not None and self._current().applied.get(stamp.writer, -1) >= stamp.number
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not affect the result."""
-        return self._read(self._current().folders, self._stored_schema())
+    def last_applied(self, writer: str) -> int | None:
+        """The number of the writer's last change, if it has made one."""
+        return self._current().applied.get(writer)
+
+    def read(self, wanted: PartitionTest = lambda _: True) -> DataFrame:
+        """The table as it is now; later changes do not affect the result.
+
+        Partitions whose values, as text, are not ``wanted`` are not even listed.
+        """
+        folders = [name for name in self._current().folders if wanted(_partition_values(name))]
+        return self._read(folders, self._stored_schema())
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Add ``rows``."""
@@ -96,10 +125,7 @@ class VersionedTable:
         self.replace_where(rows, lambda _: True, stamp)
 
     def replace_where(
-        self,
-        rows: DataFrame,
-        outdated: Callable[[Mapping[str, str]], bool],
-        stamp: Stamp | None = None,
+        self, rows: DataFrame, outdated: PartitionTest, stamp: Stamp | None = None
     ) -> None:
         """Add ``rows`` in place of the partitions whose values, as text, are ``outdated``."""
         if not self.has_applied(stamp):
@@ -114,7 +140,7 @@ class VersionedTable:
         old = [name for name in stored if _partition_values(name)[column] in written]
         self._commit(new, old, rows.schema, None)
 
-    def consolidate(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def consolidate(self, change: Rewrite = lambda rows: rows) -> None:
         """Rewrite, through ``change``, the partitions that appends have left in several pieces.
 
         Partitions in one piece are not read, and rows that are appended meanwhile stay.
@@ -122,8 +148,29 @@ class VersionedTable:
         stored = self._current().folders
         pieces = Counter(map(_partition, stored))
         if old := [name for name in stored if pieces[_partition(name)] > 1]:
-            rows = change(self._read(old, self._stored_schema()))
-            self._commit(self._write(rows), old, rows.schema, None)
+            self._rewrite(old, change, 1 + max(_origin(name)[1] for name in old))
+
+    def tidy(self, change: Rewrite = lambda rows: rows) -> None:
+        """Merge, through ``change``, pieces of like size once there are enough of them.
+
+        A writer that calls this after each append keeps a few pieces per partition, and rewrites a
+        row only a logarithmic number of times. ``change`` may see just some rows of a partition.
+        """
+        current, partitions, due = self._current(), defaultdict(list), defaultdict(list)
+        for name in current.folders:
+            partitions[_partition(name)].append(name)
+        for pieces in partitions.values():
+            versions, levels = zip(*map(_origin, pieces))
+            if len(pieces) > 1 and current.version - max(versions) > _IDLE_CHANGES:
+                due[max(levels) + 1] += pieces
+                continue
+            for name, level in zip(pieces, levels):
+                if levels.count(level) >= _FAN_IN:
+                    due[level + 1].append(name)
+        for level, old in due.items():
+            # A consolidation that got there first has done the work.
+            with suppress(ConcurrentChange):
+                self._rewrite(old, change, level)
 
     def merge(
         self,
@@ -165,12 +212,20 @@ class VersionedTable:
         ]
 
     def _current(self) -> _Manifest:
-        """The newest manifest. They are listed only if another instance has made a change."""
-        known, following = (_manifest_name(self._known.version + ahead) for ahead in (0, 1))
-        if self._manifests.has(following) or not self._manifests.has(known):
-            if newest := self._manifests.last_matching("*.json"):
+        """The newest manifest. They are listed only if the one known is gone or far behind."""
+        with self._lock:
+            newest = self._newest_name()
+            if newest not in (None, _manifest_name(self._known.version)):
                 self._known = _Manifest(**json.loads(self._manifests.read_text(newest)))
-        return self._known
+            return self._known
+
+    def _newest_name(self) -> str | None:
+        known = self._known.version
+        if self._manifests.has(_manifest_name(known)):
+            for version in range(known, known + _IDLE_CHANGES):
+                if not self._manifests.has(_manifest_name(version + 1)):
+                    return _manifest_name(version)
+        return self._manifests.last_matching("*.json")
 
     def _stored_schema(self) -> StructType | str:
         if self._known.schema is not None:
@@ -191,29 +246,39 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid4().hex}"
+    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+        write = f"write=v{self.version}-{level}-{uuid4().hex}"
         if self._partition_by:
             rows = clustered(rows, self._partition_by)
+        elif level:
+            rows = rows.hint("rebalance")
+        if level and self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{write}")
         return self._leaves(write)
 
+    def _rewrite(self, old: list[str], change: Rewrite, level: int) -> None:
+        stored = self._read(old, self._stored_schema())
+        rows = change(stored).select(*stored.columns)
+        self._commit(self._write(rows, level), old, rows.schema, None)
+
     def _commit(
         self, new: list[str], old: list[str], schema: StructType, stamp: Stamp | None
     ) -> None:
-        while True:
-            current = self._current()
-            if not set(old) <= set(current.folders):
-                raise ConcurrentChange(f"{self.path} was rewritten by another job")
-            manifest = _Manifest(
-                version=current.version + 1,
-                schema=schema.jsonValue(),
-                folders=sorted(set(current.folders) - set(old) | set(new)),
-                applied=current.applied | ({stamp.writer: stamp.number} if stamp else {}),
-            )
-            name = _manifest_name(manifest.version)
-            if self._manifests.publish_text(name, json.dumps(asdict(manifest))):
-                self._known = manifest
-                return
-            if not self._manifests.has(name):
-                raise OSError(f"cannot publish {self._manifests.path}/{name}")
+        with self._lock:
+            while True:
+                current = self._current()
+                if not set(old) <= set(current.folders):
+                    raise ConcurrentChange(f"{self.path} was rewritten by another job")
+                manifest = _Manifest(
+                    version=current.version + 1,
+                    schema=schema.jsonValue(),
+                    folders=sorted(set(current.folders) - set(old) | set(new)),
+                    applied=current.applied | ({stamp.writer: stamp.number} if stamp else {}),
+                )
+                name = _manifest_name(manifest.version)
+                if self._manifests.publish_text(name, json.dumps(asdict(manifest))):
+                    self._known = manifest
+                    return
+                if not self._manifests.has(name):
+                    raise OSError(f"cannot publish {self._manifests.path}/{name}")

@@ -5,17 +5,20 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from time import monotonic, sleep
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutemill.sources.tables import LOG_SCHEMA, SCHEMAS
+from minutemill.spec import Folder
 from minutemill.storage.versioned import VersionedTable
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -50,6 +53,24 @@ def deliver(spark: SparkSession, folder: str, schema: str, rows: Iterable) -> Da
     return spark.readStream.schema(schema).parquet(folder)
 
 
+class Feeder:
+    """Delivers logs to a folder under rising sequence numbers."""
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self._spark, self._path, self._sent = spark, folder.path, 0
+
+    def send(self, arrived_at: datetime, *payloads: str | None) -> None:
+        """Add one file of logs that all arrived at the same time."""
+        rows = [(seq, arrived_at, "s", text) for seq, text in enumerate(payloads, self._sent)]
+        deliver(self._spark, self._path, LOG_SCHEMA, rows)
+        self._sent += len(rows)
+
+
+def rows_written(folder: str) -> int:
+    """The rows of all Parquet files under a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns) -> list[tuple]:
     """The rows as tuples with zone-aware times, sorted with nulls first."""
     if isinstance(result, DataFrame):

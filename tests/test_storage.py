@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from minutemill.storage.versioned import ConcurrentChange, Stamp, VersionedTable
 from minutemill.storage.workspace import materialize, shared_root
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_written
 
 SCHEMA = "part string, value bigint"
 
@@ -112,6 +112,20 @@ def test_consolidation_spares_whole_partitions_and_concurrent_appends(table, row
     assert rows_of(table.read()) == [("a", 7)]
 
 
+def test_tidying_keeps_few_pieces_at_little_cost_and_settles_idle_partitions(table, rows, home):
+    def pieces(part: str) -> int:
+        files = table.read(lambda partition: partition["part"] == part).inputFiles()
+        return len({Path(file).parent for file in files})
+
+    for value in range(72):
+        table.append(rows(("busy", value), *([("idle", value)] if value < 3 else [])))
+        table.tidy()
+        assert pieces("busy") <= 15
+
+    assert (pieces("busy"), pieces("idle")) == (2, 1)
+    assert table.read().count() == 75 and rows_written(home) < 3 * 75
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     stored = materialize(rows(("a", 1)))
     root = shared_root(spark).removeprefix("file:")
