@@ -1,39 +1,25 @@
 """What the raw feed carries, how late it arrives and how well a specification fits it."""
 
 from collections.abc import Mapping
-from math import exp
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from minutemill.functions import fields
-from minutemill.functions.clock import (
-    DAY,
-    MINUTE,
-    SECOND,
-    floor_time,
-    micros,
-    tick_number,
-    utc_date,
-)
+from minutemill.functions.clock import DAY, MINUTE, floor_time, micros, tick_number, utc_date
 from minutemill.functions.literals import constant
 from minutemill.functions.numbers import sum_or_zero, sum_where
 from minutemill.operators.aggregate import declared_series
+from minutemill.operators.counters import METER_TICK, with_rate
 from minutemill.operators.events import only_events, parse_declared, parse_logs
 from minutemill.operators.joins import join_on
-from minutemill.operators.ordered import look_back
 from minutemill.operators.payloads import discover_fields, payload_digest
 from minutemill.operators.rejects import metric_reason
-from minutemill.operators.routing import INCLUDE, route_logs
+from minutemill.operators.routing import meter_of, route_logs
 from minutemill.spec import Metric, Spec, TimeRule
 from minutemill.storage.workspace import materialize
 
-_METER_TICK = 5 * SECOND
-_METER_HORIZON = MINUTE
-# After 15 minutes a tick weighs less than a millionth, and is forgotten.
-_METER_MEMORY = 15 * MINUTE
-
 # Each band of delay, and the greatest delay that it includes.
 _DELAY_BANDS = {"within_1m": MINUTE, "within_10m": 10 * MINUTE, "within_24h": DAY}
 
@@ -43,23 +29,12 @@ def route_rates(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
 
     There is a row for each tick with messages; empty ticks only let the rate decay.
     """
-    decay = _METER_TICK / _METER_HORIZON
-    reach = _METER_MEMORY // _METER_TICK - 1
-
-    def rate(window: WindowSpec, tick: Column) -> dict[str, Column]:
-        # The weight of an earlier tick splits into a factor for each of the two ticks.
-        remembered = window.rangeBetween(-reach, 0)
-        weighted = F.sum(F.col("messages") * F.exp(tick * decay)).over(remembered)
-        per_second = (1 - exp(-decay)) / _METER_TICK.total_seconds()
-        return {"rate_1m": weighted * F.exp(-tick * decay) * per_second}
-
-    meter = F.when(F.col("route") == INCLUDE, "processed").otherwise("dropped")
     ticks = (
         route_logs(logs, contains)
-        .groupBy(meter.alias("meter"), floor_time("arrived_at", _METER_TICK).alias("tick_start"))
+        .groupBy(meter_of(), floor_time("arrived_at", METER_TICK).alias("tick_start"))
         .agg(F.count("*").alias("messages"))
     )
-    return look_back(ticks, ["meter"], tick_number("tick_start", _METER_TICK), reach, rate)
+    return with_rate(ticks, ["meter"], tick_number("tick_start", METER_TICK))
 
 
 def lateness_profile(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame:

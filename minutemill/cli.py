@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from minutemill.jobs.compaction import compact_store
 from minutemill.jobs.exporter import Exporter, configured_sinks
 from minutemill.jobs.rebuild import metric_table, rebuild
-from minutemill.jobs.stack import drain_stack, start_stack
+from minutemill.jobs.repair import Repair
+from minutemill.jobs.stack import drain_stack, start_aggregator, start_prefilter, start_stack
 from minutemill.plans.catalog import all_queries
 from minutemill.session import build_session
 from minutemill.sinks.remote import Delivery, dry_run, read_journal
@@ -21,8 +22,9 @@ from minutemill.spec import Folder, Spec, SpecError
 from minutemill.spec_file import load_spec
 from minutemill.storage.workspace import new_folder, shared_root
 from minutemill.streaming.aggregator import Aggregator
-from minutemill.streaming.prefilter import route_counts, start_prefilter
+from minutemill.streaming.prefilter import Forwarder
 from minutemill.streaming.runner import await_all
+from minutemill.streaming.watchdog import message_tally
 
 Arguments = argparse.Namespace
 
@@ -49,19 +51,21 @@ def _validate(arguments: Arguments) -> None:
 def _prefilter(arguments: Arguments) -> None:
     """Forward the wanted logs of the raw feed to the aggregator's feed."""
     spark, spec = _deployment(arguments)
-    query = start_prefilter(spark, spec, None if arguments.once else spec.timing.count_period)
-    await_all(query)
-    print(route_counts(query))
+    forwarder = Forwarder(spark, spec)
+    if arguments.once:
+        await_all(forwarder.start())
+    else:
+        await_all(*start_prefilter(spark, spec))
+    print(forwarder.route_counts())
 
 
 def _aggregate(arguments: Arguments) -> None:
     """Turn the feed into changelogs of metrics and lookups."""
     spark, spec = _deployment(arguments)
-    aggregator = Aggregator(spark, spec, _delivery(arguments))
     if arguments.once:
-        aggregator.catch_up()
+        Aggregator(spark, spec, _delivery(arguments)).catch_up()
     else:
-        await_all(*aggregator.start())
+        await_all(*start_aggregator(spark, spec, _delivery(arguments)))
 
 
 def _export(arguments: Arguments) -> None:
@@ -70,7 +74,7 @@ def _export(arguments: Arguments) -> None:
     if arguments.once:
         exporter.export_trailing(arguments.now)
     else:
-        await_all(exporter.start())
+        exporter.run()
 
 
 def _backfill(arguments: Arguments) -> None:
@@ -102,8 +106,15 @@ def _compact(arguments: Arguments) -> None:
     spark, spec = _deployment(arguments)
     store = JobStore(spark, spec.home)
     compact_store(store, arguments.now)
-    for path in store.unused_paths():
-        print(path)
+    meters = [Forwarder(spark, spec).tally] if spec.prefilter else []
+    for tables in (store, message_tally(spark, spec), *meters):
+        for path in tables.unused_paths():
+            print(path)
+
+
+def _repair(arguments: Arguments) -> None:
+    """Count the quarantined events that were only late or timed in a wrong unit."""
+    Repair(*_deployment(arguments)).run()
 
 
 def _journal(arguments: Arguments) -> None:
@@ -159,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         "--now": {"type": _instant, "default": datetime.now(UTC), "help": "the time to act as of"},
         "--dry-run": {"metavar": "FOLDER", "help": "record remote requests there, send none"},
         "--from-topics": {"action": "store_true", "help": "read the changelogs from Kafka"},
-        "--chunks-at-once": {"type": int, "help": "chunks per delivery; all by default"},
+        "--chunks-at-once": {"type": int, "help": "chunks per delivery to each sink"},
         "--format": {"default": "json", "choices": ["json", "parquet", "text"]},
         "--date": {"type": date.fromisoformat, "action": "append", "help": "a date to replace"},
         "--output": {"metavar": "FOLDER", "help": "write Parquet there instead of showing rows"},
@@ -182,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stack", _stack, "spec", "--once", "--dry-run")
     add("rebuild", _rebuild, "spec", "archive", "table", "--format", "--date")
     add("compact", _compact, "spec", "--now")
+    add("repair", _repair, "spec")
     add("journal", _journal, "folder")
     add("query", _query, "name", "data_dir", "--output")
     return parser

@@ -1,5 +1,7 @@
 """UTC time arithmetic on epoch-aligned ticks, independent of the session's time zone."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -15,20 +17,46 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _ISO_SHAPE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
+Clock = Callable[[], datetime]
+
+
+def wall_clock(delay: timedelta = timedelta(0)) -> Clock:
+    """A clock that runs ``delay`` behind the real time."""
+    return lambda: datetime.now(UTC) - delay
+
+
+@dataclass
+class ReplayClock:
+    """A clock for reprocessing history: it moves only when it is set or slept on."""
+
+    now: datetime = EPOCH
+
+    def __call__(self) -> datetime:
+        return self.now
+
+    def sleep(self, seconds: float) -> None:
+        """Let so much time pass at once."""
+        self.now += timedelta(seconds=seconds)
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)
 
 
+def instant(since_epoch: int) -> datetime:
+    """The time so many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def interval(span: timedelta) -> str:
     """``span`` as the text that windows, watermarks and triggers take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-def floor_instant(instant: datetime, step: timedelta) -> datetime:
-    """The start, in UTC, of the tick that holds a zone-aware ``instant``."""
-    return EPOCH + (instant - EPOCH) // step * step
+def floor_instant(time: datetime, step: timedelta) -> datetime:
+    """The start, in UTC, of the tick that holds a zone-aware ``time``."""
+    return EPOCH + (time - EPOCH) // step * step
 
 
 def floor_div(number: Column, divisor: int) -> Column:

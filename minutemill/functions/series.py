@@ -43,13 +43,16 @@ def number_text(value_long: Column, value_double: Column) -> Column:
 
 
 def document_json(measurement: Column, tags: Column, number: Column, time: Column) -> Column:
-    """One flat JSON object of the measurement, the tags, the value and the time."""
+    """One flat JSON object of the measurement, the tags, the value and the time.
+
+    JSON cannot spell NaN, so that value is null.
+    """
     labels = F.to_json(F.map_concat(F.create_map(F.lit("measurement"), measurement), tags))
     return F.concat(
         F.lit('{"@timestamp":"'),
         iso_text(time),
         F.lit('","value":'),
-        number,
+        F.replace(number, F.lit("NaN"), F.lit("null")),
         F.lit(","),
         F.substr(labels, F.lit(2)),
     )

@@ -40,13 +40,18 @@ def compact_archive(
 def compact_store(
     store: JobStore, now: datetime, removal_retention: timedelta = REMOVAL_RETENTION
 ) -> RowCounts:
-    """Compact what an aggregator has appended since the last time; it may keep running."""
+    """Compact an aggregator's changelogs to one row per point and key; it may keep running.
+
+    Both are reported, and the counts of the metric changelog returned.
+    """
     before = store.metric_changelog.read().count()
+    pairs_before = store.lookup_changelog.read().count()
     store.metric_changelog.consolidate(
         lambda rows: compact(rows, POINT_KEY, is_removal(), now - removal_retention)
     )
     store.lookup_changelog.consolidate(lambda rows: latest(rows, LOOKUP_KEY))
     store.rejects.consolidate()
+    _reported(store.lookup_changelog, pairs_before)
     return _reported(store.metric_changelog, before)
 
 

@@ -1,8 +1,10 @@
 """The export job: enriches stored points and delivers them to the configured sinks."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import cached_property, partial
 from math import ceil
 from typing import Protocol
 
@@ -10,16 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutemill.functions.clock import floor_div, floor_instant, micros, micros_between
+from minutemill.functions.clock import (
+    Clock,
+    floor_div,
+    floor_instant,
+    micros,
+    micros_between,
+    wall_clock,
+)
 from minutemill.operators.aggregate import VALUES
 from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.points import is_metric
-from minutemill.operators.render import point_id, render
+from minutemill.operators.render import point_id, render, split_unfit
+from minutemill.session import side_by_side
 from minutemill.sinks.remote import Delivery, search_index_sink, series_database_sink
-from minutemill.sinks.tables import document_table, line_table
-from minutemill.sources.stores import MetricStore
+from minutemill.sinks.tables import TableSink, document_table, line_table
+from minutemill.sources.stores import POINT_KEY, MetricStore
 from minutemill.spec import Spec, Timing
 from minutemill.storage.files import SharedFolder
+from minutemill.storage.keyed import KeyedTable
 from minutemill.storage.versioned import Stamp, VersionedTable
 from minutemill.storage.workspace import cached
 from minutemill.streaming import runner
@@ -28,11 +39,15 @@ log = logging.getLogger(__name__)
 
 ChunkCounts = dict[tuple[str, int], int]
 
-SINK_COLUMNS = ("measurement", "window_start", *VALUES, "line", "doc_id", "doc")
+SINK_COLUMNS = ("measurement", "window_start", *VALUES, "seq", "line_head", "line", "doc_id", "doc")
+_FAILURES = "tick timestamp, sink string, cause string"
 
 
 class Sink(Protocol):
-    """Takes rows of ``SINK_COLUMNS``. A point replaces itself, so any export can be repeated."""
+    """Takes rows of ``SINK_COLUMNS`` and a ``chunk_id``, which is null outside a backfill.
+
+    A point replaces itself, so any export can be repeated.
+    """
 
     def write(self, rendered: DataFrame) -> int:
         """Write the points and return their number."""
@@ -81,31 +96,57 @@ class Exporter:
         self._spec = spec.validated()
         self._store = store
 
+    @cached_property
+    def failed_ticks(self) -> VersionedTable:
+        """The ``tick``, ``sink`` and ``cause`` of each periodic export that did not get through."""
+        return VersionedTable(self._spark, self._spec.state_folder("failures"), schema=_FAILURES)
+
+    @cached_property
+    def set_aside(self) -> KeyedTable:
+        """The points that no database would take, each with its ``reason``."""
+        return KeyedTable(self._spark, self._spec.state_folder("unfit_points"), POINT_KEY)
+
     def export(self, start: datetime | None = None, end: datetime | None = None) -> dict[str, int]:
         """Give every sink the same snapshot of a range of windows; return the points per sink."""
-        with cached(self._enriched(start, end)) as points:
-            rendered = render(points).select(*SINK_COLUMNS)
-            written = {name: sink.write(rendered) for name, sink in self.sinks.items()}
-        log.info("exported %s to %s: %s", start or "the first window", end or "the last", written)
-        return written
+        return self._export(start, end, lambda sink, rendered: sink.write(rendered))
 
     def export_trailing(self, now: datetime) -> dict[str, int]:
         """Export the windows of the lookback before ``now``, the open one included."""
         return self.export(*self._windows_before(now, self._spec.timing.export_lookback))
 
-    def start(self, clock: Callable[[], datetime] = lambda: datetime.now(UTC)) -> StreamingQuery:
-        """Repeat the trailing export every period until stopped.
+    def tick(self, now: datetime) -> None:
+        """One trailing export of the periodic job, which a sink that is down must not end.
 
-        The query reads a stream of ticks rather than the changelog, so it also runs while no
-        revision arrives, and picks up changed lookups.
+        The failure is recorded, and later ticks deliver what is then still within the lookback.
         """
-        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return runner.for_each_batch(
-            ticks,
-            lambda *_: self.export_trailing(clock()),
-            self._spec.state_folder("exporter"),
-            self._spec.timing.export_period,
-        )
+        windows = self._windows_before(now, self._spec.timing.export_lookback)
+        failures = [
+            (now, name, f"{type(outcome).__name__}: {outcome}")
+            for name, outcome in self._export(*windows, _write_or_fail).items()
+            if isinstance(outcome, Exception)
+        ]
+        for failure in failures:
+            log.warning("the export of %s did not reach %s: %s", *failure)
+        if failures:
+            self.failed_ticks.append(self._spark.createDataFrame(failures, _FAILURES))
+            self.failed_ticks.tidy()
+
+    def run(
+        self,
+        clock: Clock = wall_clock(),
+        sleep: Callable[[float], None] = time.sleep,
+        until: datetime | None = None,
+    ) -> None:
+        """Tick once per period of ``clock``, also without new revisions, ``until`` or for good."""
+        period = self._spec.timing.export_period
+        while until is None or clock() <= until:
+            self.tick(now := clock())
+            sleep(max((floor_instant(now, period) + period - clock()).total_seconds(), 0))
+
+    def start(self, clock: Clock = wall_clock()) -> StreamingQuery:
+        """Like :meth:`run`, as a query that works beside others until it is stopped."""
+        checkpoint, period = self._spec.state_folder("exporter"), self._spec.timing.export_period
+        return runner.on_timer(self._spark, lambda: self.tick(clock()), checkpoint, period)
 
     def backfill(
         self, now: datetime, chunks_at_once: int | None = None, folder: str | None = None
@@ -113,9 +154,9 @@ class Exporter:
         """Export the horizon before ``now``; return the points per metric and chunk.
 
         One scan writes the lines and documents of every chunk. They go to the sinks newest first,
-        ``chunks_at_once`` at a time to spare a busy database, or else all together. Finished
-        deliveries are noted in ``folder``, by default one named after ``now``, so that a second
-        call does only what is left.
+        ``chunks_at_once`` at a time. By default a database gets them one by one, and a table, which
+        takes all or nothing, in one job. Finished deliveries are noted in ``folder``, by default
+        one named after ``now``, so a second call resumes at each sink's first unfinished chunk.
         """
         timing = self._spec.timing
         start, end = self._windows_before(now, timing.backfill_horizon)
@@ -126,27 +167,56 @@ class Exporter:
         snapshot.append(chunks, Stamp("snapshot"))
 
         staged, finished = snapshot.read(), SharedFolder(self._spark, f"{folder}/finished")
-        step = chunks_at_once or chunk_count(timing)
-        for first in range(0, chunk_count(timing), step):
-            last = first + step - 1
-            for name, sink in self.sinks.items():
-                note = f"{name}-chunks-{first}-to-{last}"
-                if not finished.has(note):
-                    written = sink.write(staged.where(F.col("chunk_id").between(first, last)))
-                    finished.publish_text(note, str(written))
-                    log.info("backfill wrote %d points: %s", written, note)
+        for first, last, name in self._deliveries_left(finished, chunks_at_once):
+            note = f"{name}-chunks-{first}-to-{last}"
+            written = self.sinks[name].write(staged.where(F.col("chunk_id").between(first, last)))
+            finished.publish_text(note, str(written))
+            log.info("backfill wrote %d points: %s", written, note)
         sizes = sorted(staged.groupBy("measurement", "chunk_id").count().collect())
         counts = {(measurement, chunk): size for measurement, chunk, size in sizes}
         log.info("backfill points per metric and chunk: %s", counts)
         return counts
 
+    def _deliveries_left(
+        self, finished: SharedFolder, chunks_at_once: int | None
+    ) -> list[tuple[int, int, str]]:
+        """The first chunk, last chunk and sink of each, the newest chunks first."""
+        chunks, left = chunk_count(self._spec.timing), []
+        for name, sink in self.sinks.items():
+            notes = finished.matching(f"{name}-chunks-*")
+            resume_at = max((int(note.rpartition("-")[2]) + 1 for note in notes), default=0)
+            step = chunks_at_once or (chunks if isinstance(sink, TableSink) else 1)
+            left += [(first, first + step - 1, name) for first in range(resume_at, chunks, step)]
+        return sorted(left)
+
+    def _export(self, start: datetime | None, end: datetime | None, write: Callable) -> dict:
+        """What ``write`` gives for each sink. A slow sink does not hold up the others."""
+        with cached(self._enriched(start, end)) as points:
+            no_chunk = F.lit(None).cast("int").alias("chunk_id")
+            rendered = render(points).select(*SINK_COLUMNS, no_chunk)
+            writes = (partial(write, sink, rendered) for sink in self.sinks.values())
+            written = dict(zip(self.sinks, side_by_side(self._spark, *writes)))
+        log.info("exported %s to %s: %s", start or "the first window", end or "the last", written)
+        return written
+
     def _windows_before(self, now: datetime, span: timedelta) -> tuple[datetime, datetime]:
         window = self._spec.timing.window
         return floor_instant(now - span, window), floor_instant(now, window)
 
     def _enriched(self, start: datetime | None, end: datetime | None) -> DataFrame:
         points = self._store.points(start, end).where(is_metric(*self._spec.metrics))
-        points = points.select("measurement", "tags", "window_start", *VALUES)
+        points = points.select(*POINT_KEY, *VALUES, "seq")
+        if any(metric.action == "mean" for metric in self._spec.metrics):
+            points, unfit = split_unfit(points)
+            if not unfit.isEmpty():
+                self.set_aside.upsert(unfit)
         if self._spec.stable_ids:
             points = points.withColumn("doc_id", point_id())
         return enrich_declared(points, self._store.mappings(), self._spec)
+
+
+def _write_or_fail(sink: Sink, rendered: DataFrame) -> int | Exception:
+    try:
+        return sink.write(rendered)
+    except Exception as error:
+        return error

@@ -1,7 +1,7 @@
 """The batch form of the whole job, for archives: no pre-filter and no limit on lateness."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -35,10 +35,12 @@ def report_problems(spec: Spec) -> None:
         log.warning("specification: %s", problem)
 
 
-def store_points_and_lookups(parsed: DataFrame, spec: Spec, folder: str) -> Learned:
+def store_points_and_lookups(
+    parsed: DataFrame, spec: Spec, folder: str, aggregate: Callable = aggregate_points
+) -> Learned:
     """Compute the usable metrics and learn the lookups, as two new tables under ``folder``."""
     events = only_events(parsed)
-    points = aggregate_points(events, spec.usable_metrics, spec.timing.window)
+    points = aggregate(events, spec.usable_metrics, spec.timing.window)
     return Learned(
         write_table(points, f"{folder}/points"),
         write_table(learn_lookups(events, spec.lookups), f"{folder}/lookups"),

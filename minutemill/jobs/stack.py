@@ -11,30 +11,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutemill.jobs.exporter import Exporter, configured_sinks
 from minutemill.sinks.remote import Delivery
+from minutemill.sources.stores import JobStore
 from minutemill.spec import Spec
 from minutemill.streaming.aggregator import Aggregator
-from minutemill.streaming.prefilter import route_counts, start_prefilter
+from minutemill.streaming.prefilter import Forwarder
 from minutemill.streaming.runner import await_all
+from minutemill.streaming.watchdog import CounterWatchdog
 
 log = logging.getLogger(__name__)
 
 
+def start_prefilter(spark: SparkSession, spec: Spec) -> list[StreamingQuery]:
+    """Start the pre-filter and its meters, to run until they are stopped."""
+    forwarder = Forwarder(spark, spec)
+    return [forwarder.start(spec.timing.count_period), forwarder.start_meters()]
+
+
+def start_aggregator(
+    spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()
+) -> list[StreamingQuery]:
+    """Start the aggregator and its watchdog, to run until they are stopped."""
+    aggregating = Aggregator(spark, spec, delivery).start(spec.timing.publish_period)
+    return [aggregating, CounterWatchdog(spark, spec, delivery).start()]
+
+
 def start_stack(
     spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()
 ) -> list[StreamingQuery]:
     """Start every stage, to run until it is stopped."""
-    aggregator = Aggregator(spark, spec, delivery)
-    exporter = Exporter(spark, spec, aggregator.store, configured_sinks(spark, spec, delivery))
-    prefilter = [start_prefilter(spark, spec, spec.timing.count_period)] if spec.prefilter else []
-    return [*prefilter, *aggregator.start(), exporter.start()]
+    exporter = _exporter(spark, spec, delivery)
+    prefilter = start_prefilter(spark, spec) if spec.prefilter else []
+    return [*prefilter, *start_aggregator(spark, spec, delivery), exporter.start()]
 
 
-def drain_stack(spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()) -> dict[str, int]:
-    """Work through the feed as it is now, export all windows and return the points per sink."""
+def catch_up(spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()) -> None:
+    """Let the pre-filter and the aggregator work through the feed as it is now."""
     aggregator = Aggregator(spark, spec, delivery)
     if spec.prefilter:
-        prefilter = start_prefilter(spark, spec)
-        await_all(prefilter)
-        log.info("pre-filter routes: %s", route_counts(prefilter))
+        forwarder = Forwarder(spark, spec)
+        await_all(forwarder.start())
+        log.info("pre-filter routes: %s", forwarder.route_counts())
     aggregator.catch_up()
-    return Exporter(spark, spec, aggregator.store, configured_sinks(spark, spec, delivery)).export()
+
+
+def drain_stack(spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()) -> dict[str, int]:
+    """Catch up with the feed, export all windows and return the points per sink."""
+    catch_up(spark, spec, delivery)
+    return _exporter(spark, spec, delivery).export()
+
+
+def _exporter(spark: SparkSession, spec: Spec, delivery: Delivery) -> Exporter:
+    spec.require("home")
+    sinks = configured_sinks(spark, spec, delivery)
+    return Exporter(spark, spec, JobStore(spark, spec.home), sinks)

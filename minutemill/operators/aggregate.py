@@ -20,6 +20,7 @@ from minutemill.functions.literals import constant
 from minutemill.spec import Metric
 
 VALUES = ("value_long", "value_double")
+TOTALS = ("total", "events")
 
 
 def has_tags(metric: Metric) -> Column:
@@ -72,23 +73,41 @@ def fan_out(events: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     return _fan_out(events, metrics, declared_series, "string").drop("definition")
 
 
-def _windows(samples: DataFrame, metrics: Sequence[Metric], window: timedelta) -> DataFrame:
-    is_mean = F.col("measurement").isin([each.name for each in metrics if each.action == "mean"])
+def _windows(samples: DataFrame, window: timedelta) -> DataFrame:
     return (
         samples.groupBy(
             F.window("event_time", interval(window)), "measurement", "definition", "series"
         )
         .agg(F.sum("amount").alias("total"), F.count("*").alias("events"))
-        .select(
-            "measurement",
-            "series",
-            F.col("window.start").alias("window_start"),
-            F.when(~is_mean, F.col("total")).alias("value_long"),
-            F.when(is_mean, F.col("total") / F.col("events")).alias("value_double"),
-        )
+        .select("measurement", "series", F.col("window.start").alias("window_start"), *TOTALS)
     )
 
 
+def _per_metric(metrics: Sequence[Metric], names: Callable[[Metric], Sequence[str]]) -> Column:
+    lists = {metric.name: list(names(metric)) for metric in metrics}
+    return constant(lists, "map<string, array<string>>")[F.col("measurement")]
+
+
+def point_values(metrics: Sequence[Metric], total: Column, events: Column) -> dict[str, Column]:
+    """The two value columns of a point whose ``events`` add up to ``total``."""
+    is_mean = F.col("measurement").isin([each.name for each in metrics if each.action == "mean"])
+    return {"value_long": F.when(~is_mean, total), "value_double": F.when(is_mean, total / events)}
+
+
+def _with_values(totals: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    return totals.withColumns(point_values(metrics, *map(F.col, TOTALS)))
+
+
+def points_with_totals(
+    events: DataFrame, metrics: Sequence[Metric], window: timedelta = MINUTE
+) -> DataFrame:
+    """:func:`aggregate_points` with the ``total`` and ``events`` that let a mean be added to."""
+    samples = _fan_out(events, metrics, _tag_texts, "array<string>")
+    tags = F.map_from_arrays(_per_metric(metrics, _tag_names), "series").alias("tags")
+    totals = _windows(samples, window).select("measurement", tags, "window_start", *TOTALS)
+    return _with_values(totals, metrics)
+
+
 def aggregate_points(
     events: DataFrame, metrics: Sequence[Metric], window: timedelta = MINUTE
 ) -> DataFrame:
@@ -97,21 +116,38 @@ def aggregate_points(
     The grouping columns are the same for any list of metrics, so a stream keeps its open windows
     when metrics are added or removed between runs.
     """
-    samples = _fan_out(events, metrics, _tag_texts, "array<string>")
-    tag_names = constant(
-        {metric.name: _tag_names(metric) for metric in metrics}, "map<string, array<string>>"
-    )
-    tags = F.map_from_arrays(tag_names[F.col("measurement")], "series")
-    return _windows(samples, metrics, window).select(
-        "measurement", tags.alias("tags"), "window_start", *VALUES
-    )
+    return points_with_totals(events, metrics, window).drop(*TOTALS)
 
 
 def aggregate_series(
     events: DataFrame, metrics: Sequence[Metric], window: timedelta = MINUTE
 ) -> DataFrame:
     """Like :func:`aggregate_points`, but identified by the text ``series`` in place of tags."""
-    return _windows(_fan_out(events, metrics, declared_series, "string"), metrics, window)
+    totals = _windows(_fan_out(events, metrics, declared_series, "string"), window)
+    return _with_values(totals, metrics).drop(*TOTALS)
+
+
+def aggregate_tagged_series(
+    events: DataFrame, metrics: Sequence[Metric], window: timedelta = MINUTE
+) -> DataFrame:
+    """The rows of :func:`aggregate_series` with ``tags`` to look values up by.
+
+    Series text is not escaped, so several sets of tags can spell it; the least stands for them.
+    """
+    spelled = F.transform(
+        _per_metric(metrics, lambda metric: metric.tags),
+        lambda name: F.concat(name, F.lit("="), F.col("tags")[name]),
+    )
+    totals = (
+        points_with_totals(events, metrics, window)
+        .withColumn("series", F.concat_ws(",", "measurement", spelled))
+        .groupBy("measurement", "series", "window_start")
+        .agg(
+            F.map_from_entries(F.min(F.map_entries("tags"))).alias("tags"),
+            *(F.sum(name).alias(name) for name in TOTALS),
+        )
+    )
+    return _with_values(totals, metrics).drop(*TOTALS)
 
 
 def feeding_rows(rows: DataFrame, metric: Metric, window: timedelta = MINUTE) -> DataFrame:

@@ -32,11 +32,6 @@ def latest(changelog: DataFrame, keys: Sequence[str], *extras: Column) -> DataFr
     )
 
 
-def current_values(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`latest` without the columns that say when a row was published."""
-    return latest(changelog, keys).drop("seq", "written_at")
-
-
 def own_values(metrics: Sequence[Metric]) -> dict[str, Column]:
     """The two value columns, each null unless it is the one that the row's metric uses."""
     is_mean = F.col("measurement").isin([each.name for each in metrics if each.action == "mean"])

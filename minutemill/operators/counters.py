@@ -1,40 +1,49 @@
 """Message counters: rows of ``hostname``, ``sampled_at`` and the cumulative ``message_total``."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from math import exp
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from minutemill.functions.clock import DAY, HOUR, MINUTE, floor_time, shift, tick_number
+from minutemill.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, shift, tick_number
 from minutemill.functions.series import tag_map
-from minutemill.operators.ordered import Adjacent, Fold, scan
+from minutemill.operators.ordered import Adjacent, Fold, look_back, scan
 
 MESSAGE_COUNT = "messageCount"
 UNKNOWN_SOURCE = "unknown"
 
+METER_TICK = 5 * SECOND
+_METER_HORIZON = MINUTE
+# After 15 minutes a tick weighs less than a millionth, and is forgotten.
+METER_MEMORY = 15 * MINUTE
 
-def _source() -> Column:
+
+def source_name() -> Column:
+    """The name under which a log's shipper is counted."""
     return F.when(F.col("shipper") != "", F.col("shipper")).otherwise(UNKNOWN_SOURCE)
 
 
-def add_messages(counters: DataFrame, events: DataFrame) -> DataFrame:
-    """``counters``, one row per source, after ``events`` have been taken in as well."""
-    arrivals = events.select(
-        _source().alias("hostname"),
-        F.col("arrived_at").alias("sampled_at"),
-        F.lit(1).alias("message_total"),
-    )
-    return (
-        arrivals.unionByName(counters)
-        .groupBy("hostname")
-        .agg(F.max("sampled_at").alias("sampled_at"), F.sum("message_total").alias("message_total"))
-    )
+def with_rate(ticks: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+    """Add ``rate_1m``, the exponentially weighted ``messages`` per second, to numbered ticks."""
+    decay = METER_TICK / _METER_HORIZON
+    reach = METER_MEMORY // METER_TICK - 1
+
+    def rate(window: WindowSpec, tick: Column) -> dict[str, Column]:
+        # The weight of an earlier tick splits into a factor for each of the two ticks.
+        remembered = window.rangeBetween(-reach, 0)
+        weighted = F.sum(F.col("messages") * F.exp(tick * decay)).over(remembered)
+        per_second = (1 - exp(-decay)) / METER_TICK.total_seconds()
+        return {"rate_1m": weighted * F.exp(-tick * decay) * per_second}
+
+    return look_back(ticks, keys, number, reach, rate)
 
 
 def sample_counters(events: DataFrame, period: timedelta) -> DataFrame:
     """Each source's counter at the end of every tick in which it moved, by ``messages``."""
     tick_end = shift(floor_time("arrived_at", period), period)
-    ticks = events.groupBy(_source().alias("hostname"), tick_end.alias("sampled_at")).agg(
+    ticks = events.groupBy(source_name().alias("hostname"), tick_end.alias("sampled_at")).agg(
         F.count("*").alias("messages")
     )
     before = {"message_total": Fold(F.sum, F.col("messages"))}

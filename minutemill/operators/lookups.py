@@ -47,8 +47,11 @@ def learn_lookups(events: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 
 def current_mappings(changelog: DataFrame) -> DataFrame:
-    """The last row of every key that has not been removed."""
-    return latest(changelog, LOOKUP_KEY).where(F.col("lookup_value").isNotNull())
+    """The last row of every key that has not been removed.
+
+    Repeated pairs are reduced first, which takes a hash table where carrying a text takes a sort.
+    """
+    return latest(latest(changelog, PAIR), LOOKUP_KEY).where(F.col("lookup_value").isNotNull())
 
 
 def lookup_table(pairs: DataFrame, lookup: Lookup, *extras: str) -> DataFrame:

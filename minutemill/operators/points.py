@@ -1,12 +1,12 @@
 """Selecting, reshaping and combining stored points."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutemill.functions.clock import HOUR, floor_time, utc_date
+from minutemill.functions.clock import HOUR, floor_time, instant, utc_date
 from minutemill.functions.series import tag_map
 from minutemill.spec import Metric
 
@@ -26,6 +26,20 @@ def with_date(points: DataFrame) -> DataFrame:
     return points.withColumn("date", utc_date("window_start"))
 
 
+def window_range(points: DataFrame) -> tuple[datetime, datetime] | None:
+    """The first and the last ``window_start`` of ``points``, or None if there are none."""
+    start = F.unix_micros("window_start")
+    first, last = points.agg(F.min(start), F.max(start)).first()
+    return None if first is None else (instant(first), instant(last))
+
+
+def on_dates(start: datetime | None, end: datetime | None) -> Callable[[Mapping[str, str]], bool]:
+    """A test for the partitions, by ``date``, that can hold windows from ``start`` to ``end``."""
+    first = date.min if start is None else start.astimezone(UTC).date()
+    last = date.max if end is None else end.astimezone(UTC).date()
+    return lambda partition: str(first) <= partition["date"] <= str(last)
+
+
 def in_time_range(points: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The points whose window starts from ``start`` to ``end``, both included and optional.
 

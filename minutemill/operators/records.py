@@ -43,7 +43,7 @@ def pair_records(pairs: DataFrame) -> DataFrame:
 
 def pairs_from(records: DataFrame) -> DataFrame:
     """The inverse of :func:`pair_records`."""
-    value = "lookup_value string, seq bigint, written_at timestamp"
+    value = "lookup_value string, seq decimal(38, 0), written_at timestamp"
     return records.select(
         F.col("topic").alias("lookup_name"),
         F.col("key").cast("string").alias("lookup_key"),

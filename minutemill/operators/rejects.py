@@ -1,14 +1,17 @@
 """Why a log was passed over. A bad record becomes a row here and never fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions import fields
+from minutemill.functions.clock import floor_time, shift
 from minutemill.operators.aggregate import has_tags
-from minutemill.operators.events import untimely_reason
+from minutemill.operators.events import is_accepted, restated_payload, untimely_reason
 from minutemill.spec import Acceptance, Lookup, Metric, Spec
 
-REJECT_SCHEMA = "seq bigint, stage string, check_name string, reason string, payload string"
+LAGGING = "lagging"
 
 
 def metric_reason(metric: Metric) -> Column:
@@ -48,8 +51,10 @@ def _event_checks(spec: Spec) -> list[Column]:
     return metrics + [_check("lookup", each.name, _lookup_reason(each)) for each in spec.lookups]
 
 
-def find_rejects(parsed: DataFrame, spec: Spec, acceptance: Acceptance | None = None) -> DataFrame:
-    """One row per parsed log and failed check.
+def find_rejects(
+    parsed: DataFrame, spec: Spec, acceptance: Acceptance | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per parsed log and failed check, with the log's payload and the columns ``keep``.
 
     A log that is unreadable, has no valid time or, given an ``acceptance``, is untimely fails
     once. Any other is checked against each metric and each lookup on its own.
@@ -58,11 +63,24 @@ def find_rejects(parsed: DataFrame, spec: Spec, acceptance: Acceptance | None =
     checks = F.when(unusable.isNotNull(), F.array(unusable)).otherwise(event_checks)
     return (
         parsed.withColumn("unusable", unusable_log(acceptance))
-        .select("seq", F.inline(checks), "payload")
+        .select("seq", F.inline(checks), "payload", *keep)
         .where(F.col("reason").isNotNull())
     )
 
 
+def lagging_rejects(
+    parsed: DataFrame, spec: Spec, released_until: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`find_rejects`, for the timely events whose window a stream had released.
+
+    Nothing was wrong with these logs, so their payloads have been shed and are stated anew.
+    """
+    window_end = shift(floor_time("event_time", spec.timing.window), spec.timing.window)
+    check = F.inline(F.array(_check("time", "delivery", F.lit(LAGGING))))
+    lagging = parsed.where(is_accepted(spec.acceptance) & (window_end <= released_until))
+    return lagging.select("seq", check, restated_payload(spec).alias("payload"), *keep)
+
+
 def shed_good_payloads(
     parsed: DataFrame, spec: Spec, acceptance: Acceptance | None = None
 ) -> DataFrame:

@@ -18,6 +18,12 @@ def point_id(tags: Column | None = None) -> Column:
     return series.document_id(text, F.col("window_start"))
 
 
+def split_unfit(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points that a database can take, and with a ``reason`` those that it would refuse."""
+    unfit = points.where(F.isnan("value_double")).withColumn("reason", F.lit("not_a_number"))
+    return points.where(~F.isnan("value_double")), unfit
+
+
 def render(points: DataFrame) -> DataFrame:
     """Add each point's time-series line and search document.
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions import fields
@@ -36,3 +36,8 @@ def route_logs(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
 def included_logs(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     """The logs that meet the conditions themselves, unchanged."""
     return route_logs(logs, contains).where(F.col("route") == INCLUDE).select(*logs.columns)
+
+
+def meter_of(route: str = "route") -> Column:
+    """The column ``meter``: the name under which the logs of a ``route`` are metered."""
+    return F.when(F.col(route) == INCLUDE, "processed").otherwise("dropped").alias("meter")

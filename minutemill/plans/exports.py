@@ -1,26 +1,53 @@
 """Exporting stored metrics to the time-series sink and the search index."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutemill import cdn
-from minutemill.functions.clock import iso_text
-from minutemill.jobs.exporter import Exporter, chunk_id
+from minutemill.functions.clock import Clock, ReplayClock, iso_text
+from minutemill.jobs.exporter import Exporter, Sink
 from minutemill.operators.aggregate import VALUES
 from minutemill.operators.enrich import enrich
 from minutemill.operators.points import pack_tags
-from minutemill.operators.render import LINE_KEY, render
+from minutemill.operators.render import LINE_KEY, render, split_unfit
+from minutemill.session import side_by_side
 from minutemill.sinks.files import write_bulk_files, write_line_files
 from minutemill.sinks.remote import dry_run, read_journal, search_index_sink, series_database_sink
-from minutemill.sinks.tables import read_both_tables
+from minutemill.sinks.tables import document_table, line_table, read_both_tables
 from minutemill.sources.stores import ArchiveStore
 from minutemill.spec import SearchIndex
-from minutemill.storage.workspace import materialize, new_folder
+from minutemill.storage.workspace import materialize, new_folder, write_table
 
 EXPORT_TIME = datetime(2024, 3, 6, 23, 50, 30, tzinfo=UTC)
 
+Period = tuple[datetime, datetime]
+
+
+def _minutes(first: int, last: int) -> Period:
+    return EXPORT_TIME.replace(minute=first, second=0), EXPORT_TIME.replace(minute=last, second=0)
+
+
+TICKS = _minutes(40, 55)
+OUTAGES = {"documents": _minutes(42, 53), "lines": _minutes(47, 49)}
+
+
+@dataclass(frozen=True)
+class _DownAtTimes:
+    """A sink that refuses everything while ``clock`` is within ``outage``."""
+
+    sink: Sink
+    outage: Period
+    clock: Clock
+
+    def write(self, rendered: DataFrame) -> int:
+        if self.outage[0] <= self.clock() <= self.outage[1]:
+            raise ConnectionRefusedError(f"down until {self.outage[1]}")
+        return self.sink.write(rendered)
+
 
 def _rendered_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ArchiveStore(spark, data_dir)
@@ -38,9 +65,17 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_search_documents(
     spark: SparkSession, data_dir: str, index: str = "traffic"
 ) -> DataFrame:
-    """Write every stored point, enriched, as a document in bulk files for ``index``."""
-    rendered = _rendered_snapshot(spark, data_dir)
-    write_bulk_files(rendered, new_folder(spark, "bulk"), index, SearchIndex.batch_size)
+    """Write every stored point, enriched, as a document in bulk files for ``index``.
+
+    A point whose mean is NaN goes to a table beside them instead, with its reason.
+    """
+    rendered, folder = _rendered_snapshot(spark, data_dir), new_folder(spark, "documents")
+    fit, unfit = split_unfit(rendered)
+    side_by_side(
+        spark,
+        lambda: write_bulk_files(fit, f"{folder}/bulk", index, SearchIndex.batch_size),
+        lambda: write_table(unfit.select("doc_id", "seq", "reason"), f"{folder}/set_aside"),
+    )
     timestamp_text = iso_text("window_start").alias("timestamp_text")
     return rendered.select("doc_id", "series", timestamp_text, *VALUES, "doc")
 
@@ -66,12 +101,32 @@ def export_backfill(spark: SparkSession, data_dir: str, now: datetime = EXPORT_T
     """Re-export the day before ``now`` in chunks of an hour, and read both sinks."""
     spec = cdn.bundled_spec("regional_stack", new_folder(spark, "backfill"))
     Exporter(spark, spec, ArchiveStore(spark, data_dir)).backfill(now)
-    chunk = chunk_id(now, spec.timing).alias("chunk_id")
     return read_both_tables(spark, spec).select(
-        "doc_id", chunk, "line", "measurement", "window_start", "value_long"
+        "doc_id", "chunk_id", "line", "measurement", "window_start", "value_long"
     )
 
 
+def export_through_sink_outage(
+    spark: SparkSession,
+    data_dir: str,
+    ticks: Period = TICKS,
+    outages: Mapping[str, Period] = OUTAGES,
+) -> DataFrame:
+    """Replay the periodic export with an outage of each sink, and read what they then hold."""
+    spec = cdn.bundled_spec("regional_stack", new_folder(spark, "outage"))
+    clock = ReplayClock(ticks[0])
+    tables = {"documents": document_table(spark, spec), "lines": line_table(spark, spec)}
+    sinks = {name: _DownAtTimes(table, outages[name], clock) for name, table in tables.items()}
+    exporter = Exporter(spark, spec, ArchiveStore(spark, data_dir, clock), sinks)
+    exporter.run(clock, clock.sleep, until=ticks[1])
+
+    def stored(name: str, entry: str) -> DataFrame:
+        named = F.lit(name).alias("sink"), F.col(entry).alias("entry")
+        return tables[name].read().select(*named, "window_start", "value_long")
+
+    return stored("documents", "doc_id").unionByName(stored("lines", "line_head"))
+
+
 def send_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run a full export to both remote sinks, and list the entries of the recorded requests."""
     spec = cdn.bundled_spec("remote_sinks", new_folder(spark, "dry-run"))

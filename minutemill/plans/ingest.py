@@ -3,21 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from minutemill import cdn
 from minutemill.functions import fields
+from minutemill.functions.clock import ReplayClock
 from minutemill.jobs.decode import decode_logs
+from minutemill.operators.counters import METER_TICK
 from minutemill.operators.events import parse_declared, parse_logs, typed_columns
 from minutemill.operators.payloads import project_fields
 from minutemill.operators.rejects import find_rejects
 from minutemill.operators.routing import included_logs, route_logs
 from minutemill.sources.feed import read_folder, stream_feed
-from minutemill.sources.replay import replay
+from minutemill.sources.replay import POLL_PERIOD, replay
 from minutemill.sources.tables import log_feed, read_logs, read_table
 from minutemill.spec import Folder, Prefilter, Spec
 from minutemill.storage.workspace import new_folder, write_table
 from minutemill.streaming import runner
-from minutemill.streaming.prefilter import read_forwarded, route_counts, start_prefilter
+from minutemill.streaming.prefilter import Forwarder, read_forwarded
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = stream_feed(spark, log_feed(data_dir), f"{home}/state")
     writer = logs.writeStream.format(landing.format).option("path", landing.path)
     runner.await_all(runner.start(spark, writer, f"{home}/state/position", every=None))
-    return read_folder(spark, landing)
+    return read_folder(spark, landing).withColumn("seq", F.col("seq").cast("long"))
 
 
 def project_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +62,32 @@ def write_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_folder(spark, "filtered-lines")
     lines = Folder(f"{home}/filtered", "text")
     spec = Spec(home=home, feed=lines, prefilter=Prefilter(log_feed(data_dir), cdn.REGIONAL_FILTER))
-    runner.await_all(start_prefilter(spark, spec))
-    return read_folder(spark, lines).select("payload")
+    runner.await_all(Forwarder(spark, spec).start())
+    return spark.read.text(lines.path).toDF("payload")
 
 
 def prefilter_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pre-filter over the replayed feed, with a restart, and read what it forwarded."""
     spec = cdn.bundled_spec("regional_stack", new_folder(spark, "prefilter"))
     for _ in replay(read_table(spark, data_dir, "raw_logs"), "seq", spec.prefilter.feed.path):
-        query = start_prefilter(spark, spec)
-        runner.await_all(query)
-        log.info("pre-filter routes: %s", route_counts(query))
-    return read_forwarded(spark, spec.feed).select("seq", "payload", "route")
+        forwarder = Forwarder(spark, spec)
+        runner.await_all(forwarder.start())
+    log.info("pre-filter routes: %s", forwarder.route_counts())
+    return read_forwarded(spark, spec.feed).select(F.col("seq").cast("long"), "payload", "route")
+
+
+def stream_prefilter_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the running pre-filter publish totals and rates every five seconds of the feed's time."""
+    spec, clock = cdn.bundled_spec("regional_stack", new_folder(spark, "meters")), ReplayClock()
+    logs = read_table(spark, data_dir, "raw_logs")
+    for _ in replay(logs, "arrived_at", spec.prefilter.feed.path):
+        forwarder = Forwarder(spark, spec, clock)
+        with runner.while_running(forwarder.start(POLL_PERIOD)) as query:
+            query.processAllAvailable()
+            # Parts begin on the hour, so none adds to the last tick of the one before.
+            clock.now = forwarder.tally.last_arrival() + METER_TICK
+            forwarder.publish_readings()
+    return forwarder.readings()
 
 
 def decode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:

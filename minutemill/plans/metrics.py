@@ -14,6 +14,7 @@ from minutemill.operators.aggregate import (
     VALUES,
     aggregate_points,
     aggregate_series,
+    aggregate_tagged_series,
     fan_out,
     windowed_metric,
 )
@@ -76,11 +77,12 @@ def enrich_declared_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = Spec(read_metrics(spark, data_dir), read_lookups(spark, data_dir))
     report_problems(spec)
     events = materialize(_events(spark, data_dir, spec).drop("payload", "shipper"), "events")
-    points, mappings = store_points_and_lookups(events, spec, new_folder(spark, "declared"))
-    series = series_text(F.col("measurement"), F.col("tags"))
-    return enrich_declared(points.withColumn("series", series), mappings, spec).select(
-        "measurement", "series", "window_start", series.alias("enriched_series"), *VALUES
-    )
+    folder = new_folder(spark, "declared")
+    points, mappings = store_points_and_lookups(events, spec, folder, aggregate_tagged_series)
+    appended = F.map_filter("tags", lambda name, _: ~F.array_contains("own_tags", name))
+    enriched_series = series_text(F.col("series"), appended).alias("enriched_series")
+    enriched = enrich_declared(points.withColumn("own_tags", F.map_keys("tags")), mappings, spec)
+    return enriched.select("measurement", "series", "window_start", enriched_series, *VALUES)
 
 
 def rebuild_metrics_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,14 @@ _DOCUMENT = ("doc_id", *cdn.POINT, "cachegroup", "cdn", *VALUES)
 
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a full export into a new version of the index, keeping the notes that people added."""
+    """Merge a full export into a new version of the index, keeping all fields that it lacks."""
     store = ArchiveStore(spark, data_dir)
     points = enrich(store.live(), store.mappings(), cdn.HIERARCHY)
-    exported = render(points.withColumn("tags", tag_map(cdn.ENRICHED_TAGS))).select(*_DOCUMENT)
-    stored = read_table(spark, data_dir, "search_documents").select(*_DOCUMENT, "note")
+    rendered = render(points.withColumn("tags", tag_map(cdn.ENRICHED_TAGS)))
+    exported = latest(rendered.select(*_DOCUMENT, "seq"), ["doc_id"]).drop("seq")
     index = VersionedTable(spark, new_folder(spark, "merged-index"))
-    index.replace(upsert(stored, exported, ["doc_id"]))
-    return index.read()
+    index.replace(upsert(read_table(spark, data_dir, "search_documents"), exported, ["doc_id"]))
+    return index.read().select(*_DOCUMENT, "note", "outcome")
 
 
 def upsert_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,46 @@
 """The streaming jobs, run over archived tables.
 
-A table that is replayed arrives in two parts, and the job is stopped and resumed in between.
+A table that is replayed arrives in parts of bounded size. Unless a query says otherwise, the job is
+stopped and resumed between them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutemill import cdn
-from minutemill.functions.clock import MINUTE
-from minutemill.jobs.stack import drain_stack
+from minutemill.functions.clock import MINUTE, ReplayClock
+from minutemill.jobs.compaction import compact_store
+from minutemill.jobs.exporter import Exporter
+from minutemill.jobs.repair import Repair, RepairRule
+from minutemill.jobs.stack import catch_up
 from minutemill.operators.aggregate import VALUES
+from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.points import unpack_tags
+from minutemill.operators.render import render
+from minutemill.sinks.remote import dry_run
 from minutemill.sinks.tables import read_both_tables
-from minutemill.sources.replay import replay
+from minutemill.sources.replay import POLL_PERIOD, replay
 from minutemill.sources.stores import JobStore
-from minutemill.sources.tables import log_feed, read_table
-from minutemill.spec import Metric, Timing
+from minutemill.sources.tables import read_table
+from minutemill.spec import Metric, SeriesDatabase, Timing
 from minutemill.storage.workspace import new_folder
 from minutemill.streaming.aggregator import Aggregator
 from minutemill.streaming.deduplicated import DeduplicatedMetric
 from minutemill.streaming.group_totals import GroupTotals
 from minutemill.streaming.index_sync import IndexSync
-from minutemill.streaming.runner import await_all
+from minutemill.streaming.runner import await_all, while_running
 from minutemill.streaming.silences import SilenceWatchdog
 from minutemill.streaming.value_changes import ValueChanges
+from minutemill.streaming.watchdog import CounterWatchdog
 from minutemill.streaming.windows import ClosedMinutes, RevisedMinutes, SlidingErrorRate
 
+COMPACTIONS = (datetime(2024, 3, 4, 23, 45, tzinfo=UTC), datetime(2024, 3, 5, 23, 45, tzinfo=UTC))
+
 
 def aggregate_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the aggregator over the feed and return the last revision of every standard point."""
@@ -47,7 +58,7 @@ def stream_tumbling_update(
     spec = cdn.bundled_spec("all_traffic", new_folder(spark, "tumbling"))
     spec = replace(spec, metrics=(metric,), lookups=(), timing=Timing(window=window))
     for _ in replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path):
-        await_all(Aggregator(spark, spec).start_windows())
+        Aggregator(spark, spec).catch_up()
     points = unpack_tags(JobStore(spark, spec.home).points(), metric.tags)
     return points.select(*metric.tags, "window_start", "value_long")
 
@@ -63,7 +74,7 @@ def restart_with_added_metric(
     logs = read_table(spark, data_dir, "raw_logs")
     parts = replay(logs, "arrived_at", spec.feed.path, cuts=[restart_at])
     for _, metrics in zip(parts, declared, strict=True):
-        await_all(Aggregator(spark, replace(spec, metrics=metrics)).start_windows())
+        Aggregator(spark, replace(spec, metrics=metrics)).catch_up()
     tags = cdn.STATUS_COUNT.tags
     points = unpack_tags(JobStore(spark, spec.home).points(), tags)
     return points.select("measurement", *tags, "window_start", "value_long")
@@ -72,24 +83,88 @@ def restart_with_added_metric(
 def logs_to_sinks_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regional stack from raw logs to both sinks, and read the sinks."""
     spec = cdn.bundled_spec("regional_stack", new_folder(spark, "stack"))
-    drain_stack(spark, replace(spec, prefilter=replace(spec.prefilter, feed=log_feed(data_dir))))
+    logs = read_table(spark, data_dir, "raw_logs")
+    for _ in replay(logs, "arrived_at", spec.prefilter.feed.path):
+        catch_up(spark, spec)
+    Exporter(spark, spec, JobStore(spark, spec.home)).export()
     exported = read_both_tables(spark, spec)
     return exported.select("doc_id", "line", "measurement", "window_start", "value_long")
 
 
+def export_after_compaction(
+    spark: SparkSession, data_dir: str, compactions: Sequence[datetime] = COMPACTIONS
+) -> DataFrame:
+    """Compact the changelogs of an aggregator that never stops, then export all windows.
+
+    ``compacted_value`` is a point's value as the last compaction left it.
+    """
+    spec = cdn.bundled_spec("regional_stack", new_folder(spark, "compacted"))
+    spec = replace(spec, feed=spec.prefilter.feed, prefilter=None)
+    aggregator, logs = Aggregator(spark, spec), read_table(spark, data_dir, "raw_logs")
+    store, parts = aggregator.store, replay(logs, "arrived_at", spec.feed.path, compactions)
+    compacted = store.points()
+    with while_running(aggregator.start(POLL_PERIOD)) as query:
+        for _, now in zip(parts, [*compactions, None], strict=True):
+            query.processAllAvailable()
+            if now is not None:
+                compact_store(store, now)
+                compacted = store.points()
+    Exporter(spark, spec, store).export()
+
+    point = ["doc_id", "line_head"]
+    before = render(enrich_declared(compacted, store.mappings(), spec))
+    before = before.select(*point, F.col("value_long").alias("compacted_value"))
+    exported = read_both_tables(spark, spec).join(before, point, "left")
+    return exported.select(
+        "doc_id", "line", "measurement", "window_start", "value_long", "compacted_value"
+    )
+
+
+def repair_metrics_from_rejects(
+    spark: SparkSession, data_dir: str, rule: RepairRule = RepairRule()
+) -> DataFrame:
+    """Run the aggregator, recover what it quarantined for its time, and list the revised points."""
+    spec = cdn.bundled_spec("all_traffic", new_folder(spark, "repair"))
+    for _ in replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path):
+        Aggregator(spark, spec).catch_up()
+    Repair(spark, spec, rule).run()
+    repaired = JobStore(spark, spec.home).points().where(F.col("recovered") > 0)
+    return unpack_tags(repaired, cdn.TAGS).select(*cdn.POINT, "recovered", *VALUES)
+
+
+def stream_counter_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the running aggregator's counter every ten seconds of the feed's time, and a minute on.
+
+    The lines go to a time-series database in a dry run.
+    """
+    spec, clock = cdn.bundled_spec("all_traffic", new_folder(spark, "watchdog")), ReplayClock()
+    spec = replace(spec, series_database=SeriesDatabase("http://series.example:8086", "traffic"))
+    delivery = dry_run(f"{spec.home}/sent")
+    for _ in replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path):
+        watchdog = CounterWatchdog(spark, spec, delivery, clock)
+        with while_running(Aggregator(spark, spec, delivery).start(POLL_PERIOD)) as query:
+            query.processAllAvailable()
+            clock.now = watchdog.tally.last_arrival()
+            watchdog.take_readings()
+    clock.now += MINUTE
+    watchdog.take_readings()
+    return watchdog.read().drop("hostname")
+
+
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let late requests revise their minute for a day, and set aside the untimely ones."""
     home = new_folder(spark, "late-data")
     job = RevisedMinutes(spark, home)
-    for stream in _replay_requests(spark, data_dir, home, "request_id", "phn", "shn", "b"):
-        await_all(*job.start(stream))
+    for stream in _replay_requests(spark, data_dir, home, "phn", "shn", "b"):
+        await_all(job.start(stream))
     return job.read()
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each origin's minute once, when it is final."""
-    job = ClosedMinutes(spark, new_folder(spark, "closed-windows"))
-    for stream in _replay_requests(spark, data_dir, job.home, "shn", "b"):
+    home = new_folder(spark, "closed-windows")
+    job = ClosedMinutes(spark, home)
+    for stream in _replay_requests(spark, data_dir, home, "shn", "b"):
         await_all(job.start(stream))
     return job.read()
 
@@ -107,7 +182,7 @@ def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count statuses so that a log which the feed delivers again counts only once."""
     home = new_folder(spark, "deduplicated")
     job = DeduplicatedMetric(spark, home, cdn.STATUS_COUNT)
-    logs = read_table(spark, data_dir, "raw_logs").select("arrived_at", "payload")
+    logs = read_table(spark, data_dir, "raw_logs").drop("shipper")
     for stream in replay(logs, "arrived_at", f"{home}/feed"):
         await_all(job.start(stream))
     return job.read()
@@ -157,8 +232,10 @@ def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         replay(read_table(spark, data_dir, name), "seq", f"{home}/{name}")
         for name in ("metric_changelog", "lookup_changelog")
     )
-    for revisions, pairs in zip(*feeds, strict=True):
-        await_all(job.start(revisions, pairs))
+    streams = (None, None)
+    for parts in zip_longest(*feeds):
+        streams = [stream if part is None else part for stream, part in zip(streams, parts)]
+        await_all(job.start(*streams))
     return job.read()
 
 
@@ -166,5 +243,5 @@ def _replay_requests(
     spark: SparkSession, data_dir: str, home: str, *columns: str
 ) -> Iterator[DataFrame]:
     requests = read_table(spark, data_dir, "edge_requests")
-    needed = requests.select("arrived_at", "event_time", *columns)
+    needed = requests.select("request_id", "arrived_at", "event_time", *columns)
     return replay(needed, "arrived_at", f"{home}/feed")

@@ -1,4 +1,6 @@
-"""Files for other tools to load. Each function writes a new folder and fails if it exists."""
+"""Files for other tools and jobs to load. Nothing that exists is ever overwritten."""
+
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,9 @@ from pyspark.sql import functions as F
 from minutemill.functions.line_protocol import single_line
 from minutemill.functions.series import bulk_upsert
 from minutemill.sources.feed import JSON_FILE_OPTIONS
+from minutemill.spec import Folder
+from minutemill.storage.files import SharedFolder
+from minutemill.storage.versioned import Stamp
 
 
 def write_line_files(rendered: DataFrame, folder: str) -> None:
@@ -23,3 +28,21 @@ def write_bulk_files(rendered: DataFrame, folder: str, index: str, batch_size: i
 def write_log_archive(logs: DataFrame, folder: str) -> None:
     """Write logs as gzip JSON lines, which a ``Folder`` feed reads back unchanged."""
     logs.write.options(**JSON_FILE_OPTIONS).json(folder)
+
+
+def append_to_feed(logs: DataFrame, feed: Folder, stamp: Stamp) -> None:
+    """Add a batch of logs to a folder exactly once, however often it is repeated after a crash.
+
+    The files are finished in a hidden folder, noted under the stamp, and only then moved in.
+    """
+    if feed.format == "text":
+        # In a JSON object a line break can only be white space.
+        logs = logs.select(F.translate("payload", "\r\n", "  "))
+    folder = SharedFolder(logs.sparkSession, feed.path)
+    note = f"_drafts/{stamp.writer}-{stamp.number}"
+    if not folder.has(note):
+        draft = f"_drafts/{uuid4().hex}"
+        logs.write.format(feed.format).options(**JSON_FILE_OPTIONS).save(f"{folder.path}/{draft}")
+        folder.publish_text(note, draft)
+    for name in folder.matching(f"{folder.read_text(note)}/part-*"):
+        folder.move(name, name.rpartition("/")[2])

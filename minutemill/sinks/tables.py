@@ -4,31 +4,44 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from minutemill.functions.clock import SECOND, tick_number
 from minutemill.operators.aggregate import VALUES
+from minutemill.operators.changelog import latest
 from minutemill.operators.upsert import upsert
 from minutemill.spec import Spec
 from minutemill.storage.versioned import VersionedTable
 
+_LINE_KEY = ("line_head", "window_start")
+
 
 class TableSink:
-    """Holds ``columns`` of each point under its id.
+    """Holds ``columns`` of one point per key: of several with the same, the last to be revised.
 
     The table is divided into periods of a ``span`` that cannot change once it exists. An export
     rewrites only the periods that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], span: timedelta):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        span: timedelta,
+    ):
         self._period = f"period_of_{span // SECOND}s"
         self._table = VersionedTable(spark, path, [self._period])
-        self._columns = ("doc_id", *columns, tick_number("window_start", span).alias(self._period))
+        self._keys, self._columns, self._span = keys, columns, span
 
     def write(self, rendered: DataFrame) -> int:
         """Update or insert the points and return their number."""
+        order = F.struct("seq", "line").alias("seq")
+        points = latest(rendered.select(*self._keys, *self._columns, order), self._keys).drop("seq")
         self._table.merge(
-            rendered.select(*self._columns),
-            lambda stored, updates: upsert(stored, updates, ["doc_id"]).drop("outcome"),
+            points.withColumn(self._period, tick_number("window_start", self._span)),
+            lambda stored, updates: upsert(stored, updates, self._keys).drop("outcome"),
         )
         return rendered.count()
 
@@ -38,18 +51,20 @@ class TableSink:
 
 
 def line_table(spark: SparkSession, spec: Spec) -> TableSink:
-    """The specification's table of time-series lines."""
+    """The specification's table of lines by head and time, and the backfill chunk of each."""
     spec.require("line_table")
-    return TableSink(spark, spec.line_table, ["line"], spec.timing.table_partition)
+    columns = ["line", *VALUES, "chunk_id"]
+    return TableSink(spark, spec.line_table, _LINE_KEY, columns, spec.timing.table_partition)
 
 
 def document_table(spark: SparkSession, spec: Spec) -> TableSink:
-    """The specification's table of search documents, with their main fields also as columns."""
+    """The specification's table of search documents by id, their main fields also as columns."""
     spec.require("document_table")
-    columns = ["measurement", "window_start", *VALUES, "doc"]
-    return TableSink(spark, spec.document_table, columns, spec.timing.table_partition)
+    columns = ["measurement", *_LINE_KEY, *VALUES, "doc"]
+    return TableSink(spark, spec.document_table, ["doc_id"], columns, spec.timing.table_partition)
 
 
 def read_both_tables(spark: SparkSession, spec: Spec) -> DataFrame:
-    """The specification's two table sinks side by side; a point that one lacks has nulls there."""
-    return line_table(spark, spec).read().join(document_table(spark, spec).read(), "doc_id", "full")
+    """Each stored document with the stored line of its point, or with nulls if that is missing."""
+    lines = line_table(spark, spec).read().drop(*VALUES)
+    return document_table(spark, spec).read().join(lines, list(_LINE_KEY), "left")

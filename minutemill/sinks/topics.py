@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from minutemill.sources.feed import SHIPPER_HEADER
 from minutemill.spec import Brokers, Topic
 
 _PRODUCER_OPTIONS = {"kafka.compression.type": "gzip"}
@@ -15,8 +15,14 @@ def publish_records(records: DataFrame, brokers: Brokers) -> None:
     records.write.format("kafka").options(**options).mode("append").save()
 
 
-def log_topic_writer(logs: DataFrame, topic: Topic) -> DataStreamWriter:
-    """A writer of streamed payloads. Records have no key, so a busy shipper fills no partition."""
-    options = _PRODUCER_OPTIONS | topic.brokers.connection
-    records = logs.select(F.col("payload").alias("value"))
-    return records.writeStream.format("kafka").options(**options, topic=topic.name)
+def publish_logs(logs: DataFrame, topic: Topic) -> None:
+    """Send payloads with the shipper as a header. As the key, a busy one would fill a partition."""
+    header = F.struct(
+        F.lit(SHIPPER_HEADER).alias("key"), F.col("shipper").cast("binary").alias("value")
+    )
+    records = logs.select(
+        F.lit(topic.name).alias("topic"),
+        F.col("payload").alias("value"),
+        F.array(header).alias("headers"),
+    )
+    publish_records(records, topic.brokers)

@@ -1,10 +1,14 @@
 """Feeds of logs. Every kind gives the columns ``seq``, ``arrived_at``, ``shipper``, ``payload``."""
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from minutemill.sources.tables import LOG_SCHEMA
 from minutemill.spec import Feed, Folder, Topic
 from minutemill.storage.files import SharedFolder
 
@@ -15,16 +19,21 @@ JSON_FILE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_PARTITION_BITS = 8
-_OFFSET_BITS = 13
-_TIE_BITS = _PARTITION_BITS + _OFFSET_BITS
+# A feed's `seq` has room for a time in microseconds, a source and a position in that source.
+SEQ_TYPE = "decimal(38, 0)"
+FEED_SCHEMA = f"seq {SEQ_TYPE}, arrived_at timestamp, shipper string, payload string"
+SHIPPER_HEADER = "shipper"
+
+_TIME_DIGITS, _PLACE_DIGITS = 16, 22
+_OFFSET_DIGITS, _LINE_DIGITS = 17, 13
 _FIRST_START = "first_start"
 
 
 def stream_feed(spark: SparkSession, feed: Feed, state: str) -> DataFrame:
     """The feed as a stream. ``state`` is a folder of the job that remembers where it started."""
     if isinstance(feed, Topic):
-        reader = spark.readStream.format("kafka").options(**feed.brokers.connection)
+        options = {"includeHeaders": "true", **feed.brokers.connection}
+        reader = spark.readStream.format("kafka").options(**options)
         return logs_from_records(reader.load(subscribe=feed.name, startingOffsets=feed.start))
     SharedFolder(spark, feed.path).create()
     rows = _load_files(spark.readStream, feed)
@@ -40,40 +49,68 @@ def read_folder(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def logs_from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as logs; a record's key names the shipper.
+    """Kafka records as logs. The shipper is named by a header, or else by the record's key.
 
-    Partitions have no common order, so ``seq`` follows the record's timestamp. Within a
-    millisecond it tells apart 256 partitions and 8,192 records of each.
+    Partitions have no common order, so ``seq`` follows timestamp, partition and offset.
     """
-    tie = F.col("partition") * 2**_OFFSET_BITS + F.pmod("offset", F.lit(2**_OFFSET_BITS))
+    shipper = F.col("key")
+    if "headers" in records.columns:
+        named = F.filter("headers", lambda header: header["key"] == SHIPPER_HEADER)
+        shipper = F.coalesce(F.get(named, 0)["value"], shipper)
+    seq = _sequence(F.col("timestamp"), F.col("partition"), F.col("offset"), _OFFSET_DIGITS)
     return records.select(
-        _sequence(F.col("timestamp"), tie).alias("seq"),
+        seq.alias("seq"),
         F.col("timestamp").alias("arrived_at"),
-        F.col("key").cast("string").alias("shipper"),
+        shipper.cast("string").alias("shipper"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
-def _sequence(time: Column, tie: Column) -> Column:
-    return F.shiftleft(F.unix_millis(time), _TIE_BITS) + F.pmod(tie, F.lit(2**_TIE_BITS))
+def _sequence(time: Column, source: Column, position: Column, position_digits: int) -> Column:
+    """The three numbers side by side. Times after the year 2286 count as equal."""
+    since_epoch = F.least(F.unix_micros(time), F.lit(10**_TIME_DIGITS - 1))
+    place = source * F.lit(Decimal(10**position_digits)) + position
+    return (since_epoch * F.lit(Decimal(10**_PLACE_DIGITS)) + place).cast(SEQ_TYPE)
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    schema = "value string" if folder.format == "text" else LOG_SCHEMA
-    return reader.format(folder.format).schema(schema).options(**folder.options).load(folder.path)
+    schema = "value string" if folder.format == "text" else FEED_SCHEMA
+    options = {"recursiveFileLookup": "true", **folder.options}
+    return reader.format(folder.format).schema(schema).options(**options).load(folder.path)
 
 
 def _logs_from_files(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Bare lines arrive when their file was written, and have no order within it."""
+    """Bare lines arrive when their file was written, and in the order in which they stand."""
     if folder.format != "text":
         return rows
-    written = F.col("_metadata.file_modification_time")
-    return rows.select(
-        _sequence(written, F.xxhash64("value")).alias("seq"),
-        written.alias("arrived_at"),
-        F.lit(None).cast("string").alias("shipper"),
+    lines = rows.select(
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("payload"),
     )
+    # A block has no more lines than bytes, so the lines of the next one come after its own.
+    file = F.pmod("file", F.lit(10 ** (_PLACE_DIGITS - _LINE_DIGITS)))
+    seq = _sequence(F.col("arrived_at"), file, F.col("block") + F.col("line"), _LINE_DIGITS)
+    shipper = F.lit(None).cast("string").alias("shipper")
+    return _with_line_numbers(lines).select(seq.alias("seq"), "arrived_at", shipper, "payload")
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line``, counted within each block of a file. A stream has no function that can."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
+        for batch in batches:
+            blocks = batch["file"].to_numpy() + batch["block"].to_numpy()
+            runs = []
+            for run in np.split(blocks, np.flatnonzero(np.diff(blocks)) + 1):
+                first = seen.get(run[0], 0)
+                seen[run[0]] = first + len(run)
+                runs.append(np.arange(first, first + len(run)))
+            yield batch.append_column("line", pa.array(np.concatenate(runs)))
+
+    return lines.mapInArrow(number, lines.schema.toNullable().add("line", "long"))
 
 
 def _end_at_first_start(spark: SparkSession, folder: Folder, state: str) -> int:

@@ -1,13 +1,24 @@
 """Plays an archived table back as a feed, to reprocess history with a streaming job."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
+from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from minutemill.functions.clock import HOUR, instant, micros, tick_number
 from minutemill.sources.tables import spread
+from minutemill.storage.files import SharedFolder
+
+# The watermark cannot move within a batch, so a job holds the state of one part beside its own.
+PART_SPAN = 36 * HOUR
+PART_ROWS = 100_000_000
+# How often a job that keeps running during a replay looks for the next part.
+POLL_PERIOD = timedelta(milliseconds=100)
 
 # Logs compress so well that a row group of the usual size would keep one task parsing for minutes.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "50000"}
@@ -19,13 +30,34 @@ def replay(
     """Deliver ``rows`` to the Parquet ``folder`` in parts, yielding its stream after each one.
 
     The parts follow the column ``order`` and are divided just before each of ``cuts``, by default
-    at the median. A job that catches up after every part reads the rows in that order, and is
-    stopped and resumed in between.
+    by :func:`time_cuts` or :func:`size_cuts`. Each appears all at once, so a job that catches up
+    after every part reads the rows in that order.
     """
-    bounds = [_median(rows, order)] if cuts is None else [F.lit(cut) for cut in cuts]
-    for part in split_at(rows, order, bounds):
-        spread(part, order).write.options(**_FILE_OPTIONS).mode("append").parquet(folder)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+    if cuts is None:
+        is_time = isinstance(rows.schema[order].dataType, TimestampType)
+        cuts = time_cuts(rows, order) if is_time else size_cuts(rows, order)
+    spark = rows.sparkSession
+    for part in split_at(rows, order, [F.lit(cut) for cut in cuts]):
+        name = uuid4().hex
+        spread(part, order).write.options(**_FILE_OPTIONS).parquet(f"{folder}/_{name}")
+        SharedFolder(spark, folder).move(f"_{name}", name)
+        yield spark.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def time_cuts(rows: DataFrame, time: str, span: timedelta = PART_SPAN) -> list[datetime]:
+    """Full hours that divide ``rows`` into parts of at most ``span``, none of them empty."""
+    starts = []
+    for (hour,) in sorted(rows.select(tick_number(time, HOUR)).distinct().collect()):
+        if not starts or (hour + 1 - starts[-1]) * HOUR > span:
+            starts.append(hour)
+    return [instant(hour * micros(HOUR)) for hour in starts[1:]]
+
+
+def size_cuts(rows: DataFrame, order: str, part_rows: int = PART_ROWS) -> list[int]:
+    """Values of ``order`` that divide ``rows`` into two or more parts of at most that size."""
+    parts = max(ceil(rows.count() / part_rows), 2)
+    shares = [at / parts for at in range(1, parts)]
+    return rows.agg(F.percentile_approx(order, shares, 50 * parts)).first()[0] or [0]
 
 
 def split_at(rows: DataFrame, order: str, cuts: Sequence[Column]) -> list[DataFrame]:
@@ -35,8 +67,3 @@ def split_at(rows: DataFrame, order: str, cuts: Sequence[Column]) -> list[DataFr
         part = rows if low is None else rows.where(F.col(order) >= low)
         parts.append(part if high is None else part.where(F.col(order) < high))
     return parts
-
-
-def _median(rows: DataFrame, order: str) -> Column:
-    middle = rows.agg(F.percentile_approx(F.col(order).cast("long"), 0.5, 100)).first()[0]
-    return F.lit(middle or 0).cast(rows.schema[order].dataType)

@@ -6,28 +6,38 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from minutemill import cdn
+from minutemill.functions.clock import EPOCH, Clock, micros
 from minutemill.operators import records
 from minutemill.operators.changelog import live_points, own_values
-from minutemill.operators.lookups import current_mappings
-from minutemill.operators.points import in_time_range, is_metric, pack_tags
-from minutemill.operators.rejects import REJECT_SCHEMA
-from minutemill.sources.tables import SCHEMAS, read_table
+from minutemill.operators.lookups import LOOKUP_KEY, current_mappings
+from minutemill.operators.points import in_time_range, is_metric, on_dates, pack_tags
+from minutemill.sources.feed import SEQ_TYPE
+from minutemill.sources.tables import read_table
 from minutemill.spec import Metric, Spec
+from minutemill.storage.keyed import KeyedTable
 from minutemill.storage.versioned import VersionedTable
 
 POINT_KEY = ("measurement", "tags", "window_start")
 _REVISION_SCHEMA = """
-    measurement string, tags map<string, string>, window_start timestamp, value_long bigint,
-    value_double double, date date, seq bigint, written_at timestamp"""
+    measurement string, tags map<string, string>, window_start timestamp, total bigint,
+    events bigint, value_long bigint, value_double double, recovered bigint, date date, seq bigint,
+    written_at timestamp"""
+_PAIR_SCHEMA = f"""
+    lookup_name string, lookup_key string, lookup_value string, written_at timestamp,
+    seq {SEQ_TYPE}"""
+_REJECT_SCHEMA = f"""
+    seq {SEQ_TYPE}, stage string, check_name string, reason string, payload string,
+    arrived_at timestamp, date date"""
 
 
 class MetricStore(Protocol):
     """What an export needs to know."""
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The live points, with a ``tags`` map, whose window starts from ``start`` to ``end``."""
+        """The live points, with ``tags`` and ``seq``, of the windows from ``start`` to ``end``."""
 
     def mappings(self) -> DataFrame:
         """The current value of every key of every lookup."""
@@ -37,26 +47,26 @@ class JobStore:
     """The tables that an aggregator keeps under its home folder."""
 
     def __init__(self, spark: SparkSession, home: str):
-        self.metric_changelog = VersionedTable(
-            spark, f"{home}/changelogs/metrics", ["measurement", "date"], _REVISION_SCHEMA
+        self.metric_changelog = KeyedTable(
+            spark,
+            f"{home}/changelogs/metrics",
+            POINT_KEY,
+            partition_by=["measurement", "date"],
+            schema=_REVISION_SCHEMA,
+            sort_by=["window_start"],
         )
-        self.lookup_changelog = VersionedTable(
-            spark, f"{home}/changelogs/lookups", ["lookup_name"], SCHEMAS["lookup_changelog"]
-        )
-        self.rejects = VersionedTable(
-            spark, f"{home}/rejects", ["stage", "date"], f"{REJECT_SCHEMA}, date date"
-        )
-        self.message_counts = VersionedTable(
-            spark, f"{home}/message_counts", schema=SCHEMAS["counter_samples"]
+        self.lookup_changelog = KeyedTable(
+            spark, f"{home}/changelogs/lookups", LOOKUP_KEY, ["lookup_name"], _PAIR_SCHEMA
         )
+        self.rejects = VersionedTable(spark, f"{home}/rejects", ["stage", "date"], _REJECT_SCHEMA)
 
     def unused_paths(self) -> list[str]:
         """What the tables no longer need; see :meth:`VersionedTable.unused_paths`."""
-        tables = (self.metric_changelog, self.lookup_changelog, self.rejects, self.message_counts)
+        tables = (self.metric_changelog, self.lookup_changelog, self.rejects)
         return [path for table in tables for path in table.unused_paths()]
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        revisions = in_time_range(self.metric_changelog.read(), start, end)
+        revisions = in_time_range(self.metric_changelog.read(on_dates(start, end)), start, end)
         return live_points(revisions.drop("date"), POINT_KEY)
 
     def mappings(self) -> DataFrame:
@@ -71,31 +81,43 @@ class TopicStore:
     spec: Spec
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        revisions = records.revisions_from(self._read([each.name for each in self.spec.metrics]))
+        # No window is revised before its earliest event may arrive.
+        since = {} if start is None else _records_since(start - self.spec.acceptance.max_lead)
+        topics = [each.name for each in self.spec.metrics]
+        revisions = records.revisions_from(self._read(topics, **since))
         return live_points(in_time_range(revisions, start, end), POINT_KEY)
 
     def mappings(self) -> DataFrame:
         pairs = records.pairs_from(self._read([each.name for each in self.spec.lookups]))
         return current_mappings(pairs)
 
-    def _read(self, topics: Sequence[str]) -> DataFrame:
+    def _read(self, topics: Sequence[str], **options: str) -> DataFrame:
         self.spec.require("changelog_brokers")
         if not topics:
             return self.spark.createDataFrame([], records.RECORD_SCHEMA)
         reader = self.spark.read.format("kafka").options(**self.spec.changelog_brokers.connection)
-        return reader.load(subscribe=",".join(topics))
+        return reader.load(subscribe=",".join(topics), **options)
+
+
+def _records_since(time: datetime) -> dict[str, str]:
+    millis = max(micros(time - EPOCH) // 1000, 0)
+    return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
 
 
 @dataclass(frozen=True)
 class ArchiveStore:
-    """The archived changelogs of the standard metrics, which have a column per tag."""
+    """The archived changelogs of the standard metrics, which have a column per tag.
+
+    Given a ``clock``, they show only the rows that had been written by its time.
+    """
 
     spark: SparkSession
     folder: str
+    clock: Clock | None = None
 
     def revisions(self, *metrics: Metric) -> DataFrame:
         """Every revision of ``metrics``, or of all metrics if none is named."""
-        changelog = read_table(self.spark, self.folder, "metric_changelog")
+        changelog = self._written("metric_changelog")
         wanted = changelog.where(is_metric(*metrics)) if metrics else changelog
         return wanted.withColumns(own_values(cdn.STANDARD.metrics))
 
@@ -105,10 +127,14 @@ class ArchiveStore:
 
     def pairs(self) -> DataFrame:
         """Every row of the lookup changelog."""
-        return read_table(self.spark, self.folder, "lookup_changelog")
+        return self._written("lookup_changelog")
 
     def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         return pack_tags(in_time_range(self.live(), start, end), cdn.TAGS)
 
     def mappings(self) -> DataFrame:
         return current_mappings(self.pairs())
+
+    def _written(self, name: str) -> DataFrame:
+        rows = read_table(self.spark, self.folder, name)
+        return rows if self.clock is None else rows.where(F.col("written_at") <= self.clock())

@@ -2,31 +2,28 @@
 
 import logging
 from datetime import timedelta
-from functools import cached_property
 
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutemill.functions.clock import utc_date
 from minutemill.operators import records
-from minutemill.operators.aggregate import aggregate_points
-from minutemill.operators.changelog import latest
-from minutemill.operators.counters import add_messages, counter_points
-from minutemill.operators.events import accepted_events, is_accepted, only_events, parse_declared
-from minutemill.operators.lookups import LOOKUP_KEY, PAIR, lookup_pairs
+from minutemill.operators.aggregate import points_with_totals
+from minutemill.operators.counters import source_name
+from minutemill.operators.events import accepted_events, is_accepted, parse_declared
+from minutemill.operators.lookups import current_mappings, lookup_pairs
 from minutemill.operators.points import with_date
-from minutemill.operators.rejects import find_rejects, shed_good_payloads
-from minutemill.operators.render import render
-from minutemill.sinks.remote import Delivery, series_database_sink
+from minutemill.operators.rejects import find_rejects, lagging_rejects, shed_good_payloads
+from minutemill.session import side_by_side
+from minutemill.sinks.remote import Delivery
 from minutemill.sinks.topics import publish_records
 from minutemill.sources.feed import stream_feed
 from minutemill.sources.stores import JobStore
 from minutemill.spec import Spec
 from minutemill.storage.versioned import Stamp
-from minutemill.storage.workspace import cached
 from minutemill.streaming import runner
+from minutemill.streaming.watchdog import message_tally, send_counters
 
 log = logging.getLogger(__name__)
 
@@ -34,80 +31,77 @@ log = logging.getLogger(__name__)
 class Aggregator:
     """Runs a specification over its feed and publishes to the :class:`JobStore` in its home.
 
-    Two queries read the feed. The *windows* query holds the open windows of all metrics in the
-    state store and publishes their revisions. The *records* query has no state: it publishes
-    lookup pairs, quarantines rejects and counts messages. Either can lag or restart on its own.
+    One query parses each log once and holds the open windows of all metrics in the state store.
+    Every batch publishes revisions and lookup pairs, quarantines rejects and counts messages. An
+    event that a lagging partition delivers after its window's release is quarantined too, so each
+    is either counted or set aside.
     """
 
     def __init__(self, spark: SparkSession, spec: Spec, delivery: Delivery = Delivery()):
-        spec.validated().require("home", "feed")
+        spec.validated().require("home")
         self.store = JobStore(spark, spec.home)
+        self.messages = message_tally(spark, spec)
         self._spark = spark
         self._spec = spec
         self._delivery = delivery
         self._state = spec.state_folder("aggregator")
 
-    def start(self) -> list[StreamingQuery]:
-        """Start both queries, at the periods of the specification, until they are stopped."""
-        timing = self._spec.timing
-        return [self.start_windows(timing.publish_period), self.start_records(timing.count_period)]
+    def start(
+        self, every: timedelta | None = None, logs: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Start aggregating the specification's feed, or another stream of ``logs``."""
+        spec = self._spec
+        if logs is None:
+            spec.require("feed")
+            logs = stream_feed(self._spark, spec.feed, self._state)
+        parsed = shed_good_payloads(parse_declared(logs, spec), spec, spec.acceptance)
+        parsed = runner.computed_once(parsed, "seq")
+        events = accepted_events(parsed, spec.acceptance)
+        points = points_with_totals(events, spec.metrics, spec.timing.window)
+        return runner.for_each_result(points, parsed, self._publish, f"{self._state}/query", every)
 
     def catch_up(self) -> None:
         """Work through what the feed holds now, then stop."""
-        runner.await_all(self.start_windows(), self.start_records())
-
-    def start_windows(self, every: timedelta | None = None) -> StreamingQuery:
-        """Start the query that publishes metric revisions."""
-        spec = self._spec
-        events = accepted_events(self._parsed_feed, spec.acceptance)
-        return runner.publish_revisions(
-            with_date(aggregate_points(events, spec.metrics, spec.timing.window)),
-            self.store.metric_changelog,
-            f"{self._state}/windows",
-            every,
-            self._mirror_revisions if spec.changelog_brokers else None,
+        runner.await_all(self.start())
+
+    def _publish(self, points: DataFrame, parsed: DataFrame, stamp: Stamp) -> None:
+        side_by_side(
+            parsed.sparkSession,
+            lambda: self._publish_revisions(points, stamp),
+            lambda: self._publish_pairs(parsed, stamp),
+            lambda: self._quarantine(parsed, stamp),
+            lambda: self._count_messages(parsed, stamp),
         )
 
-    def start_records(self, every: timedelta | None = None) -> StreamingQuery:
-        """Start the query that publishes lookup pairs, rejects and message counts."""
-        parsed = shed_good_payloads(self._parsed_feed, self._spec, self._spec.acceptance)
-        return runner.for_each_batch(parsed, self._record, f"{self._state}/records", every)
-
-    @cached_property
-    def _parsed_feed(self) -> DataFrame:
-        return parse_declared(stream_feed(self._spark, self._spec.feed, self._state), self._spec)
-
-    def _mirror_revisions(self, revisions: DataFrame) -> None:
-        publish_records(records.revision_records(revisions), self._spec.changelog_brokers)
-
-    def _record(self, parsed: DataFrame, stamp: Stamp) -> None:
-        with cached(parsed):
-            if self._spec.lookups:
-                self._publish_pairs(parsed, stamp)
-            rejects = find_rejects(parsed, self._spec, self._spec.acceptance)
-            today = utc_date(F.current_timestamp())
-            self.store.rejects.append(rejects.withColumn("date", today), stamp)
-            self._count_messages(parsed, stamp)
+    def _publish_revisions(self, points: DataFrame, stamp: Stamp) -> None:
+        changelog = self.store.metric_changelog
+        unrepaired = points.withColumn("recovered", F.lit(0).cast("long"))
+        revisions = changelog.as_revisions(with_date(unrepaired))
+        if self._spec.changelog_brokers and not changelog.has_applied(stamp):
+            publish_records(records.revision_records(revisions), self._spec.changelog_brokers)
+        changelog.upsert(revisions, stamp)
 
     def _publish_pairs(self, parsed: DataFrame, stamp: Stamp) -> None:
-        """Nearly every event repeats a known pair, so a batch publishes each pair once."""
+        """Nearly every event repeats a known pair, so a batch publishes each key once."""
+        if not self._spec.lookups:
+            return
         events = parsed.where(is_accepted(self._spec.acceptance))
-        pairs = latest(lookup_pairs(events, self._spec.lookups), PAIR)
+        pairs = current_mappings(lookup_pairs(events, self._spec.lookups))
         if self._spec.changelog_brokers:
-            # A compacted topic keeps whichever record of a key is written last.
-            newest = latest(pairs, LOOKUP_KEY)
-            publish_records(records.pair_records(newest), self._spec.changelog_brokers)
-        self.store.lookup_changelog.append(pairs, stamp)
+            publish_records(records.pair_records(pairs), self._spec.changelog_brokers)
+        self.store.lookup_changelog.upsert(pairs, stamp)
+
+    def _quarantine(self, parsed: DataFrame, stamp: Stamp) -> None:
+        spec, arrival = self._spec, ["arrived_at"]
+        lagging = lagging_rejects(parsed, spec, F.col(runner.RELEASED_UNTIL), arrival)
+        rejects = find_rejects(parsed, spec, spec.acceptance, arrival).unionByName(lagging)
+        self.store.rejects.append(rejects.withColumn("date", utc_date("arrived_at")), stamp)
+        self.store.rejects.tidy()
 
     def _count_messages(self, parsed: DataFrame, stamp: Stamp) -> None:
-        counts = self.store.message_counts
-        counts.replace(add_messages(counts.read(), only_events(parsed)), stamp)
+        is_event = F.col("event_time").isNotNull().cast("long").alias("messages")
+        self.messages.add(parsed.select(source_name().alias("name"), "arrived_at", is_event), stamp)
+        counters = self.messages.totals().toDF("hostname", "sampled_at", "message_total")
         if log.isEnabledFor(logging.INFO):
-            log.info("messages so far: %s", counts.read().agg(F.sum("message_total")).first()[0])
-        if self._spec.series_database:
-            sink = series_database_sink(self._spec.series_database, self._delivery)
-            try:
-                sink.write(render(counter_points(counts.read())))
-            except PythonException as error:
-                # Counts are cumulative, so the next batch makes up for this one.
-                log.warning("message counts were not delivered: %s", error)
+            log.info("messages so far: %s", counters.agg(F.sum("message_total")).first()[0])
+        send_counters(counters, self._spec, self._delivery)

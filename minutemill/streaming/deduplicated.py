@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutemill.functions.clock import MINUTE, interval
 from minutemill.operators.aggregate import feeding_rows, metric_value
-from minutemill.operators.changelog import current_values
-from minutemill.operators.events import is_accepted, parse_logs, typed_columns
+from minutemill.operators.events import is_accepted, only_events, parse_logs, typed_columns
 from minutemill.operators.payloads import payload_digest
 from minutemill.spec import Acceptance, Metric, TimeRule
-from minutemill.storage.versioned import VersionedTable
 from minutemill.streaming import runner
+from minutemill.streaming.publisher import WindowPublisher
 
 
-class DeduplicatedMetric:
+class DeduplicatedMetric(WindowPublisher):
     """Publishes revisions of ``metric`` in which logs with the same payload count once.
 
     Copies share their event time, so a log is forgotten together with its window: by then every
@@ -33,22 +32,19 @@ class DeduplicatedMetric:
         acceptance: Acceptance = Acceptance(),
         time_rule: TimeRule = TimeRule(),
     ):
-        self.changelog = VersionedTable(spark, f"{home}/changelog")
-        self._checkpoint = f"{home}/state"
+        super().__init__(spark, home, metric.tags, acceptance)
         self._metric = metric
-        self._acceptance = acceptance
         self._time_rule = time_rule
 
     def start(self, logs: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start counting. Seen logs and open windows are both kept in the state store."""
         metric = self._metric
         measures = [] if metric.measure is None else [metric.measure]
-        events = (
-            parse_logs(logs, metric.tags, measures, self._time_rule)
-            .where(is_accepted(self._acceptance))
-            .select(payload_digest(), "event_time", *typed_columns(metric.tags, measures))
-        )
-        samples = feeding_rows(events, metric).drop("window_start", *measures)
+        arrival, own_fields = ["seq", "arrived_at"], typed_columns(metric.tags, measures)
+        events = only_events(parse_logs(logs, metric.tags, measures, self._time_rule))
+        events = events.select(*arrival, payload_digest(), "event_time", *own_fields)
+        inputs = runner.computed_once(feeding_rows(events, metric).drop("window_start"), "seq")
+        samples = inputs.where(is_accepted(self._acceptance)).drop(*arrival, *measures)
         windows = (
             _thin_out_copies(samples)
             .withWatermark("event_time", interval(self._acceptance.watermark_delay))
@@ -57,11 +53,7 @@ class DeduplicatedMetric:
             .agg(F.sum("amount").alias("total"), F.count("*").alias("events"))
             .select(*metric.tags, F.col("window.start").alias("window_start"), metric_value(metric))
         )
-        return runner.publish_revisions(windows, self.changelog, self._checkpoint, every)
-
-    def read(self) -> DataFrame:
-        """The last revision of every point."""
-        return current_values(self.changelog.read(), [*self._metric.tags, "window_start"])
+        return self._start(windows, inputs, F.col("event_time"), every)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:

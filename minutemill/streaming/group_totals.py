@@ -11,31 +11,34 @@ from minutemill.operators.changelog import latest
 from minutemill.operators.enrich import enrich
 from minutemill.operators.joins import join_on
 from minutemill.operators.lookups import LOOKUP_KEY, PAIR, lookup_table
-from minutemill.operators.points import is_metric, with_date
-from minutemill.storage.versioned import Stamp, VersionedTable
+from minutemill.operators.points import in_time_range, is_metric, on_dates, window_range, with_date
+from minutemill.storage.keyed import KeyedTable
+from minutemill.storage.versioned import Stamp
 from minutemill.storage.workspace import cached
 from minutemill.streaming import runner
 
 _REVISION = (*cdn.POINT, "value_long", "seq")
-_DATED_POINT = (*cdn.POINT, "date")
+_TOTAL = ("cachegroup", "window_start")
 _LOOKUP_SCHEMA = "lookup_name string, lookup_key string, lookup_value string, seq bigint"
 _TOTAL_SCHEMA = """
     cachegroup string, window_start timestamp, cdn string, total_bytes bigint, hosts bigint,
-    date date"""
+    date date, seq bigint, written_at timestamp"""
 
 
 class GroupTotals:
     """Maintains three tables: the last revisions, the last lookup rows and the totals of both.
 
     Spark cannot join two streams of updates, so one query reads both changelogs and each batch
-    joins the tables. Totals are recomputed only for days that got a revision or hold points of a
-    host whose group or network changed.
+    joins the tables. It recomputes and writes only the totals that got a revision, or that hold
+    or held points of a host whose group or network changed.
     """
 
     def __init__(self, spark: SparkSession, home: str):
-        self.points = VersionedTable(spark, f"{home}/points", ["date"])
-        self.lookups = VersionedTable(spark, f"{home}/lookups", schema=_LOOKUP_SCHEMA)
-        self.totals = VersionedTable(spark, f"{home}/totals", ["date"], _TOTAL_SCHEMA)
+        self.points = KeyedTable(
+            spark, f"{home}/points", cdn.POINT, ["date"], sort_by=["window_start"]
+        )
+        self.lookups = KeyedTable(spark, f"{home}/lookups", LOOKUP_KEY, schema=_LOOKUP_SCHEMA)
+        self.totals = KeyedTable(spark, f"{home}/totals", _TOTAL, ["date"], _TOTAL_SCHEMA)
         self._checkpoint = f"{home}/state"
 
     def start(
@@ -52,50 +55,61 @@ class GroupTotals:
 
     def mappings(self) -> DataFrame:
         """The current lookups, for exports to read."""
-        return self.lookups.read().where(F.col("lookup_value").isNotNull())
+        return self.lookups.current().where(F.col("lookup_value").isNotNull())
 
     def read(self) -> DataFrame:
         """Bytes and hosts per cache group and minute; unmapped hosts form the null group."""
-        return self.totals.read().drop("date")
+        return self.totals.current().dropna(subset="hosts").drop("date", "seq", "written_at")
 
     def _apply(self, changes: DataFrame, stamp: Stamp) -> None:
         with cached(latest(changes, [*cdn.POINT, *PAIR])) as newest:
             revisions = with_date(newest.dropna(subset="measurement").select(*_REVISION))
             pairs = newest.dropna(subset="lookup_name").select(*PAIR, "seq")
-            self.points.merge(
-                revisions, lambda stored, new: latest(stored.unionByName(new), _DATED_POINT), stamp
-            )
-            with cached(latest(pairs.unionByName(self.lookups.read()), LOOKUP_KEY)) as lookups:
-                self._refresh_totals(revisions, lookups, stamp)
-                # The lookups advance last, so a replayed batch still sees which hosts it moves.
-                self.lookups.replace(lookups, stamp)
-
-    def _refresh_totals(self, revisions: DataFrame, lookups: DataFrame, stamp: Stamp) -> None:
-        points = self.points.read()
-        moved_points = points.join(_moved_hosts(self.lookups.read(), lookups), "phn", "left_semi")
-        touched = revisions.select("date").union(moved_points.select("date")).distinct()
-        days = {str(row.date): row.date for row in touched.collect()}
-        totals = _totals(points.where(F.col("date").isin(list(days.values()))), lookups)
-        self.totals.replace_where(totals, lambda partition: partition["date"] in days, stamp)
-
-
-def _placements(lookups: DataFrame) -> DataFrame:
+            self.points.upsert(revisions, stamp)
+            stored = self.lookups.read()
+            with (
+                cached(_placements(pairs.unionByName(stored))) as placements,
+                cached(_moves(_placements(stored), placements)) as moves,
+                cached(self._touched(revisions, placements, moves)) as touched,
+            ):
+                self._refresh_totals(touched, placements, stamp)
+            # The lookups advance last, so a replayed batch still sees which hosts it moves.
+            self.lookups.upsert(pairs, stamp)
+
+    def _touched(self, revisions: DataFrame, placements: DataFrame, moves: DataFrame) -> DataFrame:
+        """The groups and windows to recompute. Stored points are searched only if a host moved."""
+        touched = join_on(revisions, placements, ["phn"]).select(*_TOTAL)
+        if not moves.isEmpty():
+            moved_points = join_on(self.points.read(), moves, ["phn"], "inner")
+            touched = touched.union(moved_points.select(F.explode("groups"), "window_start"))
+        return touched.distinct()
+
+    def _refresh_totals(self, touched: DataFrame, placements: DataFrame, stamp: Stamp) -> None:
+        """A total that is left without points is written with nulls, which removes it."""
+        if windows := window_range(touched):
+            stored = in_time_range(self.points.read(on_dates(*windows)), *windows)
+            points = join_on(join_on(stored, placements, ["phn"]), touched, _TOTAL, "inner")
+            totals = with_date(join_on(touched, _totals(points), _TOTAL))
+            self.totals.upsert(self.totals.as_revisions(totals), stamp)
+
+
+def _placements(pairs: DataFrame) -> DataFrame:
+    lookups = latest(pairs, LOOKUP_KEY)
     return enrich(lookup_table(lookups, cdn.HOST_GROUP), lookups, [cdn.GROUP_NETWORK])
 
 
-def _moved_hosts(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = _placements(before).unionByName(_placements(after))
-    return both.groupBy(*both.columns).count().where(F.col("count") == 1).select("phn")
+def _moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each host whose group or network has changed, with its old and its new group."""
+    old = before.select("phn", F.struct("cachegroup", "cdn").alias("old"))
+    same_group, same_network = (F.equal_null(name, f"old.{name}") for name in ("cachegroup", "cdn"))
+    moved = join_on(after, old, ["phn"]).where(~(same_group & same_network))
+    return moved.select("phn", F.array("old.cachegroup", "cachegroup").alias("groups"))
 
 
-def _totals(points: DataFrame, lookups: DataFrame) -> DataFrame:
-    by_host = (
-        points.where(F.col("value_long").isNotNull())
-        .groupBy("phn", "window_start")
-        .agg(F.sum("value_long").alias("total_bytes"))
-    )
-    return with_date(
-        join_on(by_host, _placements(lookups), ["phn"])
-        .groupBy("cachegroup", "window_start", "cdn")
-        .agg(F.sum("total_bytes").alias("total_bytes"), F.count("*").alias("hosts"))
+def _totals(revisions: DataFrame) -> DataFrame:
+    return (
+        latest(revisions.drop("date"), [*cdn.POINT, "cachegroup", "cdn"])
+        .dropna(subset="value_long")
+        .groupBy(*_TOTAL, "cdn")
+        .agg(F.sum("value_long").alias("total_bytes"), F.count_distinct("phn").alias("hosts"))
     )

@@ -11,10 +11,11 @@ from minutemill.operators.aggregate import VALUES
 from minutemill.operators.changelog import is_removal, latest, own_values
 from minutemill.operators.points import with_date
 from minutemill.operators.render import point_id
-from minutemill.storage.versioned import Stamp, VersionedTable
+from minutemill.storage.keyed import KeyedTable
+from minutemill.storage.versioned import Stamp
 from minutemill.streaming import runner
 
-_DOCUMENT = ("stable_id", *cdn.POINT, "date")
+_DOCUMENT = ("stable_id", *cdn.POINT)
 
 
 class IndexSync:
@@ -25,23 +26,19 @@ class IndexSync:
     """
 
     def __init__(self, spark: SparkSession, home: str):
-        self.table = VersionedTable(spark, f"{home}/index", ["date"])
+        self.table = KeyedTable(spark, f"{home}/index", _DOCUMENT, ["date"])
         self._checkpoint = f"{home}/state"
 
     def start(self, changelog: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Apply a stream of revisions. A batch rewrites only the days that it addresses."""
+        """Apply a stream of revisions. A batch writes only the documents that it addresses."""
         revisions = changelog.withColumns(own_values(cdn.STANDARD.metrics))
         needed = revisions.select(*cdn.POINT, *VALUES, "seq")
         return runner.for_each_batch(needed, self._apply, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The documents as of the last whole batch."""
-        return self.table.read().where(~is_removal()).drop("date")
+        return self.table.current().where(~is_removal()).drop("date")
 
     def _apply(self, revisions: DataFrame, stamp: Stamp) -> None:
         newest = with_date(latest(revisions, cdn.POINT))
-        self.table.merge(
-            newest.withColumn("stable_id", point_id(tag_map(cdn.TAGS))),
-            lambda stored, new: latest(stored.unionByName(new), _DOCUMENT),
-            stamp,
-        )
+        self.table.upsert(newest.withColumn("stable_id", point_id(tag_map(cdn.TAGS))), stamp)

@@ -1,52 +1,92 @@
 """The pre-filter job: forwards the wanted logs of a raw feed to the aggregator's feed."""
 
-from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from minutemill.operators.routing import EXCLUDE, INCLUDE, route_logs
-from minutemill.sinks.topics import log_topic_writer
-from minutemill.sources.feed import JSON_FILE_OPTIONS, stream_feed
-from minutemill.sources.tables import LOG_SCHEMA
-from minutemill.spec import Feed, Folder, Spec, Topic
+from minutemill.functions.clock import Clock, wall_clock
+from minutemill.operators.counters import METER_MEMORY, METER_TICK, with_rate
+from minutemill.operators.routing import EXCLUDE, INCLUDE, meter_of, route_logs
+from minutemill.session import side_by_side
+from minutemill.sinks.files import append_to_feed
+from minutemill.sinks.topics import publish_logs
+from minutemill.sources.feed import FEED_SCHEMA, stream_feed
+from minutemill.spec import Folder, Spec, Topic
+from minutemill.storage.versioned import Stamp
+from minutemill.storage.workspace import cached
 from minutemill.streaming import runner
+from minutemill.streaming.tally import Tally
 
-_ROUTES = "routes"
+_READINGS = "meter string, reported_at timestamp, message_total bigint, rate_1m double"
 
 
-def start_prefilter(
-    spark: SparkSession, spec: Spec, every: timedelta | None = None
-) -> StreamingQuery:
-    """Start forwarding, with payloads unchanged. Each batch's progress counts both routes."""
-    spec.require("prefilter", "feed")
-    state = spec.state_folder("prefilter")
-    routed = route_logs(stream_feed(spark, spec.prefilter.feed, state), spec.prefilter.contains)
-    counts = (F.count_if(F.col("route") == route).alias(route) for route in (INCLUDE, EXCLUDE))
-    forwarded = routed.observe(_ROUTES, *counts).where("forwarded").drop("forwarded", "tags")
-    return runner.start(spark, _feed_writer(forwarded, spec.feed), f"{state}/position", every)
+class Forwarder:
+    """Forwards logs with their payloads unchanged, and meters both routes.
 
+    The batch that forwards a log also counts it, exactly once. The default clock of the meters runs
+    two count periods behind, so that a tick has been counted by the time that it is read.
+    """
 
-def route_counts(query: StreamingQuery) -> dict[str, int]:
-    """How many logs the recent batches of a pre-filter included and excluded."""
-    counts = Counter({INCLUDE: 0, EXCLUDE: 0})
-    for progress in query.recentProgress:
-        if _ROUTES in progress.observedMetrics:
-            counts.update(progress.observedMetrics[_ROUTES].asDict())
-    return dict(counts)
+    def __init__(self, spark: SparkSession, spec: Spec, clock: Clock | None = None):
+        spec.require("prefilter", "feed")
+        self._state = spec.state_folder("prefilter")
+        self.tally = Tally(spark, f"{self._state}/meters", METER_TICK, _READINGS, METER_MEMORY)
+        self._spark = spark
+        self._spec = spec
+        self._clock = clock or wall_clock(2 * spec.timing.count_period)
 
+    def start(self, every: timedelta | None = None) -> StreamingQuery:
+        """Start forwarding and counting."""
+        prefilter = self._spec.prefilter
+        logs = stream_feed(self._spark, prefilter.feed, self._state)
+        routed = route_logs(logs, prefilter.contains).drop("tags")
+        slim = routed.withColumn("payload", F.when(F.col("forwarded"), F.col("payload")))
+        return runner.for_each_batch(slim, self._forward, f"{self._state}/position", every)
 
-def read_forwarded(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The logs that a pre-filter has written to a JSON or Parquet folder, with their ``route``."""
-    return spark.read.schema(f"{LOG_SCHEMA}, route string").format(folder.format).load(folder.path)
+    def start_meters(self, every: timedelta = METER_TICK) -> StreamingQuery:
+        """Publish readings until stopped, also while nothing arrives."""
+        return runner.on_timer(self._spark, self.publish_readings, f"{self._state}/timer", every)
+
+    def publish_readings(self) -> None:
+        """Store the total and rate of each meter at every tick that has ended since the last."""
+        if not (ticks := self.tally.due(self._clock())):
+            return
+        counts = self.tally.per_tick(self.tally.counts.read(), [INCLUDE, EXCLUDE], ticks)
+        reported_at = F.col("tick_end").alias("reported_at")
+        readings = (
+            with_rate(counts, ["name"], F.col("tick"))
+            .where((F.col("tick") >= ticks.start) & (F.col("message_total") > 0))
+            .select(meter_of("name"), reported_at, "message_total", "rate_1m")
+        )
+        self.tally.publish(readings, ticks)
+
+    def readings(self) -> DataFrame:
+        """All readings of the meters ``processed`` and ``dropped`` so far."""
+        return self.tally.readings.read()
+
+    def route_counts(self) -> dict[str, int]:
+        """How many logs have been included and excluded since the job first started."""
+        totals = self.tally.totals().select("name", "messages").collect()
+        return {INCLUDE: 0, EXCLUDE: 0} | dict(totals)
 
+    def _forward(self, routed: DataFrame, stamp: Stamp) -> None:
+        arrival = F.col("route").alias("name"), "arrived_at", F.lit(1).alias("messages")
+        with cached(routed):
+            side_by_side(
+                routed.sparkSession,
+                lambda: self._write(routed.where("forwarded").drop("forwarded"), stamp),
+                lambda: self.tally.add(routed.select(*arrival), stamp),
+            )
 
-def _feed_writer(logs: DataFrame, feed: Feed) -> DataStreamWriter:
-    if isinstance(feed, Topic):
-        return log_topic_writer(logs, feed)
-    if feed.format == "text":
-        # In a JSON object a line break can only be white space.
-        logs = logs.select(F.translate("payload", "\r\n", "  "))
-    return logs.writeStream.format(feed.format).options(**JSON_FILE_OPTIONS, path=feed.path)
+    def _write(self, logs: DataFrame, stamp: Stamp) -> None:
+        if isinstance(self._spec.feed, Topic):
+            publish_logs(logs, self._spec.feed)
+        else:
+            append_to_feed(logs, self._spec.feed, stamp)
+
+
+def read_forwarded(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The logs that a pre-filter has written to a JSON or Parquet folder, with their ``route``."""
+    return spark.read.schema(f"{FEED_SCHEMA}, route string").format(folder.format).load(folder.path)

@@ -4,11 +4,13 @@ Every job takes ``every``: the time between micro-batches, or None to work throu
 holds now and then stop.
 """
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -16,11 +18,13 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from minutemill.functions.clock import interval
 from minutemill.session import default_settings, is_local, temporary_settings
 from minutemill.storage.files import SharedFolder
-from minutemill.storage.versioned import Stamp, VersionedTable
+from minutemill.storage.versioned import Stamp
 from minutemill.storage.workspace import cached
 
 log = logging.getLogger(__name__)
 
+RELEASED_UNTIL = "released_until"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # A day of open windows for every series outgrows the heap, so state is kept on disk.
 _STATE_SETTINGS = {
@@ -72,34 +76,69 @@ def for_each_batch(
     return start(spark, writer, checkpoint, every)
 
 
-def publish_revisions(
-    aggregate: DataFrame,
-    changelog: VersionedTable,
+def computed_once(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` for two branches of one query to read, which then share their costly computation.
+
+    Spark runs equal shuffles only once. Observing every column keeps the branches from pushing
+    their own filters and projections below the shuffle, which would make them unequal.
+    """
+    return rows.repartition(by).observe("checksum", F.bit_xor(F.hash(*rows.columns)).alias("rows"))
+
+
+def for_each_result(
+    results: DataFrame,
+    inputs: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, Stamp], None],
     checkpoint: str,
     every: timedelta | None,
-    mirror: Callable[[DataFrame], None] | None = None,
+    output_mode: str = "update",
+    wanted: Column | None = None,
 ) -> StreamingQuery:
-    """Append each changed row of a streaming aggregate to ``changelog``, exactly once.
+    """Call ``handle`` with each batch of a stateful query's ``results`` and of its ``inputs``.
 
-    Rows get ``seq`` and ``written_at``. ``mirror`` sees them first, at least once.
+    Spark silently drops input for state that it has released. So the inputs get the column
+    ``released_until``, the watermark that the batch was held against, by which those rows can be
+    accounted for. Only inputs that are ``wanted`` are kept.
     """
+    spark, is_result = results.sparkSession, F.col("_result").isNotNull()
+
+    def split(batch: DataFrame, stamp: Stamp) -> None:
+        rows = batch.withColumn(RELEASED_UNTIL, _released_until(spark, checkpoint, stamp.number))
+        with cached(rows if wanted is None else rows.where(is_result | wanted)) as kept:
+            # The state store commits only when the batch is computed, also if it is a repeat.
+            kept.count()
+            own_inputs = kept.where(~is_result).drop("_result")
+            handle(kept.where(is_result).select("_result.*"), own_inputs, stamp)
+
+    packed = results.select(F.struct("*").alias("_result"))
+    both = packed.unionByName(inputs, allowMissingColumns=True)
+    with default_settings(spark, _UPDATE_SETTINGS if output_mode == "update" else {}):
+        return for_each_batch(both, split, checkpoint, every, output_mode)
 
-    def publish(batch: DataFrame, stamp: Stamp) -> None:
-        revisions = batch.withColumns(
-            {"seq": F.lit(changelog.version + 1).cast("long"), "written_at": F.current_timestamp()}
-        )
-        if changelog.has_applied(stamp):
-            # The state store commits only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        elif mirror is None:
-            changelog.append(revisions, stamp)
-        else:
-            with cached(revisions):
-                mirror(revisions)
-                changelog.append(revisions, stamp)
 
-    with default_settings(aggregate.sparkSession, _UPDATE_SETTINGS):
-        return for_each_batch(aggregate, publish, checkpoint, every, "update")
+def _released_until(spark: SparkSession, checkpoint: str, batch_id: int) -> Column:
+    """The watermark of the batch before, which the checkpoint notes on its second line."""
+    if batch_id == 0:
+        return F.timestamp_millis(F.lit(0))
+    offsets = SharedFolder(spark, f"{checkpoint}/offsets").read_text(str(batch_id - 1))
+    return F.timestamp_millis(F.lit(json.loads(offsets.splitlines()[1])["batchWatermarkMs"]))
+
+
+def on_timer(
+    spark: SparkSession, action: Callable[[], object], checkpoint: str, every: timedelta
+) -> StreamingQuery:
+    """Repeat ``action`` until stopped. The query reads ticks, so it runs without any input."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, lambda *_: action(), checkpoint, every)
+
+
+@contextmanager
+def while_running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop ``query`` after the block."""
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -118,7 +157,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def dropped_by_watermark(progress: StreamingQueryProgress) -> int:
-    """Rows of a batch that reached state already released. It should always be 0."""
+    """Rows of a batch that reached state already released, after partial aggregation."""
     return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
 
 
@@ -130,8 +169,7 @@ def _log_batches(query: StreamingQuery, last_logged: int) -> int:
     for progress in query.recentProgress:
         if progress.batchId > last_logged and progress.numInputRows:
             last_logged = progress.batchId
-            counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-            log.info("%s #%d: %d rows %s", query.name, last_logged, progress.numInputRows, counts)
-            if dropped := dropped_by_watermark(progress):
-                log.warning("%d rows came behind the watermark; raise max_disorder", dropped)
+            log.info("%s #%d: %d rows", query.name, last_logged, progress.numInputRows)
+            if dropped_by_watermark(progress):
+                log.warning("%s set lagging rows aside; raise max_disorder", query.name)
     return last_logged

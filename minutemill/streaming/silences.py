@@ -59,6 +59,7 @@ class SilenceWatchdog:
         with cached(ticks):
             # The state advances last, so a replayed batch finds the state it started from.
             self.reports.append(self._news(ticks, known), stamp)
+            self.reports.tidy()
             senders = ticks.groupBy("shipper").agg(
                 F.max("last_seen").alias("last_seen"), F.sum("messages").alias("message_total")
             )

@@ -53,6 +53,7 @@ class ValueChanges:
             )
             # The state advances last, so a replayed batch finds the state it started from.
             self.changes.append(_changes(rows), stamp)
+            self.changes.tidy()
             newest = F.max("event_time").alias("newest")
             state = latest(rows, ["lookup_key"], newest).select(
                 "seq", "lookup_key", "lookup_value", F.col("newest").alias("event_time")

@@ -10,11 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from minutemill.functions.clock import MINUTE, floor_time, interval, shift
 from minutemill.functions.numbers import sum_or_zero
 from minutemill.functions.responses import is_server_error
-from minutemill.operators.changelog import current_values
-from minutemill.operators.events import accepted_events, untimely_reason
+from minutemill.operators.events import accepted_events
 from minutemill.spec import Acceptance
-from minutemill.storage.versioned import VersionedTable
-from minutemill.streaming import runner
+from minutemill.streaming.publisher import WindowPublisher
 
 
 def _by_window(rows: DataFrame, window: Column, keys: list[str], **values: Column) -> DataFrame:
@@ -25,79 +23,70 @@ def _by_window(rows: DataFrame, window: Column, keys: list[str], **values: Colum
     )
 
 
-class RevisedMinutes:
+def _minute_end() -> Column:
+    return shift(floor_time("event_time", MINUTE), MINUTE)
+
+
+class RevisedMinutes(WindowPublisher):
     """Traffic per host, origin and minute, which late requests revise until it is released."""
 
     _KEYS = ["phn", "shn"]
     _SCHEMA = """
         phn string, shn string, window_start timestamp, requests bigint, late_requests bigint,
-        total_bytes bigint, last_arrival timestamp, seq bigint, written_at timestamp"""
+        total_bytes bigint, last_arrival timestamp, date date, seq bigint, written_at timestamp"""
 
     def __init__(self, spark: SparkSession, home: str, acceptance: Acceptance = Acceptance()):
-        self.changelog = VersionedTable(spark, f"{home}/changelog", schema=self._SCHEMA)
-        self.set_aside_folder = f"{home}/set_aside"
-        self._home = home
-        self._acceptance = acceptance
+        super().__init__(spark, home, self._KEYS, acceptance, self._SCHEMA)
 
-    def start(self, requests: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        """Start one query that publishes revisions and one that sets untimely requests aside."""
+    def start(self, requests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start publishing revisions and setting untimely requests aside."""
         tagged = requests.dropna(subset=self._KEYS)
-        window_end = shift(floor_time("event_time", MINUTE), MINUTE)
         minutes = _by_window(
             accepted_events(tagged, self._acceptance),
             F.window("event_time", interval(MINUTE)),
             self._KEYS,
             requests=F.count("*"),
-            late_requests=F.count_if(F.col("arrived_at") >= window_end),
+            late_requests=F.count_if(F.col("arrived_at") >= _minute_end()),
             total_bytes=sum_or_zero("b"),
             last_arrival=F.max("arrived_at"),
         )
-        untimely = (
-            tagged.withColumn("reason", untimely_reason(self._acceptance))
-            .where(F.col("reason").isNotNull())
-            .writeStream.format("parquet")
-            .option("path", self.set_aside_folder)
-        )
-        return [
-            runner.publish_revisions(minutes, self.changelog, f"{self._home}/state/windows", every),
-            runner.start(requests.sparkSession, untimely, f"{self._home}/state/set_aside", every),
-        ]
-
-    def read(self) -> DataFrame:
-        """The last revision of every minute."""
-        return current_values(self.changelog.read(), [*self._KEYS, "window_start"])
+        return self._start(minutes, tagged, _minute_end(), every)
 
 
-@dataclass(frozen=True)
-class ClosedMinutes:
+class ClosedMinutes(WindowPublisher):
     """Traffic per origin and minute, written once and never revised, for append-only sinks.
 
     A request counts if it arrives within ``patience`` of its time. A minute is final once the
     newest request is that far past its end.
     """
 
-    spark: SparkSession
-    home: str
-    patience: timedelta = 10 * MINUTE
-    max_disorder: timedelta = timedelta(0)
+    _SCHEMA = "shn string, window_start timestamp, requests bigint, total_bytes bigint"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        home: str,
+        patience: timedelta = 10 * MINUTE,
+        max_disorder: timedelta = timedelta(0),
+    ):
+        acceptance = Acceptance(patience, timedelta(0), max_disorder)
+        super().__init__(spark, home, ["shn"], acceptance, self._SCHEMA)
 
     def start(self, requests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start appending closed minutes; open ones wait in the state store."""
-        acceptance = Acceptance(self.patience, timedelta(0), self.max_disorder)
+        tagged = requests.dropna(subset="shn")
         minutes = _by_window(
-            accepted_events(requests.dropna(subset="shn"), acceptance),
+            accepted_events(tagged, self._acceptance),
             F.window("event_time", interval(MINUTE)),
             ["shn"],
             requests=F.count("*"),
             total_bytes=sum_or_zero("b"),
         )
-        writer = minutes.writeStream.format("parquet").option("path", f"{self.home}/minutes")
-        return runner.start(self.spark, writer, f"{self.home}/state", every)
+        return self._start(minutes, tagged, _minute_end(), every, "append")
 
     def read(self) -> DataFrame:
-        """The minutes closed so far."""
-        schema = "shn string, window_start timestamp, requests bigint, total_bytes bigint"
-        return self.spark.read.schema(schema).parquet(f"{self.home}/minutes")
+        """The minutes closed so far, as they were appended."""
+        return self.changelog.read().drop("seq", "written_at", "date")
 
 
 @dataclass(frozen=True)
@@ -109,12 +98,15 @@ class AlertRule:
     min_percent: int = 5
 
 
-class SlidingErrorRate:
-    """Each network's share of server errors over a window that advances every minute."""
+class SlidingErrorRate(WindowPublisher):
+    """Each network's share of server errors over a window that advances every minute.
+
+    A lagging request still counts in those of its windows that end after its ``released_until``.
+    """
 
     _SCHEMA = """
         cdn string, window_start timestamp, requests bigint, errors bigint, error_rate double,
-        alert boolean, seq bigint, written_at timestamp"""
+        alert boolean, date date, seq bigint, written_at timestamp"""
 
     def __init__(
         self,
@@ -123,24 +115,19 @@ class SlidingErrorRate:
         rule: AlertRule = AlertRule(),
         acceptance: Acceptance = Acceptance(),
     ):
-        self.changelog = VersionedTable(spark, f"{home}/changelog", schema=self._SCHEMA)
-        self._home = home
+        super().__init__(spark, home, ["cdn"], acceptance, self._SCHEMA)
         self._rule = rule
-        self._acceptance = acceptance
 
     def start(self, requests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start publishing a revision whenever a request changes a window."""
         rule, total, errors = self._rule, F.col("requests"), F.col("errors")
         alert = (errors >= rule.min_errors) & (errors * 100 >= total * rule.min_percent)
+        tagged = requests.dropna(subset=["cdn", "pssc"])
         windows = _by_window(
-            accepted_events(requests.dropna(subset=["cdn", "pssc"]), self._acceptance),
+            accepted_events(tagged, self._acceptance),
             F.window("event_time", interval(rule.length), interval(MINUTE)),
             ["cdn"],
             requests=F.count("*"),
             errors=F.count_if(is_server_error()),
         ).withColumns({"error_rate": errors / total, "alert": alert})
-        return runner.publish_revisions(windows, self.changelog, f"{self._home}/state", every)
-
-    def read(self) -> DataFrame:
-        """The last revision of every window."""
-        return current_values(self.changelog.read(), ["cdn", "window_start"])
+        return self._start(windows, tagged, _minute_end(), every)

@@ -9,17 +9,16 @@ from pathlib import Path
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
-    DataSourceStreamWriter,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
 
-def produce(servers: str, topic: str, key: str | None, value: str) -> None:
+def produce(servers: str, topic: str, key: str | None, value: str, headers=()) -> None:
     """Append one record to a topic."""
     with Path(servers, topic).open("a") as file:
-        file.write(json.dumps([key, value, time.time()]) + "\n")
+        file.write(json.dumps([key, value, headers, time.time()]) + "\n")
 
 
 def _consume(options: dict) -> list[tuple]:
@@ -27,9 +26,11 @@ def _consume(options: dict) -> list[tuple]:
     for topic in options["subscribe"].split(","):
         file = Path(options["kafka.bootstrap.servers"], topic)
         for offset, line in enumerate(file.read_text().splitlines() if file.exists() else []):
-            key, value, seconds = json.loads(line)
-            sent_at = datetime.fromtimestamp(seconds, UTC)
-            records.append((key and key.encode(), value.encode(), topic, 0, offset, sent_at))
+            key, value, headers, seconds = json.loads(line)
+            place = topic, 0, offset, datetime.fromtimestamp(seconds, UTC)
+            headers = [(name, text and text.encode()) for name, text in headers]
+            if seconds * 1000 >= int(options.get("startingtimestamp", 0)):
+                records.append((key and key.encode(), value.encode(), *place, headers))
     return records
 
 
@@ -56,12 +57,12 @@ class _StreamReader(_Client, SimpleDataSourceStreamReader):
         return iter(_consume(self.options)[start["next"] : end["next"]])
 
 
-class _Writer(_Client, DataSourceWriter, DataSourceStreamWriter):
+class _Writer(_Client, DataSourceWriter):
     def write(self, iterator) -> WriterCommitMessage:
         servers = self.options["kafka.bootstrap.servers"]
         for record in (row.asDict() for row in iterator):
-            topic = self.options.get("topic") or record["topic"]
-            produce(servers, topic, record.get("key"), record["value"])
+            headers = [(name, text and text.decode()) for name, text in record.get("headers", [])]
+            produce(servers, record["topic"], record.get("key"), record["value"], headers)
         return WriterCommitMessage()
 
     def commit(self, *_) -> None:
@@ -73,7 +74,7 @@ class FileBroker(DataSource):
 
     def schema(self) -> str:
         return """key binary, value binary, topic string, partition int, offset bigint,
-            timestamp timestamp"""
+            timestamp timestamp, headers array<struct<key string, value binary>>"""
 
     def reader(self, schema) -> _Reader:
         return _Reader(dict(self.options))
@@ -83,6 +84,3 @@ class FileBroker(DataSource):
 
     def writer(self, schema, overwrite) -> _Writer:
         return _Writer(dict(self.options))
-
-    def streamWriter(self, schema, overwrite) -> _Writer:
-        return _Writer(dict(self.options))

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from minutemill import cdn
+from minutemill.analytics.accounting import event_accounts
 from minutemill.jobs.compaction import compact_store
+from minutemill.jobs.repair import Repair
 from minutemill.jobs.stack import drain_stack, start_stack
 from minutemill.operators.enrich import enrich_declared
 from minutemill.operators.render import render
@@ -17,30 +19,17 @@ from minutemill.sinks.http import Response, Retries
 from minutemill.sinks.remote import Delivery, dry_run, read_journal
 from minutemill.sinks.tables import read_both_tables
 from minutemill.sources.stores import JobStore
-from minutemill.sources.tables import LOG_SCHEMA
-from minutemill.spec import Brokers, Folder, Metric, SeriesDatabase, Timing
+from minutemill.spec import Brokers, Metric, SeriesDatabase, Timing
 from minutemill.streaming import aggregator as aggregator_module
 from minutemill.streaming.aggregator import Aggregator
-from minutemill.streaming.prefilter import read_forwarded, route_counts, start_prefilter
+from minutemill.streaming.prefilter import Forwarder, read_forwarded
 from minutemill.streaming.runner import await_all, dropped_by_watermark
 from tests import golden
-from tests.support import at, crash_after, deliver, payload, rows_of, running, wait_until
+from tests.support import Feeder, at, crash_after, payload, rows_of, running, wait_until
 
 WANTED = {"type": "custom_ats_2", "cachegroup": "us-ga-atlanta-1"}
 
 
-class Feeder:
-    """Delivers logs to a folder under rising sequence numbers."""
-
-    def __init__(self, spark, folder: Folder):
-        self._spark, self._path, self._sent = spark, folder.path, 0
-
-    def send(self, arrived_at, *payloads) -> None:
-        rows = [(seq, arrived_at, "s", text) for seq, text in enumerate(payloads, self._sent)]
-        deliver(self._spark, self._path, LOG_SCHEMA, rows)
-        self._sent += len(rows)
-
-
 def request(time, b=1, **more):
     return payload(time, pssc=200, phn="h", shn="o", b=b, **more)
 
@@ -94,7 +83,7 @@ def test_late_events_revise_for_a_day_and_then_the_window_is_released(spark, spe
     ]
     for arrived_at, payloads in batches:
         feeder.send(arrived_at, *payloads)
-        await_all(query := aggregator.start_windows())
+        await_all(query := aggregator.start())
         assert dropped_by_watermark(query.lastProgress) == 0
 
     points = rows_of(aggregator.store.points(), "window_start", "value_long")
@@ -102,21 +91,73 @@ def test_late_events_revise_for_a_day_and_then_the_window_is_released(spark, spe
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_a_feed_too_far_out_of_order_is_warned_of(spark, spec, caplog):
+def test_every_event_of_a_lagging_partition_is_counted_or_set_aside(spark, spec, caplog):
     feeder, aggregator = Feeder(spark, spec.feed), Aggregator(spark, spec)
-    for arrived_at in (at(hours=48), at(hours=48), at()):
-        feeder.send(arrived_at, request(arrived_at))
-        await_all(aggregator.start_windows())
-
+    newest = at(16, hours=24)
+    # From the third batch on, the windows that end by minute 1 have been released.
+    for _ in range(3):
+        feeder.send(newest, request(newest))
+        feeder.send(at(1), request(at(0, 59.999), b=5, cachegroup="g"), request(at(1)))
+        aggregator.catch_up()
+
+    def accounts():
+        found = event_accounts(aggregator.store, spec, cdn.STATUS_COUNT)
+        return rows_of(found, "window_start", "counted", "set_aside")
+
+    assert accounts() == [(at(), 2, 1), (at(1), 3, 0), (newest, 3, 0)]
+    lagging = aggregator.store.rejects.read().where("reason = 'lagging'")
+    assert rows_of(lagging, "seq", "date") == [(7, at().date())]
     assert "raise max_disorder" in caplog.text
 
+    Repair(spark, spec).run()
+    sums = aggregator.store.points(at(), at()).where("measurement = 'sum_b'")
+    assert rows_of(sums, "value_long", "recovered") == [(15, 1)]
+
+
+def test_a_repair_recovers_late_and_mistimed_events_once(spark, spec):
+    seconds, feeder = round(at().timestamp()), Feeder(spark, spec.feed)
+    feeder.send(at(), request(at(), ttms=1), request(None, ttms=2, cqtq=seconds))
+    feeder.send(at(), request(None, ttms=3, cqtq=seconds * 10**6), request(at(6), ttms=99))
+    feeder.send(at(hours=168), request(at(), ttms=10), request(at(seconds=-0.001), ttms=99))
+    spec = replace(spec, metrics=(cdn.SERVE_TIME_MEAN,)).without_lookups()
+    Aggregator(spark, spec).catch_up()
+    repair = Repair(spark, spec)
+
+    with crash_after(repair.recovered), pytest.raises(RuntimeError):
+        repair.run()
+    for _ in range(2):
+        Repair(spark, spec).run()
+
+    revisions = repair.store.metric_changelog.read()
+    assert rows_of(revisions, "seq", "recovered", "value_double") == [(1, 0, 1), (2, 3, 4)]
+    assert rows_of(repair.quarantined(), "seq", "reason") == [(3, "too_early"), (5, "too_late")]
+
+
+def test_many_batches_parse_once_and_leave_few_folders(spark, spec):
+    spec = replace(spec, metrics=(cdn.BYTES_SUM,))
+    feeder, aggregator = Feeder(spark, spec.feed), Aggregator(spark, spec)
+    store = aggregator.store
+    feeder.send(at(), request(at(-1)))
+
+    with running(query := aggregator.start(timedelta(milliseconds=50))):
+        for _ in range(17):
+            feeder.send(at(), request(at(), cachegroup="g"))
+            query.processAllAvailable()
+        plan = query._jsq.explainInternal(False)
+
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+    assert rows_of(store.points(), "value_long") == [(1,), (17,)]
+    for table in (store.metric_changelog, store.lookup_changelog, store.rejects):
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert all("date=2024-01-01" in file for file in store.points(at(), at(10)).inputFiles())
+
 
 def test_aggregation_goes_on_while_message_counts_cannot_be_delivered(spark, spec, caplog):
     spec = replace(spec, series_database=SeriesDatabase("http://series.example", "ops"))
     Feeder(spark, spec.feed).send(at(), request(at()))
     refused = Delivery(lambda _: Response(503), Retries(attempts=1))
 
-    await_all(Aggregator(spark, spec, refused).start_records())
+    await_all(Aggregator(spark, spec, refused).start())
 
     assert "message counts were not delivered" in caplog.text
 
@@ -125,12 +166,12 @@ def test_a_batch_replayed_after_a_crash_is_published_once(spark, spec):
     feeder, aggregator = Feeder(spark, spec.feed), Aggregator(spark, spec)
     store = aggregator.store
     feeder.send(at(), request(at(), b=5, cachegroup="g"), "junk")
-    for table, start in [
-        (store.metric_changelog, aggregator.start_windows),
-        (store.message_counts, aggregator.start_records),
-    ]:
-        with crash_after(table), pytest.raises(StreamingQueryException):
-            await_all(start())
+    with (
+        crash_after(store.metric_changelog),
+        crash_after(aggregator.messages.counts),
+        pytest.raises(StreamingQueryException),
+    ):
+        aggregator.catch_up()
 
     feeder.send(at(), request(at(), b=2))
     Aggregator(spark, spec).catch_up()
@@ -139,7 +180,7 @@ def test_a_batch_replayed_after_a_crash_is_published_once(spark, spec):
     assert rows_of(sums, "value_long") == [(5,), (7,)]
     assert store.lookup_changelog.read().count() == 1
     assert store.rejects.read().where("stage = 'parse'").count() == 1
-    assert rows_of(store.message_counts.read(), "message_total") == [(2,)]
+    assert rows_of(aggregator.messages.totals(), "messages") == [(2,)]
 
 
 def test_a_redefined_metric_starts_afresh_while_the_others_go_on(spark, spec):
@@ -147,7 +188,7 @@ def test_a_redefined_metric_starts_afresh_while_the_others_go_on(spark, spec):
     for measure in ("b", "ttms"):
         metrics = (cdn.STATUS_COUNT, Metric("total", "sum", measure, ("phn",)))
         feeder.send(at(), request(at(), b=100, ttms=3))
-        await_all(Aggregator(spark, replace(spec, metrics=metrics)).start_windows())
+        await_all(Aggregator(spark, replace(spec, metrics=metrics)).start())
 
     points = JobStore(spark, spec.home).points()
     assert rows_of(points, "measurement", "value_long") == [("count_pssc", 2), ("total", 3)]
@@ -175,10 +216,10 @@ def test_the_prefilter_can_start_at_the_end_and_then_resumes(spark, stack):
     counts = []
     for batch in ([wanted], [wanted, "junk", payload(tags=["include"])], [wanted]):
         feeder.send(at(seconds=0.000123), *batch)
-        await_all(query := start_prefilter(spark, stack))
-        counts.append(route_counts(query))
+        await_all((forwarder := Forwarder(spark, stack)).start())
+        counts.append(forwarder.route_counts())
 
-    assert [(count["include"], count["exclude"]) for count in counts] == [(0, 0), (1, 2), (1, 0)]
+    assert [(count["include"], count["exclude"]) for count in counts] == [(0, 0), (1, 2), (2, 2)]
     assert rows_of(read_forwarded(spark, stack.feed), "seq", "arrived_at", "payload", "route") == [
         (1, at(seconds=0.000123), wanted, "include"),
         (3, at(seconds=0.000123), payload(tags=["include"]), "exclude"),

@@ -44,8 +44,9 @@ def test_validate_reports_a_mistake_in_its_exit_status(run, tmp_path, capsys):
     assert "unknown action 'max'" in capsys.readouterr().err
 
 
-def test_aggregate_compact_export_and_backfill(spark, run, minute, tmp_path):
+def test_aggregate_repair_compact_export_and_backfill(spark, run, minute, tmp_path):
     assert run("aggregate @/spec.yml --once --dry-run @/counts") == 0
+    assert run("repair @/spec.yml") == 0
     assert run("compact @/spec.yml") == 0
     assert run("export @/spec.yml --once --dry-run @/trailing") == 0
     for folder in ("backfill", "backfill-again"):

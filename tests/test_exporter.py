@@ -9,26 +9,40 @@ import pytest
 from pyspark.sql import DataFrame
 
 from minutemill import cdn
+from minutemill.functions.clock import ReplayClock
 from minutemill.jobs.exporter import Exporter
 from minutemill.operators.points import in_time_range
 from minutemill.plans import exports
 from minutemill.plans.statements import common_statement
 from minutemill.sinks.tables import line_table, read_both_tables
 from minutemill.spec import Timing
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, running, wait_until
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    rows_written,
+    run_sql,
+    running,
+    wait_until,
+)
 
 POINT_SCHEMA = """
     measurement string, tags map<string, string>, window_start timestamp, value_long bigint,
-    value_double double"""
+    value_double double, seq bigint"""
 MAPPING_SCHEMA = "lookup_name string, lookup_key string, lookup_value string"
 
 
 class MinuteStore:
-    """One host's byte sums, a point for each of ``minutes``."""
-
-    def __init__(self, spark, minutes, value=1, group="g1"):
-        points = [("sum_b", [("phn", "h")], at(minute), value, None) for minute in minutes]
-        self._points = frame(spark, POINT_SCHEMA, points)
+    """Byte sums, by default of one host, a point for each of ``minutes``."""
+
+    def __init__(self, spark, minutes, value=1, group="g1", series=({"phn": "h"},), more=()):
+        points = [
+            ("sum_b", list(tags.items()), at(minute), value + seq, None, seq)
+            for minute in minutes
+            for seq, tags in enumerate(series)
+        ]
+        self._points = frame(spark, POINT_SCHEMA, [*points, *more])
         self._mappings = frame(spark, MAPPING_SCHEMA, [(cdn.HOST_GROUP.name, "h", group)])
 
     def points(self, start=None, end=None) -> DataFrame:
@@ -84,6 +98,51 @@ def test_an_export_rewrites_only_the_hours_that_it_touches(spark, spec):
     assert after.count() == 3 and len(before & set(after.inputFiles())) == 2
 
 
+def test_a_tick_writes_a_small_share_of_a_stored_day(spark, spec):
+    exporter = Exporter(spark, spec, MinuteStore(spark, range(1440)))
+    exporter.export()
+    whole_day = rows_written(spec.home)
+
+    exporter.tick(at(1439))
+
+    assert rows_written(spec.home) - whole_day < whole_day / 20
+
+
+def test_points_with_one_id_stay_one_document_and_two_lines(spark, spec):
+    series = [{"phn": "a,shn=b", "shn": "c"}, {"phn": "a", "shn": "b,shn=c"}]
+
+    for _ in range(4):
+        Exporter(spark, spec, MinuteStore(spark, [0], series=series)).export()
+
+    last_line = r"sum_b,phn=a,shn=b\,shn\=c value=2 1704067200000000000"
+    assert rows_of(read_both_tables(spark, spec), "value_long", "line") == [(2, last_line)]
+    assert rows_of(line_table(spark, spec).read(), "value_long") == [(1,), (2,)]
+
+
+def test_a_mean_that_is_no_number_is_set_aside(spark, spec):
+    means = [("mean_ttms", [("phn", "h")], at(1), None, float("nan"), 7)]
+    spec, sink = replace(spec, metrics=cdn.STANDARD.metrics), NotingSink()
+    exporter = Exporter(spark, spec, MinuteStore(spark, [0], more=means), {"sink": sink})
+
+    exporter.export()
+
+    assert sink.writes == [[(at(0), 1)]]
+    assert rows_of(exporter.set_aside.current(), "seq", "reason") == [(7, "not_a_number")]
+
+
+def test_a_sink_that_refuses_one_tick_gets_its_windows_at_the_next(spark, spec):
+    sinks, clock = {"steady": NotingSink(), "shaky": NotingSink(fails_at=1)}, ReplayClock(at())
+    exporter = Exporter(spark, spec, MinuteStore(spark, range(3)), sinks)
+
+    exporter.run(clock, clock.sleep, until=at(2))
+
+    assert [list(map(len, sink.writes)) for sink in sinks.values()] == [[1, 2, 3], [1, 3]]
+    failure = (at(1), "shaky", "ConnectionError: sink is down")
+    assert rows_of(exporter.failed_ticks.read()) == [failure]
+    with pytest.raises(ConnectionError):
+        Exporter(spark, spec, MinuteStore(spark, [0]), {"down": NotingSink(fails_at=0)}).export()
+
+
 def test_an_export_serves_one_sink_or_none_and_may_be_empty(spark, spec):
     store = MinuteStore(spark, [0])
     only_lines = replace(spec, document_table=None)
@@ -104,7 +163,7 @@ def test_a_move_doubles_a_document_unless_ids_are_stable(spark, spec, stable_ids
 
 
 def test_the_periodic_export_runs_without_new_input_and_after_a_restart(spark, spec):
-    sink, minutes = NotingSink(), itertools.count()
+    sink, minutes = NotingSink(fails_at=2), itertools.count()
     quick = replace(spec, timing=Timing(export_period=timedelta(milliseconds=100)))
     exporter = Exporter(spark, quick, MinuteStore(spark, [0, 1]), {"sink": sink})
 
@@ -141,6 +200,18 @@ def test_an_interrupted_backfill_finishes_from_its_snapshot(spark, spec):
     assert sinks["steady"].writes == sinks["shaky"].writes == [[(at(1440), 1)], [(at(0), 1)]]
 
 
+def test_a_backfill_resumes_at_its_first_unfinished_chunk_by_default(spark, spec):
+    sink = NotingSink(fails_at=5)
+    exporter = Exporter(spark, spec, MinuteStore(spark, range(60, 1441, 60)), {"sink": sink})
+
+    with pytest.raises(ConnectionError):
+        exporter.backfill(at(1440))
+    assert len(sink.writes) == 5
+    exporter.backfill(at(1440))
+
+    assert sink.writes == [[(at(hours=24 - chunk), 1)] for chunk in range(24)]
+
+
 def test_a_full_export_puts_every_point_into_both_sinks(spark, awkward_dir):
     points = run_sql(awkward_dir, common_statement("rendered")).to_pylist()
 

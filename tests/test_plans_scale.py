@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from minutemill import cdn
-from minutemill.operators.aggregate import aggregate_points
 from minutemill.operators.counters import sample_counters
 from minutemill.operators.enrich import enrich
-from minutemill.operators.events import only_events, parse_declared, parse_logs
+from minutemill.operators.events import only_events, parse_logs
 from minutemill.operators.lookups import current_mappings
 from minutemill.plans import metrics, store, traffic
 from minutemill.plans.catalog import all_queries
@@ -22,10 +21,16 @@ def whole_plan_text(spark):
         yield
 
 
-def test_all_metrics_take_one_scan_and_one_shuffle(spark, awkward_dir):
-    events = only_events(parse_declared(read_table(spark, awkward_dir, "raw_logs"), cdn.STANDARD))
+def parses(plan: str) -> int:
+    """How often every payload is parsed. Rounded numbers alone are read again, after quoting."""
+    return plan.count("from_json") - plan.count("regexp_replace(payload")
 
-    plan = final_plan(aggregate_points(events, cdn.STANDARD.metrics))
+
+def test_all_metrics_of_many_files_take_one_scan_and_one_shuffle(spark, awkward_dir, home):
+    logs, cores = read_table(spark, awkward_dir, "raw_logs"), spark.sparkContext.defaultParallelism
+    logs.repartition(cores).write.parquet(f"{home}/raw_logs.parquet")
+
+    plan = final_plan(metrics.aggregate_metrics(spark, home))
 
     assert [plan.count(node) for node in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
 
@@ -36,7 +41,7 @@ def test_all_metrics_take_one_scan_and_one_shuffle(spark, awkward_dir):
 def test_a_payload_is_parsed_once_and_in_the_jvm(spark, awkward_dir, name):
     plan = final_plan(all_queries()[name](spark, awkward_dir))
 
-    assert plan.count("from_json") == plan.count("regexp_extract(") == 1
+    assert parses(plan) == plan.count("regexp_extract(") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 
@@ -45,7 +50,7 @@ def test_a_running_total_reads_its_input_once(spark, awkward_dir):
 
     plan = final_plan(sample_counters(events, cdn.STANDARD.timing.count_period))
 
-    assert plan.count("from_json") == 1
+    assert parses(plan) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
@@ -63,6 +68,14 @@ def test_a_snapshot_is_reduced_before_the_shuffle_without_sorting(spark, awkward
     assert "partial_max_by" in plan and "Sort" not in plan
 
 
+def test_the_lookup_changelog_is_reduced_before_anything_is_sorted(spark, awkward_dir):
+    changelog = read_table(spark, awkward_dir, "lookup_changelog")
+
+    scan_stage = final_plan(current_mappings(changelog)).split("Exchange")[-1]
+
+    assert "HashAggregate" in scan_stage and "Sort" not in scan_stage
+
+
 def test_a_time_range_reads_only_its_metric_and_dates(spark, awkward_dir):
     plan = final_plan(store.scan_time_range(spark, awkward_dir))
 

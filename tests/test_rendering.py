@@ -106,7 +106,8 @@ def test_exported_documents_state_every_point(spark, request, archive):
         assert series == wanted["series"]
         assert time == f"{wanted['window_start']:%Y-%m-%dT%H:%M}:00.000Z"
         assert repr((whole, real)) == repr((wanted["value_long"], wanted["value_double"]))
-        assert repr(fields.pop("value")) == repr(real if whole is None else whole)
+        value = real if whole is None else whole
+        assert repr(fields.pop("value")) == repr(value).replace("nan", "None")
         names = (name for name in ("measurement", *cdn.ENRICHED_TAGS) if wanted[name] is not None)
         assert fields == {"@timestamp": time} | {name: wanted[name] for name in names}
 

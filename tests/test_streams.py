@@ -11,17 +11,15 @@ from minutemill.streaming.index_sync import IndexSync
 from minutemill.streaming.runner import await_all
 from minutemill.streaming.silences import SilenceWatchdog
 from minutemill.streaming.value_changes import ValueChanges
-from minutemill.streaming.windows import ClosedMinutes, RevisedMinutes
-from tests.support import at, crash_after, deliver, payload, rows_of
+from minutemill.streaming.windows import ClosedMinutes, RevisedMinutes, SlidingErrorRate
+from tests.support import at, crash_after, deliver, payload, rows_of, rows_written
 
 
 @pytest.fixture
 def requests(spark, home):
     def send(*times):
-        rows = [
-            {"arrived_at": arrived, "event_time": time, "phn": "h", "shn": "o", "b": 10}
-            for arrived, time in times
-        ]
+        fields = {"phn": "h", "shn": "o", "b": 10, "cdn": "c", "pssc": "200"}
+        rows = [{"arrived_at": arrived, "event_time": time, **fields} for arrived, time in times]
         return deliver(spark, f"{home}/requests", SCHEMAS["edge_requests"], rows)
 
     return send
@@ -44,15 +42,47 @@ def revisions(spark, home):
 
 def test_a_late_request_publishes_a_revision_and_untimely_ones_are_set_aside(spark, home, requests):
     job = RevisedMinutes(spark, home)
-    await_all(*job.start(requests((at(), at()), (at(), at(hours=9000)))))
-    await_all(*job.start(requests((at(hours=1), at()), (at(hours=48), at()))))
+    await_all(job.start(requests((at(), at()), (at(), at(hours=9000)))))
+    await_all(job.start(requests((at(hours=1), at()), (at(hours=48), at()))))
 
-    published, set_aside = job.changelog.read(), spark.read.parquet(job.set_aside_folder)
+    published, set_aside = job.changelog.read(), job.set_aside.read()
     assert rows_of(published, "seq", "requests", "late_requests") == [(1, 1, 0), (2, 2, 1)]
     assert rows_of(job.read()) == [("h", "o", at(), 2, 1, 20, at(hours=1))]
     assert rows_of(set_aside, "reason") == [("too_early",), ("too_late",)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "newest", "windows_each"),
+    [
+        (RevisedMinutes, at(16, hours=24), 1),
+        (SlidingErrorRate, at(16, hours=24), 5),
+        (ClosedMinutes, at(11), 1),
+    ],
+)
+def test_a_request_behind_its_released_window_is_set_aside(
+    spark, home, requests, kind, newest, windows_each
+):
+    job, behind, far_ahead = kind(spark, home), at(0, 59.999), at(hours=99)
+
+    for batch in ([newest], [newest], [behind, at(1)], [far_ahead]):
+        await_all(job.start(requests(*zip(batch, batch))))
+
+    assert rows_of(job.set_aside.read(), "event_time", "reason") == [(behind, "lagging")]
+    counted = [n for start, n in rows_of(job.read(), "window_start", "requests") if start <= at(1)]
+    assert sum(counted) == 2 * windows_each - 1
+
+
+def test_a_log_behind_the_memory_of_copies_is_set_aside(spark, home, logs):
+    job, newest = DeduplicatedMetric(spark, home, cdn.BYTES_SUM), at(16, hours=24)
+
+    for batch in ([newest], [newest], [at(1), at(1, 0.001)]):
+        rows = [(0, time, "a", payload(time, phn="h", shn="o", b=5)) for time in batch]
+        await_all(job.start(logs(*rows)))
+
+    assert rows_of(job.set_aside.read(), "event_time", "reason") == [(at(1), "lagging")]
+    assert rows_of(job.read(), "window_start", "value_long") == [(at(1), 5), (newest, 5)]
+
+
 def test_a_minute_is_written_once_it_is_ten_minutes_past(spark, home, requests):
     job = ClosedMinutes(spark, home)
 
@@ -135,6 +165,23 @@ def test_an_old_revision_neither_overwrites_nor_revives_a_document(spark, home,
     assert (first, second) == ([(5, 50), (7, 70)], [(5, 50)])
 
 
+def test_one_revision_of_a_stored_day_writes_one_row_per_table(spark, home, revisions):
+    index, totals = IndexSync(spark, f"{home}/index"), GroupTotals(spark, f"{home}/totals")
+    placed = [(seq, at(), cdn.HOST_GROUP.name, host, host) for seq, host in enumerate("ab")]
+    pairs = deliver(spark, f"{home}/pairs", SCHEMAS["lookup_changelog"], placed)
+
+    def written_after(*values):
+        stream = revisions(*values)
+        await_all(index.start(stream), totals.start(stream, pairs))
+        return rows_written(f"{home}/index"), rows_written(f"{home}/totals")
+
+    day = written_after(*((1, host, at(minute), 1) for host in "ab" for minute in range(1440)))
+
+    assert written_after((2, "a", at(700), 5)) == (day[0] + 1, day[1] + 2)
+    assert rows_of(totals.read().where("total_bytes > 1")) == [("a", at(700), None, 5, 1)]
+    assert index.read().count() == totals.read().count() == 2880
+
+
 def test_a_move_relabels_history_without_any_new_metric(spark, home, revisions):
     job = GroupTotals(spark, home)
     hosts, groups = (lookup.name for lookup in cdn.HIERARCHY)

@@ -12,7 +12,7 @@ from minutemill.sinks.tables import line_table
 from minutemill.sources.stores import TopicStore
 from minutemill.spec_file import parse_spec
 from minutemill.streaming.aggregator import Aggregator
-from minutemill.streaming.prefilter import start_prefilter
+from minutemill.streaming.prefilter import Forwarder
 from minutemill.streaming.runner import await_all
 from tests import file_broker
 from tests.support import payload, rows_of
@@ -48,11 +48,12 @@ def test_logs_travel_through_topics_to_a_sink(spark, home):
     minute = datetime.now(UTC).replace(second=0, microsecond=0)
     for kind, rack, amount in [("access", "r1", 3), ("access", "r2", 4), ("probe", "r3", 90)]:
         log = payload(minute, type=kind, host="h", rack=rack, b=amount)
-        file_broker.produce(home, "raw", None, log)
+        file_broker.produce(home, "raw", "edge-1", log)
 
-    await_all(start_prefilter(spark, spec))
-    Aggregator(spark, spec).catch_up()
+    await_all(Forwarder(spark, spec).start())
+    (aggregator := Aggregator(spark, spec)).catch_up()
     Exporter(spark, spec, TopicStore(spark, spec)).export_trailing(minute)
 
     line = f"bytes,host=h,rack=r2 value=7 {minute.timestamp():.0f}000000000"
     assert rows_of(line_table(spark, spec).read(), "line") == [(line,)]
+    assert rows_of(aggregator.messages.totals(), "name", "messages") == [("edge-1", 2)]
