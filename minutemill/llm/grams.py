@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 from minutemill.llm.texts import piece_ranges, whole_text
 
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+# A longer text is hashed in stretches of so many characters, to bound the memory for its n-grams.
+STRETCH = 1 << 20
+
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 class Bags(NamedTuple):
@@ -54,19 +59,20 @@ class CharacterGrams:
         padded = [f" {text} " for text in texts.to_pylist()]
         row_keys = np.arange(len(padded), dtype=np.min_scalar_type(len(padded) << self.bits))
         row_keys = np.repeat(row_keys << self.bits, list(map(len, padded)))
-        keys = np.concatenate(
-            [
-                (row_keys[: len(hashes)] | hashes >> 32 - self.bits)[within_word]
-                for hashes, within_word in self._windows(self._folded("".join(padded)))
-            ]
-        )
-        keys.sort()
-        is_first = np.ones(len(keys), bool)
-        is_first[1:] = keys[1:] != keys[:-1]
-        firsts = np.flatnonzero(is_first)
-        distinct = keys[firsts].astype(np.int64)
-        times = np.diff(firsts, append=len(keys))
-        return Bags(len(padded), distinct >> self.bits, distinct & self.buckets - 1, times)
+        points = self._folded("".join(padded))
+        starts = range(0, len(points), STRETCH)
+        stretches = (self._counted(points[at:], row_keys[at : at + STRETCH]) for at in starts)
+        keys, times = reduce(_added, stretches)
+        keys = keys.astype(np.int64)
+        return Bags(len(padded), keys >> self.bits, keys & self.buckets - 1, times)
+
+    def _counted(self, points: np.ndarray, row_keys: np.ndarray) -> _Counts:
+        """The n-grams that start at one of ``row_keys``, each as that key plus its bucket."""
+        keys = []
+        for hashes, within_word in self._windows(points[: len(row_keys) + self.longest]):
+            own = slice(min(len(hashes), len(row_keys)))
+            keys.append((row_keys[own] | hashes[own] >> 32 - self.bits)[within_word[own]])
+        return np.unique(np.concatenate(keys), return_counts=True)
 
     def _folded(self, text: str) -> np.ndarray:
         """The code points in lower case, and 0 for those outside words."""
@@ -91,6 +97,12 @@ class CharacterGrams:
                 yield hashes, within_word
 
 
+def _added(first: _Counts, second: _Counts) -> _Counts:
+    keys, times = map(np.concatenate, zip(first, second))
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, times).astype(np.int64)
+
+
 def count_by_label(
     labelled: DataFrame, labels: int, grams: CharacterGrams, once_per_text: bool = False
 ) -> DataFrame:

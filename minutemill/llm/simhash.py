@@ -15,13 +15,18 @@ from minutemill.storage.workspace import materialize
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
+_HASHES_AT_ONCE = 1 << 15
+
 
 def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """64 bits, each set if it is in over half of the shingle hashes; 0 for a text without words."""
 
     def majority(hashes: np.ndarray) -> np.ndarray:
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2).view(np.int64)
+        votes = np.zeros(64, np.int64)
+        for first in range(0, len(hashes), _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        return np.packbits(2 * votes > len(hashes)).view(np.int64)
 
     def fingerprints(pieces: Pieces) -> Pieces:
         for texts in map(as_bytes, pieces):

@@ -29,8 +29,10 @@ def plain_grams(text: str, shortest: int, longest: int) -> Counter:
     return Counter(gram for gram in grams if gram != " ")
 
 
+@pytest.mark.parametrize("stretch", [5, 1000])
 @pytest.mark.parametrize("lengths", [(1, 3), (4, 8)])
-def test_bags_count_the_n_grams_within_words(lengths):
+def test_bags_count_the_n_grams_within_words(monkeypatch, lengths, stretch):
+    monkeypatch.setattr("minutemill.llm.grams.STRETCH", stretch)
     texts = ["", "A", "Añ añ, abab ABAB-7x", "12 ?!", "ends", "starts with a lengthier word"]
 
     bags = CharacterGrams(*lengths, bits=30, in_word=str.isalpha).bags(pa.array(texts))
