@@ -36,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Repeats of that row and rows without an id go.
     """
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated or without an id too, its ``token_ids`` and their digests."""
-    encoded = encode_texts(docs, queries.standard_coder(), round_trip=True)
+    encoded = encode_texts(spread(docs, "doc_id"), queries.standard_coder(), round_trip=True)
     return encoded.select("doc_id", *queries.token_digests(), "token_ids")
 
 
