@@ -8,10 +8,11 @@ of the shingles (Irber et al., "Lightweight compositional analysis of metagenome
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutemill.llm.texts import Pieces, as_bytes, as_lists, over_texts, shingle_hashes
+from minutemill.llm.texts import as_bytes, as_lists, over_each_piece, shingle_hashes
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -37,12 +38,11 @@ def sketch(
         hashes = (shingle_hashes(text, shingle_words) >> 1).view(np.int64)
         return np.unique(hashes[hashes <= greatest])
 
-    def sketches(pieces: Pieces) -> Pieces:
-        for texts in map(as_bytes, pieces):
-            kept = list(map(retained, texts))
-            yield as_lists(list(map(len, kept)), np.concatenate(kept))
+    def sketches(texts: pa.Array) -> pa.Array:
+        kept = list(map(retained, as_bytes(texts)))
+        return as_lists(list(map(len, kept)), np.concatenate(kept))
 
-    return over_texts(sketches, "array<bigint>", text)
+    return over_each_piece(sketches, "array<bigint>", text)
 
 
 def sketch_documents(

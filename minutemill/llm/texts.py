@@ -45,6 +45,18 @@ def over_texts(
     return in_pieces(whole_text(text))
 
 
+def over_each_piece(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
+) -> Column:
+    """:func:`over_texts` for work that needs no setup. Such columns share one Python worker."""
+
+    @F.arrow_udf(result_type)
+    def in_pieces(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[at]) for at in piece_ranges(texts)])
+
+    return in_pieces(whole_text(text))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()
