@@ -26,9 +26,10 @@ from minutemill.storage.workspace import materialize
 TILE_SIZE = 16_384
 # Bounds the broadcast table of the ways from a word to its anchors; enough for a distance of 11.
 MAX_OFFSETS = 500_000
-# About how many comparisons cost as much as shuffling one row.
-_COMPARISONS_PER_ROW = 500
+# About how many comparisons cost as much as shuffling and gathering one row.
+_COMPARISONS_PER_ROW = 4_000
 _COMPARISONS_AT_ONCE = 1 << 19
+_PROBES_PER_TILE = 256
 
 
 @dataclass(frozen=True)
@@ -140,11 +141,15 @@ def _replicas(points: DataFrame, max_distance: int, code: CoveringCode) -> DataF
 
 
 def _with_tiles(replicas: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a crowded anchor out as a grid: a home fills one row of it and a visitor one column."""
-    at_home = F.col("at_home")
-    grids = replicas.groupBy("anchor").agg(
-        F.ceil(F.count_if(at_home) / tile_size).alias("rows"),
-        F.ceil(F.count_if(~at_home) / tile_size).alias("columns"),
+    """Lay a crowded anchor out as a grid: a home fills one row of it and a visitor one column.
+
+    Crowds are gauged on a sample, which decides only how the work is shared, never a result.
+    """
+    at_home, one_in = F.col("at_home"), max(tile_size // _PROBES_PER_TILE, 1)
+    probes = replicas.where(F.hash("fingerprint") % one_in == 0)
+    grids = probes.groupBy("anchor").agg(
+        F.ceil(F.count_if(at_home) * one_in / tile_size).alias("rows"),
+        F.ceil(F.count_if(~at_home) * one_in / tile_size).alias("columns"),
     )
     crowded = materialize(grids.where(F.col("columns") > 1), "anchors")
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
