@@ -72,7 +72,7 @@ def _propagate(
     """``doc_id``, ``size`` and ``shard`` of the linked documents, once no move is granted."""
     forward = links.select("doc_id", "neighbour").where(F.col("doc_id") != F.col("neighbour"))
     edges = materialize(forward.union(forward.select("neighbour", "doc_id")).distinct(), "edges")
-    linked = rows.join(edges, "doc_id", "left_semi").groupBy("doc_id")
+    linked = rows.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id")
     linked = materialize(linked.agg(F.sum("size").alias("size")), "linked")
     share = linked.agg(sum_or_zero("size")).first()[0] / shards
     placed = materialize(_dealt(linked, [share] * shards), "placed")
