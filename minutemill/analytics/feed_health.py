@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from minutemill.functions import fields
 from minutemill.functions.clock import DAY, MINUTE, floor_time, micros, tick_number, utc_date
@@ -16,7 +15,7 @@ from minutemill.operators.events import only_events, parse_declared, parse_logs
 from minutemill.operators.joins import join_on
 from minutemill.operators.payloads import discover_fields, payload_digest
 from minutemill.operators.rejects import metric_reason
-from minutemill.operators.routing import meter_of, route_logs
+from minutemill.operators.routing import forwarding_decisions, meter_of
 from minutemill.spec import Metric, Spec, TimeRule
 from minutemill.storage.workspace import materialize
 
@@ -30,7 +29,7 @@ def route_rates(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     There is a row for each tick with messages; empty ticks only let the rate decay.
     """
     ticks = (
-        route_logs(logs, contains)
+        forwarding_decisions(logs, contains)
         .groupBy(meter_of(), floor_time("arrived_at", METER_TICK).alias("tick_start"))
         .agg(F.count("*").alias("messages"))
     )
@@ -61,24 +60,20 @@ def lateness_profile(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame:
 
 def field_profile(logs: DataFrame) -> DataFrame:
     """Per day, the keys that occur with each JSON type, and the share of objects that have them."""
-    entries = discover_fields(logs, VariantType()).select(
+    entries = discover_fields(logs, typed=True).select(
         utc_date("arrived_at").alias("arrival_date"),
         F.posexplode_outer("entries").alias("position", "field_name", "value"),
     )
     # An object is counted with its first entry, or with the null row that an empty one leaves.
     starts_object = F.zeroifnull("position") == 0
-    kind = F.schema_of_variant("value").alias("kind")
+    kind = fields.json_type(F.col("value")).alias("json_type")
     counts = materialize(
         entries.groupBy("arrival_date", "field_name", kind).agg(
             F.count("*").alias("occurrences"), F.count_if(starts_object).alias("objects")
         )
     )
     objects = counts.groupBy("arrival_date").agg(F.sum("objects").alias("objects"))
-    occurrences = (
-        counts.where(F.col("field_name").isNotNull())
-        .groupBy("arrival_date", "field_name", fields.json_type(F.col("kind")).alias("json_type"))
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
+    occurrences = counts.where(F.col("field_name").isNotNull()).drop("objects")
     return (
         join_on(occurrences, objects, ["arrival_date"])
         .withColumn("share", F.col("occurrences") / F.col("objects"))

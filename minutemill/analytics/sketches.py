@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from minutemill.functions.clock import utc_date
 from minutemill.operators.events import only_events, stated_micros, with_event_time
@@ -64,7 +63,7 @@ def field_cardinality(logs: DataFrame, rule: TimeRule = TimeRule()) -> DataFrame
     epoch, text = rule.epoch_field, rule.text_field
     stated = stated_micros(F.map_contains_key(entries, epoch), entries[epoch], entries[text], rule)
     return (
-        only_events(with_event_time(discover_fields(logs, StringType()), stated))
+        only_events(with_event_time(discover_fields(logs), stated))
         .select(F.explode(entries).alias("field_name", "text"))
         .where(F.col("text").isNotNull())
         .groupBy("field_name")

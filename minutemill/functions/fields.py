@@ -1,7 +1,7 @@
 """Access to the top-level JSON fields that ``operators.payloads`` has parsed out of a log.
 
-A field is parsed as text, or as a variant where its JSON type matters. Reading a variant costs
-several times as much, so only routing uses them.
+A field is parsed as text. Where its JSON type matters it is parsed as *typed* text, in which a
+string that could pass for another value starts with ``STRING_MARK``.
 """
 
 import re
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IS_OBJECT = "is_object"
+STRING_MARK = '"'
 
 
 def column_name(key: str, kind: str = "field") -> str:
@@ -41,37 +42,38 @@ def exists(key: str) -> Column:
     return F.col(column_name(key, "has"))
 
 
+def _elements(key: str) -> Column:
+    """The typed field ``key`` as an array of texts; null if it is no array."""
+    return F.from_json(F.when(text(key).startswith("["), text(key)), "array<string>")
+
+
 def holds_element(key: str, element: str) -> Column:
-    """Whether the variant field ``key`` is an array with that element."""
-    found = F.array_contains(F.col(column_name(key)).try_cast("array<string>"), element)
-    return F.coalesce(found, F.lit(False))
+    """Whether the typed field ``key`` is an array with that element."""
+    return F.coalesce(F.array_contains(_elements(key), element), F.lit(False))
 
 
 def contains(key: str, wanted: str) -> Column:
-    """Whether the variant field ``key`` has ``wanted`` as a substring or as an array element."""
-    value = F.col(column_name(key))
-    is_string = F.schema_of_variant(value) == "STRING"
-    has_substring = value.cast("string").contains(wanted)
-    return F.when(is_string, has_substring).otherwise(holds_element(key, wanted))
+    """Whether the typed field ``key`` has ``wanted`` as a substring or as an array element."""
+    typed = text(key)
+    content = F.when(typed.startswith(STRING_MARK), F.substr(typed, F.lit(2))).otherwise(typed)
+    as_string = F.when(json_type(typed) == "string", content.contains(wanted))
+    return as_string.otherwise(holds_element(key, wanted))
 
 
 def string_array(key: str) -> Column:
-    """The variant field ``key`` if it is an array of nothing but strings, else an empty array."""
-    value = F.col(column_name(key))
-    elements = value.try_cast("array<string>")
-    only_strings = (F.schema_of_variant(value) == "ARRAY<STRING>") & (
-        F.size(F.array_compact(elements)) == F.size(elements)
-    )
-    return F.when(only_strings, elements).otherwise(F.array())
+    """The typed field ``key`` if it is an array of nothing but strings, else an empty array."""
+    only_strings = text(key).rlike(r'\A\[(?:"(?:[^"\\]++|\\.)*+",?+)*+\]\z')
+    return F.when(only_strings, _elements(key)).otherwise(F.array())
 
 
-def json_type(spark_type: Column) -> Column:
-    """The JSON name for a type that ``schema_of_variant`` reported."""
+def json_type(typed: Column) -> Column:
+    """The name of the JSON type of a typed text."""
+    first = F.left(typed, F.lit(1))
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
+        F.when(typed.isNull(), "null")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin(*"-0123456789"), "number")
+        .otherwise("string")
     )

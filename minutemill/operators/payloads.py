@@ -13,15 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructField, StructType
 
 from minutemill.functions import fields
 from minutemill.functions.numbers import truncated_number
@@ -32,6 +24,8 @@ _MEMBERS = rf'(?s)\A{_SPACE}\{{{_SPACE}(".*)\}}{_SPACE}\z'
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
 # All that comes before the next number outside a string, and that number.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+# The opening of a member's string that starts like another value. No closing quote is followed so.
+_AMBIGUOUS_OPENING = rf':{_SPACE}"(?=[-0-9\[{{tf\\])'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,7 +51,6 @@ def project_fields(
     logs: DataFrame,
     texts: Sequence[str] = (),
     measures: Sequence[str] = (),
-    variants: Sequence[str] = (),
     tracked: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns that ``functions.fields`` reads. A log that is no object has no fields.
@@ -65,11 +58,35 @@ def project_fields(
     Keys are case-sensitive and top-level, and the last of a repeated key counts. ``tracked``
     fields are texts whose presence is recorded too, and whose numbers are as exact as measures.
     """
+    return _project(logs, _with_marks(tracked), texts, measures, tracked)
+
+
+def project_typed_fields(logs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`project_fields`, with the fields as typed texts."""
+    return _project(logs, _typed(_with_marks()), keys, (), ())
+
+
+def discover_fields(logs: DataFrame, typed: bool = False) -> DataFrame:
+    """The logs that are objects, with all their fields as texts in the map ``entries``."""
+    marked = _typed(_with_marks()) if typed else _with_marks()
+    # Only a struct can report a corrupt record, so the map is parsed as the member of one.
+    wrapped = F.concat(F.lit('{"entries":'), marked, F.lit("}"))
+    parsed = _parse(logs, wrapped, {"entries": MapType(StringType(), StringType())}, ["entries"])
+    objects = parsed.where(F.col(_CORRUPT).isNull() & F.map_contains_key("entries", _END))
+    return evaluate_once(objects.drop(_CORRUPT), "entries", _own_entries(F.col("entries")))
+
+
+def _project(
+    logs: DataFrame,
+    marked: Column,
+    texts: Sequence[str],
+    measures: Sequence[str],
+    tracked: Sequence[str],
+) -> DataFrame:
     types = dict.fromkeys([*texts, *measures, *tracked], StringType())
-    types |= dict.fromkeys(variants, VariantType())
     names = [*map(fields.column_name, types), _END]
     exact = list(dict.fromkeys([*measures, *tracked]))
-    parsed = _parse(logs, _with_marks(tracked), types | {_END: BooleanType()}, names, exact)
+    parsed = _parse(logs, marked, types | {_END: BooleanType()}, names, exact)
 
     is_object = F.col(_END).isNotNull() & F.col(_CORRUPT).isNull()
     columns = {fields.IS_OBJECT: is_object}
@@ -85,15 +102,6 @@ def project_fields(
     return parsed.withColumns(columns).withColumns(numbers).drop(_END, _CORRUPT)
 
 
-def discover_fields(logs: DataFrame, value_type: DataType) -> DataFrame:
-    """The logs that are objects, with all their fields in the map ``entries``."""
-    # Only a struct can report a corrupt record, so the map is parsed as the member of one.
-    wrapped = F.concat(F.lit('{"entries":'), _with_marks(), F.lit("}"))
-    parsed = _parse(logs, wrapped, {"entries": MapType(StringType(), value_type)}, ["entries"])
-    objects = parsed.where(F.col(_CORRUPT).isNull() & F.map_contains_key("entries", _END))
-    return evaluate_once(objects.drop(_CORRUPT), "entries", _own_entries(F.col("entries")))
-
-
 def _parse(
     logs: DataFrame,
     text: Column,
@@ -124,6 +132,11 @@ def _as_written(key: str, text: Column) -> Column:
     return F.when(text.endswith(".0") | text.contains("E"), again).otherwise(text)
 
 
+def _typed(marked: Column) -> Column:
+    """JSON whose members, parsed as text, still show which of them were strings."""
+    return F.regexp_replace(marked, _AMBIGUOUS_OPENING, rf':"\\{fields.STRING_MARK}')
+
+
 def _with_marks(tracked: Sequence[str] = ()) -> Column:
     """The payload with its extra members; null if it does not even look like an object."""
     payload = F.col("payload")

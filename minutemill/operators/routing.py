@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutemill.functions import fields
-from minutemill.operators.payloads import evaluate_once, project_fields
+from minutemill.operators.payloads import evaluate_once, project_typed_fields
 
 INCLUDE, EXCLUDE = "include", "exclude"
 _LABELS_KEY = "tags"
@@ -21,7 +21,7 @@ def route_logs(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     array element. ``tags`` is the log's own routing labels followed by the route. ``forwarded``
     is also true for a log that an earlier stage had labelled ``include``.
     """
-    parsed = project_fields(logs, variants=[*contains, _LABELS_KEY])
+    parsed = project_typed_fields(logs, [*contains, _LABELS_KEY])
     matches = (fields.contains(key, wanted) for key, wanted in contains.items())
     route = F.when(reduce(and_, matches, fields.is_object()), INCLUDE).otherwise(EXCLUDE)
     forwarded = (F.col("route") == INCLUDE) | fields.holds_element(_LABELS_KEY, INCLUDE)
@@ -33,9 +33,23 @@ def route_logs(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     )
 
 
+def forwarding_decisions(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
+    """:func:`route_logs` without ``tags``, and with a payload only for logs that are forwarded.
+
+    A payload without escapes can match only if it has the texts as they are, so most of the others
+    are never parsed.
+    """
+    payload = F.col("payload")
+    has_texts = reduce(and_, map(payload.contains, contains.values()), F.lit(True))
+    may_match = has_texts | payload.contains(INCLUDE) | payload.contains("\\")
+    routed = route_logs(evaluate_once(logs, "payload", F.when(may_match, payload)), contains)
+    return routed.drop("tags").withColumn("payload", F.when(F.col("forwarded"), payload))
+
+
 def included_logs(logs: DataFrame, contains: Mapping[str, str]) -> DataFrame:
     """The logs that meet the conditions themselves, unchanged."""
-    return route_logs(logs, contains).where(F.col("route") == INCLUDE).select(*logs.columns)
+    decided = forwarding_decisions(logs, contains)
+    return decided.where(F.col("route") == INCLUDE).select(*logs.columns)
 
 
 def meter_of(route: str = "route") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutemill.functions.clock import Clock, wall_clock
 from minutemill.operators.counters import METER_MEMORY, METER_TICK, with_rate
-from minutemill.operators.routing import EXCLUDE, INCLUDE, meter_of, route_logs
+from minutemill.operators.routing import EXCLUDE, INCLUDE, forwarding_decisions, meter_of
 from minutemill.session import side_by_side
 from minutemill.sinks.files import append_to_feed
 from minutemill.sinks.topics import publish_logs
@@ -41,9 +41,8 @@ class Forwarder:
         """Start forwarding and counting."""
         prefilter = self._spec.prefilter
         logs = stream_feed(self._spark, prefilter.feed, self._state)
-        routed = route_logs(logs, prefilter.contains).drop("tags")
-        slim = routed.withColumn("payload", F.when(F.col("forwarded"), F.col("payload")))
-        return runner.for_each_batch(slim, self._forward, f"{self._state}/position", every)
+        routed = forwarding_decisions(logs, prefilter.contains)
+        return runner.for_each_batch(routed, self._forward, f"{self._state}/position", every)
 
     def start_meters(self, every: timedelta = METER_TICK) -> StreamingQuery:
         """Publish readings until stopped, also while nothing arrives."""

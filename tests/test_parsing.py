@@ -5,15 +5,14 @@ import random
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql.types import StringType
 
 from minutemill import cdn
 from minutemill.functions import fields
 from minutemill.jobs.decode import decode_logs
 from minutemill.operators.events import parse_declared, parse_logs
-from minutemill.operators.payloads import discover_fields, project_fields
+from minutemill.operators.payloads import discover_fields, project_fields, project_typed_fields
 from minutemill.operators.rejects import find_rejects, shed_good_payloads
-from minutemill.operators.routing import route_logs
+from minutemill.operators.routing import forwarding_decisions, route_logs
 from minutemill.spec import Acceptance, TimeRule
 from tests.support import at, logs_of, payload, rows_of
 
@@ -52,10 +51,12 @@ def test_objects_are_exactly_those_of_a_strict_parser(spark):
     logs = logs_of(spark, texts)
     expected = [is_strict_object(text) for text in texts]
 
-    projected = project_fields(logs, ["a"], variants=["v"], tracked=["u"])
-    discovered = {seq for (seq,) in rows_of(discover_fields(logs, StringType()), "seq")}
+    projected = project_fields(logs, ["a"], tracked=["u"])
+    typed = project_typed_fields(logs, ["v"])
+    discovered = {seq for (seq,) in rows_of(discover_fields(logs), "seq")}
 
     assert values_for(projected, fields.is_object()) == expected
+    assert values_for(typed, fields.is_object()) == expected
     assert [seq in discovered for seq in range(len(texts))] == expected
 
 
@@ -174,16 +175,20 @@ def test_routing(spark):
         payload(tags=["include", 1]): ("exclude", ["exclude"], True),
         payload(tags="include"): ("exclude", ["exclude"], False),
         '{"tags": [{"k": 1, "k": 2}, "include"]}': ("exclude", ["exclude"], True),
+        '{"tags": ["\\u0069nclude", ":\\"]"]}': ("exclude", ["include", ':"]', "exclude"], True),
+        payload(tags='["include"]'): ("exclude", ["exclude"], False),
+        payload(tags=[["include"], None]): ("exclude", ["exclude"], False),
         None: ("exclude", ["exclude"], False),
     }
     routed = route_logs(logs_of(spark, cases), cdn.REGIONAL_FILTER)
     found = rows_of(routed, "seq", "route", "tags", "forwarded")
     assert [row[1:] for row in found] == list(cases.values())
+    decided = forwarding_decisions(logs_of(spark, cases), cdn.REGIONAL_FILTER)
+    assert rows_of(decided, "seq", "route", "forwarded") == [(*row[:2], row[3]) for row in found]
 
 
 def test_routing_leaves_the_session_as_it_was(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     before = session.conf.getAll
 
     route_logs(logs_of(session, ["{}"]), cdn.REGIONAL_FILTER).collect()

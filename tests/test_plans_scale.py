@@ -23,7 +23,7 @@ def whole_plan_text(spark):
 
 def parses(plan: str) -> int:
     """How often every payload is parsed. Rounded numbers alone are read again, after quoting."""
-    return plan.count("from_json") - plan.count("regexp_replace(payload")
+    return plan.count("from_json(StructField") - plan.count("regexp_replace(payload")
 
 
 def test_all_metrics_of_many_files_take_one_scan_and_one_shuffle(spark, awkward_dir, home):
