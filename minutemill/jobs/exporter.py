@@ -104,7 +104,7 @@ class Exporter:
     @cached_property
     def set_aside(self) -> KeyedTable:
         """The points that no database would take, each with its ``reason``."""
-        return KeyedTable(self._spark, self._spec.state_folder("unfit_points"), POINT_KEY)
+        return KeyedTable(self._spark, self._spec.state_folder("unfit_points"), ["doc_id"])
 
     def export(self, start: datetime | None = None, end: datetime | None = None) -> dict[str, int]:
         """Give every sink the same snapshot of a range of windows; return the points per sink."""
@@ -166,39 +166,41 @@ class Exporter:
         chunks = render(points).select(*SINK_COLUMNS, chunk_id(now, timing).alias("chunk_id"))
         snapshot.append(chunks, Stamp("snapshot"))
 
-        staged, finished = snapshot.read(), SharedFolder(self._spark, f"{folder}/finished")
-        for first, last, name in self._deliveries_left(finished, chunks_at_once):
-            note = f"{name}-chunks-{first}-to-{last}"
-            written = self.sinks[name].write(staged.where(F.col("chunk_id").between(first, last)))
-            finished.publish_text(note, str(written))
-            log.info("backfill wrote %d points: %s", written, note)
+        staged = self._only_fit(snapshot.read())
+        finished = SharedFolder(self._spark, f"{folder}/finished")
+
+        def deliver(name: str, sink: Sink) -> None:
+            notes, total = finished.matching(f"{name}-chunks-*"), chunk_count(timing)
+            resume_at = max((int(note.rpartition("-")[2]) + 1 for note in notes), default=0)
+            step = chunks_at_once or (total if isinstance(sink, TableSink) else 1)
+            for first in range(resume_at, total, step):
+                last = first + step - 1
+                written = sink.write(staged.where(F.col("chunk_id").between(first, last)))
+                finished.publish_text(note := f"{name}-chunks-{first}-to-{last}", str(written))
+                log.info("backfill wrote %d points: %s", written, note)
+
+        side_by_side(self._spark, *(partial(deliver, *named) for named in self.sinks.items()))
         sizes = sorted(staged.groupBy("measurement", "chunk_id").count().collect())
         counts = {(measurement, chunk): size for measurement, chunk, size in sizes}
         log.info("backfill points per metric and chunk: %s", counts)
         return counts
 
-    def _deliveries_left(
-        self, finished: SharedFolder, chunks_at_once: int | None
-    ) -> list[tuple[int, int, str]]:
-        """The first chunk, last chunk and sink of each, the newest chunks first."""
-        chunks, left = chunk_count(self._spec.timing), []
-        for name, sink in self.sinks.items():
-            notes = finished.matching(f"{name}-chunks-*")
-            resume_at = max((int(note.rpartition("-")[2]) + 1 for note in notes), default=0)
-            step = chunks_at_once or (chunks if isinstance(sink, TableSink) else 1)
-            left += [(first, first + step - 1, name) for first in range(resume_at, chunks, step)]
-        return sorted(left)
-
     def _export(self, start: datetime | None, end: datetime | None, write: Callable) -> dict:
         """What ``write`` gives for each sink. A slow sink does not hold up the others."""
         with cached(self._enriched(start, end)) as points:
             no_chunk = F.lit(None).cast("int").alias("chunk_id")
-            rendered = render(points).select(*SINK_COLUMNS, no_chunk)
+            rendered = self._only_fit(render(points).select(*SINK_COLUMNS, no_chunk))
             writes = (partial(write, sink, rendered) for sink in self.sinks.values())
             written = dict(zip(self.sinks, side_by_side(self._spark, *writes)))
         log.info("exported %s to %s: %s", start or "the first window", end or "the last", written)
         return written
 
+    def _only_fit(self, rendered: DataFrame) -> DataFrame:
+        fit, unfit = split_unfit(rendered)
+        if any(metric.action == "mean" for metric in self._spec.metrics) and not unfit.isEmpty():
+            self.set_aside.upsert(unfit)
+        return fit
+
     def _windows_before(self, now: datetime, span: timedelta) -> tuple[datetime, datetime]:
         window = self._spec.timing.window
         return floor_instant(now - span, window), floor_instant(now, window)
@@ -206,10 +208,6 @@ class Exporter:
     def _enriched(self, start: datetime | None, end: datetime | None) -> DataFrame:
         points = self._store.points(start, end).where(is_metric(*self._spec.metrics))
         points = points.select(*POINT_KEY, *VALUES, "seq")
-        if any(metric.action == "mean" for metric in self._spec.metrics):
-            points, unfit = split_unfit(points)
-            if not unfit.isEmpty():
-                self.set_aside.upsert(unfit)
         if self._spec.stable_ids:
             points = points.withColumn("doc_id", point_id())
         return enrich_declared(points, self._store.mappings(), self._spec)

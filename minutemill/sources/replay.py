@@ -30,17 +30,21 @@ def replay(
     """Deliver ``rows`` to the Parquet ``folder`` in parts, yielding its stream after each one.
 
     The parts follow the column ``order`` and are divided just before each of ``cuts``, by default
-    by :func:`time_cuts` or :func:`size_cuts`. Each appears all at once, so a job that catches up
-    after every part reads the rows in that order.
+    by :func:`time_cuts` or :func:`size_cuts`. One scan writes them all. Each then appears at once,
+    so a job that catches up after every part reads the rows in that order.
     """
     if cuts is None:
         is_time = isinstance(rows.schema[order].dataType, TimestampType)
         cuts = time_cuts(rows, order) if is_time else size_cuts(rows, order)
-    spark = rows.sparkSession
-    for part in split_at(rows, order, [F.lit(cut) for cut in cuts]):
-        name = uuid4().hex
-        spread(part, order).write.options(**_FILE_OPTIONS).parquet(f"{folder}/_{name}")
-        SharedFolder(spark, folder).move(f"_{name}", name)
+    spark, draft = rows.sparkSession, uuid4().hex
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(order)))
+    # Readers pass over a folder whose name starts with an underscore.
+    writer = spread(rows, order).withColumn("_part", part).write.options(**_FILE_OPTIONS)
+    writer.partitionBy("_part").parquet(f"{folder}/_{draft}")
+    feed = SharedFolder(spark, folder)
+    for number in range(len(cuts) + 1):
+        if feed.has(name := f"_{draft}/_part={number}"):
+            feed.move(name, f"{draft}-{number}")
         yield spark.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
