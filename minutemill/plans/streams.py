@@ -140,15 +140,18 @@ def stream_counter_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, clock = cdn.bundled_spec("all_traffic", new_folder(spark, "watchdog")), ReplayClock()
     spec = replace(spec, series_database=SeriesDatabase("http://series.example:8086", "traffic"))
     delivery = dry_run(f"{spec.home}/sent")
-    for _ in replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path):
+
+    def resume(idle_for: timedelta) -> CounterWatchdog:
         watchdog = CounterWatchdog(spark, spec, delivery, clock)
         with while_running(Aggregator(spark, spec, delivery).start(POLL_PERIOD)) as query:
             query.processAllAvailable()
-            clock.now = watchdog.tally.last_arrival()
+            clock.now = watchdog.tally.last_arrival() + idle_for
             watchdog.take_readings()
-    clock.now += MINUTE
-    watchdog.take_readings()
-    return watchdog.read().drop("hostname")
+        return watchdog
+
+    for _ in replay(read_table(spark, data_dir, "raw_logs"), "arrived_at", spec.feed.path):
+        resume(idle_for=timedelta(0))
+    return resume(idle_for=MINUTE).read().drop("hostname")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
