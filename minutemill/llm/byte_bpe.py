@@ -150,6 +150,8 @@ def encode_texts(docs: DataFrame, coder: BytePairCoder, round_trip: bool = False
         for ids in map(coder.encode, pieces):
             fields = {"token_ids": ids} | ({"decoded": coder.decode(ids)} if round_trip else {})
             yield pa.StructArray.from_arrays(fields.values(), list(fields))
+            # Workers are reused, and Arrow would keep a piece's buffers through all later stages.
+            pa.default_memory_pool().release_unused()
 
     kind = f"struct<token_ids array<int>{', decoded binary' if round_trip else ''}>"
     encoded = over_texts(encode, kind, piece_bytes=_PIECE_BYTES)
