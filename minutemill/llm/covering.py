@@ -8,6 +8,10 @@ Algorithms for Hamming and Edit Distances Using MapReduce", 2014).
 A useful code over all 64 bits would send a fingerprint to thousands of anchors. The code therefore
 covers a few segments, which share the threshold: two fingerprints that exceed their share in every
 segment exceed the whole. No link is lost.
+
+Near copies of one text crowd a few anchors, whose comparisons grow with the square of the crowd.
+From millions of fingerprints on, it is cheaper to make every 64-bit word an anchor and let them
+meet halfway. So the work per fingerprint has a bound, however large its group.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutemill.operators.joins import join_on
@@ -30,6 +34,7 @@ MAX_OFFSETS = 500_000
 _COMPARISONS_PER_ROW = 4_000
 _COMPARISONS_AT_ONCE = 1 << 19
 _PROBES_PER_TILE = 256
+_VISITS_PER_TASK = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -85,17 +90,37 @@ def cheapest_code(fingerprints: int, max_distance: int) -> CoveringCode:
 
 
 def spanning_links(
-    points: DataFrame, max_distance: int, code: CoveringCode, tile_size: int = TILE_SIZE
+    points: DataFrame,
+    max_distance: int,
+    code: CoveringCode,
+    tile_size: int = TILE_SIZE,
+    max_homes: int | None = None,
 ) -> DataFrame:
     """Links from a ``high`` to a ``low`` node that connect exactly what near pairs connect.
 
     ``points`` has one ``node`` per distinct ``fingerprint``. A crowded anchor is split into tiles
     of about ``tile_size`` homes and as many visitors. A tile gives one link per node at most,
-    however many of its pairs are near.
+    however many of its pairs are near. The points of an anchor with more than about ``max_homes``
+    meet halfway instead, by default from where that costs less. Both ways connect the same nodes.
     """
+    if max_homes is None:
+        segments = len(code.reaches(max_distance))
+        max_homes = _halfway_count(max_distance) * _COMPARISONS_PER_ROW // segments
+    replicas = _replicas(points, max_distance, code)
+    grids = _crowd_grids(replicas, tile_size)
+    placed = join_on(replicas, grids, ["anchor"])
+    is_packed = F.zeroifnull("rows") * tile_size > max_homes
+    if grids.where(is_packed).isEmpty():
+        return _links_in_tiles(placed, max_distance)
+    packed = materialize(placed.where(is_packed).select("fingerprint", "node").distinct(), "crowds")
+    compared = _links_in_tiles(placed.where(~is_packed), max_distance)
+    return compared.unionByName(_links_halfway(packed, max_distance))
+
+
+def _links_in_tiles(replicas: DataFrame, max_distance: int) -> DataFrame:
     point, at_home = F.struct("fingerprint", "node"), F.col("at_home")
     tiles = (
-        _with_tiles(_replicas(points, max_distance, code), tile_size)
+        replicas.withColumn("tile", F.explode(_tiles()))
         .groupBy("anchor", "tile")
         .agg(
             F.collect_list(F.when(at_home, point)).alias("homes"),
@@ -114,6 +139,37 @@ def spanning_links(
     return tiles.select("homes", "visitors").mapInArrow(compare, "high bigint, low bigint")
 
 
+def _halfway_count(max_distance: int) -> int:
+    """How many 64-bit words lie within half the distance of a given one, rounded up."""
+    return sum(comb(64, bits) for bits in range((max_distance + 1) // 2 + 1))
+
+
+def _links_halfway(points: DataFrame, max_distance: int) -> DataFrame:
+    """Send each point to all words within half the distance, and link it to their hubs.
+
+    A word's hub is its least point within half the distance rounded down, so it is near every
+    visitor and nothing is compared. No word has more than :func:`_halfway_count` visitors.
+    """
+    tasks = points.count() * _halfway_count(max_distance) // _VISITS_PER_TASK + 1
+    anchor, bit, fingerprint = F.col("anchor"), F.col("bit"), F.col("fingerprint")
+    visits = points.repartition(tasks, "node")
+    visits = visits.withColumns({"anchor": fingerprint, "bit": F.lit(64)})
+    for _ in range((max_distance + 1) // 2):
+        # Bits flip from the highest down, so that a word is reached once; -1 flips no more.
+        lower = F.explode(F.sequence(F.lit(-1), F.greatest(bit - 1, F.lit(-1))))
+        flip = F.when(bit >= 0, F.expr("shiftleft(1L, bit)")).otherwise(0)
+        visits = visits.withColumn("bit", lower).withColumn("anchor", anchor.bitwiseXOR(flip))
+    is_close = F.bit_count(anchor.bitwiseXOR(fingerprint)) <= max_distance // 2
+    hub = F.min(F.when(F.col("is_close"), F.col("node"))).over(Window.partitionBy("anchor"))
+    return (
+        visits.select("anchor", "node", is_close.alias("is_close"))
+        .repartition(tasks, "anchor")
+        .withColumn("hub", hub)
+        .where(F.col("node") != F.col("hub"))
+        .select(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low"))
+    )
+
+
 def _replicas(points: DataFrame, max_distance: int, code: CoveringCode) -> DataFrame:
     """Each point as a visitor of every ``anchor`` in reach, and once more where it is at home."""
     reaches = code.reaches(max_distance)
@@ -140,8 +196,8 @@ def _replicas(points: DataFrame, max_distance: int, code: CoveringCode) -> DataF
     )
 
 
-def _with_tiles(replicas: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a crowded anchor out as a grid: a home fills one row of it and a visitor one column.
+def _crowd_grids(replicas: DataFrame, tile_size: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles into which each crowded ``anchor`` is laid out.
 
     Crowds are gauged on a sample, which decides only how the work is shared, never a result.
     """
@@ -151,13 +207,16 @@ def _with_tiles(replicas: DataFrame, tile_size: int) -> DataFrame:
         F.ceil(F.count_if(at_home) * one_in / tile_size).alias("rows"),
         F.ceil(F.count_if(~at_home) * one_in / tile_size).alias("columns"),
     )
-    crowded = materialize(grids.where(F.col("columns") > 1), "anchors")
+    return materialize(grids.where(F.col("columns") > 1), "anchors")
+
+
+def _tiles() -> Column:
+    """A home fills one row of its anchor's grid, and a visitor one column."""
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
     row, column = (F.pmod(F.xxhash64("fingerprint"), size) for size in (rows, columns))
-    tiles = F.when(at_home, F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(
+    return F.when(F.col("at_home"), F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(
         F.sequence(column, rows * columns - 1, columns)
     )
-    return join_on(replicas, crowded, ["anchor"]).withColumn("tile", F.explode(tiles))
 
 
 def _unpacked(lists: pa.ListArray) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ from minutemill.llm import queries
 from minutemill.llm.covering import GOLAY, HAMMING, cheapest_code, spanning_links
 from minutemill.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import IDENTIFIED_ODD_ROWS, ODD_ROWS, documents, numbered, prose, sample_texts
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 def plain_simhash(text: str | None) -> int:
@@ -79,6 +79,22 @@ def test_a_crowd_keeps_its_components_in_tiles_and_never_lists_all_pairs(spark):
     assert len(whole) < 12 * len(prints) < len(tiled)
 
 
+@pytest.mark.parametrize(("max_distance", "max_homes"), [(1, 0), (3, 0), (4, 0), (4, 60)])
+def test_packed_crowds_meet_halfway_and_keep_their_components(spark, max_distance, max_homes):
+    draw, values = random.Random(max_distance), set()
+    for centre, size in ((2**64 - 1, 200), (draw.getrandbits(64), 40)):
+        for _ in range(size):
+            member = flipped(draw, centre, draw.randrange(2, 9))
+            values |= {member, flipped(draw, member, max_distance + draw.randrange(2))}
+    prints = dict(enumerate(values))
+
+    links = spanning_links(points_of(spark, prints), max_distance, GOLAY, 10, max_homes)
+
+    found = rows_of(links)
+    assert components(prints, found) == by_all_pairs(prints, max_distance)
+    assert all(high > low for high, low in found) and "hub" in final_plan(links)
+
+
 def test_more_fingerprints_get_more_anchors():
     assert (cheapest_code(10**6, 4), cheapest_code(10**10, 4)) == (GOLAY, HAMMING)
     with pytest.raises(ValueError, match="30 bits"):
