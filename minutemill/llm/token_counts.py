@@ -8,7 +8,6 @@ pieces the greedy rule would have finished, and where in the trie their rest lie
 
 from collections import deque
 from collections.abc import Iterable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ from minutemill.llm.texts import Pieces, as_bytes, over_texts
 CONTINUATION_MARK = "##"
 _WORD_START_MARK = "▁"
 _WORD_ROOT, _CONTINUATION_ROOT, _NO_LINK = 0, 1, -1
+_LONGEST_REMEMBERED = 64
 _COUNTS = pa.struct(dict.fromkeys(["n_words", "n_tokens", "n_unknown"], pa.int64()))
 
 
@@ -91,6 +91,21 @@ class PieceAutomaton:
         return (_NO_LINK, 0) if node == _NO_LINK else (self._children[node][byte], popped)
 
 
+class _WordCounts(dict):
+    """The pieces in any word. Only short words are remembered, and all are forgotten when full."""
+
+    def __init__(self, automaton: PieceAutomaton, capacity: int):
+        self._count, self._capacity = automaton.count, capacity
+
+    def __missing__(self, word: bytes) -> int:
+        pieces = self._count(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[word] = pieces
+        return pieces
+
+
 def count_tokens(
     docs: DataFrame, automaton: PieceAutomaton, remembered_words: int = 1 << 17
 ) -> DataFrame:
@@ -101,7 +116,7 @@ def count_tokens(
     """
 
     def count(pieces: Pieces) -> Pieces:
-        pieces_in = lru_cache(remembered_words)(automaton.count)
+        pieces_in = _WordCounts(automaton, remembered_words).__getitem__
 
         def totals(text: bytes) -> tuple[int, int, int]:
             counts = list(map(pieces_in, text.split()))

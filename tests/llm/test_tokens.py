@@ -16,7 +16,7 @@ from tokenizers.models import WordPiece
 from minutemill.llm import queries
 from minutemill.llm.byte_bpe import SPLIT_PATTERN, BytePairCoder, decode_tokens, encode_texts
 from minutemill.llm.rank_queue import RankQueue
-from minutemill.llm.token_counts import PieceAutomaton, count_tokens, load_word_pieces
+from minutemill.llm.token_counts import PieceAutomaton, _WordCounts, count_tokens, load_word_pieces
 from tests.llm.corpus import ODD_ROWS, library_encoding, numbered, rank_path, sample_texts
 from tests.support import frame, rows_of
 
@@ -138,3 +138,11 @@ def test_the_sample_has_the_counts_of_the_library(spark, sample_dir):
     counted = queries.word_piece_counts(spark, sample_dir)
 
     assert dict(rows_of(counted, "doc_id", "n_tokens")) == expected
+
+
+def test_remembered_words_are_bounded_in_number_and_length():
+    counts = _WordCounts(PieceAutomaton(["a", "##a"]), capacity=10)
+    lengths = [*range(1, 200), *range(1, 200)]
+
+    assert [counts[b"a" * length] for length in lengths] == lengths
+    assert 0 < len(counts) <= 10 and max(map(len, counts)) <= 64
