@@ -68,7 +68,7 @@ def exact_duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame, content: Column | None = None) -> DataFrame:
     """The row with the least id of every group, unchanged. Rows without an id go."""
-    return keep_documents(docs, exact_duplicate_groups(docs, content).where("kept"))
+    return keep_documents(docs, exact_duplicate_groups(docs, content))
 
 
 def _terminals(rows: Iterable[tuple], trie_bytes: int) -> Iterator[tuple[str, bytes, Terminal]]:

@@ -63,4 +63,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of every component, unchanged. Rows without an id go."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return keep_documents(docs, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutemill.operators.joins import join_on
+from minutemill.storage.workspace import materialize
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` for each ``doc_id`` in ``kept``.
 
-    Rows that share an id count as one document, and the one with the least text stands for it.
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One unchanged row of ``docs`` for each ``doc_id`` that is ``kept``.
+
+    ``decisions`` has a row for every row of ``docs`` with an id. Rows that share an id count as one
+    document, and the one with the least text stands for it. Only the ids that go or repeat are
+    joined back, so no text is shuffled while Spark finds their table small enough to broadcast.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return (
-        rows.join(kept.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-        .select("row.*")
-    )
+    per_id = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    affected = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), "dropped")
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    survivors = rows.join(affected, "doc_id", "left_anti")
+    if not (repeated := affected.where("kept").select("doc_id")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        ranked = join_on(rows, repeated, ["doc_id"], "inner").withColumn("place", place)
+        survivors = survivors.unionByName(ranked.where(F.col("place") == 1).drop("place"))
+    return survivors.select("row.*")

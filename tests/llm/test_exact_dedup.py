@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from minutemill.llm import queries
 from minutemill.llm.exact_dedup import _claims, drop_exact_duplicates, exact_duplicate_groups
 from minutemill.llm.patricia import PatriciaTrie
+from minutemill.session import temporary_settings
 from tests.llm.corpus import ODD_ROWS, documents, numbered
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 GROUP = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -76,6 +77,23 @@ def test_null_equals_empty_and_one_of_repeated_rows_stays(spark, partitions):
     assert rows_of(drop_exact_duplicates(docs)) == [rows[0], rows[2], rows[3]]
 
 
+def test_dropping_few_copies_shuffles_no_text_again(spark):
+    kept = drop_exact_duplicates(numbered(spark, ["a b", "c", "a  b", None, ""]))
+
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (3,)]
+    assert "hashpartitioning" not in final_plan(kept)
+
+
+def test_a_much_repeated_id_is_reduced_in_each_task_also_without_a_broadcast(spark):
+    docs = documents(spark, [*[(7, "hot")] * 500, (7, "cold"), (8, "hot"), (9, "own")])
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_exact_duplicates(docs.repartition(4).select("text", "doc_id"))
+
+        assert rows_of(kept) == [("cold", 7), ("own", 9)]
+        assert re.search(r"WindowGroupLimit .* Partial", final_plan(kept))
+
+
 def test_the_sample_matches_the_statement(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
