@@ -144,6 +144,9 @@ def encode_texts(docs: DataFrame, coder: BytePairCoder, round_trip: bool = False
     """``doc_id`` and ``token_ids`` for every row, repeated or without an id too.
 
     With ``round_trip`` the same task also turns the ids back into the bytes ``decoded``.
+
+    Texts are encoded whole, and a null or empty one has no ids. Of pairs with equal rank the
+    leftmost merges first. Other columns are ignored whatever their names, and no rows give no rows.
     """
 
     def encode(pieces: Pieces) -> Pieces:

@@ -45,6 +45,9 @@ def exact_duplicate_groups(
     Rows form a group if their ``content``, by default :func:`squeezed_text`, is the same. The least
     id of a group is its ``keep_id``. Repeated rows are each returned and counted, and exactly one
     row of a group is ``kept``. ``digest`` is the hexadecimal text that ``content_hash`` gives.
+
+    Texts are compared whole, and a null one equals an empty one. Other columns are ignored whatever
+    their names, and no rows give no rows.
     """
     compared = F.coalesce(squeezed_text() if content is None else content, F.lit("")).cast("binary")
     texts = docs.where(F.col("doc_id").isNotNull()).select(

@@ -62,6 +62,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text without a letter, or any text if the model knows no language, is ``und`` with score 0.
     Of equally likely languages the first by name wins. Repeated rows and null ids are scored too.
+
+    Texts are scored whole, and a null one counts as empty. Other columns are ignored whatever their
+    names, and no rows give no rows.
     """
     if not model.languages:
         unknown = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")

@@ -60,6 +60,9 @@ def allot_copies(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule())
     the excess is shared among the others by weight. A source misses its target by at most half a
     document. The draw depends on ``doc_id`` and ``size`` alone, so reruns agree; rows that tie in
     both, null ids included, are taken or left together.
+
+    Texts are measured whole, and a null or empty one has size 0. Other columns are ignored whatever
+    their names, and no rows give no rows.
     """
     sizes = materialize(_sized(docs), "sizes")
     allotted = join_on(sizes, _plan(sizes, weights, rule), ["source"])

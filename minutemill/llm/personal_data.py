@@ -57,6 +57,9 @@ def find_personal_data(
     like ``KINDS``. ``seeds`` may name further known identifiers by ``kind`` and ``value``. An
     identifier counts once per pattern however often it is copied. Of kinds with equal evidence the
     last by name wins.
+
+    Texts are searched whole, and a null or empty one has no spans. Other columns are ignored
+    whatever their names, and no rows give no rows.
     """
     row_number = F.monotonically_increasing_id().alias("row")
     found = over_texts(_mentions, _MENTIONS).alias("mentions")

@@ -48,7 +48,11 @@ def sketch(
 def sketch_documents(
     docs: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """``doc_id`` and ``sketch`` for every row, repeated or without an id too; no shuffle."""
+    """``doc_id`` and ``sketch`` for every row, repeated or without an id too; no shuffle.
+
+    Texts are hashed whole, and a null or empty one has an empty sketch. A repeated shingle counts
+    once. Other columns are ignored whatever their names, and no rows give no rows.
+    """
     return docs.select("doc_id", sketch("text", fraction, shingle_words).alias("sketch"))
 
 

@@ -50,6 +50,8 @@ def assign_shards(
     or one document, and every move lowers the number of cut links. Slots follow a hash of the id,
     which shuffles a shard reproducibly. Repeated rows and rows without an id get slots of their
     own. Columns named ``shard`` or ``slot`` are replaced.
+
+    All other columns pass through unchanged, and no rows give no rows.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there must be from 1 to {MAX_SHARDS} shards")

@@ -45,6 +45,9 @@ def near_duplicate_groups(
     after the least id that links lead to. Texts without words link like any other. Repeated rows
     are each returned. The texts are read once and never shuffled, and equal fingerprints become one
     point before anything is compared.
+
+    Texts are hashed whole, and a null or empty one has the fingerprint 0. A tied vote clears its
+    bit. Other columns are ignored whatever their names, and no rows give no rows.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     fingerprint = simhash("text", shingle_words).alias("fingerprint")

@@ -113,6 +113,9 @@ def count_tokens(
 
     ASCII white space separates words, which may be of any length. A word that cannot be spelled is
     unknown and counts as one token. Repeated rows and null ids are counted like any other.
+
+    Texts are counted whole, and a null or empty one has three zeros. Other columns are ignored
+    whatever their names, and no rows give no rows.
     """
 
     def count(pieces: Pieces) -> Pieces:

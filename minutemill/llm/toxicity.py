@@ -95,6 +95,9 @@ def score_toxicity(
     """``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on, for every row.
 
     Repeated rows and null ids are scored like any other.
+
+    Texts are scored whole. A null or empty one gets the probability of the bias alone. Other
+    columns are ignored whatever their names, and no rows give no rows.
     """
     scored = docs.select("doc_id", toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
