@@ -8,8 +8,7 @@ shuffled.
 """
 
 import base64
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more texts are merged together, the more of their pre-tokens repeat.
 _PIECE_BYTES = 8 << 20
 _MERGED_AWAY = -1
+_PRE_TOKENS = pa.list_(pa.binary())
+# For each byte, whether a white space character can start with it in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class BytePairCoder:
@@ -58,10 +60,9 @@ class BytePairCoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The name of a special token is ordinary text."""
-        counts, pre_tokens = self._split(texts)
-        ids = self._encode_distinct(pre_tokens.dictionary).take(pre_tokens.indices)
-        offsets = ids.offsets.take(np.concatenate([[0], np.cumsum(counts)]))
-        return pa.ListArray.from_arrays(offsets, ids.values)
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._encode_by_pattern(texts)
+        return _ids_of_parts(_cut_before_words(texts), self._encode_by_pattern)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null if it is null or holds a null or unknown id."""
@@ -71,23 +72,20 @@ class BytePairCoder:
         per_text = as_lists(ids.value_lengths().fill_null(0).to_numpy(), tokens)
         return pc.if_else(ids.is_valid(), pc.binary_join(per_text, b""), None)
 
-    def _split(self, texts: pa.Array) -> tuple[list[int], pa.DictionaryArray]:
-        """How many pre-tokens each text has, and all of them in a row."""
-        counts, chunks = [], []
-        for at in piece_ranges(texts):
-            found = list(map(self._pattern.findall, texts[at].to_pylist()))
-            counts += map(len, found)
-            chunks.append(pa.array(list(chain.from_iterable(found)), pa.binary()))
-        return counts, pa.concat_arrays(chunks).dictionary_encode()
+    def _encode_by_pattern(self, texts: pa.Array) -> pa.ListArray:
+        pre_tokens = [
+            pa.array(list(map(self._pattern.findall, texts[at].to_pylist())), _PRE_TOKENS)
+            for at in piece_ranges(texts)
+        ]
+        per_text = pa.chunked_array(pre_tokens, _PRE_TOKENS).combine_chunks()
+        return _ids_of_parts(per_text, self._encode_pre_tokens)
 
-    def _encode_distinct(self, pre_tokens: pa.Array) -> pa.ListArray:
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         """A pre-token that is itself a token starts as that token, and any other as its bytes."""
         whole = pc.index_in(pre_tokens, self._tokens)
         is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
-        spelled = pc.if_else(is_whole, b"?", pre_tokens)
-        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy())])
-        joined = pc.binary_join(as_lists([len(spelled)], spelled), b"")[0].as_py()
-        tokens = self._byte_ids[np.frombuffer(joined, np.uint8)]
+        spelled, bounds = _end_to_end(pc.if_else(is_whole, b"?", pre_tokens))
+        tokens = self._byte_ids[spelled]
         tokens[bounds[:-1][is_whole]] = whole.drop_null().to_numpy()
 
         merged = self._merge(np.insert(tokens, bounds, self._none))
@@ -130,6 +128,35 @@ class BytePairCoder:
         return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], self._none)
 
 
+def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds between the texts, both ends included."""
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+    joined = pc.binary_join(as_lists([len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
+    return np.frombuffer(joined, np.uint8), bounds
+
+
+def _cut_before_words(texts: pa.Array) -> pa.ListArray:
+    """Each text in parts, cut before every blank that is surely followed by no white space.
+
+    ``SPLIT_PATTERN`` starts a pre-token at such a blank, and treats what precedes it as it would at
+    the end of a text. So it need only read the distinct parts, a small share of ordinary prose.
+    """
+    content, bounds = _end_to_end(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_START_SPACE[content[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return as_lists(np.diff(cuts.searchsorted(bounds)), parts)
+
+
+def _ids_of_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's parts in a row. ``encode`` is given every distinct part once."""
+    distinct = parts.values.dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
 def _without_overlaps(pairs: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of sorted pairs that overlap in a chain, as in ``aaaa``, every second one from the left."""
     overlaps = after[pairs[:-1]] == pairs[1:]

@@ -67,6 +67,36 @@ def test_ranks_in_any_order_merge_as_in_the_library(seed):
     assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_blanks_beside_any_white_space_split_as_in_the_library():
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    texts = [
+        "".join(characters)
+        for space in spaces
+        for characters in product([" ", space, "a", "я", "’"], repeat=4)
+    ]
+
+    ids = queries.standard_coder().encode(pa.array(["cut off", *texts])[1:])
+
+    assert ids.to_pylist() == list(map(library_encoding().encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", ""], [" "], ["", "a ", "", "b", " c", ""]])
+def test_a_piece_may_have_no_words(texts):
+    coder = BytePairCoder({token: rank for rank, token in enumerate(SINGLE_BYTES)})
+
+    ids = coder.encode(pa.array(texts, pa.string()))
+
+    assert ids.to_pylist() == [list(text.encode()) for text in texts]
+
+
+def test_another_pattern_may_merge_across_blanks():
+    ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, b"a ", b"a b"])}
+
+    ids = BytePairCoder(ranks, pattern=r"[^,]+|,").encode(pa.array(["a b,a bc"]))
+
+    assert ids.to_pylist() == [[257, ord(","), 257, ord("c")]]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCoder({token: rank for rank, token in enumerate(SINGLE_BYTES[1:])})
