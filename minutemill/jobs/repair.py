@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from minutemill.functions import fields
 from minutemill.functions.clock import DAY, micros
 from minutemill.operators.aggregate import TOTALS, point_values, points_with_totals
+from minutemill.operators.changelog import is_removal
 from minutemill.operators.events import parse_declared, parse_logs
-from minutemill.operators.joins import join_on
 from minutemill.operators.points import window_range, with_date
+from minutemill.operators.tasks import in_bounded_tasks
 from minutemill.sources.feed import SEQ_TYPE
 from minutemill.sources.stores import POINT_KEY, JobStore
 from minutemill.spec import UNIT_MICROS, Spec
@@ -59,7 +60,7 @@ class Repair:
         with cached(points_with_totals(events, spec.metrics, spec.timing.window)) as additions:
             if windows := window_range(additions):
                 changelog = self.store.metric_changelog
-                corrected = self._corrected(additions, self.store.points(*windows))
+                corrected = self._corrected(additions, self.store.revisions(*windows))
                 changelog.upsert(changelog.as_revisions(with_date(corrected)))
 
     def quarantined(self) -> DataFrame:
@@ -83,15 +84,20 @@ class Repair:
         )
 
     def _corrected(self, additions: DataFrame, stored: DataFrame) -> DataFrame:
-        def joinable(points: DataFrame) -> DataFrame:
-            return points.withColumn("tags", F.map_entries("tags"))
-
+        """Additions meet the ``stored`` revisions in the grouping that finds the last of them."""
+        removed = is_removal().alias("removed")
         added = additions.select(*POINT_KEY, *TOTALS).toDF(*POINT_KEY, "added", "recovered")
-        own = stored.select(*POINT_KEY, *TOTALS, F.col("recovered").alias("known"))
+        own = stored.select(*POINT_KEY, "seq", *TOTALS, F.col("recovered").alias("known"), removed)
+        both = own.unionByName(added, allowMissingColumns=True)
+        is_live = ~F.max_by("removed", "seq")
+        last = (F.when(is_live, F.max_by(name, "seq")).alias(name) for name in (*TOTALS, "known"))
         total = F.zeroifnull("total") + F.col("added")
         events = F.zeroifnull("events") + F.col("recovered")
         return (
-            join_on(joinable(added), joinable(own), POINT_KEY)
+            in_bounded_tasks(both.withColumn("tags", F.map_entries("tags")), POINT_KEY)
+            .groupBy(*POINT_KEY)
+            .agg(*(F.max(name).alias(name) for name in ("added", "recovered")), *last)
+            .where(F.col("recovered").isNotNull())
             .where(~F.col("recovered").eqNullSafe(F.col("known")))
             .withColumns(point_values(self._spec.metrics, total, events))
             .withColumn("tags", F.map_from_entries("tags"))

@@ -9,19 +9,25 @@ from pyspark.sql.types import MapType
 
 from minutemill.functions.clock import floor_time, shift
 from minutemill.operators.aggregate import feeding_rows, metric_value
+from minutemill.operators.tasks import in_bounded_tasks
 from minutemill.spec import Metric
 
 
-def latest(changelog: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+def latest(
+    changelog: DataFrame, keys: Sequence[str], *extras: Column, few_per_key: bool = False
+) -> DataFrame:
     """The row with the greatest ``seq`` of each key, plus any ``extras`` over all its rows.
 
     It is an aggregate rather than a ranking, so each task reduces a hot key before the shuffle.
+    With only a ``few_per_key`` that would fill its memory and reduce nothing, so such rows are
+    counted and shuffled first, into tasks of bounded size.
     """
     # Grouping by a map would sort its entries, and the order of tags matters.
     maps = [key for key in keys if isinstance(changelog.schema[key].dataType, MapType)]
     others = [name for name in changelog.columns if name not in (*keys, "seq")]
+    rows = changelog.withColumns({key: F.map_entries(key) for key in maps})
     return (
-        changelog.withColumns({key: F.map_entries(key) for key in maps})
+        (in_bounded_tasks(rows, keys) if few_per_key else rows)
         .groupBy(*keys)
         .agg(
             *(F.max_by(name, "seq").alias(name) for name in others),
@@ -48,17 +54,24 @@ def is_removal(
     return F.isnull(value_long) & F.isnull(value_double)
 
 
-def live_points(revisions: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+def live_points(
+    revisions: DataFrame, keys: Sequence[str], *extras: Column, few_per_key: bool = False
+) -> DataFrame:
     """The last revision of every point that has not been removed."""
-    return latest(revisions, keys, *extras).where(~is_removal())
+    return latest(revisions, keys, *extras, few_per_key=few_per_key).where(~is_removal())
 
 
 def compact(
-    changelog: DataFrame, keys: Sequence[str], removal: Column, removals_since: datetime
+    changelog: DataFrame,
+    keys: Sequence[str],
+    removal: Column,
+    removals_since: datetime,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """Each key's last row, unchanged. Recent removals stay, so that a lagging reader sees them."""
     still_needed = ~removal | (F.col("written_at") >= removals_since)
-    return latest(changelog, keys).where(still_needed).select(*changelog.columns)
+    last_rows = latest(changelog, keys, few_per_key=few_per_key)
+    return last_rows.where(still_needed).select(*changelog.columns)
 
 
 def revisions_by_arrival(rows: DataFrame, metric: Metric, period: timedelta) -> DataFrame:

@@ -65,9 +65,13 @@ class JobStore:
         tables = (self.metric_changelog, self.lookup_changelog, self.rejects)
         return [path for table in tables for path in table.unused_paths()]
 
-    def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    def revisions(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The stored revisions of a range of windows. Merging leaves only a few of each point."""
         revisions = in_time_range(self.metric_changelog.read(on_dates(start, end)), start, end)
-        return live_points(revisions.drop("date"), POINT_KEY)
+        return revisions.drop("date")
+
+    def points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        return live_points(self.revisions(start, end), POINT_KEY, few_per_key=True)
 
     def mappings(self) -> DataFrame:
         return current_mappings(self.lookup_changelog.read())
