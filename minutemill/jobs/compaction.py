@@ -46,8 +46,9 @@ def compact_store(
     """
     before = store.metric_changelog.read().count()
     pairs_before = store.lookup_changelog.read().count()
+    removals_since = now - removal_retention
     store.metric_changelog.consolidate(
-        lambda rows: compact(rows, POINT_KEY, is_removal(), now - removal_retention)
+        lambda rows: compact(rows, POINT_KEY, is_removal(), removals_since, few_per_key=True)
     )
     store.lookup_changelog.consolidate(lambda rows: latest(rows, LOOKUP_KEY))
     store.rejects.consolidate()

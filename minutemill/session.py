@@ -28,6 +28,17 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """How many tasks share the state of a new stream.
+
+    Each partition is a state store, and Spark's default of 200 would swamp one machine.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block."""

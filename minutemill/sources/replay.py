@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from minutemill.functions.clock import HOUR, instant, micros, tick_number
+from minutemill.session import default_settings, stream_partitions
 from minutemill.sources.tables import spread
 from minutemill.storage.files import SharedFolder
 
 # The watermark cannot move within a batch, so a job holds the state of one part beside its own.
 PART_SPAN = 36 * HOUR
 PART_ROWS = 100_000_000
+# A task holds the windows of its share of a batch in memory, at about a kilobyte for each log.
+PARTITION_ROWS = 750_000
 # How often a job that keeps running during a replay looks for the next part.
 POLL_PERIOD = timedelta(milliseconds=100)
 
 # Logs compress so well that a row group of the usual size would keep one task parsing for minutes.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "50000"}
+# With a file open for each part, a task need not sort its rows by part.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def replay(
@@ -40,7 +45,8 @@ def replay(
     part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(order)))
     # Readers pass over a folder whose name starts with an underscore.
     writer = spread(rows, order).withColumn("_part", part).write.options(**_FILE_OPTIONS)
-    writer.partitionBy("_part").parquet(f"{folder}/_{draft}")
+    with default_settings(spark, _WRITE_SETTINGS):
+        writer.partitionBy("_part").parquet(f"{folder}/_{draft}")
     feed = SharedFolder(spark, folder)
     for number in range(len(cuts) + 1):
         if feed.has(name := f"_{draft}/_part={number}"):
@@ -49,11 +55,17 @@ def replay(
 
 
 def time_cuts(rows: DataFrame, time: str, span: timedelta = PART_SPAN) -> list[datetime]:
-    """Full hours that divide ``rows`` into parts of at most ``span``, none of them empty."""
-    starts = []
-    for (hour,) in sorted(rows.select(tick_number(time, HOUR)).distinct().collect()):
-        if not starts or (hour + 1 - starts[-1]) * HOUR > span:
+    """Full hours that divide ``rows`` into parts of at most ``span``, none of them empty.
+
+    A part of several hours has at most ``PARTITION_ROWS`` for each partition of a stream.
+    """
+    part_rows = PARTITION_ROWS * stream_partitions(rows.sparkSession)
+    starts, taken = [], 0
+    for hour, size in sorted(rows.groupBy(tick_number(time, HOUR)).count().collect()):
+        if not starts or (hour + 1 - starts[-1]) * HOUR > span or taken + size > part_rows:
             starts.append(hour)
+            taken = 0
+        taken += size
     return [instant(hour * micros(HOUR)) for hour in starts[1:]]
 
 

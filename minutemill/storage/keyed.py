@@ -36,8 +36,8 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Add ``rows``, and merge the pieces that are due."""
         self.append(rows, stamp)
-        self.tidy(lambda stored: latest(stored, self._keys))
+        self.tidy(lambda stored: latest(stored, self._keys, few_per_key=True))
 
     def current(self) -> DataFrame:
         """The last row of every key."""
-        return latest(self.read(), self._keys)
+        return latest(self.read(), self._keys, few_per_key=True)

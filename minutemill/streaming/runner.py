@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from minutemill.functions.clock import interval
-from minutemill.session import default_settings, is_local, temporary_settings
+from minutemill.session import default_settings, stream_partitions, temporary_settings
 from minutemill.storage.files import SharedFolder
 from minutemill.storage.versioned import Stamp
 from minutemill.storage.workspace import cached
@@ -46,10 +46,7 @@ def start(
 ) -> StreamingQuery:
     """Start ``writer``, resuming from ``checkpoint`` if it has run before."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition is a state store, and Spark's default of 200 would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stream_partitions(spark))}
     if SharedFolder(spark, checkpoint).is_mounted:
         settings |= _MOUNTED_DISK_SETTINGS
     with default_settings(spark, settings):
