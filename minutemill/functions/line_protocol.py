@@ -5,6 +5,8 @@ blank and equals sign; nothing else is escaped.
 """
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +22,16 @@ _LINE = rf"\A{_NAME}(?:,{_NAME}={_TAG_TEXT})*+ value={JSON_NUMBER} [0-9]++\z"
 
 def line_head(measurement: Column, tags: Column) -> Column:
     """The measurement and its escaped tags. The format has no empty tags, so they are left out."""
-    return series_text(
+    escaped = series_text(
         measurement,
         tags,
         lambda text: F.when(text != "", F.regexp_replace(text, "[,= ]", r"\\$0")),
     )
+    # Few points have anything to escape, and one look at all tags is cheaper than a pattern each.
+    texts = F.map_values(tags)
+    marks = (F.concat_ws("", texts).contains(mark) for mark in ",= ")
+    is_special = reduce(or_, marks, F.array_contains(texts, ""))
+    return F.when(is_special, escaped).otherwise(series_text(measurement, tags))
 
 
 def epoch_nanos(time: Column) -> Column:

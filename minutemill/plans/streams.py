@@ -20,6 +20,7 @@ from minutemill.jobs.repair import Repair, RepairRule
 from minutemill.jobs.stack import catch_up
 from minutemill.operators.aggregate import VALUES
 from minutemill.operators.enrich import enrich_declared
+from minutemill.operators.joins import join_on
 from minutemill.operators.points import unpack_tags
 from minutemill.operators.render import render
 from minutemill.sinks.remote import dry_run
@@ -114,7 +115,7 @@ def export_after_compaction(
     point = ["doc_id", "line_head"]
     before = render(enrich_declared(compacted, store.mappings(), spec))
     before = before.select(*point, F.col("value_long").alias("compacted_value"))
-    exported = read_both_tables(spark, spec).join(before, point, "left")
+    exported = join_on(read_both_tables(spark, spec), before, point)
     return exported.select(
         "doc_id", "line", "measurement", "window_start", "value_long", "compacted_value"
     )

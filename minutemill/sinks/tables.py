@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutemill.functions.clock import SECOND, tick_number
+from minutemill.functions.numbers import sum_or_zero
 from minutemill.operators.aggregate import VALUES
-from minutemill.operators.changelog import latest
+from minutemill.operators.tasks import task_count
 from minutemill.operators.upsert import upsert
 from minutemill.spec import Spec
 from minutemill.storage.versioned import VersionedTable
 
 _LINE_KEY = ("line_head", "window_start")
+# Files are dealt to tasks by hash, which is even only if each task gets several.
+_FILES_PER_TASK = 8
 
 
 class TableSink:
@@ -37,18 +41,39 @@ class TableSink:
 
     def write(self, rendered: DataFrame) -> int:
         """Update or insert the points and return their number."""
-        order = F.struct("seq", "line").alias("seq")
-        points = latest(rendered.select(*self._keys, *self._columns, order), self._keys).drop("seq")
+        points = rendered.withColumn(self._period, tick_number("window_start", self._span))
+        digits = F.length(F.unix_millis("window_start").cast("string")).alias("digits")
+        sizes = points.groupBy(self._period, digits).count()
+        total, largest, uneven_digits = sizes.agg(
+            sum_or_zero("count"), F.max("count"), F.min("digits") < F.max("digits")
+        ).first()
+        if uneven_digits:
+            # An id runs series and time together, so such times can give two periods the same one.
+            points = self._last_revised(points)
+
+        # Rendered points are wide, so one shuffle and one sort serve both the choice and the write.
+        tasks = task_count(points.sparkSession, total)
+        files = 1 if tasks == 1 else ceil(_FILES_PER_TASK * tasks * largest / total)
+        file = [self._period, "_file"]
+        points = points.withColumn("_file", F.pmod(F.xxhash64(*self._keys), F.lit(files)))
+        points = self._last_revised(points.repartition(tasks, *file), *file)
         self._table.merge(
-            points.withColumn(self._period, tick_number("window_start", self._span)),
+            points.select(*self._keys, *self._columns, self._period),
             lambda stored, updates: upsert(stored, updates, self._keys).drop("outcome"),
+            gathered=True,
         )
-        return rendered.count()
+        return total
 
     def read(self) -> DataFrame:
         """Everything that the sink holds."""
         return self._table.read().drop(self._period)
 
+    def _last_revised(self, points: DataFrame, *within: str) -> DataFrame:
+        # Hashes differ at once, where the heads of lines have a long start in common.
+        same_key = Window.partitionBy(*within, F.xxhash64(*self._keys), *self._keys)
+        rank = F.row_number().over(same_key.orderBy(F.desc("seq"), F.desc("line")))
+        return points.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
 
 def line_table(spark: SparkSession, spec: Spec) -> TableSink:
     """The specification's table of lines by head and time, and the backfill chunk of each."""
@@ -66,5 +91,8 @@ def document_table(spark: SparkSession, spec: Spec) -> TableSink:
 
 def read_both_tables(spark: SparkSession, spec: Spec) -> DataFrame:
     """Each stored document with the stored line of its point, or with nulls if that is missing."""
-    lines = line_table(spark, spec).read().drop(*VALUES)
-    return document_table(spark, spec).read().join(lines, list(_LINE_KEY), "left")
+    # The hash comes first so that sorting for the join seldom has to compare the heads.
+    key_hash = F.xxhash64(*_LINE_KEY)
+    lines = line_table(spark, spec).read().drop(*VALUES).withColumn("_hash", key_hash)
+    documents = document_table(spark, spec).read().withColumn("_hash", key_hash)
+    return documents.join(lines, ["_hash", *_LINE_KEY], "left").drop("_hash")

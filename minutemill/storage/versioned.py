@@ -177,15 +177,17 @@ class VersionedTable:
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         stamp: Stamp | None = None,
+        gathered: bool = False,
     ) -> None:
         """Replace the partitions that ``updates`` touch by ``combine(stored, updates)``.
 
         Other partitions are neither read nor written. Updates to a partition that does not exist
-        yet become that partition as they are.
+        yet become that partition as they are. If they are ``gathered`` by partition already, they
+        are not shuffled again.
         """
         if self.has_applied(stamp):
             return
-        staged, stored = self._write(updates), self._current().folders
+        staged, stored = self._write(updates, gathered=gathered), self._current().folders
         shared = set(map(_partition, staged)) & set(map(_partition, stored))
         old = [name for name in stored if _partition(name) in shared]
         new = [name for name in staged if _partition(name) not in shared]
@@ -246,9 +248,9 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, level: int = 0, gathered: bool = False) -> list[str]:
         write = f"write=v{self.version}-{level}-{uuid4().hex}"
-        if self._partition_by:
+        if self._partition_by and not gathered:
             rows = clustered(rows, self._partition_by)
         elif level:
             rows = rows.hint("rebalance")
