@@ -34,7 +34,7 @@ from minutemill.streaming.aggregator import Aggregator
 from minutemill.streaming.deduplicated import DeduplicatedMetric
 from minutemill.streaming.group_totals import GroupTotals
 from minutemill.streaming.index_sync import IndexSync
-from minutemill.streaming.runner import await_all, while_running
+from minutemill.streaming.runner import await_all, for_backlog, while_running
 from minutemill.streaming.silences import SilenceWatchdog
 from minutemill.streaming.value_changes import ValueChanges
 from minutemill.streaming.watchdog import CounterWatchdog
@@ -104,7 +104,7 @@ def export_after_compaction(
     aggregator, logs = Aggregator(spark, spec), read_table(spark, data_dir, "raw_logs")
     store, parts = aggregator.store, replay(logs, "arrived_at", spec.feed.path, compactions)
     compacted = store.points()
-    with while_running(aggregator.start(POLL_PERIOD)) as query:
+    with for_backlog(spark), while_running(aggregator.start(POLL_PERIOD)) as query:
         for _, now in zip(parts, [*compactions, None], strict=True):
             query.processAllAvailable()
             if now is not None:
@@ -144,7 +144,8 @@ def stream_counter_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def resume(idle_for: timedelta) -> CounterWatchdog:
         watchdog = CounterWatchdog(spark, spec, delivery, clock)
-        with while_running(Aggregator(spark, spec, delivery).start(POLL_PERIOD)) as query:
+        aggregator = Aggregator(spark, spec, delivery)
+        with for_backlog(spark), while_running(aggregator.start(POLL_PERIOD)) as query:
             query.processAllAvailable()
             clock.now = watchdog.tally.last_arrival() + idle_for
             watchdog.take_readings()

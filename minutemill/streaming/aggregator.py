@@ -62,7 +62,9 @@ class Aggregator:
 
     def catch_up(self) -> None:
         """Work through what the feed holds now, then stop."""
-        runner.await_all(self.start())
+        with runner.for_backlog(self._spark):
+            query = self.start()
+        runner.await_all(query)
 
     def _publish(self, points: DataFrame, parsed: DataFrame, stamp: Stamp) -> None:
         side_by_side(

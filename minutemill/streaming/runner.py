@@ -7,7 +7,7 @@ holds now and then stop.
 import json
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +26,14 @@ log = logging.getLogger(__name__)
 RELEASED_UNTIL = "released_until"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+_LOGS_CHANGES = f"{_ROCKSDB}.changelogCheckpointing.enabled"
 # A day of open windows for every series outgrows the heap, so state is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _LOGS_CHANGES: "true",
 }
+_BACKLOG_SETTINGS = {_LOGS_CHANGES: "false", f"{_ROCKSDB}.trackTotalNumberOfRows": "false"}
 # On a mounted disk the default manager starts several processes for every file that it renames.
 _MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -53,6 +56,15 @@ def start(
         return writer.trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
+def for_backlog(spark: SparkSession) -> AbstractContextManager:
+    """Tune the queries that start during the block for a few large batches.
+
+    Their state is saved as files, which a restart opens instead of repeating every logged change.
+    And their progress omits the number of state rows, which costs a lookup for each change.
+    """
+    return default_settings(spark, _BACKLOG_SETTINGS)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Stamp], None],
@@ -77,9 +89,11 @@ def computed_once(rows: DataFrame, by: str) -> DataFrame:
     """``rows`` for two branches of one query to read, which then share their costly computation.
 
     Spark runs equal shuffles only once. Observing every column keeps the branches from pushing
-    their own filters and projections below the shuffle, which would make them unequal.
+    their own filters and projections below the shuffle, which would make them unequal. Spark
+    interprets an observation row by row, so it covers only a sample.
     """
-    return rows.repartition(by).observe("checksum", F.bit_xor(F.hash(*rows.columns)).alias("rows"))
+    checksum = F.bit_xor(F.when(F.hash(by) % 1024 == 0, F.hash(*rows.columns)))
+    return rows.repartition(by).observe("checksum", checksum.alias("rows"))
 
 
 def for_each_result(
