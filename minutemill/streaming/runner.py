@@ -31,7 +31,6 @@ _LOGS_CHANGES = f"{_ROCKSDB}.changelogCheckpointing.enabled"
 # A day of open windows for every series outgrows the heap, so state is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    _LOGS_CHANGES: "true",
 }
 _BACKLOG_SETTINGS = {_LOGS_CHANGES: "false", f"{_ROCKSDB}.trackTotalNumberOfRows": "false"}
 # On a mounted disk the default manager starts several processes for every file that it renames.
@@ -50,6 +49,8 @@ def start(
     """Start ``writer``, resuming from ``checkpoint`` if it has run before."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stream_partitions(spark))}
+    # Only a query that keeps running gets around to folding its logged changes into a snapshot.
+    settings[_LOGS_CHANGES] = "false" if every is None else "true"
     if SharedFolder(spark, checkpoint).is_mounted:
         settings |= _MOUNTED_DISK_SETTINGS
     with default_settings(spark, settings):
