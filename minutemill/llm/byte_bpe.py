@@ -8,7 +8,8 @@ shuffled.
 """
 
 import base64
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,11 @@ from minutemill.llm.texts import Pieces, as_lists, over_texts, piece_ranges
 
 # Contractions, then words, numbers and punctuation with one blank before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The more texts are merged together, the more of their pre-tokens repeat.
 _PIECE_BYTES = 8 << 20
-_MERGED_AWAY = -1
 _PRE_TOKENS = pa.list_(pa.binary())
-# For each byte, whether a white space character can start with it in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class BytePairCoder:
@@ -40,17 +40,26 @@ class BytePairCoder:
         by_rank = {rank: token for token, rank in ranks.items()}
         # One past the last rank: the token between pre-tokens, and the rank of a pair without one.
         self._none = max(by_rank) + 1
+        self._merged_away = self._none + 1
         self._pattern = regex.compile(pattern)
+        self._kinds = _character_kinds() if pattern == SPLIT_PATTERN else None
         self._tokens = pa.array(map(by_rank.get, range(self._none)), pa.binary())
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        pairs = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        self._sizes = np.append(pc.binary_length(self._tokens).fill_null(0), 1)
+        # Narrow ids keep more of a row in the processor's cache, and sort faster.
+        id_type = np.min_scalar_type(self._merged_away)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], id_type)
+        self._byte_pair_ranks = np.array(
+            [ranks.get(pair.to_bytes(2), self._none) for pair in range(1 << 16)], id_type
+        )
+        pairs = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        keys, pair_ranks = zip(*pairs, (np.iinfo(np.int64).max, self._none))
-        self._pair_keys, self._pair_ranks = np.array(keys), np.array(pair_ranks, np.int32)
+        ]
+        left, right, pair_ranks = np.array(pairs, id_type).reshape(-1, 3).T
+        self._on_left = _Partners(right, left, pair_ranks, self._none)
+        self._on_right = _Partners(left, right, pair_ranks, self._none)
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCoder":
@@ -60,9 +69,11 @@ class BytePairCoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The name of a special token is ordinary text."""
-        if self._pattern.pattern != SPLIT_PATTERN:
-            return self._encode_by_pattern(texts)
-        return _ids_of_parts(_cut_before_words(texts), self._encode_by_pattern)
+        split = (self._split(texts[at]) for at in piece_ranges(texts))
+        pre_tokens = pa.chunked_array(split, _PRE_TOKENS).combine_chunks()
+        distinct = pre_tokens.values.dictionary_encode()
+        ids = self._encode_pre_tokens(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null if it is null or holds a null or unknown id."""
@@ -72,60 +83,81 @@ class BytePairCoder:
         per_text = as_lists(ids.value_lengths().fill_null(0).to_numpy(), tokens)
         return pc.if_else(ids.is_valid(), pc.binary_join(per_text, b""), None)
 
-    def _encode_by_pattern(self, texts: pa.Array) -> pa.ListArray:
-        pre_tokens = [
-            pa.array(list(map(self._pattern.findall, texts[at].to_pylist())), _PRE_TOKENS)
-            for at in piece_ranges(texts)
-        ]
-        per_text = pa.chunked_array(pre_tokens, _PRE_TOKENS).combine_chunks()
-        return _ids_of_parts(per_text, self._encode_pre_tokens)
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        if self._kinds is not None:
+            return _split_by_kinds(texts, self._kinds)
+        return pa.array(list(map(self._pattern.findall, texts.to_pylist())), _PRE_TOKENS)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         """A pre-token that is itself a token starts as that token, and any other as its bytes."""
         whole = pc.index_in(pre_tokens, self._tokens)
         is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
         spelled, bounds = _end_to_end(pc.if_else(is_whole, b"?", pre_tokens))
-        tokens = self._byte_ids[spelled]
-        tokens[bounds[:-1][is_whole]] = whole.drop_null().to_numpy()
+        spelled, gaps = np.insert(spelled, bounds, 0), bounds + np.arange(len(bounds))
+        token = self._byte_ids[spelled]
+        token[gaps], token[gaps[:-1][is_whole] + 1] = self._none, whole.drop_null().to_numpy()
+        pair_rank = self._byte_pair_ranks[spelled.astype(np.uint16) << 8 | np.roll(spelled, -1)]
+        pair_rank[gaps] = pair_rank[gaps - 1] = self._none
 
-        merged = self._merge(np.insert(tokens, bounds, self._none))
+        merged = self._merge(token, pair_rank)
         is_gap = merged == self._none
-        return as_lists(np.diff(np.flatnonzero(is_gap)) - 1, merged[~is_gap])
+        return as_lists(np.diff(np.flatnonzero(is_gap)) - 1, merged[~is_gap].astype(np.int32))
 
-    def _merge(self, token: np.ndarray) -> np.ndarray:
-        """Apply all merges to a row of tokens that starts and ends with a gap."""
-        positions = np.arange(len(token), dtype=np.int32)
-        before, after = positions - 1, positions + 1
-        pair_rank = self._rank_of(token, np.roll(token, -1))
+    def _merge(self, token: np.ndarray, pair_rank: np.ndarray) -> np.ndarray:
+        """Apply all merges to a row of tokens that starts and ends with a gap.
+
+        A merged token is noted at its first and its last byte, so its size links it to both
+        neighbours. The rank of a pair is noted at its first byte.
+        """
+        sizes, unpaired = self._sizes, np.full(self._none + 1, self._none, token.dtype)
         queue = RankQueue(self._none)
-        queue.push(pair_rank, positions)
+        queue.push(pair_rank, np.arange(len(token), dtype=np.int32))
         while queue:
             rank, waiting = queue.pop()
             # An entry is stale if a merge has changed its pair since it was queued.
-            waiting = np.sort(waiting[pair_rank[waiting] == rank])
+            waiting = waiting.compress(pair_rank.take(waiting) == rank)
             if not len(waiting):
                 continue
-            at = _without_overlaps(waiting, after)
-            left, right = before[at], after[after[at]]
-            left_token, right_token = token[left], token[right]
-            touching = np.flatnonzero(right[:-1] == at[1:])
-            left[touching + 1], left_token[touching + 1] = at[touching], rank
-            made = np.array([self._rank_of(left_token, rank), self._rank_of(rank, right_token)])
+            waiting.sort()
+            at = _without_overlaps(waiting.astype(np.intp), sizes[rank])
+            right = at + sizes[rank]
+            left_token, right_token = token[at - 1], token[right]
+            left_token[1:][right[:-1] == at[1:]] = rank
+            made_left = self._on_left.ranks_with(rank, left_token, unpaired)
+            made_right = self._on_right.ranks_with(rank, right_token, unpaired)
+            made = np.array([made_left, made_right])
             if made.min() < rank:
                 # A merge that makes a pair of lesser rank holds back those to its right.
                 done = (made.min(axis=0) < rank).argmax() + 1
-                at, left, right, made = (x[..., :done] for x in (at, left, right, made))
+                at, right, left_token, made = (x[..., :done] for x in (at, right, left_token, made))
                 queue.push(np.full(len(waiting), rank), waiting)
-            token[after[at]], pair_rank[after[at]] = _MERGED_AWAY, self._none
-            token[at], after[at], before[right] = rank, right, at
+            left = at - sizes.take(left_token)
+            pair_rank[at + sizes.take(token[at])] = self._merged_away
+            token[at] = token[right - 1] = rank
             pair_rank[at], pair_rank[left] = made[1], made[0]
-            queue.push(made.ravel(), np.concatenate([left, at]))
-        return token[token != _MERGED_AWAY]
+            queue.push(made.ravel(), np.concatenate([left, at], dtype=np.int32))
+        return token.compress(pair_rank != self._merged_away)
+
+
+class _Partners:
+    """For each token, those that spell a token with it on one side, and the ranks of the pairs."""
 
-    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        keys = np.int64(1 << 32) * left + right
-        found = self._pair_keys.searchsorted(keys)
-        return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], self._none)
+    def __init__(self, tokens: np.ndarray, partners: np.ndarray, ranks: np.ndarray, none: int):
+        order = tokens.argsort()
+        self._starts = tokens[order].searchsorted(np.arange(none + 1)).astype(np.int32)
+        self._partners, self._ranks, self._none = partners[order], ranks[order], none
+
+    def ranks_with(self, token: int, neighbours: np.ndarray, unpaired: np.ndarray) -> np.ndarray:
+        """The rank of ``token`` with each neighbour, looked up without a search.
+
+        ``unpaired`` is a table by id that holds no rank. It is borrowed, and left as it was.
+        """
+        own = slice(self._starts[token], self._starts[token + 1])
+        partners = self._partners[own].astype(np.intp)
+        unpaired[partners] = self._ranks[own]
+        ranks = unpaired.take(neighbours)
+        unpaired[partners] = self._none
+        return ranks
 
 
 def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,31 +167,57 @@ def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8), bounds
 
 
-def _cut_before_words(texts: pa.Array) -> pa.ListArray:
-    """Each text in parts, cut before every blank that is surely followed by no white space.
+def _character_kinds() -> np.ndarray:
+    """For every code point, the class that ``SPLIT_PATTERN`` puts it in."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = str(points, "utf-32-le", "surrogatepass")
+    kinds = np.full(len(points), _OTHER, np.uint8)
+    for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for run in regex.finditer(members, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
 
-    ``SPLIT_PATTERN`` starts a pre-token at such a blank, and treats what precedes it as it would at
-    the end of a text. So it need only read the distinct parts, a small share of ordinary prose.
-    """
+
+def _split_by_kinds(texts: pa.Array, kinds: np.ndarray) -> pa.ListArray:
+    """The matches of ``SPLIT_PATTERN`` in each text, without a Python object for any of them."""
     content, bounds = _end_to_end(texts)
+    starts_character = np.append(content & 0xC0 != 0x80, True)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_START_SPACE[content[1:]]
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    return as_lists(np.diff(cuts.searchsorted(bounds)), parts)
-
+    is_cut[starts_character] = _starts_pre_token(content, is_cut[starts_character], kinds)
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content)]
+    pre_tokens = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return as_lists(np.diff(cuts.searchsorted(bounds)), pre_tokens)
 
-def _ids_of_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of each list's parts in a row. ``encode`` is given every distinct part once."""
-    distinct = parts.values.dictionary_encode()
-    ids = encode(distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
+def _starts_pre_token(content: np.ndarray, is_bound: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """For each character and the end, whether a pre-token starts there, as one does at a bound.
 
-def _without_overlaps(pairs: np.ndarray, after: np.ndarray) -> np.ndarray:
+    Pre-tokens are the runs of one kind of character, except around white space and contractions.
+    """
+    points = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4")
+    kind, is_cut = kinds[points], is_bound.copy()
+    is_cut[1:-1] |= kind[:-1] != kind[1:]
+
+    # The last white space before anything else leaves its run, and joins what follows if a blank.
+    is_last_space = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~is_bound[1:-1]
+    is_cut[:-2] |= is_last_space
+    is_cut[1:-1] &= ~(is_last_space & (points[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero((points == ord("'")) & is_cut[:-1])
+    for ending in _CONTRACTIONS:
+        end = apostrophes + 1
+        for letter in ending:
+            end = end[~is_bound[end]]
+            end = end[points[end] == ord(letter)] + 1
+        is_cut[end - len(ending)], is_cut[end] = False, True
+    return is_cut
+
+
+def _without_overlaps(pairs: np.ndarray, size: int) -> np.ndarray:
     """Of sorted pairs that overlap in a chain, as in ``aaaa``, every second one from the left."""
-    overlaps = after[pairs[:-1]] == pairs[1:]
+    overlaps = pairs[:-1] + size > pairs[1:]
     if not overlaps.any():
         return pairs
     place = np.arange(len(pairs))

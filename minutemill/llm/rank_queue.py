@@ -29,7 +29,8 @@ class RankQueue:
         ranked = np.flatnonzero(ranks < self._ranks)
         if not len(ranked):
             return
-        order = ranked[ranks[ranked].argsort()]
+        # For ranks of 16 bits, numpy's stable sort is a radix sort.
+        order = ranked[ranks[ranked].argsort(kind="stable")]
         ranks, positions = ranks[order], positions[order]
         starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):

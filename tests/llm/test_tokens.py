@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,6 +82,45 @@ def test_blanks_beside_any_white_space_split_as_in_the_library():
     assert ids.to_pylist() == list(map(library_encoding().encode_ordinary, texts))
 
 
+def test_distinct_words_do_not_each_cost_a_call_of_the_pattern():
+    coder = queries.standard_coder()
+    coder._pattern = Mock(wraps=coder._pattern, pattern=SPLIT_PATTERN)
+    text = " ".join(map("".join, product("etaoinsé", repeat=4)))
+
+    ids = coder.encode(pa.array([text]))
+
+    assert ids.to_pylist() == [library_encoding().encode_ordinary(text)]
+    assert len(coder._pattern.method_calls) == 0
+
+
+def test_texts_side_by_side_are_split_as_by_the_pattern():
+    texts = list(map("".join, product("'stmdrvelS7!日 \n", repeat=4)))
+    texts += map("".join, product(["", "'", "s", "ll", "!", " ", "\u2003"], repeat=5))
+
+    pre_tokens = queries.standard_coder()._split(pa.array(texts)).cast(pa.list_(pa.string()))
+
+    assert pre_tokens.to_pylist() == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
+def test_every_character_is_split_as_by_the_pattern():
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+
+    pre_tokens = queries.standard_coder()._split(pa.array([text])).values.cast(pa.string())
+
+    assert pre_tokens.to_pylist() == regex.findall(SPLIT_PATTERN, text)
+
+
+@pytest.mark.parametrize("last", [65_533, 65_534, 65_535, 65_536, 200_000])
+def test_ranks_may_have_gaps_and_exceed_sixteen_bits(last):
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    coder = BytePairCoder(ranks | {b"ab": last - 1, b"abab": last})
+
+    ids = coder.encode(pa.array(["abab", "abababc"]))
+
+    assert ids.type == pa.list_(pa.int32())
+    assert ids.to_pylist() == [[last], [last, last - 1, ord("c")]]
+
+
 @pytest.mark.parametrize("texts", [[], [""], ["", ""], [" "], ["", "a ", "", "b", " c", ""]])
 def test_a_piece_may_have_no_words(texts):
     coder = BytePairCoder({token: rank for rank, token in enumerate(SINGLE_BYTES)})
